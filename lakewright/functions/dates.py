@@ -55,9 +55,14 @@ def from_instant(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds between two clock readings. ``timestamp_diff`` would read them in the session's zone."""
+    return (end - start).cast("bigint")
+
+
 def epoch_seconds(moment: Column) -> Column:
     """Whole seconds from 1970 to a UTC clock reading."""
-    return F.timestamp_diff("SECOND", _epoch(), moment)
+    return seconds_between(_epoch(), moment)
 
 
 def from_epoch_seconds(seconds: Column, zone: str = "UTC") -> Column:

@@ -64,7 +64,8 @@ def runs(rows: DataFrame, key: str, order: str, block: Column, state: Column) ->
     in_key = Window.partitionBy(key).orderBy("run_start")
     joined = (
         pieces.where(at_edge)
-        .withColumns({"run_end": F.coalesce("run_end", F.lead("run_start").over(in_key)), "_opens": opens_run(in_key)})
+        .withColumn("run_end", F.coalesce("run_end", F.lead("run_start").over(in_key)))
+        .withColumn("_opens", F.when(F.col("_at") == 1, opens_run(in_key)).otherwise(1))
         .withColumn("_run", F.sum("_opens").over(in_key))
         .groupBy(key, "_run", "state")
         .agg(

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.cleaning import first_label
-from lakewright.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_seconds, from_epoch_seconds
+from lakewright.functions.dates import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    epoch_seconds,
+    from_epoch_seconds,
+    seconds_between,
+)
 from lakewright.operators.clustering import assign_clusters
 from lakewright.operators.sequences import runs, with_next
 from lakewright.plans.stations.history import REPORT_DATE
@@ -69,7 +75,7 @@ def outage_episodes(reports: DataFrame) -> DataFrame:
         F.col("run_start").alias("started_at"),
         F.col("state").alias("outage_kind"),
         F.col("run_end").alias("ended_at"),
-        F.timestamp_diff("SECOND", "run_start", "run_end").alias("duration_seconds"),
+        seconds_between(F.col("run_start"), F.col("run_end")).alias("duration_seconds"),
         F.col("n_rows").alias("n_reports"),
     )
 

@@ -44,17 +44,16 @@ def stream_distinct(spark: SparkSession, source: str, folder: str, pace: Pace =
 
 def ledger_entries(files: DataFrame, judged: DataFrame) -> DataFrame:
     """The state and the control totals of each payment file, from its judged lines."""
-    reason = F.col("reason")
-    is_accepted = reason.isNull()
-    empty = files.where(F.col("body") == "").select("object_key", F.lit("empty").alias("reason"))
-    states = {state: F.bool_or(reason == state) for state in ("empty", "bad_header")}
+    is_accepted, is_bad_header = F.col("is_accepted"), F.col("reason") == "bad_header"
+    entries = files.select("object_key", (F.col("body") == "").alias("is_empty"))
+    states = {"empty": F.bool_or("is_empty"), "bad_header": F.bool_or(is_bad_header)}
     return (
-        union_all([judged, empty])
+        union_all([entries, judged.withColumn("is_accepted", F.col("reason").isNull())])
         .groupBy("object_key")
         .agg(
             first_label(states).otherwise("loaded").alias("load_state"),
             F.count_if(is_accepted).alias("n_accepted"),
-            F.count_if(~reason.isin(*states)).alias("n_rejected"),
+            F.count_if(~is_accepted & ~is_bad_header).alias("n_rejected"),
             F.coalesce(F.sum(F.when(is_accepted, F.col("amount"))), F.lit(0.0)).alias("total_amount"),
         )
     )

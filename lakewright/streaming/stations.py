@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewright.functions.dates import SECONDS_PER_HOUR, epoch_seconds, from_instant, time_block, week_start
+from lakewright.functions.dates import (
+    SECONDS_PER_HOUR,
+    epoch_seconds,
+    from_instant,
+    seconds_between,
+    time_block,
+    week_start,
+)
 from lakewright.operators.dedup import keep_greatest
 from lakewright.plans.stations.feed import STATE_COLUMNS, dated_records
 from lakewright.plans.stations.history import append_responses
@@ -121,7 +128,7 @@ def join_sessions(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("station_id").orderBy("first_report", "last_report")
     heard_until = F.max("last_report").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("opens", F.timestamp_diff("SECOND", heard_until, "first_report") > REPORT_LIFE_SECONDS)
+        pieces.withColumn("opens", seconds_between(heard_until, F.col("first_report")) > REPORT_LIFE_SECONDS)
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy("station_id", "session")
         .agg(
