@@ -13,25 +13,24 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+_COMMA_AND_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included. Commas inside quotes do not split."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The unquoted fields of a line. A field in quotes may hold commas and doubled quotes.
 
-
-def unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    In a line with quotes, the separating commas are first turned into line feeds, which no line holds.
+    """
+    separated = F.substr(F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2"), F.lit(2))
+    unquoted = F.split(F.replace(separated, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:
-    """The unquoted text of a field, or null for a missing-value token. Nothing is trimmed."""
-    return F.when(~field.isin(*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)), unquote(field))
+    """The text of a field, or null for a missing-value token. Nothing is trimmed."""
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def to_double(text: Column) -> Column:

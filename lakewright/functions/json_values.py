@@ -1,48 +1,25 @@
-"""Strict JSON parsing, and values whose JSON type is not known in advance.
+"""JSON values whose type is not known in advance, read from their JSON text.
 
-Documents are parsed to variants, which tell an absent key from an explicit null and ``"1"`` from
-``1``. A typed ``from_json`` cannot, and it also lets half-written documents through.
+The text tells an absent key (SQL null) from an explicit ``null``, and ``"1"`` from ``1``, which a
+typed column cannot. ``to_json`` gives it for a variant.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
-
 # The JSON texts that count as false, as Spark writes them.
 _FALSE_TEXTS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def parse_framed(text: Column) -> Column:
-    """Parse a text inside a frame, from which ``unframe`` takes the document.
-
-    Spark's parser stops after the first value and ignores what follows it. Here a mark follows the
-    text, and the parser reaches it only if the text is exactly one value.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-
-def unframe(framed: Column) -> Column:
-    """The document as a variant, or null if the text was not one complete JSON value."""
-    whole = F.to_json(member(framed, "[1]")) == f'"{_END_MARK}"'
-    return F.when(whole, member(framed, "[0]"))
-
-
-def member(value: Column, path: str) -> Column:
-    """The variant at a path such as ``.data.stations``; null if absent."""
-    return F.try_variant_get(value, f"${path}", "variant")
-
-
-def json_type(text: Column) -> Column:
-    """The name of the type of a value, from its JSON text."""
-    first = F.substring(text, 1, 1)
+def json_type(sql_type: Column) -> Column:
+    """The JSON name of a type that ``schema_of_variant`` gives."""
     return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == "n", "null")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first.isNotNull(), "number")
+        F.when(sql_type == "STRING", "string")
+        .when(sql_type == "BOOLEAN", "boolean")
+        .when(sql_type == "VOID", "null")
+        .when(sql_type.startswith("OBJECT"), "object")
+        .when(sql_type.startswith("ARRAY"), "array")
+        .when(sql_type.isNotNull(), "number")
     )
 
 

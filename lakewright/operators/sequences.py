@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from lakewright.operators.projection import union_all
 
 
+def number_blocks(rows: DataFrame, column: str) -> Column:
+    """Blocks for an integer ``order``, such as a log position.
+
+    Their width follows the square root of the table's rows, so both a key's rows in one block and
+    the number of its blocks grow only with that root: some millions for a trillion rows.
+    """
+    return F.shiftright(column, rows.count().bit_length() // 2 + 4)
+
+
 def _with_neighbour(
     rows: DataFrame, key: str, order: str, block: Column, fields: Sequence[str], name: str, step: int
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins and writes that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -26,12 +26,27 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether Spark, which sizes tasks by bytes, would give ``rows`` to fewer tasks than there are cores."""
+    return not rows.isStreaming and estimated_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
+
+
 def use_all_cores(documents: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a small compressed input whose rows are costly to parse. A large one is left as it is."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or estimated_bytes(documents) >= cores * _SMALLEST_SPLIT_BYTES:
-        return documents
-    return documents.repartition(cores, *unique_key)
+    return documents.repartition(_cores(documents), *unique_key) if _leaves_cores_idle(documents) else documents
+
+
+def gather_partitions(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows for a write that is partitioned by ``columns``, so that each folder gets few files.
+
+    Adaptive execution splits large partitions over several tasks. It would also hand all the folders
+    of a small table to one task, so those are dealt out to the cores instead.
+    """
+    return rows.repartition(_cores(rows), *columns) if _leaves_cores_idle(rows) else rows.hint("rebalance", *columns)
 
 
 class SaltedRows:

@@ -15,24 +15,17 @@ from lakewright.functions.dates import moment_literal, month_start
 from lakewright.functions.money import money_total, net_of_discount
 from lakewright.operators.dedup import drop_deleted, keep_greatest
 from lakewright.operators.projection import union_all
-from lakewright.operators.sequences import with_previous
+from lakewright.operators.sequences import number_blocks, with_previous
 from lakewright.operators.skew import lookup
 from lakewright.sources.replica import Period, Replica, extract
 from lakewright.sources.sinks import replace_parquet
 from lakewright.sources.tables import SCHEMAS
-from lakewright.sources.versioned import VersionedTable
+from lakewright.sources.versioned import KeyedTable
 from lakewright.workspace import materialize
 
 SALE_COLUMNS = ("customer_id", "product_id", "sold_at", "quantity", "amount", "discount", "channel", "status")
 PRODUCT_COLUMNS = ("product_name", "category")
 
-# The stored table is cut into stretches of ids, dealt out over a fixed number of partitions. Ids rise
-# with time and mostly recent sales change, so a batch of changes rewrites few partitions.
-IDS_PER_STRETCH = 1 << 22
-TABLE_PARTITIONS = 256
-
-_LSN_BLOCK_BITS = 14
-
 
 def _is_delete() -> Column:
     return F.col("op") == "d"
@@ -56,20 +49,16 @@ def change_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Each transaction's furthest version. Tombstones stay, so that a late update revives nothing."""
-    return keep_greatest(versions, ["txn_id"], ["last_lsn"])
-
-
 def current_transactions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The transactions that exist after all changes, each with the ``last_lsn`` that decided it."""
-    return drop_deleted(latest_versions(snapshot_versions(snapshot).unionByName(change_versions(changes))))
+    versions = snapshot_versions(snapshot).unionByName(change_versions(changes))
+    return drop_deleted(keep_greatest(versions, ["txn_id"], ["last_lsn"]))
 
 
-def transaction_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The stored transactions, tombstones included."""
-    partition = F.expr(f"pmod(txn_id DIV {IDS_PER_STRETCH}, {TABLE_PARTITIONS})")
-    return VersionedTable(spark, folder, f"{SCHEMAS['f2_transactions']}, last_lsn bigint, is_deleted boolean", partition)
+def transaction_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored transactions. Tombstones stay, so that a late update revives nothing."""
+    schema = f"{SCHEMAS['f2_transactions']}, last_lsn bigint, is_deleted boolean"
+    return KeyedTable(spark, folder, schema, ["txn_id"], ["last_lsn"])
 
 
 def merge_changes(snapshot: DataFrame, changes: DataFrame, folder: str) -> None:
@@ -80,14 +69,15 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame, folder: str) -> None:
     table, updates = transaction_table(changes.sparkSession, folder), change_versions(changes)
     if not table.version().number:
         updates = updates.unionByName(snapshot_versions(snapshot))
-    table.merge(updates, latest_versions)
+    table.upsert(updates)
+    table.compact()
 
 
 def audit_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """What each logged change really did to its transaction, and which columns it altered."""
     sale = F.struct(*SALE_COLUMNS)
     logged = changes.select("lsn", "txn_id", "committed_at", F.when(~_is_delete(), sale).alias("after")).distinct()
-    chained = with_previous(logged, "txn_id", "lsn", F.shiftright("lsn", _LSN_BLOCK_BITS), ["lsn", "after"])
+    chained = with_previous(logged, "txn_id", "lsn", number_blocks(changes, "lsn"), ["lsn", "after"])
 
     # Only a transaction's first change needs the snapshot. The later ones get join keys of their own,
     # or all the changes of a busy transaction would meet in one task.

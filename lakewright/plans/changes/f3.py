@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.cleaning import first_label, is_true
-from lakewright.functions.json_values import parse_framed, unframe
 from lakewright.operators.dedup import drop_deleted, keep_greatest
-from lakewright.operators.projection import compute_once
-from lakewright.operators.sequences import with_next
+from lakewright.operators.sequences import number_blocks, with_next
 from lakewright.operators.skew import use_all_cores
+from lakewright.sources.documents import parse_documents
 from lakewright.sources.sinks import replace_parquet
 from lakewright.workspace import materialize, together
 
@@ -24,8 +23,6 @@ PAYLOAD_SCHEMA = f"struct<op: string, lsn: variant, after: {ORDER_SCHEMA}>"
 MESSAGE_KEYS = ("shard", "log_offset")
 SEQUENCE = ("lsn", *MESSAGE_KEYS)
 
-_OFFSET_BLOCK_BITS = 14
-
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Parse each payload into ``op``, ``lsn`` and ``after``, or keep it with the ``reason`` why it is unusable.
@@ -33,8 +30,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     A null payload only marks a delete for the topic's own compaction, and gives no row.
     """
     sent = use_all_cores(messages.where(F.col("payload").isNotNull()), *MESSAGE_KEYS)
-    framed = compute_once(sent, framed=parse_framed(F.col("payload")))
-    parsed = compute_once(framed, change=unframe(F.col("framed")).try_cast(PAYLOAD_SCHEMA))
+    parsed = parse_documents(sent, F.col("payload"), PAYLOAD_SCHEMA).withColumnRenamed("document", "change")
     op = F.col("change.op")
     faults = {
         "bad_json": F.col("change").isNull(),
@@ -86,7 +82,7 @@ def write_current_orders(messages: DataFrame, silver: str) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that never arrived, between each shard's first and last message."""
     offsets = messages.groupBy(*MESSAGE_KEYS).agg(F.min("received_at").alias("received_at"))
-    block = F.shiftright("log_offset", _OFFSET_BLOCK_BITS)
+    block = number_blocks(messages, "log_offset")
     first_missing, next_offset = F.try_add("log_offset", F.lit(1)), F.col("next.log_offset")
     return (
         with_next(offsets, "shard", "log_offset", block, ["log_offset", "received_at"])

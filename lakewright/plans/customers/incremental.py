@@ -14,7 +14,7 @@ from lakewright.operators.skew import lookup
 from lakewright.plans.customers.contacts import CONTACT_KEYS, crm_records, f2_records, f3_records
 from lakewright.plans.customers.crm import VERSION_ORDER
 from lakewright.plans.customers.resolution import MAX_HOLDERS, UNIFIED_ID, match_groups, match_values, unify
-from lakewright.sources.versioned import VersionedTable
+from lakewright.sources.versioned import PartitionedTable
 from lakewright.workspace import materialize, materialize_counted
 
 _SCHEMA = (
@@ -24,8 +24,8 @@ _SCHEMA = (
 _VALUE = ["value", "rule"]
 
 
-def _table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _SCHEMA)
+def _table(spark: SparkSession, folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, folder, _SCHEMA)
 
 
 def read_crosswalk(spark: SparkSession, folder: str) -> DataFrame:

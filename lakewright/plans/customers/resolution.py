@@ -78,6 +78,7 @@ def with_group_sizes(crosswalk: DataFrame) -> DataFrame:
 
 def resolve_customers(records: DataFrame, output: str) -> Resolution:
     """Write ``output/crosswalk``, and ``output/placeholders`` for the data stewards to follow up."""
+    records = materialize(records, "records")
     ignored, seen = measured(placeholders(records), n_values=F.count("*"))
     resolution = Resolution(
         *together(

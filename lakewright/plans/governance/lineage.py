@@ -2,12 +2,12 @@
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewright.sources.catalog import publish_table
 from lakewright.sources.files import Folder
@@ -43,19 +43,19 @@ class LakeRun:
         record = {**self._record, "finished_at": _now(), "outcome": "failed" if error_type else "succeeded"}
         Folder(self.spark, f"{self.root}/{LOG_FOLDER}").create_text(f"{record['run_id']}.json", json.dumps(record))
 
-    @contextmanager
-    def writing(self, name: str, rows: DataFrame, inputs: Sequence[str]) -> Iterator[DataFrame]:
-        """Log the write that the caller makes of the frame given here."""
-        rows, seen = measured(rows, n_rows=F.count("*"))
-        yield rows
-        output = {"table_name": name, "inputs": sorted(inputs), "table_schema": rows.schema.simpleString()}
-        self._record["outputs"].append(output | seen.get)
+    def record(self, name: str, inputs: Sequence[str], schema: str | StructType, n_rows: int) -> None:
+        """Log that this run wrote ``n_rows`` to a table."""
+        columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).simpleString()
+        output = {"table_name": name, "inputs": sorted(inputs), "table_schema": columns, "n_rows": n_rows}
+        self._record["outputs"].append(output)
 
     def write(self, name: str, rows: DataFrame, inputs: Sequence[str], sql_table: str | None = None) -> DataFrame:
         """Replace a table, publish it as ``sql_table`` if one is named, and read it back."""
         folder = f"{self.root}/{name}"
-        with self.writing(name, rows, inputs) as counted:
-            return publish_table(counted, folder, sql_table) if sql_table else replace_parquet(counted, folder)
+        counted, seen = measured(rows, n_rows=F.count("*"))
+        stored = publish_table(counted, folder, sql_table) if sql_table else replace_parquet(counted, folder)
+        self.record(name, inputs, rows.schema, seen.get["n_rows"])
+        return stored
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:

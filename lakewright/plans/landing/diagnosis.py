@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.cleaning import first_label
 from lakewright.functions.dates import SECONDS_PER_HOUR, time_block
-from lakewright.functions.delimited import field_value, is_boolean, split_fields, to_bigint, to_double, unquote
+from lakewright.functions.delimited import field_value, is_boolean, split_fields, to_bigint, to_double
 from lakewright.functions.text import parent_folder
 from lakewright.operators.projection import compute_once
 from lakewright.operators.quantiles import describe_histogram, histogram
@@ -61,12 +61,8 @@ def read_cells(spark: SparkSession, landing: str) -> DataFrame:
     lines = read_lines(spark, landing, F.col("object_key").endswith(".csv")).where(F.col("line").isNotNull())
     split = compute_once(lines, fields=split_fields(F.col("line"))).withColumn("n_columns", F.size("header_fields"))
     fitting = split.where(F.size("fields") <= F.col("n_columns"))
-    return fitting.select("*", F.posexplode("header_fields").alias("ordinal", "heading")).select(
-        *COLUMN_KEYS,
-        "landed_at",
-        "n_columns",
-        unquote(F.col("heading")).alias("column_name"),
-        field_value(F.get("fields", "ordinal")).alias("cell"),
+    return fitting.select("*", F.posexplode("header_fields").alias("ordinal", "column_name")).select(
+        *COLUMN_KEYS, "landed_at", "n_columns", "column_name", field_value(F.get("fields", "ordinal")).alias("cell")
     )
 
 

@@ -12,7 +12,7 @@ from lakewright.operators.ordering import with_row_index
 from lakewright.operators.projection import compute_once
 from lakewright.plans.payments.cleaning import clean_payments
 from lakewright.sources.sinks import replace_parquet
-from lakewright.sources.versioned import VersionedTable
+from lakewright.sources.versioned import PartitionedTable
 
 SUMMARY_KEYS = ("name", "created_at")
 TOTALS_SCHEMA = "name string, created_at timestamp_ntz, total_amount double, conteo_transacciones bigint, n_rows bigint"
@@ -56,9 +56,9 @@ def write_ordered(summary: DataFrame, folder: str) -> DataFrame:
     return replace_parquet(with_row_index(summary, SUMMARY_KEYS).orderBy("row_index"), folder)
 
 
-def totals_table(spark: SparkSession, folder: str) -> VersionedTable:
+def totals_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The stored totals behind an incrementally kept summary, rewritten month by month."""
-    return VersionedTable(spark, folder, TOTALS_SCHEMA, month_start(F.col("created_at")))
+    return PartitionedTable(spark, folder, TOTALS_SCHEMA, month_start(F.col("created_at")))
 
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lakewright.operators.skew import lookup
 from lakewright.plans.customers.crm import segment_states
 from lakewright.plans.customers.resolution import UNIFIED_ID
 from lakewright.plans.sales.products import PRODUCT_ID
-from lakewright.plans.sales.transactions import is_paid, txn_date, with_customer, with_product
+from lakewright.plans.sales.transactions import is_paid, with_customer, with_product
 from lakewright.workspace import materialize
 
 
@@ -34,11 +34,6 @@ def daily_sales(keyed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def daily_status(transactions: DataFrame) -> DataFrame:
-    """Transactions per day, system and status."""
-    return transactions.groupBy(txn_date(), "source", "status").agg(_n_transactions(), *_sums())
-
-
 def revenue_cube(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Paid sales by month, category and channel, with every subtotal.
 

@@ -1,81 +1,77 @@
 """The daily refresh: new changes are merged into silver, and only the gold dates they touch are redone.
 
-Silver is committed first, together with how far each log has been read and which dates changed. Gold
-records the silver version that it reflects, so a run that stopped between the two is caught up later.
+What a run writes grows with the day's changes, not with the lake. Silver takes them as an upsert, and
+gold is corrected by the difference that the upsert made: replaced versions are subtracted and new ones
+added. Both tables record how far the logs had been read, so a run that stopped between the two is
+noticed and finished by the next.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.dates import in_period, just_after_latest, week_start
-from lakewright.operators.dedup import drop_deleted, keep_greatest
+from lakewright.functions.dates import in_period, just_after_latest
+from lakewright.functions.money import count_total, money_total
+from lakewright.operators.dedup import drop_deleted
 from lakewright.operators.projection import union_all
 from lakewright.plans.changes import f2, f3
 from lakewright.plans.governance.lineage import LakeRun
-from lakewright.plans.sales.marts import daily_status
 from lakewright.plans.sales.transactions import TRANSACTION_TABLES, conform_f2, conform_f3, txn_date
 from lakewright.sources.tables import read_table
-from lakewright.sources.versioned import VersionedTable
-from lakewright.workspace import materialize
+from lakewright.sources.versioned import KeyedTable, PartitionedTable
 
 SILVER, GOLD = "silver/transaction_versions", "gold/daily_status"
 LOGS = ("f2_changes", "f3_messages")
 
-_KEYS = ["source", "source_txn_id"]
-_INPUTS = [f"source/{name}" for name in TRANSACTION_TABLES]
 
-
-def silver_table(spark: SparkSession, root: str) -> VersionedTable:
-    """Each transaction's latest version, tombstones included, rewritten by the week of its sale."""
+def silver_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Each transaction's latest version, tombstones included."""
     schema = (
         "source string, source_txn_id string, source_customer_id string, source_product_id string, "
         "occurred_at timestamp_ntz, quantity bigint, net_amount decimal(18,2), channel string, status string, "
         "is_deleted boolean, lsn bigint, shard bigint, log_offset bigint"
     )
-    return VersionedTable(spark, f"{root}/{SILVER}", schema, week_start(F.col("occurred_at")))
+    return KeyedTable(spark, f"{root}/{SILVER}", schema, ["source", "source_txn_id"], f3.SEQUENCE)
 
 
-def gold_table(spark: SparkSession, root: str) -> VersionedTable:
+def gold_table(spark: SparkSession, root: str) -> PartitionedTable:
     """Transactions per day, system and status, rewritten by date."""
-    schema = "txn_date date, source string, status string, n_transactions bigint, quantity bigint, net_amount decimal(28,2)"
-    return VersionedTable(spark, f"{root}/{GOLD}", schema, F.col("txn_date"))
+    schema = (
+        "txn_date date, source string, status string, n_transactions bigint, quantity bigint, "
+        "net_amount decimal(28,2)"
+    )
+    return PartitionedTable(spark, f"{root}/{GOLD}", schema, F.col("txn_date"))
 
 
-def _latest_versions(sales: DataFrame, messages: DataFrame) -> DataFrame:
+def _conformed_versions(sales: DataFrame, messages: DataFrame) -> DataFrame:
     orders = f3.order_versions(f3.judge_messages(messages))
-    versions = [conform_f2(sales, "is_deleted", F.col("last_lsn").alias("lsn")), conform_f3(orders, "is_deleted", *f3.SEQUENCE)]
-    return keep_greatest(union_all(versions), _KEYS, f3.SEQUENCE)
+    f2_sequence = F.col("last_lsn").alias("lsn")
+    return union_all([conform_f2(sales, "is_deleted", f2_sequence), conform_f3(orders, "is_deleted", *f3.SEQUENCE)])
 
 
-def _merge_into_silver(run: LakeRun, updates: DataFrame, read_before: dict[str, str]) -> None:
-    """Rewrite the weeks that an update leaves or enters. Finding the old weeks reads only key columns."""
-    silver, date_label = silver_table(run.spark, run.root), gold_table(run.spark, run.root).label
-    updates = materialize(updates, "updates")
-    sequence = F.struct(*f3.SEQUENCE)
-    known = silver.read().join(updates, _KEYS, "left_semi").select(
-        *_KEYS, F.struct(sequence.alias("sequence"), "occurred_at", "is_deleted").alias("old")
+def _add_up(parts: DataFrame) -> DataFrame:
+    """Sum rows in the mart's layout. A group that comes to nothing is left out."""
+    sums = parts.groupBy("txn_date", "source", "status").agg(
+        count_total("n_transactions"), count_total("quantity"), money_total("net_amount")
     )
-    newer = updates.join(known, _KEYS, "left").where(F.col("old").isNull() | (sequence > F.col("old.sequence")))
-    newer = materialize(newer, "updates")
+    return sums.where((F.col("n_transactions") != 0) | (F.col("quantity") != 0) | (F.col("net_amount") != 0))
 
-    places = F.array(F.struct("occurred_at", "is_deleted"), F.col("old").dropFields("sequence"))
-    touched = newer.select(F.inline(F.array_compact(places))).select("*", txn_date())
-    weeks, dates = touched.agg(F.collect_set(silver.label), F.collect_set(F.when(~F.col("is_deleted"), date_label))).first()
 
-    rows = silver.read(weeks).join(newer, _KEYS, "left_anti").unionByName(newer.drop("old"))
-    with run.writing(SILVER, rows, _INPUTS) as counted:
-        silver.commit(counted, weeks, {"read_before": read_before, "weeks": weeks, "dates": dates})
+def _corrections(versions: DataFrame) -> DataFrame:
+    """What versions add to the mart, or take from it where their ``weight`` is -1."""
+    weight = F.col("weight")
+    signed = drop_deleted(versions).withColumns({name: F.col(name) * weight for name in ("quantity", "net_amount")})
+    return _add_up(signed.select("*", txn_date(), weight.alias("n_transactions")))
+
+
+def _is_gold_behind(spark: SparkSession, root: str) -> bool:
+    return gold_table(spark, root).version().progress != silver_table(spark, root).version().progress
 
 
 def _bring_gold_up_to_date(run: LakeRun) -> None:
     silver, gold = silver_table(run.spark, run.root), gold_table(run.spark, run.root)
-    source = silver.version()
-    if gold.version().progress.get("silver_version", 0) == source.number:
-        return
-    dates = source.progress.get("dates")
-    rows = daily_status(drop_deleted(silver.read(source.progress.get("weeks"))))
-    with run.writing(GOLD, rows if dates is None else rows.where(gold.label.isin(dates)), [SILVER]) as counted:
-        gold.commit(counted, dates, {"silver_version": source.number})
+    versions = silver.last_changes() if gold.version().number else silver.read().withColumn("weight", F.lit(1))
+    written = gold.merge(_corrections(versions), _add_up, silver.version().progress)
+    run.record(GOLD, [SILVER], gold.schema, written.n_written)
 
 
 def refresh_lakehouse(spark: SparkSession, sources: str, root: str, until: str | None = None) -> bool:
@@ -84,26 +80,24 @@ def refresh_lakehouse(spark: SparkSession, sources: str, root: str, until: str |
     The first run also loads F2's snapshot. Returns false, having written nothing, if there was nothing to do.
     """
     silver, received_at = silver_table(spark, root), F.col("received_at")
-    version = silver.version()
-    starts = version.progress.get("read_before", {})
-    logs = {name: read_table(spark, sources, name).where(in_period(received_at, starts.get(name), until)) for name in LOGS}
-    arrivals = union_all(rows.select(F.lit(name).alias("log"), received_at) for name, rows in logs.items())
+    is_first_run, starts = not silver.version().number, silver.version().progress.get("read_before", {})
+    unread = {log: read_table(spark, sources, log).where(in_period(received_at, starts.get(log), until)) for log in LOGS}
+    arrivals = union_all(rows.select(F.lit(log).alias("log"), received_at) for log, rows in unread.items())
     ends = dict(arrivals.groupBy("log").agg(just_after_latest(received_at)).collect())
-    if not ends and gold_table(spark, root).version().progress.get("silver_version") == version.number:
+    has_input, was_interrupted = is_first_run or bool(ends), _is_gold_behind(spark, root)
+    if not has_input and not was_interrupted:
         return False
 
-    changes, messages = (
-        rows.where(in_period(received_at, None, ends[name])) if name in ends else rows.limit(0)
-        for name, rows in logs.items()
-    )
-    sales = f2.change_versions(changes)
     with LakeRun(spark, root, "daily_refresh") as run:
-        _bring_gold_up_to_date(run)
-        if not version.number:
-            sales = sales.unionByName(f2.snapshot_versions(read_table(spark, sources, "f2_transactions")))
-            with run.writing(SILVER, _latest_versions(sales, messages), _INPUTS) as counted:
-                silver.commit(counted, progress={"read_before": ends})
-        elif ends:
-            _merge_into_silver(run, _latest_versions(sales, messages), starts | ends)
-        _bring_gold_up_to_date(run)
+        if was_interrupted:
+            _bring_gold_up_to_date(run)
+        if has_input:
+            changes, messages = unread.values()
+            sales = f2.change_versions(changes)
+            if is_first_run:
+                sales = sales.unionByName(f2.snapshot_versions(read_table(spark, sources, "f2_transactions")))
+            silver.compact()
+            written = silver.upsert(_conformed_versions(sales, messages), {"read_before": starts | ends})
+            run.record(SILVER, [f"source/{name}" for name in TRANSACTION_TABLES], silver.schema, written.n_written)
+            _bring_gold_up_to_date(run)
     return True

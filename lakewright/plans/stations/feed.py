@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.cleaning import first_label, is_true
 from lakewright.functions.dates import from_epoch_seconds
-from lakewright.functions.json_values import is_number, json_type, parse_framed, to_flag, to_integer, unframe
+from lakewright.functions.json_values import is_number, json_type, to_flag, to_integer
 from lakewright.operators.projection import compute_once
 from lakewright.operators.skew import use_all_cores
+from lakewright.sources.documents import parse_documents
 from lakewright.sources.landing import is_archive, read_objects
 from lakewright.sources.tables import SCHEMAS
 
+# Records stay variants until they are judged, since feeds disagree on the types of their values.
+ENVELOPE_SCHEMA = "struct<data: struct<stations: array<variant>>>"
+
 # The keys of a station record: those it must have, the counts that default to 0, and the flags.
 REQUIRED_KEYS = ("station_id", "num_bikes_available", "num_docks_available", "last_reported")
 OPTIONAL_COUNTS = ("num_bikes_disabled", "num_docks_disabled")
@@ -45,12 +49,10 @@ def read_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Each response with a verdict on its ``envelope`` and, when that is ``ok``, its ``stations``."""
-    answered = is_true(F.col("http_status") < 400)
-    framed = compute_once(use_all_cores(responses, "response_id"), framed=F.when(answered, parse_framed(F.col("body"))))
-    parsed = compute_once(framed, document=unframe(F.col("framed")))
-    opened = compute_once(parsed, stations=F.try_variant_get("document", "$.data.stations", "array<variant>"))
-    faults = {"failed": ~answered, "bad_json": F.col("document").isNull(), "no_stations": F.col("stations").isNull()}
-    return opened.select(*_RESPONSE_KEYS, first_label(faults).otherwise("ok").alias("envelope"), "stations")
+    answered, stations = is_true(F.col("http_status") < 400), F.col("document.data.stations")
+    parsed = parse_documents(use_all_cores(responses, "response_id"), F.when(answered, F.col("body")), ENVELOPE_SCHEMA)
+    faults = {"failed": ~answered, "bad_json": ~F.col("is_json"), "no_stations": stations.isNull()}
+    return parsed.select(*_RESPONSE_KEYS, first_label(faults).otherwise("ok").alias("envelope"), stations)
 
 
 def judge_records(responses: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -146,8 +148,8 @@ def field_census(responses: DataFrame) -> DataFrame:
     entries = F.array_append(F.map_entries(F.col("record").try_cast("map<string, variant>")), F.lit(None))
     fields = records.select("polled_on", F.inline(entries))
     counts = (
-        compute_once(fields, value=F.to_json("value"))
-        .groupBy("polled_on", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+        compute_once(fields, sql_type=F.schema_of_variant("value"))
+        .groupBy("polled_on", F.col("key").alias("field_name"), json_type(F.col("sql_type")).alias("json_type"))
         .agg(F.count("*").alias("n_records"))
     )
     n_objects = F.max(F.when(F.col("field_name").isNull(), F.col("n_records"))).over(Window.partitionBy("polled_on"))

@@ -20,7 +20,7 @@ from lakewright.sources.sinks import (
     replace_parquet,
     replace_partitions,
 )
-from lakewright.workspace import materialize, materialize_counted, measured, together
+from lakewright.workspace import materialize_counted, materialized, measured, together
 
 REPORT_DATE = "fecha_reporte"
 HISTORY_SCHEMA = (
@@ -83,18 +83,17 @@ def append_responses(
     passes a ``run_id`` may also repeat a run whose end it did not see. ``extras`` are columns of the
     response to store as well.
     """
-    judged, seen = measured(
-        judge_records(responses, zone), **{name: F.count_if(F.col("verdict") == name) for name in LoadCounts._fields}
-    )
-    judged = materialize(judged, "stations")
-    counts = LoadCounts(**seen.get)
-    if counts.dropped or counts.rejected:
-        append_parquet(faulty_records(judged).hint("rebalance"), quarantine_folder(history), run_id=run_id)
-    if strict and counts.rejected:
-        raise _refuse(counts.rejected, quarantine_folder(history))
-    if counts.kept:
-        rows = one_file_per_partition(history_rows(kept_records(judged), *extras), REPORT_DATE, counts.kept)
-        append_parquet(rows, history, [REPORT_DATE], run_id)
+    verdicts = {name: F.count_if(F.col("verdict") == name) for name in LoadCounts._fields}
+    counted, seen = measured(judge_records(responses, zone), **verdicts)
+    with materialized(counted) as judged:
+        counts = LoadCounts(**seen.get)
+        if counts.dropped or counts.rejected:
+            append_parquet(faulty_records(judged).hint("rebalance"), quarantine_folder(history), run_id=run_id)
+        if strict and counts.rejected:
+            raise _refuse(counts.rejected, quarantine_folder(history))
+        if counts.kept:
+            rows = one_file_per_partition(history_rows(kept_records(judged), *extras), REPORT_DATE, counts.kept)
+            append_parquet(rows, history, [REPORT_DATE], run_id)
     return counts
 
 

@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of all files under this folder or a subfolder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

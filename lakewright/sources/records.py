@@ -6,8 +6,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from lakewright.functions.cleaning import first_label
 from lakewright.functions.delimited import field_value, split_fields, to_bigint, to_double
-from lakewright.functions.json_values import parse_framed, unframe
 from lakewright.operators.projection import compute_once
+from lakewright.sources.documents import parse_documents
 
 _STRICT_READERS = {DoubleType(): to_double, LongType(): to_bigint}
 
@@ -54,7 +54,6 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def read_json_arrays(objects: DataFrame, schema: StructType) -> DataFrame:
     """Per file, its ``records`` by a declared schema; null unless it is one whole array of objects."""
-    framed = compute_once(objects, framed=parse_framed(F.col("body")))
-    typed = compute_once(framed, records=unframe(F.col("framed")).try_cast(ArrayType(schema)))
-    all_objects = F.forall("records", lambda record: record.isNotNull())
-    return typed.select("object_key", F.when(all_objects, F.col("records")).alias("records"))
+    parsed = parse_documents(objects, F.col("body"), ArrayType(schema).simpleString())
+    all_objects = F.forall("document", lambda record: record.isNotNull())
+    return parsed.select("object_key", F.when(all_objects, F.col("document")).alias("records"))

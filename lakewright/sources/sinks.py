@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.errors import TableMismatch
 from lakewright.functions.dates import ISO_MILLIS, week_start
+from lakewright.operators.skew import gather_partitions
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import empty_table
 from lakewright.workspace import cached
@@ -104,19 +105,21 @@ def append_unseen(rows: DataFrame, folder: str, keys: Sequence[str], moment: Col
     """Append the distinct rows whose ``keys`` are not in the folder yet, null equal to null.
 
     Rows with equal keys must be copies. They are stored by the week of ``moment``, so only the weeks
-    that the new rows fall in are read. Repeating a call adds nothing.
+    that the new rows fall in are read. Those are first cut down to the new rows' keys, so a batch that
+    fits a broadcast shuffles no stored row. Repeating a call adds nothing.
     """
     spark = rows.sparkSession
-    week = F.coalesce(week_start(moment), F.lit(_UNDATED_WEEK))
-    new = rows.distinct().withColumn("week", week)
+    new = rows.distinct().withColumn("week", F.coalesce(week_start(moment), F.lit(_UNDATED_WEEK)))
     if not any(map(_is_data, Folder(spark, folder).names())):
-        append_parquet(new.hint("rebalance", "week"), folder, ["week"])
+        append_parquet(gather_partitions(new, "week"), folder, ["week"])
         return
+    key = F.struct(*keys).alias("_key")
     with cached(new):
-        weeks = [value for (value,) in new.select("week").distinct().collect()]
+        (weeks,) = new.agg(F.collect_set("week")).first()
         stored = spark.read.schema(new.schema).parquet(folder).where(F.col("week").isin(weeks))
-        unseen = new.join(stored, [new[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-        append_parquet(unseen.hint("rebalance", "week"), folder, ["week"])
+        seen = stored.select(key).join(new.select(key), "_key", "left_semi")
+        unseen = new.select("*", key).join(seen, "_key", "left_anti").drop("_key")
+        append_parquet(gather_partitions(unseen, "week"), folder, ["week"])
 
 
 def replace_partitions(rows: DataFrame, folder: str, column: str, values: Sequence[str]) -> None:

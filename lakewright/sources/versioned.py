@@ -1,93 +1,181 @@
-"""A Parquet table that is updated in whole steps, for jobs that merge into what they stored before.
+"""Parquet tables that are updated in whole steps, for jobs that merge into what they stored before.
 
-Spark cannot safely overwrite files that it is reading. So each step writes the partitions it
-changes to a new folder, and then a small JSON file that names the current folder of every
-partition. Until that file exists, readers and reruns see the step before.
+Spark cannot safely overwrite files that it is reading. So each step writes to a new folder, and
+then adds a small JSON file that names the folders that now make up the table. Until that file
+exists, readers and reruns see the step before.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.operators.dedup import keep_greatest
+from lakewright.operators.skew import fits_broadcast, gather_partitions
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import empty_table
-from lakewright.workspace import cached
+from lakewright.workspace import cached, measured
+
+# A job's own record of the input that it has loaded. It is committed together with the rows.
+Progress = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished step. ``progress`` is the job's own record of the input that it has loaded."""
+    """One finished step: the table's folders by their labels, and the rows that the step wrote."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
+    n_written: int = 0
 
 
 class VersionedTable:
-    """A table under ``root`` with one writer at a time.
-
-    ``partition`` gives a row's unit of rewriting, a date or a small integer.
-    """
+    """A table under ``root`` with one writer at a time. Of two that race, the second to finish fails."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.schema = schema
         self.root = Folder(spark, root)
-        self.is_partitioned = partition is not None
-        self.label = F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
 
     def version(self) -> Version:
         names = self.root.names("versions")
         return Version(**json.loads(self.root.read_text(f"versions/{names[-1]}"))) if names else Version()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the labelled ones only."""
-        paths = [
-            f"{self.root.uri}/{folder}"
-            for label, folder in self.version().folders.items()
-            if partitions is None or label in partitions
-        ]
+    def unused_folders(self) -> list[str]:
+        """Folders that the current version does not read, for the storage's clean-up to expire."""
+        used = {folder.split("/")[1] for folder in self.version().folders.values()}
+        return [f"{self.root.uri}/data/{name}" for name in self.root.names("data") if name not in used]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root.uri}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The labels of the partitions that ``rows`` fall in."""
-        return {label for (label,) in rows.select(self.label).distinct().collect()}
+    def _write(self, rows: DataFrame, before: Version, *partition_by: str) -> tuple[str, int]:
+        """Write rows to a new folder that no version names yet; give the folder and their number."""
+        folder = f"data/{before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows, seen = measured(rows, n_rows=F.count("*"))
+        rows.write.parquet(f"{self.root.uri}/{folder}", partitionBy=list(partition_by))
+        return folder, seen.get["n_rows"]
+
+    def _publish(self, version: Version) -> Version:
+        self.root.create_text(f"versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        return version
+
+
+class PartitionedTable(VersionedTable):
+    """A table of which each step rewrites only the partitions that it touches.
+
+    ``partition`` gives a row's unit of rewriting, such as its date. Without it the table is one unit.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column | None = None):
+        super().__init__(spark, root, schema)
+        self.is_partitioned = partition is not None
+        self.label = F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the labelled ones only."""
+        folders = self.version().folders
+        return self._scan(folder for label, folder in folders.items() if partitions is None or label in partitions)
 
     def commit(
-        self, rows: DataFrame, replacing: Collection[str] | None = None, progress: Mapping[str, Any] | None = None
-    ) -> None:
+        self, rows: DataFrame, replacing: Collection[str] | None = None, progress: Progress | None = None
+    ) -> Version:
         """Put ``rows`` in place of the whole table, or of the partitions in ``replacing``."""
         before = self.version()
-        data = f"data/{before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         labelled = rows.withColumn("part", self.label)
         if self.is_partitioned:
-            labelled = labelled.hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(f"{self.root.uri}/{data}")
+            labelled = gather_partitions(labelled, "part")
+        data, n_rows = self._write(labelled, before, "part")
         written = {n.removeprefix("part="): f"{data}/{n}" for n in self.root.names(data) if n.startswith("part=")}
         kept = {k: v for k, v in before.folders.items() if replacing is not None and k not in replacing}
         if kept.keys() & written.keys():
             raise ValueError(f"rows fall outside the replaced partitions: {sorted(kept.keys() & written.keys())}")
-        after = Version(before.number + 1, kept | written, dict(progress or {}))
-        self.root.create_text(f"versions/{after.number:08d}.json", json.dumps(asdict(after)))
+        return self._publish(Version(before.number + 1, kept | written, dict(progress or {}), n_rows))
 
     def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Mapping[str, Any] | None = None
-    ) -> None:
+        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
+    ) -> Version:
         """Rewrite the partitions that ``updates`` fall in as ``combine`` of their old and new rows."""
-        if not self.version().folders:
-            self.commit(combine(updates), progress=progress)
-            return
+        before = self.version()
+        if not before.folders:
+            return self.commit(combine(updates), progress=progress)
         with cached(updates):
-            touched = self.partitions_of(updates)
-            if touched or progress:
-                self.commit(combine(updates.unionByName(self.read(touched))), touched, progress)
+            touched = set(updates.agg(F.collect_set(self.label)).first()[0])
+            if not touched and not progress:
+                return before
+            return self.commit(combine(updates.unionByName(self.read(touched))), touched, progress)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read, for the storage's clean-up to expire."""
-        used = {folder.split("/")[1] for folder in self.version().folders.values()}
-        return [f"{self.root.uri}/data/{name}" for name in self.root.names("data") if name not in used]
+
+class KeyedTable(VersionedTable):
+    """A table with one row per key, the greatest by ``order``, whose changes may fall anywhere in it.
+
+    Rewriting partitions would rewrite nearly all of such a table each time. So an upsert stores only
+    its own rows, as a batch beside the earlier ones, and readers pick each key's greatest row.
+    """
+
+    # Later batches are folded into the first when they reach this share of its size, and into each
+    # other when there are this many.
+    FOLDED_SHARE = 0.5
+    MAX_BATCHES = 32
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str]):
+        super().__init__(spark, root, schema)
+        self.keys, self.order = list(keys), list(order)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, self.keys, self.order)
+
+    def read(self) -> DataFrame:
+        """The current rows. While the changed keys fit a broadcast, the other rows are not shuffled."""
+        batches = list(self.version().folders.values())
+        if len(batches) <= 1:
+            return self._scan(batches)
+        first, later = self._scan(batches[:1]), self._scan(batches[1:])
+        changed_keys = later.select(*self.keys)
+        if not fits_broadcast(changed_keys):
+            return self._latest(first.unionByName(later))
+        untouched, replaced = (first.join(changed_keys, self.keys, how) for how in ("left_anti", "left_semi"))
+        return self._latest(later.unionByName(replaced)).unionByName(untouched)
+
+    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> Version:
+        """Add rows, in any order. One that is no greater than its key's stored row has no effect."""
+        before = self.version()
+        return self._add_batch(rows, before, before.folders, progress or {})
+
+    def _add_batch(self, rows: DataFrame, before: Version, kept: Mapping[str, str], progress: Progress) -> Version:
+        folder, n_rows = self._write(self._latest(rows), before)
+        number = before.number + 1
+        return self._publish(Version(number, {**kept, str(number): folder}, dict(progress), n_rows))
+
+    def last_changes(self) -> DataFrame:
+        """The rows of the last batch that took effect, with ``weight`` 1, and those they replaced, with -1."""
+        *earlier, last = self.version().folders.values()
+        added = self._scan([last])
+        known = self._scan(earlier).join(added, self.keys, "left_semi").withColumn("was_stored", F.lit(True))
+        row, order = F.struct(*added.columns), F.struct(*self.order)
+        versions = added.unionByName(known, allowMissingColumns=True).groupBy(*self.keys)
+        steps = versions.agg(
+            F.max_by(row, F.when(F.col("was_stored"), order)).alias("before"), F.max_by(row, order).alias("after")
+        )
+        before, after = F.col("before"), F.col("after")
+        weighted = F.array(before.withField("weight", F.lit(-1)), after.withField("weight", F.lit(1)))
+        return steps.where(~before.eqNullSafe(after)).select(F.inline(F.array_compact(weighted)))
+
+    def compact(self) -> None:
+        """Fold batches together if they have grown large or many. Rows and progress stay the same."""
+        before = self.version()
+        batches = list(before.folders.values())
+        if len(batches) <= 1:
+            return
+        first_size, *later_sizes = map(self.root.size, batches)
+        if sum(later_sizes) >= self.FOLDED_SHARE * first_size:
+            self._add_batch(self.read(), before, {}, before.progress)
+        elif len(later_sizes) >= self.MAX_BATCHES:
+            first_label = next(iter(before.folders))
+            self._add_batch(self._scan(batches[1:]), before, {first_label: batches[0]}, before.progress)

@@ -6,17 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.money import net_of_discount
 from lakewright.operators.projection import union_all
-from lakewright.operators.skew import lookup
+from lakewright.operators.skew import gather_partitions, lookup
 from lakewright.plans.changes import f2, f3
 from lakewright.plans.sales.products import PRODUCT_ID
 from lakewright.sources.sinks import append_unseen, read_parquet
 from lakewright.sources.tables import SCHEMAS
-from lakewright.streaming.runner import CATCH_UP, Pace, merge_batches, read_arrivals, start
+from lakewright.sources.versioned import Progress
+from lakewright.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals, start
 
 BRONZE_SCHEMA = (
     "source string, shard bigint, sequence_no bigint, message_key string, received_at timestamp_ntz, "
     "ingest_date date, payload string"
 )
+BRONZE_PARTITIONS = ("source", "ingest_date")
 DEAD_LETTER_SCHEMA = (
     "shard bigint, log_offset bigint, received_at timestamp_ntz, order_ref string, reason string, payload string"
 )
@@ -58,8 +60,9 @@ def stream_to_bronze(
             _envelope(changes, "f2", "lsn", "txn_id", whole_row),
             _envelope(events, "f1", "event_id", "crm_id", whole_row),
         ]
-    ).hint("rebalance", "source", "ingest_date")
-    return start(landed.writeStream.partitionBy("source", "ingest_date").format("parquet").option("path", bronze), bronze, pace)
+    )
+    writer = gather_partitions(landed, *BRONZE_PARTITIONS).writeStream.partitionBy(*BRONZE_PARTITIONS)
+    return start(writer.format("parquet").option("path", bronze), bronze, pace)
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
@@ -71,9 +74,13 @@ def stream_upserts(snapshot: DataFrame, source: str, folder: str, pace: Pace = C
     spark = snapshot.sparkSession
     table = f2.transaction_table(spark, folder)
     if not table.version().number:
-        table.commit(f2.snapshot_versions(snapshot))
-    changes = read_arrivals(spark, source, SCHEMAS["f2_changes"], pace)
-    return merge_batches(changes, table, f2.change_versions, f2.latest_versions, pace)
+        table.upsert(f2.snapshot_versions(snapshot))
+
+    def upsert(changes: DataFrame, progress: Progress) -> None:
+        table.compact()
+        table.upsert(f2.change_versions(changes), progress)
+
+    return apply_batches(read_arrivals(spark, source, SCHEMAS["f2_changes"], pace), table, upsert, pace)
 
 
 def stream_dead_letters(spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -20,7 +20,8 @@ from lakewright.sources.landing import split_lines
 from lakewright.sources.records import accepted_rows, judge_csv_lines
 from lakewright.sources.sinks import append_parquet, append_unseen
 from lakewright.sources.tables import SCHEMAS
-from lakewright.streaming.runner import CATCH_UP, Pace, merge_batches, read_arrivals, start
+from lakewright.sources.versioned import Progress
+from lakewright.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals, start
 from lakewright.workspace import cached
 
 LEDGER_SCHEMA = "object_key string, load_state string, n_accepted bigint, n_rejected bigint, total_amount double"
@@ -28,8 +29,13 @@ LEDGER_SCHEMA = "object_key string, load_state string, n_accepted bigint, n_reje
 
 def stream_summary(spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Add arriving payments to the stored summary in ``folder``, however late they are."""
-    payments = read_arrivals(spark, source, SCHEMAS["payments_raw"], pace)
-    return merge_batches(clean_payments(payments).drop("paid_at"), totals_table(spark, folder), totals, add_up, pace)
+    table = totals_table(spark, folder)
+
+    def add(payments: DataFrame, progress: Progress) -> None:
+        table.merge(totals(payments), add_up, progress)
+
+    arrivals = clean_payments(read_arrivals(spark, source, SCHEMAS["payments_raw"], pace))
+    return apply_batches(arrivals.select("id", "name", "amount", "created_at"), table, add, pace)
 
 
 def stream_distinct(spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:

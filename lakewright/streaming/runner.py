@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakewright.sources.versioned import VersionedTable
+from lakewright.sources.versioned import Progress, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -39,24 +39,16 @@ def start(writer: DataStreamWriter, target: str, pace: Pace) -> StreamingQuery:
     return writer.option("checkpointLocation", f"{target}/_checkpoint").trigger(**trigger).start()
 
 
-def merge_batches(
-    stream: DataFrame,
-    table: VersionedTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-    pace: Pace,
+def apply_batches(
+    stream: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, Progress], object], pace: Pace
 ) -> StreamingQuery:
-    """Merge ``prepare`` of each batch into a table by ``combine``.
+    """Have ``apply`` commit each batch to a table, together with the progress that it is given.
 
-    The batch's number is committed with its rows, so a batch that is replayed after a stop is skipped.
+    That progress holds the batch's number, so a batch that is replayed after a stop is skipped.
     """
 
-    def merge(batch: DataFrame, number: int) -> None:
-        if is_new_batch(table, number):
-            table.merge(prepare(batch), combine, {"batch": number})
+    def apply_once(batch: DataFrame, number: int) -> None:
+        if number > table.version().progress.get("batch", -1):
+            apply(batch, {"batch": number})
 
-    return start(stream.writeStream.foreachBatch(merge), table.root.uri, pace)
-
-
-def is_new_batch(table: VersionedTable, number: int) -> bool:
-    return number > table.version().progress.get("batch", -1)
+    return start(stream.writeStream.foreachBatch(apply_once), table.root.uri, pace)

@@ -17,8 +17,8 @@ from lakewright.plans.stations.feed import STATE_COLUMNS, dated_records
 from lakewright.plans.stations.history import append_responses
 from lakewright.plans.stations.service import REPORT_LIFE_SECONDS
 from lakewright.sources.tables import SCHEMAS
-from lakewright.sources.versioned import VersionedTable
-from lakewright.streaming.runner import CATCH_UP, Pace, is_new_batch, merge_batches, read_arrivals, start
+from lakewright.sources.versioned import PartitionedTable, Progress
+from lakewright.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals, start
 from lakewright.workspace import cached
 
 # A record is a live sample if it was reported at most this long before the poll that showed it.
@@ -44,13 +44,13 @@ def stream_history(spark: SparkSession, source: str, history: str, zone: str = "
     return start(_responses(spark, source, pace).writeStream.foreachBatch(append), history, pace)
 
 
-def latest_status_table(spark: SparkSession, folder: str) -> VersionedTable:
+def latest_status_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """One row per station. Nearly all of them change with each poll, so it is rewritten whole."""
     schema = (
         "station_id bigint, reported_at timestamp_ntz, bikes_available bigint, docks_available bigint, "
         "total_capacity bigint, is_renting boolean, is_returning boolean"
     )
-    return VersionedTable(spark, folder, schema)
+    return PartitionedTable(spark, folder, schema)
 
 
 def _latest(records: DataFrame) -> DataFrame:
@@ -61,16 +61,20 @@ def _latest(records: DataFrame) -> DataFrame:
 def stream_latest_status(spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each station's latest report. The report's own time decides, not the order of arrival."""
     table = latest_status_table(spark, folder)
-    return merge_batches(_responses(spark, source, pace), table, lambda batch: _latest(dated_records(batch)), _latest, pace)
 
+    def upsert(batch: DataFrame, progress: Progress) -> None:
+        table.merge(_latest(dated_records(batch)), _latest, progress)
 
-def hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return apply_batches(_responses(spark, source, pace), table, upsert, pace)
+
+
+def hourly_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """One row per station and hour, with the ``batch`` that last changed it, rewritten day by day."""
     schema = (
         "station_id bigint, hour_start timestamp_ntz, n_samples bigint, mean_bikes double, min_bikes bigint, "
         "max_bikes bigint, n_empty bigint, n_full bigint, batch bigint"
     )
-    return VersionedTable(spark, folder, schema, F.col("hour_start").cast("date"))
+    return PartitionedTable(spark, folder, schema, F.col("hour_start").cast("date"))
 
 
 def stream_hourly_availability(spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -103,10 +107,10 @@ def stream_hourly_availability(spark: SparkSession, source: str, folder: str, pa
     return start(hours.writeStream.outputMode("update").foreachBatch(upsert), folder, pace)
 
 
-def session_table(spark: SparkSession, folder: str) -> VersionedTable:
+def session_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """One row per stretch of reporting, rewritten by the week in which it ends."""
     schema = "station_id bigint, first_report timestamp_ntz, last_report timestamp_ntz, n_samples bigint"
-    return VersionedTable(spark, folder, schema, week_start(F.col("last_report")))
+    return PartitionedTable(spark, folder, schema, week_start(F.col("last_report")))
 
 
 def session_pieces(samples: DataFrame) -> DataFrame:
@@ -148,14 +152,12 @@ def stream_sessions(spark: SparkSession, source: str, folder: str, pace: Pace =
     """
     table = session_table(spark, folder)
 
-    def extend(batch: DataFrame, number: int) -> None:
-        if not is_new_batch(table, number):
-            return
+    def extend(batch: DataFrame, progress: Progress) -> None:
         with cached(session_pieces(live_samples(batch))) as pieces:
             reach = F.min("first_report") - F.expr(f"INTERVAL {REPORT_LIFE_SECONDS} SECONDS")
             (first_week,) = pieces.agg(week_start(reach).cast("string")).first()
             if first_week:
                 weeks = [week for week in table.version().folders if week >= first_week]
-                table.commit(join_sessions(pieces.unionByName(table.read(weeks))), weeks, {"batch": number})
+                table.commit(join_sessions(pieces.unionByName(table.read(weeks))), weeks, progress)
 
-    return start(_responses(spark, source, pace).writeStream.foreachBatch(extend), folder, pace)
+    return apply_batches(_responses(spark, source, pace), table, extend, pace)

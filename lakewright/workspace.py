@@ -1,6 +1,7 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,7 @@ from lakewright.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_own_folders_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,12 +32,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _own_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder, which is removed when the application ends."""
+    shared = shared_folder(spark)
+    with _own_folders_lock:
+        if shared not in _own_folders:
+            _own_folders[shared] = Folder(spark, shared).until_exit("lakewright")
+        return _own_folders[shared]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder, which lasts until this application ends."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).until_exit("lakewright")
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_schema(label: str) -> str:
@@ -49,10 +57,22 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage, but later steps also get column pruning and a
     true size to plan their joins with.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _stored_in(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream that runs for months leaves nothing."""
+    scratch = Folder(rows.sparkSession, _own_folder(rows.sparkSession))
+    try:
+        yield _stored_in(rows, f"{scratch.uri}/{scratch.staging()}/rows")
+    finally:
+        scratch.discard()
+
+
+def _stored_in(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
