@@ -1,17 +1,21 @@
 """Failures that a scheduler should not simply retry."""
 
 
-class RejectedInput(ValueError):
+class LakeError(Exception):
+    """The job stopped on purpose, and would stop again on the same input."""
+
+
+class RejectedInput(LakeError):
     """A job in strict mode met input that it would otherwise have set aside."""
 
 
-class TableMismatch(ValueError):
+class TableMismatch(LakeError):
     """A target already holds something other than what the job would put there."""
 
 
-class CheckFailed(RuntimeError):
+class CheckFailed(LakeError):
     """A reconciliation or integrity check on written tables did not hold."""
 
 
-class NotConverged(RuntimeError):
+class NotConverged(LakeError):
     """An iterative job reached its limit of passes before its result was final."""

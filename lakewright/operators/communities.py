@@ -29,9 +29,11 @@ def _move(adjacency: SaltedRows, labels: DataFrame, sender: str, receiver: str,
     shares = F.lit(volumes / max(volumes.sum(), 1))
 
     def shortfall(vote: Column) -> Column:
-        return F.struct(F.col("degree") * F.get(shares, vote["community"]) - vote["count"], vote["community"].alias("id"))
+        by_chance = F.col("degree") * F.get(shares, vote["community"])
+        return F.struct(by_chance - vote["count"], vote["community"].alias("id"))
 
-    return materialize(tallies.withColumn("community", F.array_min(F.transform("votes", shortfall))["id"]), "communities")
+    best = F.array_min(F.transform("votes", shortfall))["id"]
+    return materialize(tallies.withColumn("community", best), "communities")
 
 
 def _as_array(totals: Mapping, shape: tuple[int, ...]) -> np.ndarray:
@@ -74,7 +76,8 @@ def bipartite_communities(edges: DataFrame, n_seeds: int = 128, sweeps: int = 3)
         left = _move(by_right, right, "right", "left", volumes)
         volumes = _as_array(dict(left.groupBy("community").sum("degree").collect()), volumes.shape)
         right = _move(by_left, left, "left", "right", volumes)
-        between = right.select(F.col("community").alias("own"), F.inline("votes")).groupBy("own", "community").sum("count")
+        votes = right.select(F.col("community").alias("own"), F.inline("votes"))
+        between = votes.groupBy("own", "community").sum("count")
         links = _as_array({(own, other): n for own, other, n in between.collect()}, volumes.shape * 2)
         target = merge_communities(links)
         volumes = np.bincount(target, links.sum(axis=1), len(seeds))

@@ -68,7 +68,11 @@ def _best_by_tile(pairs: DataFrame, large: DataFrame, n_bands: int, k: int, min_
 
 
 def top_companions(
-    entries: DataFrame, k: int, min_common: int = 1, small_basket: int = SMALL_BASKET_ITEMS, tile_items: int = TILE_ITEMS
+    entries: DataFrame,
+    k: int,
+    min_common: int = 1,
+    small_basket: int = SMALL_BASKET_ITEMS,
+    tile_items: int = TILE_ITEMS,
 ) -> DataFrame:
     """For each ``item``, the ``k`` others that share most baskets with it, and at least ``min_common``.
 

@@ -80,6 +80,7 @@ def personalized_rank(edges: DataFrame, origins: DataFrame, iterations: int = 10
     for iteration in range(iterations):
         if iteration and iteration % _STEPS_BETWEEN_STORES == 0:
             scores = materialize(scores, "scores")
-        sent = adjacency.join(scores.select("node", passed_on), "inner").select(F.col("neighbour").alias("node"), "score")
-        scores = union_all([restarts, sent]).groupBy("node").agg(*gathered)
+        sent = adjacency.join(scores.select("node", passed_on), "inner")
+        received = sent.select(F.col("neighbour").alias("node"), "score")
+        scores = union_all([restarts, received]).groupBy("node").agg(*gathered)
     return scores

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 
 from lakewright.functions.cleaning import nan_to_null
+from lakewright.operators.projection import single_row
 from lakewright.workspace import measured
 
 # 2^14 registers: a standard error of 0.8% from a sketch of 16 KB at the most.
@@ -43,9 +44,8 @@ def observe_columns(
     Returns the frame to run, and a function that gives the counts afterwards. NaN counts as null.
     """
     fields = [rows.schema[name] for name in columns]
-    rows, seen = measured(
-        rows, _rows=F.count_if(counted), **{field.name: F.count_if(counted & _filled(field).isNull()) for field in fields}
-    )
+    nulls = {field.name: F.count_if(counted & _filled(field).isNull()) for field in fields}
+    rows, seen = measured(rows, _rows=F.count_if(counted), **nulls)
 
     def counts() -> list[ColumnCounts]:
         found = seen.get
@@ -100,7 +100,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per text column: filled cells, distinct values and the most frequent, least on a tie."""
     cells = rows.unpivot([], list(columns), "column_name", "value")
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    every_column = single_row(rows.sparkSession, column_name=F.explode(F.lit(list(columns))))
     counts = (
         cells.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name", "value")

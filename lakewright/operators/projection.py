@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.dates import normalize_date
@@ -26,6 +26,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A frame of one row, in one partition, on which ``columns`` are evaluated."""
+    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))
+
+
 def retype_if_present(rows: DataFrame, column: str, formats: Sequence[str]) -> DataFrame:
     """Turn a text column into timestamps, if the table has that column."""
     return rows.withColumn(column, normalize_date(F.col(column), formats)) if column in rows.columns else rows

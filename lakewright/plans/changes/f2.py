@@ -24,6 +24,7 @@ from lakewright.sources.versioned import KeyedTable
 from lakewright.workspace import materialize
 
 SALE_COLUMNS = ("customer_id", "product_id", "sold_at", "quantity", "amount", "discount", "channel", "status")
+TRANSACTION_COLUMNS = ("txn_id", *SALE_COLUMNS)
 PRODUCT_COLUMNS = ("product_name", "category")
 
 
@@ -129,7 +130,7 @@ def extract_period(
     bronze: str,
     start: datetime,
     end: datetime,
-    columns: Sequence[str] = ("txn_id", *SALE_COLUMNS),
+    columns: Sequence[str] = TRANSACTION_COLUMNS,
     product_columns: Sequence[str] = PRODUCT_COLUMNS,
 ) -> DataFrame:
     """Copy the sales of a period, with fields of their products, to that period's folder in ``bronze``.

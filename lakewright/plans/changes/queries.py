@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.operators.dedup import drop_deleted
-from lakewright.plans.changes import f2, f3
+from lakewright.plans.changes import f2, f3, monitoring
 from lakewright.sources.replica import ParquetReplica
 from lakewright.sources.tables import read_table, read_tables
 from lakewright.workspace import scratch_folder
@@ -49,3 +49,13 @@ def f3_cdc_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def f3_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of F3 message offsets that never arrived."""
     return f3.offset_gaps(read_table(spark, data_dir, "f3_messages"))
+
+
+def change_log_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every message that the two sales systems delivered, day by day."""
+    return monitoring.account_for_messages(*read_tables(spark, data_dir, "f2_changes", "f3_messages"))
+
+
+def change_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the changes of the CRM and of F2 take to arrive, week by week."""
+    return monitoring.delivery_lag(*read_tables(spark, data_dir, "crm_events", "f2_changes"))

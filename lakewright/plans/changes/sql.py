@@ -74,3 +74,39 @@ SELECT shard, log_offset + 1 AS gap_start, lead(log_offset) OVER log - 1 AS gap_
     gap_end - gap_start + 1 AS n_missing, received_at AS received_before, lead(received_at) OVER log AS received_after
 FROM f3_messages WINDOW log AS (PARTITION BY shard ORDER BY log_offset) QUALIFY n_missing > 0
 """
+
+CHANGE_LOG_ACCOUNTING = f"""
+WITH {F3_MESSAGES}, deliveries AS (
+    SELECT 'f3' AS source, received_at, order_ref AS key, shard, log_offset, try_cast(p ->> 'lsn' AS BIGINT) AS lsn,
+        p ->> 'op' AS op, if(reason IS NULL, NULL, 'unusable') AS fault FROM messages
+    UNION ALL SELECT 'f3', received_at, order_ref, shard, log_offset, NULL, NULL, 'marker'
+    FROM f3_messages WHERE payload IS NULL
+    UNION ALL SELECT 'f2', received_at, txn_id::VARCHAR, 0, lsn, lsn, op, NULL FROM f2_changes
+), fates AS (
+    SELECT source, received_at::DATE AS received_on, CASE
+        WHEN row_number() OVER (PARTITION BY source, shard, log_offset) > 1 THEN 'repeat'
+        WHEN fault IS NOT NULL THEN fault
+        WHEN rank() OVER (PARTITION BY source, key, fault ORDER BY lsn DESC, shard DESC, log_offset DESC) > 1
+            THEN 'superseded'
+        WHEN op = 'd' THEN 'deleting' ELSE 'current' END AS fate
+    FROM deliveries
+)
+SELECT source, received_on, count(*) AS n_delivered, count(*) FILTER (fate = 'repeat') AS n_repeats,
+    count(*) FILTER (fate = 'marker') AS n_markers, count(*) FILTER (fate = 'unusable') AS n_unusable,
+    count(*) FILTER (fate = 'superseded') AS n_superseded, count(*) FILTER (fate = 'deleting') AS n_deleting,
+    count(*) FILTER (fate = 'current') AS n_current
+FROM fates GROUP BY ALL
+"""
+
+CHANGE_DELIVERY_LAG = """
+WITH lags AS (
+    SELECT *, trunc(date_diff('microsecond', changed_at, received_at) / 1e6) AS seconds FROM (
+        SELECT 'f1' AS source, updated_at AS changed_at, received_at FROM crm_events
+        UNION ALL SELECT 'f2', committed_at, received_at FROM f2_changes
+    )
+)
+SELECT source, date_trunc('week', received_at)::DATE AS week_start, count(seconds) AS n_timed,
+    quantile_cont(seconds, 0.5) AS median_seconds, quantile_cont(seconds, 0.95) AS p95_seconds,
+    quantile_cont(seconds, 0.99) AS p99_seconds, max(seconds) AS max_seconds
+FROM lags GROUP BY ALL
+"""

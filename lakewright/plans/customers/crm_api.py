@@ -45,11 +45,16 @@ def extract_changes(
     The first pages of all windows are fetched side by side, and then all the further pages that they
     announce. Answers are kept in ``cache``, so a rerun asks only for the pages that failed.
     """
-    first_pages = fetch_once(windows.withColumn("url", page_url(base_url, F.lit(1))), f"{cache}/first", transport, policy)
+    first_requests = windows.withColumn("url", page_url(base_url, F.lit(1)))
+    first_pages = fetch_once(first_requests, f"{cache}/first", transport, policy)
+
     n_pages = F.get_json_object("body", "$.n_pages").try_cast("int")
-    further = first_pages.where(n_pages > 1).select(*windows.columns, F.explode(F.sequence(F.lit(2), n_pages)).alias("page"))
-    requests = further.select(*windows.columns, page_url(base_url, F.col("page")).alias("url"))
-    pages = first_pages.unionByName(fetch_once(requests, f"{cache}/further", transport, policy))
+    further_requests = (
+        first_pages.where(n_pages > 1)
+        .withColumn("page", F.explode(F.sequence(F.lit(2), n_pages)))
+        .select(*windows.columns, page_url(base_url, F.col("page")).alias("url"))
+    )
+    pages = first_pages.unionByName(fetch_once(further_requests, f"{cache}/further", transport, policy))
 
     page_schema = StructType().add("customers", ArrayType(StructType.fromDDL(SCHEMAS["crm_events"])))
     customers = F.from_json("body", page_schema, {"mode": "FAILFAST"})["customers"]

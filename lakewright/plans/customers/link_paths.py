@@ -61,8 +61,8 @@ def link_paths(records: DataFrame, records_per_task: int = RECORDS_PER_TASK) ->
     large, n_large = materialize_counted(
         crosswalk.groupBy(UNIFIED_ID).count().where(F.col("count") > records_per_task), "large-customers"
     )
-    origins = crosswalk.where(F.col("record_key") == F.col(UNIFIED_ID)).toDF("node", "origin").withColumn("hops", F.lit(0))
-    found = [origins]
+    origins = crosswalk.where(F.col("record_key") == F.col(UNIFIED_ID)).toDF("node", "origin")
+    found = [origins.withColumn("hops", F.lit(0))]
 
     groups = groups.withColumn("record_key", F.col("members")[0]).join(crosswalk, "record_key").drop("record_key")
     if n_large:

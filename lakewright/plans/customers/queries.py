@@ -15,7 +15,8 @@ from lakewright.workspace import materialize, scratch_folder
 
 def crm_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver CRM table: one current version per customer, without deleted records."""
-    return replace_parquet(crm.current_customers(read_table(spark, data_dir, "crm_events")), scratch_folder(spark, "crm"))
+    customers = crm.current_customers(read_table(spark, data_dir, "crm_events"))
+    return replace_parquet(customers, scratch_folder(spark, "crm"))
 
 
 def crm_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def customer_resolve_incremental(spark: SparkSession, data_dir: str, cut: str =
 def customer_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master customer table: one trusted record per unified customer, with its source ids."""
     records = materialize(read_records(spark, data_dir, resolution.CRM_ATTRIBUTES), "records")
-    return replace_parquet(resolution.golden_records(records, resolution.unify(records)), scratch_folder(spark, "master"))
+    golden = resolution.golden_records(records, resolution.unify(records))
+    return replace_parquet(golden, scratch_folder(spark, "master"))
 
 
 def customer_link_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +64,5 @@ def customer_fuzzy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_match_model(spark: SparkSession, data_dir: str, train_before: str = "2024-05-15") -> DataFrame:
     """The queue of possible CRM and F2 matches, scored by a model of the earlier verdicts."""
-    return score_queue(*read_tables(spark, data_dir, "match_reviews", "crm_events", "f2_customers"), train_before).scores
+    queue, events, customers = read_tables(spark, data_dir, "match_reviews", "crm_events", "f2_customers")
+    return score_queue(queue, events, customers, train_before).scores

@@ -98,7 +98,8 @@ def _first_value(name: str) -> Column:
 
 def customer_attributes(events: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each customer's segment and city from CRM events: the part of the golden record that marts need."""
-    profiles = latest_versions(events, CRM_ATTRIBUTES).withColumn("record_key", source_key(F.lit("f1"), F.col("crm_id")))
+    record_key = source_key(F.lit("f1"), F.col("crm_id"))
+    profiles = latest_versions(events, CRM_ATTRIBUTES).withColumn("record_key", record_key)
     return crosswalk.join(profiles, "record_key", "left").groupBy(UNIFIED_ID).agg(*map(_first_value, CRM_ATTRIBUTES))
 
 

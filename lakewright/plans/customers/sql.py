@@ -28,11 +28,13 @@ contacts AS (
 RESOLVED = f"""{_CONTACTS},
 held AS (
     SELECT * FROM (
-        SELECT record_key, unnest([1, 2, 3]) AS rule, unnest([email_key, phone_key, name_key || '/' || address_key]) AS value
+        SELECT record_key, unnest([1, 2, 3]) AS rule,
+            unnest([email_key, phone_key, name_key || '/' || address_key]) AS value
         FROM contacts
     ) WHERE value IS NOT NULL QUALIFY count(*) OVER (PARTITION BY rule, value) <= 20
 ), links AS MATERIALIZED (
-    SELECT a.record_key AS a, b.record_key AS b, min(rule) AS rule FROM held a JOIN held b USING (rule, value) GROUP BY ALL
+    SELECT a.record_key AS a, b.record_key AS b, min(rule) AS rule
+    FROM held a JOIN held b USING (rule, value) GROUP BY ALL
 ), reach (record_key, origin) AS (
     SELECT record_key, record_key FROM contacts
     UNION SELECT b, origin FROM reach JOIN links ON a = record_key AND b > origin
@@ -44,7 +46,8 @@ held AS (
         CASE WHEN phone_key IN (SELECT value FROM held WHERE rule = 2) THEN phone_key END AS phone_key
     FROM resolved JOIN contacts USING (record_key) LEFT JOIN crm ON record_key = 'f1:' || crm_id
 ), golden AS (
-    SELECT customer_unified_id, list(record_key ORDER BY record_key) AS record_keys, count(DISTINCT source)::INT AS n_sources,
+    SELECT customer_unified_id, list(record_key ORDER BY record_key) AS record_keys,
+        count(DISTINCT source)::INT AS n_sources,
         arg_min(name_key, record_key) AS name_key, arg_min(address_key, record_key) AS address_key,
         arg_min(email_key, record_key) AS email_key, arg_min(phone_key, record_key) AS phone_key,
         arg_min(segment, record_key) AS segment, arg_min(city, record_key) AS city
@@ -107,7 +110,8 @@ FROM resolved JOIN distances USING (record_key) LEFT JOIN ways USING (record_key
 # DuckDB counts edits in bytes, so each pair's characters are first renamed to single bytes.
 CUSTOMER_FUZZY_CANDIDATES = f"""
 WITH {_CONTACTS}, residents AS (
-    FROM contacts WHERE name_key IS NOT NULL AND address_key IS NOT NULL QUALIFY count(*) OVER (PARTITION BY address_key) <= 20
+    FROM contacts WHERE name_key IS NOT NULL AND address_key IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY address_key) <= 20
 ), pairs AS (
     SELECT a.record_key AS left_key, b.record_key AS right_key, address_key, a.name_key AS x, b.name_key AS y,
         array_to_string(list_distinct(regexp_extract_all(x || y, '.')), '') AS used,

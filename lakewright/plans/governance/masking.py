@@ -62,7 +62,9 @@ def mask_columns(rows: DataFrame, rules: Mapping[str, Access], token: Callable[[
     return rows.select(*(treatments[Access(access)](name) for name, access in rules.items()))
 
 
-def publish_masked_views(rows: DataFrame, policy: Policy, secret: str, folder: str, schema: str) -> dict[str, DataFrame]:
+def publish_masked_views(
+    rows: DataFrame, policy: Policy, secret: str, folder: str, schema: str
+) -> dict[str, DataFrame]:
     """Give each group of a policy a masked copy in ``folder/<group>`` and a SQL view ``schema.<group>``.
 
     A view reads only its group's copy, so storage permissions can back it up. Each group has tokens of

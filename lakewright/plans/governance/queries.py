@@ -15,9 +15,9 @@ from lakewright.workspace import scratch_folder, scratch_schema
 
 def crm_masked_views(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """The current CRM customers as each user group sees them through its view."""
-    customers = drop_deleted(latest_versions(read_table(spark, data_dir, "crm_events"), [*PROFILE_COLUMNS, "social_id"]))
+    latest = latest_versions(read_table(spark, data_dir, "crm_events"), [*PROFILE_COLUMNS, "social_id"])
     views = masking.publish_masked_views(
-        customers,
+        drop_deleted(latest),
         masking.CRM_POLICY,
         secret or masking.supplied_secret(spark),
         scratch_folder(spark, "masked"),

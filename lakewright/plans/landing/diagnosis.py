@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.cleaning import first_label
-from lakewright.functions.dates import SECONDS_PER_HOUR, time_block
 from lakewright.functions.delimited import field_value, is_boolean, split_fields, to_bigint, to_double
 from lakewright.functions.text import parent_folder
+from lakewright.operators.ordering import sorted_ranges
 from lakewright.operators.projection import compute_once
 from lakewright.operators.quantiles import describe_histogram, histogram
 from lakewright.operators.sequences import with_previous
@@ -43,11 +43,8 @@ def inventory(objects: DataFrame) -> DataFrame:
     """
     digest = F.when(F.col("body") != "", F.sha2("body", 256)).alias("digest")
     listed = materialize(list_objects(objects, digest), "inventory")
-    originals = (
-        listed.groupBy("digest")
-        .agg(F.min_by("object_key", F.struct("landed_at", "object_key")).alias("original"), F.count("digest").alias("n"))
-        .where(F.col("n") > 1)
-    )
+    first_landed = F.min_by("object_key", F.struct("landed_at", "object_key")).alias("original")
+    originals = listed.groupBy("digest").agg(first_landed, F.count("digest").alias("n")).where(F.col("n") > 1)
     return lookup(listed, originals, ["digest"]).select(
         "object_key", "folder", "landed_at", "size_bytes", F.nullif("original", "object_key").alias("copy_of")
     )
@@ -132,8 +129,9 @@ def schema_drift(types: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "type"))).alias("layout"))
         .withColumns({"folder": parent_folder(F.col("object_key")), "arrival": F.struct("landed_at", "object_key")})
     )
-    hour = time_block(F.col("landed_at"), SECONDS_PER_HOUR)
-    pairs = with_previous(layouts, "folder", "arrival", hour, ["object_key", "layout"])
+    # A bulk upload gives all its files one arrival time, so time alone cannot cut a folder into blocks.
+    ranged = sorted_ranges(layouts, ["folder", "arrival"])
+    pairs = with_previous(ranged, "folder", "arrival", F.col("_range"), ["object_key", "layout"])
     names = F.array_union(F.map_keys("layout"), F.map_keys("previous.layout"))
     old, new = F.try_element_at("previous.layout", "column_name"), F.try_element_at("layout", "column_name")
     return (

@@ -39,7 +39,8 @@ def buying_features(transactions: DataFrame, customers: DataFrame, as_of: str) -
 def standard_scores(features: DataFrame) -> DataFrame:
     """Recency, frequency and amount on a log scale, in deviations from their mean; 0 where constant."""
     logs = features.select(
-        UNIFIED_ID, *(F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))).alias(z) for z, name in SCORES.items())
+        UNIFIED_ID,
+        *(F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))).alias(z) for z, name in SCORES.items()),
     )
     logs, seen = measured(
         logs,

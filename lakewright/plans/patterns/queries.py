@@ -31,7 +31,9 @@ def customer_clusters(
     return behaviour.cluster_customers(_features(spark, data_dir, as_of), k, seed)
 
 
-def purchase_graph_search(spark: SparkSession, data_dir: str, segment: str = "watchlist", max_hops: int = 4) -> DataFrame:
+def purchase_graph_search(
+    spark: SparkSession, data_dir: str, segment: str = "watchlist", max_hops: int = 4
+) -> DataFrame:
     """Everything within a few purchases of a segment's customers, with its distance and nearest origin."""
     silver = build_silver(spark, data_dir)
     customers = customer_attributes(read_table(spark, data_dir, "crm_events"), silver.customers)

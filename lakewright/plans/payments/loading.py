@@ -49,7 +49,8 @@ def load_json_records(spark: SparkSession, landing: str, output: str) -> JsonLoa
     objects = read_objects(spark, landing).where(F.col("object_key").endswith(".json"))
     with cached(read_json_arrays(objects, PAYMENT_SCHEMA)) as files:
         records = files.select("object_key", F.inline("records"))
-        payments = replace_parquet(retype_if_present(records, "created_at", (ISO_MILLIS, ISO_TIME)), f"{output}/payments")
+        typed = retype_if_present(records, "created_at", (ISO_MILLIS, ISO_TIME))
+        payments = replace_parquet(typed, f"{output}/payments")
         failures, seen = measured(files.where(F.col("records").isNull()).select("object_key"), n_files=F.count("*"))
         unreadable = replace_parquet(failures, f"{output}/unreadable")
     log.info("%d unreadable JSON files are listed in %s/unreadable", seen.get["n_files"], output)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.cleaning import finite
 from lakewright.functions.dates import month_start
 from lakewright.operators.profiling import distinct_sketch, profile_columns
-from lakewright.operators.projection import union_all
+from lakewright.operators.projection import single_row, union_all
 from lakewright.operators.quantiles import describe
 from lakewright.operators.skew import lookup
 from lakewright.plans.payments.cleaning import PAYMENT_COLUMNS, clean_payments
@@ -40,19 +40,16 @@ def _amounts_by_scope(raw: DataFrame) -> DataFrame:
 
 def amount_profile(raw: DataFrame) -> DataFrame:
     """Exact statistics of the finite amounts, per merchant and, even without payments, overall."""
-    overall = raw.sparkSession.range(1).select(F.lit("all").alias("scope"))
+    overall = single_row(raw.sparkSession, scope=F.lit("all"))
     return describe(union_all([_amounts_by_scope(raw), overall]), ["scope", "name"], F.col("amount"))
 
 
 def estimated_quantiles(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Quantiles of the finite amounts from mergeable sketches, in one pass and one small shuffle."""
     estimates = F.percentile_approx("amount", list(ESTIMATED_QUANTILES.values()), accuracy)
-    return (
-        _amounts_by_scope(raw)
-        .where(F.col("amount").isNotNull())
-        .groupBy("scope", "name")
-        .agg(F.count("*").alias("n_values"), *(estimates[at].alias(name) for at, name in enumerate(ESTIMATED_QUANTILES)))
-    )
+    named = (estimates[at].alias(name) for at, name in enumerate(ESTIMATED_QUANTILES))
+    amounts = _amounts_by_scope(raw).where(F.col("amount").isNotNull())
+    return amounts.groupBy("scope", "name").agg(F.count("*").alias("n_values"), *named)
 
 
 def amount_outliers(raw: DataFrame, reach: float = 3.0) -> DataFrame:
@@ -80,10 +77,11 @@ def store_id_sketches(raw: DataFrame, folder: str) -> DataFrame:
 def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct payments per merchant and month, and for ``all`` time, from the stored sketches alone."""
     periods = F.array(F.substring(F.col("month_start").cast("string"), 1, 7), F.lit("all"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("name", "period")
-        .agg(F.sum("n_ids").alias("n_ids"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct_ids"))
+        .agg(F.sum("n_ids").alias("n_ids"), estimate.alias("approx_distinct_ids"))
     )
 
 

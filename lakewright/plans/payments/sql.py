@@ -108,7 +108,8 @@ PAYMENTS_TEXT_PROFILE = " UNION ALL ".join(
 PAYMENTS_QUALITY_RATES = f"""
 WITH faults AS (
     SELECT landed_at::DATE AS landed_on, id IS NULL AS missing_id, name IS NULL AS missing_name,
-        amount IS NULL OR isnan(amount) AS missing_amount, status IS NULL OR status IN ('0xFFFF', '', ' ') AS junk_status,
+        amount IS NULL OR isnan(amount) AS missing_amount,
+        status IS NULL OR status IN ('0xFFFF', '', ' ') AS junk_status,
         {timestamp_of("created_at", PLAIN_DATE)} IS NULL AS bad_created_at,
         missing_name OR bad_created_at AS lost_from_summary
     FROM payments_raw
@@ -148,7 +149,8 @@ FROM spellings LEFT JOIN best USING (company_id)
 """
 
 PAYMENTS_AMOUNT_OUTLIERS = """
-SELECT id, name, amount, quantile_cont(amount, 0.25) OVER merchant AS q1, quantile_cont(amount, 0.75) OVER merchant AS q3
+SELECT id, name, amount, quantile_cont(amount, 0.25) OVER merchant AS q1,
+    quantile_cont(amount, 0.75) OVER merchant AS q3
 FROM payments_raw WHERE name IS NOT NULL AND isfinite(amount) WINDOW merchant AS (PARTITION BY name)
 QUALIFY amount > q3 + 3 * (q3 - q1) OR amount < q1 - 3 * (q3 - q1)
 """

@@ -18,6 +18,7 @@ from lakewright.plans.customers.resolution import CRM_ATTRIBUTES, unify
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales.marts import daily_sales
 from lakewright.plans.sales.products import PRODUCT_TABLES, unified_catalog, unify_products
+from lakewright.plans.sales.silver import CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS
 from lakewright.plans.sales.transactions import (
     TRANSACTION_TABLES,
     attach_keys,
@@ -46,7 +47,7 @@ def _silver_customers(run: LakeRun, sources: str) -> DataFrame:
 
     def crosswalk() -> DataFrame:
         records = run.write("silver/customers", live_records(*bronze.values(), CRM_ATTRIBUTES), list(bronze))
-        return run.write("silver/customer_crosswalk", unify(records), ["silver/customers"])
+        return run.write(CUSTOMER_CROSSWALK, unify(records), ["silver/customers"])
 
     def crm_profiles() -> DataFrame:
         return run.write("silver/crm_customers", current_customers(bronze["bronze/crm_events"]), ["bronze/crm_events"])
@@ -56,28 +57,35 @@ def _silver_customers(run: LakeRun, sources: str) -> DataFrame:
 
 def _silver_products(run: LakeRun, sources: str) -> tuple[DataFrame, DataFrame]:
     bronze = _bronze(run, sources, PRODUCT_TABLES)
-    crosswalk = run.write("silver/product_crosswalk", unify_products(*bronze.values()), list(bronze))
-    return crosswalk, run.write("silver/products", unified_catalog(crosswalk), ["silver/product_crosswalk"])
+    crosswalk = run.write(PRODUCT_CROSSWALK, unify_products(*bronze.values()), list(bronze))
+    return crosswalk, run.write("silver/products", unified_catalog(crosswalk), [PRODUCT_CROSSWALK])
 
 
 def _silver_transactions(run: LakeRun, sources: str) -> DataFrame:
     bronze = _bronze(run, sources, TRANSACTION_TABLES)
     snapshot, changes, messages = bronze.values()
     judged = materialize(f3.judge_messages(messages), "messages")
-    run.write("silver/f3_dead_letters", f3.dead_letters(judged).distinct(), ["bronze/f3_messages"])
-    return run.write("silver/transactions", conform_transactions(snapshot, changes, judged), list(bronze))
+    transactions, _ = together(
+        run.spark,
+        lambda: run.write(TRANSACTIONS, conform_transactions(snapshot, changes, judged), list(bronze)),
+        lambda: run.write("silver/f3_dead_letters", f3.dead_letters(judged).distinct(), ["bronze/f3_messages"]),
+    )
+    return transactions
 
 
 def build_lakehouse(spark: SparkSession, sources: str, root: str, schema: str) -> DataFrame:
     """Build the lake under ``root`` from the raw tables in ``sources``, and give ``schema.daily_sales``."""
     with LakeRun(spark, root, "full_build") as run:
         customers, (products, catalog), transactions = together(
-            spark, *(partial(layer, run, sources) for layer in (_silver_customers, _silver_products, _silver_transactions))
+            spark,
+            lambda: _silver_customers(run, sources),
+            lambda: _silver_products(run, sources),
+            lambda: _silver_transactions(run, sources),
         )
         keyed = run.write(
             "silver/keyed_transactions",
             attach_keys(transactions, customers, products),
-            ["silver/transactions", "silver/customer_crosswalk", "silver/product_crosswalk"],
+            [TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK],
         )
         mart, expected = together(
             spark,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.dates import SECONDS_PER_DAY, month_start, time_block
+from lakewright.functions.dates import SECONDS_PER_HOUR, month_start, time_block
 from lakewright.functions.money import count_total, money_total
 from lakewright.functions.text import source_key
 from lakewright.operators.sequences import as_of
@@ -72,9 +72,10 @@ def revenue_by_segment(transactions: DataFrame, customers: DataFrame, crm_events
     segments = segment_states(crm_events).select(
         source_key(F.lit("f1"), F.col("crm_id")).alias(UNIFIED_ID), F.col("updated_at").alias("moment"), "state.segment"
     )
-    day = time_block(F.col("moment"), SECONDS_PER_DAY)
+    hour = time_block(F.col("moment"), SECONDS_PER_HOUR)
+    n_customers = F.count_distinct(UNIFIED_ID).alias("n_customers")
     return (
-        as_of(materialize(sales, "sales"), segments, UNIFIED_ID, "moment", day)
+        as_of(materialize(sales, "sales"), segments, UNIFIED_ID, "moment", hour)
         .groupBy(month_start(F.col("moment")).alias("month_start"), "segment")
-        .agg(count_total("n_transactions"), F.count_distinct(UNIFIED_ID).alias("n_customers"), money_total("net_amount"))
+        .agg(count_total("n_transactions"), n_customers, money_total("net_amount"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.text import fold, source_key
+from lakewright.operators.similarity import one_edit_apart
 from lakewright.operators.skew import lookup
 from lakewright.sources.sinks import replace_parquet
 from lakewright.sources.tables import read_tables
@@ -37,6 +38,17 @@ def unified_catalog(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.where(is_namesake).select(PRODUCT_ID, "name_key", "category_key", "n_listings")
 
 
+def likely_typos(catalog: DataFrame) -> DataFrame:
+    """Pairs of products in one category whose names are one edit apart, for a steward to merge or keep."""
+    return one_edit_apart(catalog, PRODUCT_ID, "name_key", ["category_key"]).select(
+        F.col("left")[PRODUCT_ID].alias("left_id"),
+        F.col("right")[PRODUCT_ID].alias("right_id"),
+        "left.category_key",
+        F.col("left.name_key").alias("left_name"),
+        F.col("right.name_key").alias("right_name"),
+    )
+
+
 def write_products(f2_products: DataFrame, f3_catalog: DataFrame, output: str) -> DataFrame:
     """Write ``output/crosswalk`` and ``output/catalog``, and give the crosswalk."""
     crosswalk = replace_parquet(unify_products(f2_products, f3_catalog), f"{output}/crosswalk")

@@ -19,6 +19,11 @@ def product_unify(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.write_products(*catalogs, scratch_folder(spark, "products"))
 
 
+def product_fuzzy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unified products of one category whose names differ by a single typo, which exact matching misses."""
+    return products.likely_typos(products.unified_catalog(products.read_product_crosswalk(spark, data_dir)))
+
+
 def transactions_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of both systems' current transactions in one model."""
     return replace_parquet(transactions.read_transactions(spark, data_dir), scratch_folder(spark, "transactions"))

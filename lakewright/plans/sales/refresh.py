@@ -81,7 +81,9 @@ def refresh_lakehouse(spark: SparkSession, sources: str, root: str, until: str |
     """
     silver, received_at = silver_table(spark, root), F.col("received_at")
     is_first_run, starts = not silver.version().number, silver.version().progress.get("read_before", {})
-    unread = {log: read_table(spark, sources, log).where(in_period(received_at, starts.get(log), until)) for log in LOGS}
+    unread = {
+        log: read_table(spark, sources, log).where(in_period(received_at, starts.get(log), until)) for log in LOGS
+    }
     arrivals = union_all(rows.select(F.lit(log).alias("log"), received_at) for log, rows in unread.items())
     ends = dict(arrivals.groupBy("log").agg(just_after_latest(received_at)).collect())
     has_input, was_interrupted = is_first_run or bool(ends), _is_gold_behind(spark, root)

@@ -1,4 +1,4 @@
-"""The silver tables that gold jobs start from, computed straight from a folder of raw tables."""
+"""The silver tables that gold jobs start from: as a build stored them, or straight from raw tables."""
 
 from typing import NamedTuple
 
@@ -10,6 +10,11 @@ from lakewright.plans.sales.products import read_product_crosswalk
 from lakewright.plans.sales.transactions import read_transactions
 from lakewright.workspace import materialize, together
 
+# Where these tables lie under a lake's root. The lineage log knows them by the same names.
+TRANSACTIONS = "silver/transactions"
+CUSTOMER_CROSSWALK = "silver/customer_crosswalk"
+PRODUCT_CROSSWALK = "silver/product_crosswalk"
+
 
 class Silver(NamedTuple):
     """Stored transactions, and the stored crosswalks of their customers and products."""
@@ -19,7 +24,14 @@ class Silver(NamedTuple):
     products: DataFrame
 
 
+def read_silver(spark: SparkSession, root: str) -> Silver:
+    """The silver layer of the lake under ``root``."""
+    names = (TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK)
+    return Silver(*(spark.read.parquet(f"{root}/{name}") for name in names))
+
+
 def build_silver(spark: SparkSession, data_dir: str) -> Silver:
+    """The same tables in scratch folders, computed side by side from a folder of raw tables."""
     return Silver(
         *together(
             spark,

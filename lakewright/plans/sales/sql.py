@@ -17,6 +17,22 @@ SELECT *, min(source || ':' || source_id) OVER product AS product_unified_id, co
 FROM listings WINDOW product AS (PARTITION BY name_key, category_key, if(name_key IS NULL, source || source_id, ''))
 """
 
+# DuckDB counts edits in bytes, of which a character has up to four, so its count only narrows the search.
+PRODUCT_FUZZY_CANDIDATES = f"""
+WITH products AS (
+    SELECT DISTINCT product_unified_id AS id, category_key, name_key FROM ({PRODUCT_UNIFY})
+), near AS MATERIALIZED (
+    SELECT a.id AS left_id, b.id AS right_id, a.category_key, a.name_key AS x, b.name_key AS y
+    FROM products a JOIN products b ON a.category_key IS NOT DISTINCT FROM b.category_key AND a.id < b.id
+    WHERE levenshtein(a.name_key, b.name_key) <= 4
+)
+SELECT left_id, right_id, category_key, x AS left_name, y AS right_name FROM near
+WHERE list_bool_or([
+    left(x, n) = left(y, n) AND (substr(x, n + 2) IN (substr(y, n + 1), substr(y, n + 2))
+        OR substr(x, n + 1) = substr(y, n + 2))
+    FOR n IN range(length(x) + 1)])
+"""
+
 _DAY_FIRST_TIME = (r"\d\d/\d\d/\d{4} \d\d:\d\d:\d\d", "%d/%m/%Y %H:%M:%S")
 
 TRANSACTIONS_CONFORM = rf"""
@@ -30,7 +46,8 @@ UNION ALL
 SELECT 'f3', order_ref, account, sku,
     coalesce({timestamp_of("sold", SPACED_TIME, _DAY_FIRST_TIME)}, {timestamp_of("sold[:19]", T_TIME)} - CASE
         WHEN sold[20:] = 'Z' THEN INTERVAL 0 HOUR
-        WHEN regexp_full_match(sold[20:], '[+-](0\d|1[0-7]):[0-5]\d') THEN (ltrim(sold[20:], '+') || ':00')::INTERVAL END),
+        WHEN regexp_full_match(sold[20:], '[+-](0\d|1[0-7]):[0-5]\d')
+            THEN (ltrim(sold[20:], '+') || ':00')::INTERVAL END),
     units,
     (try_cast(units::HUGEINT * unit_cents - coalesce(discount_cents, 0) AS DECIMAL(18, 0))::DECIMAL(30, 0)
         * 0.01)::DECIMAL(18, 2),
@@ -100,7 +117,8 @@ WHERE status = 'paid' AND occurred_at IS NOT NULL GROUP BY ALL
 
 LAKEHOUSE_FULL_BUILD = f"""
 WITH RECURSIVE {KEYED}
-SELECT txn_date, category_key AS category, count(*) AS n_transactions, count(DISTINCT customer_unified_id) AS n_customers,
+SELECT txn_date, category_key AS category, count(*) AS n_transactions,
+    count(DISTINCT customer_unified_id) AS n_customers,
     count(DISTINCT product_unified_id) AS n_products, {_SUMS}
 FROM keyed WHERE status = 'paid' GROUP BY ALL
 """

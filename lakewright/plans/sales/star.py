@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.checks import require_resolving_keys, require_same_totals
 from lakewright.operators.ordering import with_row_index
-from lakewright.operators.projection import union_all
+from lakewright.operators.projection import single_row, union_all
 from lakewright.operators.skew import lookup
 from lakewright.plans.customers.resolution import UNIFIED_ID
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales.products import PRODUCT_ID, unified_catalog
-from lakewright.plans.sales.silver import Silver
+from lakewright.plans.sales.silver import CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS, Silver
 from lakewright.plans.sales.transactions import control_totals, txn_date, with_customer, with_product
 from lakewright.sources.catalog import quoted
 from lakewright.workspace import materialize, together
@@ -39,19 +39,17 @@ def _date_key(day: Column) -> Column:
 
 def _with_unknown(members: DataFrame) -> DataFrame:
     """Add the unknown member to a dimension whose first column is its key."""
-    return union_all([members, members.sparkSession.range(UNKNOWN_KEY, UNKNOWN_KEY + 1, 1, 1).toDF(members.columns[0])])
+    return union_all([members, single_row(members.sparkSession, **{members.columns[0]: F.lit(UNKNOWN_KEY)})])
 
 
 def _date_members(transactions: DataFrame) -> DataFrame:
-    day = F.col("txn_date")
-    return (
-        transactions.select(txn_date())
-        .na.drop()
-        .distinct()
-        .select(
-            _date_key(day), day, F.year(day).alias("year"), F.month(day).alias("month"), (F.weekday(day) + 1).alias("weekday")
-        )
-    )
+    day, days = F.col("txn_date"), transactions.select(txn_date()).na.drop().distinct()
+    calendar = {"year": F.year(day), "month": F.month(day), "weekday": F.weekday(day) + 1}
+    return days.select(_date_key(day), day).withColumns(calendar)
+
+
+def _product_members(crosswalk: DataFrame) -> DataFrame:
+    return unified_catalog(crosswalk).select(_hash_key(PRODUCT_ID, "product_sk"), "*")
 
 
 def _channel_members(transactions: DataFrame) -> DataFrame:
@@ -79,25 +77,17 @@ def build_star(silver: Silver, customers: DataFrame, root: str, schema: str) ->
 
     ``customers`` has one row of attributes per unified id.
     """
-    spark, sales = customers.sparkSession, "silver/transactions"
-    numbered = with_row_index(customers, [UNIFIED_ID], "customer_sk")
-    members = {
-        "customer": (numbered, "silver/customers"),
-        "product": (unified_catalog(silver.products).select(_hash_key(PRODUCT_ID, "product_sk"), "*"), "silver/products"),
-        "date": (_date_members(silver.transactions), sales),
-        "channel": (_channel_members(silver.transactions), sales),
+    spark, numbered = customers.sparkSession, with_row_index(customers, [UNIFIED_ID], "customer_sk")
+    tables = {
+        "fact_transactions": (_fact(silver, numbered), [TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK]),
+        "dim_customer": (_with_unknown(numbered), [CUSTOMER_CROSSWALK]),
+        "dim_product": (_with_unknown(_product_members(silver.products)), [PRODUCT_CROSSWALK]),
+        "dim_date": (_with_unknown(_date_members(silver.transactions)), [TRANSACTIONS]),
+        "dim_channel": (_with_unknown(_channel_members(silver.transactions)), [TRANSACTIONS]),
     }
     with LakeRun(spark, root, "star_schema") as run:
-
-        def publish(table: str, rows: DataFrame, *inputs: str) -> DataFrame:
-            return run.write(f"gold/{table}", rows, inputs, f"{schema}.{table}")
-
-        crosswalks = ("silver/customer_crosswalk", "silver/product_crosswalk")
-        fact, *dimensions = together(
-            spark,
-            lambda: publish("fact_transactions", _fact(silver, numbered), sales, *crosswalks),
-            *(partial(publish, f"dim_{name}", _with_unknown(rows), source) for name, (rows, source) in members.items()),
-        )
+        writes = (partial(run.write, f"gold/{name}", *table, f"{schema}.{name}") for name, table in tables.items())
+        fact, *dimensions = together(spark, *writes)
         expected, found, _ = together(
             spark,
             lambda: control_totals(silver.transactions),
@@ -122,8 +112,6 @@ def read_star(spark: SparkSession, schema: str) -> DataFrame:
     joined = table("fact_transactions", "*")
     for name, columns in reversed(attributes.items()):
         joined = lookup(joined, table(f"dim_{name}", f"{name}_sk, {columns}"), [f"{name}_sk"], "inner")
-    keys = ", ".join(f"{name}_sk" for name in attributes)
-    return spark.sql(
-        f"SELECT source, source_txn_id, {keys}, {', '.join(attributes.values())}, status, quantity, net_amount FROM {{star}}",
-        star=joined,
-    )
+    keys, described = ", ".join(f"{name}_sk" for name in attributes), ", ".join(attributes.values())
+    columns = f"source, source_txn_id, {keys}, {described}, status, quantity, net_amount"
+    return spark.sql(f"SELECT {columns} FROM {{star}}", star=joined)

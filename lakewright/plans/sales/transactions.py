@@ -85,7 +85,8 @@ def txn_date() -> Column:
 def with_customer(rows: DataFrame, crosswalk: DataFrame, *columns: str, store_rows: bool = False) -> DataFrame:
     """Add ``columns`` of the buyer's row in a customer crosswalk; null for an unknown buyer."""
     keyed = rows.withColumn("record_key", source_key(F.col("source"), F.col("source_customer_id")))
-    return lookup(keyed, crosswalk.select("record_key", *columns), ["record_key"], store_rows=store_rows).drop("record_key")
+    buyers = crosswalk.select("record_key", *columns)
+    return lookup(keyed, buyers, ["record_key"], store_rows=store_rows).drop("record_key")
 
 
 def with_product(rows: DataFrame, crosswalk: DataFrame, *columns: str, store_rows: bool = False) -> DataFrame:
@@ -148,9 +149,9 @@ def orphan_keys(transactions: DataFrame, masters: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_transactions"), money_total("net_amount"))
     )
     is_deleted = F.col("is_deleted")
-    problem = first_label({"missing": F.col("source_id").isNull(), "unknown": is_deleted.isNull(), "deleted": is_deleted})
+    problems = {"missing": F.col("source_id").isNull(), "unknown": is_deleted.isNull(), "deleted": is_deleted}
     return (
         used.join(masters, keys, "left")
-        .select(*keys, problem.alias("problem"), "n_transactions", "net_amount")
+        .select(*keys, first_label(problems).alias("problem"), "n_transactions", "net_amount")
         .where(F.col("problem").isNotNull())
     )

@@ -1,19 +1,26 @@
-"""Validating and flattening station-feed snapshots, ``{"data": {"stations": [record, ...]}}``.
+"""Polling, validating and flattening station-feed snapshots, ``{"data": {"stations": [record, ...]}}``.
 
-Nothing here shuffles or holds state except the census, so batch and streaming jobs share it.
+Judging a snapshot needs no other row and no state, so batch and streaming jobs share it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from lakewright.functions.cleaning import first_label, is_true
-from lakewright.functions.dates import from_epoch_seconds
-from lakewright.functions.json_values import is_number, json_type, to_flag, to_integer
+from lakewright.functions.dates import SECONDS_PER_HOUR, from_epoch_seconds
+from lakewright.functions.json_values import is_number, to_flag, to_integer
 from lakewright.operators.projection import compute_once
 from lakewright.operators.skew import use_all_cores
 from lakewright.sources.documents import parse_documents
 from lakewright.sources.landing import is_archive, read_objects
 from lakewright.sources.tables import SCHEMAS
+from lakewright.sources.web import RetryPolicy, Transport, fetch_once
+
+POLL_KEYS = ("url", "polled_at")
+
+# A feed has 30 seconds to answer, and is asked once more three minutes after a failure.
+ONE_RETRY = RetryPolicy(timeout_seconds=30.0, retries=1, wait_seconds=180.0)
 
 # Records stay variants until they are judged, since feeds disagree on the types of their values.
 ENVELOPE_SCHEMA = "struct<data: struct<stations: array<variant>>>"
@@ -25,20 +32,28 @@ FLAGS = ("is_renting", "is_returning")
 
 STATE_COLUMNS = ("bikes_available", "docks_available", "total_capacity", *FLAGS)
 
+# A record is live if it was reported at most this long before the poll that showed it.
+FRESH_SECONDS = 2 * SECONDS_PER_HOUR
+
 # Below this size, four counts add up without overflowing 64 bits.
 _INTEGER_LIMIT = 10**18
 
-_RESPONSE_KEYS = ("response_id", "polled_at")
+_NUMERIC_KEYS = (*REQUIRED_KEYS, *OPTIONAL_COUNTS)
+_RESPONSE_KEYS = ("response_id", "url", "polled_at")
 
 
-def read_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
-    """Feed responses from a Parquet table of them, or from a folder with one JSON file per snapshot.
+def poll_feeds(polls: DataFrame, snapshots: str, transport: Transport, policy: RetryPolicy = ONE_RETRY) -> DataFrame:
+    """Fetch each ``url`` for its ``polled_at``, land the answers in ``snapshots`` and give each poll's outcome.
 
-    A file's ``response_id`` is the ``xxhash64`` of its path in the folder.
+    A poll that fails stops no other, and one that has been landed is not fetched again.
     """
-    if is_archive(snapshots):
-        return spark.read.schema(SCHEMAS["station_responses"]).parquet(snapshots)
-    return read_objects(spark, snapshots).select(
+    landed = fetch_once(polls.select(*POLL_KEYS).distinct(), snapshots, transport, policy)
+    return landed.withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
+
+
+def as_responses(objects: DataFrame) -> DataFrame:
+    """Snapshots that landed as one JSON file each. A file's ``response_id`` is the hash of its key."""
+    return objects.select(
         F.xxhash64("object_key").alias("response_id"),
         F.col("object_key").alias("url"),
         F.col("landed_at").alias("polled_at"),
@@ -47,6 +62,13 @@ def read_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
     )
 
 
+def read_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
+    """Feed responses from a table of them, if the path ends in ``.parquet``, or else from JSON files."""
+    if is_archive(snapshots):
+        return spark.read.schema(SCHEMAS["station_responses"]).parquet(snapshots)
+    return as_responses(read_objects(spark, snapshots))
+
+
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Each response with a verdict on its ``envelope`` and, when that is ``ok``, its ``stations``."""
     answered, stations = is_true(F.col("http_status") < 400), F.col("document.data.stations")
@@ -55,6 +77,27 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     return parsed.select(*_RESPONSE_KEYS, first_label(faults).otherwise("ok").alias("envelope"), stations)
 
 
+def _text(key: str) -> Column:
+    """The JSON text of a record's value, which is null only if the key is absent."""
+    return F.col(f"{key}_json")
+
+
+def _read_records(envelopes: DataFrame) -> DataFrame:
+    """One row per array element, with the ``_text`` of each known key and the integer in each numeric one."""
+    keys = (*_NUMERIC_KEYS, *FLAGS)
+    elements = envelopes.select(*_RESPONSE_KEYS, "envelope", F.posexplode_outer("stations").alias("ordinal", "record"))
+    known_members = StructType([StructField(key, VariantType()) for key in keys])
+    members = compute_once(elements, members=F.col("record").try_cast(known_members))
+    texts = compute_once(members, **{f"{key}_json": F.to_json(f"members.{key}") for key in keys})
+    return compute_once(texts, **{key: to_integer(_text(key)) for key in _NUMERIC_KEYS})
+
+
+def _is_unusable(key: str) -> Column:
+    if key == "last_reported":
+        return ~is_number(_text(key))
+    return _text(key).isNotNull() & ~is_true(F.col(key).between(1 - _INTEGER_LIMIT, _INTEGER_LIMIT - 1))
+
+
 def judge_records(responses: DataFrame, zone: str = "UTC") -> DataFrame:
     """One row per array element, with its typed values and a ``verdict``: kept, dropped or rejected.
 
@@ -62,30 +105,13 @@ def judge_records(responses: DataFrame, zone: str = "UTC") -> DataFrame:
     with an unusable value, an explicit null included, is rejected. ``reason`` and ``field_name`` say
     why. A response without elements gives one row with a null verdict, so that none goes unseen.
     """
-    numeric = (*REQUIRED_KEYS, *OPTIONAL_COUNTS)
-    members = F.col("record").try_cast(f"struct<{', '.join(f'{key}: variant' for key in (*numeric, *FLAGS))}>")
-    elements = open_envelopes(responses).select(
-        *_RESPONSE_KEYS, "envelope", F.posexplode_outer("stations").alias("ordinal", "record")
-    )
-    texts = compute_once(
-        compute_once(elements, members=members),
-        **{f"{key}_json": F.to_json(f"members.{key}") for key in (*numeric, *FLAGS)},
-    )
-    text = {key: F.col(f"{key}_json") for key in (*numeric, *FLAGS)}
-    values = compute_once(texts, **{key: to_integer(text[key]) for key in numeric})
-
-    def is_unusable(key: str) -> Column:
-        if key == "last_reported":
-            return ~is_number(text[key])
-        return text[key].isNotNull() & ~is_true(F.col(key).between(1 - _INTEGER_LIMIT, _INTEGER_LIMIT - 1))
-
     checked = compute_once(
-        values,
-        missing=first_label({key: text[key].isNull() for key in REQUIRED_KEYS}),
-        unusable=first_label({key: is_unusable(key) for key in numeric}),
+        _read_records(open_envelopes(responses)),
+        missing=first_label({key: _text(key).isNull() for key in REQUIRED_KEYS}),
+        unusable=first_label({key: _is_unusable(key) for key in _NUMERIC_KEYS}),
         reported_at=from_epoch_seconds(F.col("last_reported"), zone),
     )
-    is_object, missing, unusable = F.col("members").isNotNull(), F.col("missing").isNotNull(), F.col("unusable").isNotNull()
+    is_object, missing, unusable = (F.col(name).isNotNull() for name in ("members", "missing", "unusable"))
     verdict = first_label({"dropped": missing, "rejected": unusable}).otherwise("kept")
     bikes, docks = F.col("num_bikes_available"), F.col("num_docks_available")
     capacity = sum((F.coalesce(key, F.lit(0)) for key in OPTIONAL_COUNTS), start=bikes + docks)
@@ -102,13 +128,20 @@ def judge_records(responses: DataFrame, zone: str = "UTC") -> DataFrame:
         bikes.alias("bikes_available"),
         docks.alias("docks_available"),
         F.when(~unusable, capacity).alias("total_capacity"),
-        *(to_flag(text[flag]).alias(flag) for flag in FLAGS),
+        *(to_flag(_text(flag)).alias(flag) for flag in FLAGS),
     )
 
 
 def kept_records(judged: DataFrame) -> DataFrame:
     """The usable records. ``reported_at`` is null for a time outside the years 1 to 9999."""
-    return judged.where(F.col("verdict") == "kept").select(*_RESPONSE_KEYS, "station_id", "reported_at", *STATE_COLUMNS)
+    kept = judged.where(F.col("verdict") == "kept")
+    return kept.select("response_id", "polled_at", "station_id", "reported_at", *STATE_COLUMNS)
+
+
+def is_live() -> Column:
+    """Whether a record was neither stale nor from the future at the time of its poll."""
+    polled_at = F.col("polled_at")
+    return is_true(F.col("reported_at").between(polled_at - F.expr(f"INTERVAL {FRESH_SECONDS} SECONDS"), polled_at))
 
 
 def dated_records(responses: DataFrame) -> DataFrame:
@@ -120,37 +153,3 @@ def faulty_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") != "kept").select(
         "response_id", "ordinal", "verdict", "reason", "field_name", "record_json"
     )
-
-
-def audit_responses(responses: DataFrame) -> DataFrame:
-    """Account for every response: its envelope, and what became of its records."""
-    verdict = F.col("verdict")
-    return (
-        judge_records(responses)
-        .groupBy("response_id", "envelope")
-        .agg(
-            F.count(verdict).alias("n_records"),
-            *(F.count_if(verdict == name).alias(f"n_{name}") for name in ("kept", "dropped", "rejected")),
-            F.count_if((verdict == "kept") & F.col("reported_at").isNull()).alias("n_undated"),
-        )
-    )
-
-
-def field_census(responses: DataFrame) -> DataFrame:
-    """Per day, how many of the feed's records have each key with each JSON type.
-
-    Every record also emits a null entry, whose count is the day's number of records. So the bodies
-    are parsed once, and the total is shared out among counts instead of among records.
-    """
-    records = open_envelopes(responses).select(
-        F.col("polled_at").cast("date").alias("polled_on"), F.explode("stations").alias("record")
-    )
-    entries = F.array_append(F.map_entries(F.col("record").try_cast("map<string, variant>")), F.lit(None))
-    fields = records.select("polled_on", F.inline(entries))
-    counts = (
-        compute_once(fields, sql_type=F.schema_of_variant("value"))
-        .groupBy("polled_on", F.col("key").alias("field_name"), json_type(F.col("sql_type")).alias("json_type"))
-        .agg(F.count("*").alias("n_records"))
-    )
-    n_objects = F.max(F.when(F.col("field_name").isNull(), F.col("n_records"))).over(Window.partitionBy("polled_on"))
-    return counts.withColumn("rate", F.col("n_records") / n_objects).where(F.col("field_name").isNotNull())

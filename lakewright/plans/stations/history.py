@@ -84,7 +84,7 @@ def append_responses(
     response to store as well.
     """
     verdicts = {name: F.count_if(F.col("verdict") == name) for name in LoadCounts._fields}
-    counted, seen = measured(judge_records(responses, zone), **verdicts)
+    counted, seen = measured(judge_records(responses, zone).drop("url", "envelope"), **verdicts)
     with materialized(counted) as judged:
         counts = LoadCounts(**seen.get)
         if counts.dropped or counts.rejected:
@@ -98,7 +98,12 @@ def append_responses(
 
 
 def load_snapshots(
-    spark: SparkSession, snapshots: str, history: str, zone: str = "UTC", strict: bool = False, run_id: str | None = None
+    spark: SparkSession,
+    snapshots: str,
+    history: str,
+    zone: str = "UTC",
+    strict: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append all the landed snapshots in a folder to a history, and give the history as read back."""
     append_responses(read_snapshots(spark, snapshots), history, zone, strict, run_id)
@@ -112,12 +117,16 @@ def publish_history(spark: SparkSession, history: str, table: str) -> None:
 
 def history_contents(spark: SparkSession, table: str) -> DataFrame:
     """Rows, stations and files under each date of a published history: a guide to when to compact."""
-    return spark.sql(
-        f"""
-        SELECT {REPORT_DATE}, SUM(n) AS n_rows, COUNT(DISTINCT station_id) AS n_stations, COUNT(DISTINCT file) AS n_files
-        FROM (SELECT {REPORT_DATE}, station_id, _metadata.file_name AS file, COUNT(*) AS n FROM {quoted(table)} GROUP BY ALL)
-        GROUP BY {REPORT_DATE}
-        """
+    rows = spark.sql(f"SELECT {REPORT_DATE}, station_id, _metadata.file_name AS file FROM {quoted(table)}")
+    return (
+        rows.groupBy(REPORT_DATE, "station_id", "file")
+        .count()
+        .groupBy(REPORT_DATE)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count_distinct("station_id").alias("n_stations"),
+            F.count_distinct("file").alias("n_files"),
+        )
     )
 
 
@@ -152,9 +161,8 @@ def compact_history(history: DataFrame, output: str) -> DataFrame:
     def write_reports() -> DataFrame:
         dated = history.where(~undated).withColumn("reported_at", F.col("last_reported_at").cast("timestamp_ntz"))
         reports, n_rows = materialize_counted(distinct_reports(dated), "reports")
-        laid_out = reports.select(
-            "station_id", "reported_at", *STATE_COLUMNS, F.col("reported_at").cast("date").alias(REPORT_DATE), "n_copies"
-        )
-        return replace_parquet(one_file_per_partition(laid_out, REPORT_DATE, n_rows), f"{output}/reports", [REPORT_DATE])
+        day = F.col("reported_at").cast("date").alias(REPORT_DATE)
+        rows = reports.select("station_id", "reported_at", *STATE_COLUMNS, day, "n_copies")
+        return replace_parquet(one_file_per_partition(rows, REPORT_DATE, n_rows), f"{output}/reports", [REPORT_DATE])
 
     return together(spark, write_reports, lambda: replace_parquet(history.where(undated), f"{output}/undated"))[0]

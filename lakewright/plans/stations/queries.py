@@ -1,14 +1,15 @@
 """The station jobs over a folder of raw tables. What they write goes to scratch folders."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.dates import in_period
-from lakewright.plans.stations import feed, history, service
+from lakewright.plans.stations import feed, history, monitoring, service
 from lakewright.sources.tables import read_table, table_path
-from lakewright.sources.web import RetryPolicy, fetch_once, recorded_transport
+from lakewright.sources.web import recorded_transport
 from lakewright.workspace import materialize, scratch_folder, scratch_schema
 
 
@@ -22,14 +23,9 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every poll, with one retry, when the recorded answers stand in for the network."""
-    recordings, poll = _responses(spark, data_dir), ["url", "polled_at"]
-    landed = fetch_once(
-        recordings.select(*poll).distinct(),
-        scratch_folder(spark, "polls"),
-        recorded_transport(recordings, poll),
-        RetryPolicy(wait_seconds=0),
-    )
-    return landed.withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
+    recordings = _responses(spark, data_dir)
+    transport, no_wait = recorded_transport(recordings, feed.POLL_KEYS), replace(feed.ONE_RETRY, wait_seconds=0)
+    return feed.poll_feeds(recordings, scratch_folder(spark, "polls"), transport, no_wait)
 
 
 def station_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +35,12 @@ def station_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every response, whether it was usable and how many records were kept, dropped or rejected."""
-    return feed.audit_responses(_responses(spark, data_dir))
+    return monitoring.audit_responses(_responses(spark, data_dir))
+
+
+def station_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how often it failed and what share of its records was usable and up to date."""
+    return monitoring.feed_health(_responses(spark, data_dir))
 
 
 def station_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def station_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feeds really sent each day."""
-    return feed.field_census(_responses(spark, data_dir))
+    return monitoring.field_census(_responses(spark, data_dir))
 
 
 def station_history_publish(spark: SparkSession, data_dir: str, cut: str = "2024-03-01") -> DataFrame:

@@ -5,7 +5,8 @@ _NUMERIC = (*_REQUIRED, "num_bikes_disabled", "num_docks_disabled")
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 # DuckDB also accepts NaN and Infinity, which JSON does not have.
-_IS_JSON = r"""json_valid(body) AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '', 'g'), '(?i)nan|inf')"""
+_IS_JSON = r"""json_valid(body)
+    AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '', 'g'), '(?i)nan|inf')"""
 
 STATE = "bikes_available, docks_available, total_capacity, is_renting, is_returning"
 GREATEST_STATE = ", ".join(f"{name} DESC" for name in STATE.split(", "))
@@ -15,7 +16,8 @@ def _value(key: str) -> str:
     text = f"(r ->> '{key}')"
     return rf"""CASE
         WHEN json_type(r, '{key}') = 'DOUBLE' THEN try_cast(trunc(try_cast({text} AS DOUBLE)) AS HUGEINT)
-        WHEN json_type(r, '{key}') IN {_NUMBER_TYPES} OR regexp_full_match({text}, '\d+') THEN try_cast({text} AS HUGEINT)
+        WHEN json_type(r, '{key}') IN {_NUMBER_TYPES} OR regexp_full_match({text}, '\d+')
+            THEN try_cast({text} AS HUGEINT)
     END AS {key}"""
 
 
@@ -31,11 +33,13 @@ def _flag(key: str) -> str:
 
 
 def _clock(second: str) -> str:
-    return f"CASE WHEN {second} BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(({second})::BIGINT * 1000000) END"
+    return f"""CASE WHEN {second} BETWEEN -62135596800 AND 253402300799
+        THEN make_timestamp(({second})::BIGINT * 1000000) END"""
 
 
 def history_columns(time: str) -> str:
-    return f"station_id, {STATE}, strftime({time}, '%Y-%m-%d %H:%M:%S') AS last_reported_at, {time}::DATE AS fecha_reporte"
+    return f"""station_id, {STATE}, strftime({time}, '%Y-%m-%d %H:%M:%S') AS last_reported_at,
+        {time}::DATE AS fecha_reporte"""
 
 
 RECORDS = f"""
@@ -87,7 +91,8 @@ WITH requests AS (
 )
 SELECT url, polled_at, attempts, outcome, response_id, http_status, if(outcome = 'ok', strlen(body), NULL) AS body_bytes
 FROM requests WHERE attempts <= 2
-QUALIFY row_number() OVER (PARTITION BY url, polled_at ORDER BY (attempts = 1 AND outcome = 'ok') DESC, attempts DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY url, polled_at
+    ORDER BY (attempts = 1 AND outcome = 'ok') DESC, attempts DESC) = 1
 """
 
 STATION_STATUS_LOAD = f"WITH {RECORDS} SELECT {history_columns('reported_at')} FROM kept"
@@ -100,9 +105,21 @@ SELECT response_id, envelope, count(verdict) AS n_records, count(*) FILTER (verd
 FROM envelopes LEFT JOIN judged USING (response_id) GROUP BY ALL
 """
 
+STATION_FEED_HEALTH = f"""
+WITH {RECORDS}
+SELECT url, polled_at::DATE AS polled_on, count(DISTINCT response_id) AS n_requests,
+    count(DISTINCT response_id) FILTER (envelope = 'failed') AS n_failed,
+    count(DISTINCT response_id) FILTER (envelope NOT IN ('failed', 'ok')) AS n_unusable,
+    count(verdict) AS n_records, count(reason) AS n_faulty,
+    count(*) FILTER (verdict = 'kept' AND reported_at BETWEEN polled_at - INTERVAL 2 HOUR AND polled_at)
+        / nullif(n_records, 0) AS live_share
+FROM envelopes LEFT JOIN judged USING (response_id, polled_at) GROUP BY url, polled_on
+"""
+
 STATION_RECORD_QUARANTINE = f"""
 WITH {RECORDS}
-SELECT response_id, ordinal, verdict, reason, if(reason = 'not_object', NULL, coalesce(missing, unusable)) AS field_name,
+SELECT response_id, ordinal, verdict, reason,
+    if(reason = 'not_object', NULL, coalesce(missing, unusable)) AS field_name,
     coalesce(r::VARCHAR, 'null') AS record_json
 FROM judged WHERE verdict <> 'kept'
 """
@@ -115,7 +132,8 @@ WITH {RECORDS}, objects AS (
     SELECT polled_on, n_objects, unnest(json_keys(r)) AS field_name, unnest(json_type(r, '$.*')) AS type FROM objects
 )
 SELECT polled_on, field_name,
-    CASE WHEN type IN {_NUMBER_TYPES} THEN 'number' WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_type,
+    CASE WHEN type IN {_NUMBER_TYPES} THEN 'number' WHEN type = 'VARCHAR' THEN 'string'
+        ELSE lower(type) END AS json_type,
     count(*) AS n_records, count(*) / any_value(n_objects) AS rate
 FROM fields GROUP BY ALL
 """

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,8 @@ SUBJECTS = ("payments", "landing", "stations", "changes", "customers", "sales",
 PACKAGES = (*(f"lakewright.plans.{subject}" for subject in SUBJECTS), "lakewright.streaming")
 
 
-def queries_of(package: str) -> dict[str, Query]:
-    """The public functions of a package's ``queries`` module, in the order in which they are written."""
-    module = import_module(f"{package}.queries")
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines, in the order in which they are written."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -22,5 +22,9 @@ def queries_of(package: str) -> dict[str, Query]:
     }
 
 
+def queries_of(package: str) -> dict[str, Query]:
+    return public_functions(import_module(f"{package}.queries"))
+
+
 def all_queries() -> dict[str, Query]:
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}

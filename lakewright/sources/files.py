@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri.rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._made: list[str] = []
 
@@ -37,7 +38,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

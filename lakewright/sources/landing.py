@@ -22,19 +22,24 @@ def is_archive(landing: str) -> bool:
     return landing.rstrip("/").endswith(".parquet")
 
 
-def _read_text(spark: SparkSession, folder: str, whole: bool) -> DataFrame:
-    """Whole files or single lines, with what the file listing says about their file."""
-    text = spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+def as_objects(text: DataFrame, folder: str, *extras: str) -> DataFrame:
+    """Rows of Spark's text source over ``folder``, with their file's key and arrival time."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    prefix = Folder(text.sparkSession, folder).qualified().rstrip("/") + "/"
     return text.select(
-        F.substr(path, F.lit(len(Folder(spark, folder).qualified().rstrip("/")) + 2)).alias("object_key"),
+        F.substr(path, F.lit(len(prefix) + 1)).alias("object_key"),
         from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("value").alias("body"),
-        "_metadata.file_size",
-        "_metadata.file_block_start",
+        *extras,
     )
 
 
+def _read_text(spark: SparkSession, folder: str, whole: bool) -> DataFrame:
+    """Whole files or single lines, with the size of their file and the start of their split."""
+    text = spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+    return as_objects(text, folder, "_metadata.file_size", "_metadata.file_block_start")
+
+
 def read_objects(spark: SparkSession, landing: str) -> DataFrame:
     """One row per file: ``object_key``, ``landed_at`` and the whole ``body``.
 

@@ -75,15 +75,17 @@ class Transport(NamedTuple):
 
 
 def http_get(url: str, timeout: float, headers: dict[str, str]) -> Answer:
+    """One GET request. Its ``response_id`` is the nanosecond at which it was sent."""
+    unanswered = Answer(response_id=time.time_ns())
+    if not url.lower().startswith(("http://", "https://")):
+        return unanswered
     try:
-        if not url.lower().startswith(("http://", "https://")):
-            return Answer()
         with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout) as response:
-            return Answer(response.status, response.read().decode("utf-8", errors="replace"))
+            return unanswered._replace(http_status=response.status, body=response.read().decode(errors="replace"))
     except urllib.error.HTTPError as error:
-        return Answer(error.code)
+        return unanswered._replace(http_status=error.code)
     except (OSError, HTTPException, ValueError):
-        return Answer()
+        return unanswered
 
 
 def http_transport(tasks: int = 8, connections: int = 4, headers: dict[str, str] | None = None) -> Transport:

@@ -69,6 +69,16 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return read_parquet(spark, bronze, BRONZE_SCHEMA)
 
 
+def replay_bronze(bronze: DataFrame, source: str) -> DataFrame:
+    """The rows that the stream of ``source`` (``f1``, ``f2`` or ``f3``) delivered, recovered from bronze."""
+    landed = bronze.where(F.col("source") == source)
+    if source == "f3":
+        messages = landed.withColumnsRenamed({"sequence_no": "log_offset", "message_key": "order_ref"})
+        return messages.select("log_offset", "shard", "received_at", "order_ref", "payload")
+    schema = SCHEMAS[{"f1": "crm_events", "f2": "f2_changes"}[source]]
+    return landed.select(F.from_json("payload", schema, {"mode": "FAILFAST"}).alias("row")).select("row.*")
+
+
 def stream_upserts(snapshot: DataFrame, source: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Apply F2's arriving changes, in any order, to a stored table that starts as the snapshot."""
     spark = snapshot.sparkSession

@@ -21,7 +21,7 @@ from lakewright.sources.records import accepted_rows, judge_csv_lines
 from lakewright.sources.sinks import append_parquet, append_unseen
 from lakewright.sources.tables import SCHEMAS
 from lakewright.sources.versioned import Progress
-from lakewright.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals, start
+from lakewright.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals, read_arriving_objects, start
 from lakewright.workspace import cached
 
 LEDGER_SCHEMA = "object_key string, load_state string, n_accepted bigint, n_rejected bigint, total_amount double"
@@ -65,7 +65,7 @@ def ledger_entries(files: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def stream_files(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_files(spark: SparkSession, landing: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Load arriving payment files into ``output/payments``, each once, and enter them in ``output/ledger``.
 
     A file is entered only after its rows are in place, so the ledger never claims rows that are not there.
@@ -77,5 +77,5 @@ def stream_files(spark: SparkSession, source: str, output: str, pace: Pace = CAT
             append_parquet(accepted_rows(judged), f"{output}/payments", run_id=f"batch-{number}")
             append_parquet(ledger_entries(files, judged), f"{output}/ledger", run_id=f"batch-{number}")
 
-    objects = read_arrivals(spark, source, SCHEMAS["landing_objects"], pace)
-    return start(objects.where(is_payment_file()).writeStream.foreachBatch(load), output, pace)
+    arrivals = read_arriving_objects(spark, landing, pace).where(is_payment_file())
+    return start(arrivals.writeStream.foreachBatch(load), output, pace)

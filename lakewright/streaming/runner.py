@@ -4,8 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from lakewright.sources.landing import as_objects, is_archive
+from lakewright.sources.tables import SCHEMAS
 from lakewright.sources.versioned import Progress, VersionedTable
 
 
@@ -23,14 +25,22 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", pace.max_files) if pace.max_files else spark.readStream
+
+
 def read_arrivals(spark: SparkSession, source: str, schema: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, oldest first. ``source`` may also be one file."""
-    reader = spark.readStream.schema(schema)
-    if pace.max_files:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
     # A file stream takes a plain path only for a folder, but a pattern for either.
     parent, slash, name = source.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return _reader(spark, pace).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+
+
+def read_arriving_objects(spark: SparkSession, landing: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Stream the files that arrive in a landing zone, each whole in one row."""
+    if is_archive(landing):
+        return read_arrivals(spark, landing, SCHEMAS["landing_objects"], pace)
+    return as_objects(_reader(spark, pace).text(landing, wholetext=True, recursiveFileLookup=True), landing)
 
 
 def start(writer: DataStreamWriter, target: str, pace: Pace) -> StreamingQuery:

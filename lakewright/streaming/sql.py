@@ -2,7 +2,7 @@
 
 from lakewright.plans.changes.sql import F3_MESSAGES
 from lakewright.plans.payments.sql import JUDGED_LINES, PAYMENTS_SUMMARY
-from lakewright.plans.sales.sql import PRODUCT_UNIFY
+from lakewright.plans.sales.sql import PRODUCT_UNIFY, TRANSACTIONS_CONFORM
 from lakewright.plans.stations.sql import GREATEST_STATE, RECORDS, STATE, history_columns
 
 _SAMPLES = f"{RECORDS}, samples AS (FROM kept WHERE reported_at BETWEEN polled_at - INTERVAL 2 HOUR AND polled_at)"
@@ -16,10 +16,13 @@ SELECT *, received_at::DATE AS ingest_date FROM (
 )
 """
 
+BRONZE_REPLAY = TRANSACTIONS_CONFORM
+
 PAYMENTS_LOAD_LEDGER_STREAM = f"""
 WITH {JUDGED_LINES}
 SELECT object_key,
-    CASE WHEN any_value(body) = '' THEN 'empty' WHEN NOT bool_and(good_header) THEN 'bad_header' ELSE 'loaded' END AS load_state,
+    CASE WHEN any_value(body) = '' THEN 'empty' WHEN NOT bool_and(good_header) THEN 'bad_header'
+        ELSE 'loaded' END AS load_state,
     count(*) FILTER (good_header AND reason IS NULL) AS n_accepted, count(reason) FILTER (good_header) AS n_rejected,
     coalesce(sum(amount) FILTER (reason IS NULL), 0) AS total_amount
 FROM landing_objects LEFT JOIN judged USING (object_key) WHERE object_key LIKE 'data/%.csv' GROUP BY ALL
@@ -37,7 +40,8 @@ QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY reported_at DESC, {G
 
 STATION_HOURLY_AVAILABILITY_STREAM = f"""
 WITH {_SAMPLES}
-SELECT station_id, date_trunc('hour', reported_at) AS hour_start, count(*) AS n_samples, avg(bikes_available) AS mean_bikes,
+SELECT station_id, date_trunc('hour', reported_at) AS hour_start, count(*) AS n_samples,
+    avg(bikes_available) AS mean_bikes,
     min(bikes_available) AS min_bikes, max(bikes_available) AS max_bikes,
     count(*) FILTER (bikes_available <= 0) AS n_empty, count(*) FILTER (docks_available <= 0) AS n_full
 FROM samples GROUP BY ALL
@@ -45,7 +49,8 @@ FROM samples GROUP BY ALL
 
 STATION_REPORT_SESSIONS_STREAM = f"""
 WITH {_SAMPLES}, marked AS (
-    SELECT *, reported_at > lag(reported_at) OVER (PARTITION BY station_id ORDER BY reported_at) + INTERVAL 4 HOUR AS opens
+    SELECT *, reported_at > lag(reported_at) OVER (PARTITION BY station_id ORDER BY reported_at)
+        + INTERVAL 4 HOUR AS opens
     FROM samples
 )
 SELECT station_id, min(reported_at) AS first_report, max(reported_at) AS last_report, count(*) AS n_samples

@@ -1,41 +1,43 @@
-"""Station snapshots as they land."""
+"""Station snapshots as they land: as JSON files, or in a table whose path ends in ``.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewright.functions.dates import (
-    SECONDS_PER_HOUR,
-    epoch_seconds,
-    from_instant,
-    seconds_between,
-    time_block,
-    week_start,
-)
+from lakewright.functions.dates import epoch_seconds, from_instant, seconds_between, time_block, week_start
 from lakewright.operators.dedup import keep_greatest
-from lakewright.plans.stations.feed import STATE_COLUMNS, dated_records
+from lakewright.plans.stations.feed import (
+    FRESH_SECONDS,
+    STATE_COLUMNS,
+    as_responses,
+    dated_records,
+    is_live,
+    judge_records,
+    kept_records,
+)
 from lakewright.plans.stations.history import append_responses
 from lakewright.plans.stations.service import REPORT_LIFE_SECONDS
+from lakewright.sources.landing import is_archive
 from lakewright.sources.tables import SCHEMAS
 from lakewright.sources.versioned import PartitionedTable, Progress
-from lakewright.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals, start
+from lakewright.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals, read_arriving_objects, start
 from lakewright.workspace import cached
 
-# A record is a live sample if it was reported at most this long before the poll that showed it.
-FRESH_SECONDS = 2 * SECONDS_PER_HOUR
-
 
 def _responses(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return read_arrivals(spark, source, SCHEMAS["station_responses"], pace)
+    if is_archive(source):
+        return read_arrivals(spark, source, SCHEMAS["station_responses"], pace)
+    return as_responses(read_arriving_objects(spark, source, pace))
 
 
 def live_samples(responses: DataFrame) -> DataFrame:
     """Every showing of a record that is neither stale nor from the future."""
-    earliest = F.col("polled_at") - F.expr(f"INTERVAL {FRESH_SECONDS} SECONDS")
-    return dated_records(responses).where(F.col("reported_at").between(earliest, F.col("polled_at")))
+    return kept_records(judge_records(responses)).where(is_live())
 
 
-def stream_history(spark: SparkSession, source: str, history: str, zone: str = "UTC", pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_history(
+    spark: SparkSession, source: str, history: str, zone: str = "UTC", pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Append arriving snapshots to a dated history, with their ``response_id``. Bad records are set aside."""
 
     def append(batch: DataFrame, number: int) -> None:

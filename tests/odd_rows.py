@@ -72,7 +72,9 @@ LANDED_FILES = {
     "data/2024-03/_DONE": "",
     "data/notes.txt": "no payments here",
     "top.csv": "n\n1\n2\n3\n4\n",
-    "exports/x/1.csv": 'n,"a,b",flag,big,none,NA\n007,1,TRUE,9223372036854775807,,x\n-2,2,false,1,NA,y\n1,2,3,4,5,6,7\n',
+    "exports/x/1.csv": (
+        'n,"a,b",flag,big,none,NA\n007,1,TRUE,9223372036854775807,,x\n-2,2,false,1,NA,y\n1,2,3,4,5,6,7\n'
+    ),
     "exports/x/2.csv": "flag,big,n,n\ntrue,9223372036854775808,1,a\n,1\n",
     "exports/x/3.csv": "flag,big\n",
     "exports/x/4.csv": "big,n,flag\n1.5,1e3,2024-03-01\n",
@@ -126,6 +128,7 @@ def responses(*answers) -> list[dict]:
 _FLAGS = (ABSENT, None, False, 0, 0.0, "", [], {}, True, 2, 0.5, "0", "false", [0], {"a": 0})
 _COUNTS = (ABSENT, None, "12", "007", "-1", "1.5", "", " 1", "A1", True, [1], -1, -2.9, 12.9, 1e3, 1e-9, 10**18, 1e30)
 _TIMES = (ABSENT, None, "1709244000", True, 0, -1, 1709244000.9, 1709244000000, 1e300, -62135596800, -62135596801)
+_HOLLOW_BODIES = ("", None, "null", "[]", '{"data":{"stations":{}}}', '{"data":"x"}', '{"data":{"stations":""}}')
 
 STATION_RESPONSES = responses(
     ("2024-02-29 22:00:00", 200, snapshot(station(), station(), station(bikes=5), None, "offline", [], {})),
@@ -139,7 +142,8 @@ STATION_RESPONSES = responses(
     ("2024-03-01 00:00:01", 200, snapshot(station(), station(8, "2024-03-01 00:00:02"))),
     ("2024-03-01 00:00:01", 500, "never asked for"),
     ("2024-03-01 03:30:00", 200, snapshot(station(at="2024-03-01 03:30:00", bikes=-1))),
-    ("2024-03-01 08:00:00", 200, snapshot(station(at="2024-03-01 07:30:01", docks=0), station(9, "2024-03-01 08:00:00"))),
+    ("2024-03-01 07:45:00", 200, snapshot(station(at="2024-03-01 07:30:01", docks=0))),
+    ("2024-03-01 08:00:00", 200, snapshot(station(9, "2024-03-01 08:00:00"))),
     ("2024-03-01 13:00:00", 200, snapshot(station(9, "2024-03-01 13:00:00"))),
     ("2024-03-01 13:30:00", 200, snapshot(station(9, "2024-03-01 11:45:00"))),
     ("2024-03-02 06:00:00", 200, snapshot(*(station(at=f"2024-03-02 {t}", docks=0) for t in ("05:59:59", "06:00:00")))),
@@ -148,7 +152,7 @@ STATION_RESPONSES = responses(
     ("2024-03-03 01:00:00", 200, snapshot()),
     ("2024-03-03 02:00:00", 200, snapshot(station()) + " trailing"),
     ("2024-03-03 02:10:00", 200, '{"data": {"stations": [NaN]}}'),
-    *((f"2024-03-03 03:0{n}:00", 200, body) for n, body in enumerate(("", None, "null", "[]", '{"data":{"stations":{}}}'))),
+    *((f"2024-03-03 03:0{n}:00", 200, body) for n, body in enumerate(_HOLLOW_BODIES)),
     ("2024-03-03 23:00:00", 200, snapshot(station(9, "2024-03-03 23:00:00"))),
     ("2024-03-04 01:00:00", 200, snapshot(station(9, "2024-03-04 01:00:00"))),
     ("2024-03-10 02:45:00", 200, snapshot(station(at="2024-03-10 02:30:00", is_renting=False))),
@@ -185,13 +189,16 @@ CRM_EVENTS = [
 
 F2_CUSTOMERS = [
     {"customer_id": 1},
-    {"customer_id": 2, "first_name": "Ruiz", "last_name": "ana", "address": "av uno 1", "card_number": "0000-1111 2222"},
-    {"customer_id": 3, "first_name": "Zoe Ruiz", "address": "av uno 1", "email": "@mail.example", "card_number": "1234"},
+    {"customer_id": 2, "first_name": "Ruiz", "last_name": "ana", "address": "av uno 1", "card_number": "00-11 22"},
+    {"customer_id": 3, "first_name": "Zoe Ruiz", "address": "av uno 1", "email": "@example", "card_number": "1234"},
     {"customer_id": 4, "last_name": "Anna Ruis", "address": "av uno 1", "email": "bridge@mail.example"},
     {"customer_id": 5, "email": "ana@mail.example", "is_deleted": True, "card_number": "none"},
     *({"customer_id": 100 + n, "email": "twenty@mail.example"} for n in range(20)),
     *({"customer_id": 200 + n, "phone": "000-000-0000"} for n in range(20)),
-    *({"customer_id": 995 + n, "email": f"{n // 2}@chain.example", "phone": f"{7 + (n + 1) // 2:010}"} for n in range(12)),
+    *(
+        {"customer_id": 995 + n, "email": f"{n // 2}@chain.example", "phone": f"{7 + (n + 1) // 2:010}"}
+        for n in range(12)
+    ),
 ]
 
 
@@ -202,7 +209,7 @@ def account(account_code, holder=None, email="", phone="", address="", **fields)
 
 F3_ACCOUNTS = [
     {"account_code": "guest"},
-    account("a", "Ruiz, Ana", "ANA@mail.example", bank_account="000011112222"),
+    account("a", "Ruiz, Ana", "ANA@mail.example", bank_account="001122"),
     account("b", "- -", phone="5550001111", bank_account="12345"),
     account("c", phone="01 555 000 2222"),
     account("gone", deleted_at="2024-01-01"),
@@ -222,12 +229,14 @@ F3_CATALOG = [
     {"sku": "S2", "title": "Vela", "category_path": []},
     {"sku": "S3", "title": "Vela", "category_path": ["Hogar", None]},
     {"sku": "9", "title": "Vela"},
+    *({"sku": f"T{n}", "title": typo} for n, typo in enumerate(("Velas", "ela", "Vëla", "Vella", "Vlea", "V"))),
+    {"sku": "S4", "title": "Café Molida", "category_path": ["Hogar"]},
 ]
 
 
 def sale(txn_id, customer_id=2, product_id=9, sold_at="2024-03-10 02:30:00", status="P", **fields):
-    values = {"quantity": 1, "amount": "10.00", "discount": "1.50", "channel": "WEB", **fields}
-    return {"txn_id": txn_id, "customer_id": customer_id, "product_id": product_id, "sold_at": sold_at, "status": status} | values
+    values = {"quantity": 1, "amount": "10.00", "discount": "1.50", "channel": "WEB", "status": status, **fields}
+    return {"txn_id": txn_id, "customer_id": customer_id, "product_id": product_id, "sold_at": sold_at, **values}
 
 
 def change(lsn, op, row, at="2024-04-15", received_at=None):
