@@ -13,16 +13,20 @@ POINTS_PER_TASK = 20_000
 MAX_TASKS = 8_192
 
 
-def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    return KMeans(k=k, seed=seed, initSteps=3, maxIter=30, tol=1e-2).fit(points)
+def _fit(points: DataFrame, k: int, seed: int, tolerance: float) -> KMeansModel:
+    # One far outlier takes up a whole seeding step, so fewer steps could find fewer than k centres.
+    return KMeans(k=k, seed=seed, initSteps=k - 1, maxIter=30, tol=tolerance).fit(points)
 
 
-def assign_clusters(rows: DataFrame, key: str, point: Column, k: int, seed: int, starts: int = 4) -> DataFrame:
+def assign_clusters(
+    rows: DataFrame, key: str, point: Column, k: int, seed: int, starts: int = 4, tolerance: float = 1e-4
+) -> DataFrame:
     """Add ``cluster_id``, from 0, by k-means over ``point``, an array of doubles.
 
-    The best of several ``starts`` is kept, since one can end in a poor local optimum. MLlib draws
-    its first centres per partition, so the points are laid out by ``key`` and by their number alone:
-    the same rows and seed then give the same clusters on any cluster.
+    The best of several ``starts`` is kept, since one can end in a poor local optimum. Each stops when
+    no centre moves by more than ``tolerance``. MLlib draws its first centres per partition, so the
+    points are laid out by ``key`` and by their number alone: the same rows and seed then give the
+    same clusters on any cluster.
     """
     stored, n_points = materialize_counted(rows, "points")
     if n_points < 2 or k < 2:
@@ -30,6 +34,7 @@ def assign_clusters(rows: DataFrame, key: str, point: Column, k: int, seed: int,
     vectors = stored.withColumn("features", array_to_vector(point))
     n_tasks = min(-(-n_points // POINTS_PER_TASK), MAX_TASKS)
     with cached(vectors.repartition(n_tasks, key).sortWithinPartitions(key).select("features")) as points:
-        models = together(rows.sparkSession, *(partial(_fit, points, k, seed + start) for start in range(starts)))
+        fits = (partial(_fit, points, k, seed + start, tolerance) for start in range(starts))
+        models = together(rows.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).select(*rows.columns, F.col("prediction").alias("cluster_id"))

@@ -56,9 +56,9 @@ class SaltedRows:
     and even identical rows are spread. Null is a key like any other here.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS):
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
         self.rows, self.on = rows, list(on)
-        counts = rows.groupBy(F.xxhash64(*on).alias("code")).count().where(F.col("count") >= hot_key_rows)
+        counts = rows.groupBy(F.xxhash64(*on).alias("code")).count().where(F.col("count") >= HOT_KEY_ROWS)
         self.hot_codes = [row.code for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
     def join(self, table: DataFrame, how: str) -> DataFrame:

@@ -122,3 +122,13 @@ SELECT left_key, right_key, address_key,
     levenshtein(translate(x, used, bytes), translate(y, used, bytes))::INT AS name_distance
 FROM pairs WHERE name_distance IN (1, 2)
 """
+
+# The plain rule that the match model has to beat, beside the clerks' verdicts.
+EQUAL_EMAIL_VERDICTS = """
+WITH latest AS (
+    SELECT crm_id, first(email ORDER BY updated_at DESC NULLS LAST, event_id DESC) AS email FROM crm_events GROUP BY ALL
+)
+SELECT review_id, is_match,
+    coalesce(lower(trim(c.email)) = lower(trim(f.email)) AND contains(c.email, '@'), false) AS same_email
+FROM match_reviews LEFT JOIN latest c USING (crm_id) LEFT JOIN f2_customers f USING (customer_id)
+"""

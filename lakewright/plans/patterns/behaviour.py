@@ -57,5 +57,5 @@ def standard_scores(features: DataFrame) -> DataFrame:
 
 
 def cluster_customers(features: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
-    """Group customers by how recently, how often and how much they buy."""
-    return assign_clusters(standard_scores(features), UNIFIED_ID, F.array(*SCORES), k, seed)
+    """Group customers by how recently, how often and how much they buy, to a hundredth of a deviation."""
+    return assign_clusters(standard_scores(features), UNIFIED_ID, F.array(*SCORES), k, seed, tolerance=0.01)

@@ -56,3 +56,8 @@ SELECT a.product_id, (row_number() OVER (PARTITION BY a.product_id ORDER BY coun
 FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
 GROUP BY a.product_id, b.product_id, a.n_buyers, b.n_buyers HAVING count(*) >= 2 QUALIFY place <= 5
 """
+
+# The graph in which communities are sought. The communities themselves have no exact statement.
+PURCHASE_EDGES = """
+SELECT DISTINCT customer_id, product_id FROM f2_transactions WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+"""

@@ -20,7 +20,8 @@ TOTALS_SCHEMA = "name string, created_at timestamp_ntz, total_amount double, con
 
 def attributable(clean: DataFrame) -> DataFrame:
     """The cleaned payments with both a merchant and a creation date."""
-    return compute_once(clean, created_at=F.col("created_at")).na.drop(subset=SUMMARY_KEYS)
+    named, created_at = clean.where(F.col("name").isNotNull()), F.col("created_at")
+    return compute_once(named, created_at=created_at).where(created_at.isNotNull())
 
 
 def total_measures() -> list[Column]:

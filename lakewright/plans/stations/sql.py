@@ -193,3 +193,12 @@ SELECT as_of, count(*) AS n_stations, sum(h.bikes_available)::BIGINT AS bikes_av
 FROM (SELECT *, date_trunc('hour', reported_at) + to_hours(unnest(range(5))) AS as_of FROM chained) h
 WHERE as_of >= reported_at AND as_of < least(next_at, reported_at + INTERVAL 4 HOUR) GROUP BY as_of
 """
+
+_BLOCK_MEANS = ", ".join(f"coalesce(avg(fill) FILTER (hour(reported_at) // 4 = {n}), avg(fill))" for n in range(6))
+
+# The points that stations are clustered by. The clusters themselves have no exact statement.
+FILL_PROFILES = f"""
+WITH {_REPORTS}
+SELECT station_id, [{_BLOCK_MEANS}] AS fill_profile
+FROM (SELECT *, bikes_available / total_capacity AS fill FROM reports WHERE total_capacity > 0) GROUP BY station_id
+"""

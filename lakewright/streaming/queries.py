@@ -68,7 +68,7 @@ def station_hourly_availability_stream(spark: SparkSession, data_dir: str) -> Da
     """Hourly bike availability per station, from the live feed."""
     folder = scratch_folder(spark, "hourly")
     stations.stream_hourly_availability(spark, table_path(data_dir, "station_responses"), folder).awaitTermination()
-    return stations.hourly_table(spark, folder).read().drop("batch")
+    return stations.read_hourly_availability(spark, folder)
 
 
 def station_report_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

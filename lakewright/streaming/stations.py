@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewright.functions.dates import epoch_seconds, from_instant, seconds_between, time_block, week_start
+from lakewright.functions.dates import SECONDS_PER_HOUR, from_epoch_seconds, seconds_between, time_block, week_start
 from lakewright.operators.dedup import keep_greatest
 from lakewright.plans.stations.feed import (
-    FRESH_SECONDS,
     STATE_COLUMNS,
     as_responses,
     dated_records,
@@ -71,42 +70,52 @@ def stream_latest_status(spark: SparkSession, source: str, folder: str, pace: Pa
 
 
 def hourly_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """One row per station and hour, with the ``batch`` that last changed it, rewritten day by day."""
+    """The sums behind the availability of each station and hour, rewritten day by day."""
     schema = (
-        "station_id bigint, hour_start timestamp_ntz, n_samples bigint, mean_bikes double, min_bikes bigint, "
-        "max_bikes bigint, n_empty bigint, n_full bigint, batch bigint"
+        "station_id bigint, hour_start timestamp_ntz, n_samples bigint, total_bikes double, min_bikes bigint, "
+        "max_bikes bigint, n_empty bigint, n_full bigint"
     )
     return PartitionedTable(spark, folder, schema, F.col("hour_start").cast("date"))
 
 
+def hourly_sums(samples: DataFrame) -> DataFrame:
+    bikes = F.col("bikes_available")
+    hour_start = from_epoch_seconds(time_block(F.col("reported_at"), SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+    return samples.groupBy("station_id", hour_start.alias("hour_start")).agg(
+        F.count("*").alias("n_samples"),
+        F.sum(bikes.cast("double")).alias("total_bikes"),
+        F.min(bikes).alias("min_bikes"),
+        F.max(bikes).alias("max_bikes"),
+        F.count_if(bikes <= 0).alias("n_empty"),
+        F.count_if(F.col("docks_available") <= 0).alias("n_full"),
+    )
+
+
+def _add_up_hours(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("station_id", "hour_start").agg(
+        *(F.sum(name).alias(name) for name in ("n_samples", "total_bikes", "n_empty", "n_full")),
+        F.min("min_bikes").alias("min_bikes"),
+        F.max("max_bikes").alias("max_bikes"),
+    )
+
+
 def stream_hourly_availability(spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep hourly availability per station from polls that arrive in their order.
+    """Keep hourly availability per station, the hours that are still open included.
 
-    No live sample is older than the freshness limit, so a watermark of that length frees the state of
-    past hours without losing any. Hours are stored as they change, so the open ones are there too.
+    Each batch is added to the stored sums. A watermark would drop the samples of any feed whose polls
+    land later than those of the others.
     """
-    bikes, table = F.col("bikes_available"), hourly_table(spark, folder)
-    hours = (
-        live_samples(_responses(spark, source, pace))
-        .withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("reported_at"))))
-        .withWatermark("event_time", f"{FRESH_SECONDS} seconds")
-        .groupBy("station_id", F.window("event_time", "1 hour").alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.avg(bikes).alias("mean_bikes"),
-            F.min(bikes).alias("min_bikes"),
-            F.max(bikes).alias("max_bikes"),
-            F.count_if(bikes <= 0).alias("n_empty"),
-            F.count_if(F.col("docks_available") <= 0).alias("n_full"),
-        )
-        .withColumn("hour_start", from_instant(F.col("hour_start.start")))
-    )
+    table = hourly_table(spark, folder)
+
+    def add(batch: DataFrame, progress: Progress) -> None:
+        table.merge(hourly_sums(live_samples(batch)), _add_up_hours, progress)
+
+    return apply_batches(_responses(spark, source, pace), table, add, pace)
 
-    def upsert(changed: DataFrame, number: int) -> None:
-        numbered = changed.withColumn("batch", F.lit(number).cast("bigint"))
-        table.merge(numbered, lambda rows: keep_greatest(rows, ["station_id", "hour_start"], ["batch"]))
 
-    return start(hours.writeStream.outputMode("update").foreachBatch(upsert), folder, pace)
+def read_hourly_availability(spark: SparkSession, folder: str) -> DataFrame:
+    sums = hourly_table(spark, folder).read().withColumnRenamed("total_bikes", "mean_bikes")
+    return sums.withColumn("mean_bikes", F.col("mean_bikes") / F.col("n_samples"))
 
 
 def session_table(spark: SparkSession, folder: str) -> PartitionedTable:

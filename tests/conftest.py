@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from lakewright.operators import skew
 from lakewright.session import build_session
 from tests import odd_rows
 from tests.support import write_tables
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, none long enough to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
@@ -60,6 +63,7 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Make small tables take the paths of large ones: nothing is broadcast and no partitions are merged."""
+def as_if_large(settings, monkeypatch):
+    """Make small tables take the paths of large ones: no broadcasts, no merged partitions, and salted keys."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)

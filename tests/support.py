@@ -1,14 +1,19 @@
 """Building raw tables and comparing results."""
 
+import itertools
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakewright.sources.tables import SCHEMAS, table_path
 
@@ -31,6 +36,46 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, rows: Iterable[Mapping]) -> str:
+    """Add a file of rows to the raw table ``name``, kept as a folder inside ``folder``; give the table's path."""
+    table = Path(table_path(str(folder), name))
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table / f"delivery-{len(list(table.iterdir()))}.parquet")
+    return str(table)
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def raw_frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """A column function's result for each text, in order."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return rows.select(function(rows["text"])).toArrow().column(0).to_pylist()
+
+
+@contextmanager
+def crash_in(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to fail at the ``call``-th use of a function, as if the application had died there."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def crashing(*args, **kwargs):
+        if next(calls) == call:
+            raise OSError("simulated crash")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(owner, name, crashing)
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -43,11 +88,11 @@ def records(frame: DataFrame) -> list[dict]:
 
 
 def tuples(frame: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order. Columns of JSON text are compared by value."""
+    """The rows in a fixed order. Quarantined JSON records are compared by value."""
     table = frame.toArrow() if isinstance(frame, DataFrame) else frame
     columns = [
         [json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in column.to_pylist()]
-        if name.endswith("_json")
+        if name == "record_json"
         else column.to_pylist()
         for name, column in zip(table.column_names, table.columns, strict=True)
     ]
@@ -78,6 +123,29 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(found_rows) == len(wanted_rows)
 
 
+def _squared_distances(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """From each point to the mean of each cluster that is in use."""
+    means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+    return ((points[:, None] - means) ** 2).sum(axis=2)
+
+
+def assert_good_clusters(points: list, labels: list[int], k: int) -> None:
+    """All clusters are used, points are nearest to their own, and ten plain fits do little better."""
+    assert set(labels) == set(range(min(k, len(set(map(tuple, points))))))
+    if not points:
+        return
+    points, labels = np.array(points), np.array(labels)
+    distances = _squared_distances(points, labels)
+    own = distances[np.arange(len(points)), labels]
+    assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.95
+    for seed in range(10):
+        starts = np.random.default_rng(seed).permutation(np.unique(points, axis=0))[:k]
+        fitted = ((points[:, None] - starts) ** 2).sum(axis=2)
+        for _ in range(50):
+            fitted = _squared_distances(points, fitted.argmin(axis=1))
+        assert own.sum() <= 1.5 * fitted.min(axis=1).sum() + 1e-12
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files that a reader of the folder sees."""
     root = Path(folder)
@@ -85,6 +153,11 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in files if not any(part.startswith(("_", ".")) for part in path.parts)}
 
 
+def all_files(folder: Path | str) -> dict[Path, int]:
+    """Every file under a folder, with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and give the physical plan that it ended with."""
     frame.collect()

@@ -1,13 +1,29 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from lakewright.queries import PACKAGES, queries_of
+from lakewright.workspace import together
 from tests.support import assert_same_rows, run_sql
 
+JOINING_QUERIES = (
+    "merchant_name_repair",
+    "payments_amount_outliers",
+    "landing_inventory",
+    "f2_replica_extract",
+    "f2_enrich_stream",
+    "customer_golden_record",
+    "customer_resolve_incremental",
+    "revenue_by_segment_at_sale",
+    "lakehouse_full_build",
+    "purchase_graph_rank",
+    "product_copurchase_top",
+)
+
 
 def stated_queries():
     for package in PACKAGES:
@@ -17,8 +33,19 @@ def stated_queries():
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def check(spark, query, sql, data_dir):
+    try:
+        assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+    except Exception as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise
+
+
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_query_matches_its_sql(spark, query, sql, sample_dir, odd_dir, empty_dir):
+    together(spark, *(partial(check, spark, query, sql, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)))
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in stated_queries() if case.id in JOINING_QUERIES])
+def test_query_matches_its_sql_without_broadcasts(spark, as_if_large, query, sql, odd_dir):
+    check(spark, query, sql, odd_dir)
