@@ -87,11 +87,13 @@ def top_companions(
     large = materialize(large, "large-baskets")
 
     frequent = materialize(lookup(entries, popularity, ["item"], "left_semi"), "entries")
-    n_bands = math.ceil(max(n_items / tile_items, seen.get["n_entries"] / TILE_ENTRIES, 1))
-    pairs = _small_basket_counts(lookup(frequent, large, ["basket"], "left_anti"))
-    candidates = _best_by_tile(pairs, lookup(frequent, large, ["basket"], "left_semi"), n_bands, k, min_common)
+    candidates = _small_basket_counts(lookup(frequent, large, ["basket"], "left_anti"))
+    if n_entries := seen.get["n_entries"]:
+        n_bands = math.ceil(max(n_items / tile_items, n_entries / TILE_ENTRIES))
+        candidates = _best_by_tile(candidates, lookup(frequent, large, ["basket"], "left_semi"), n_bands, k, min_common)
 
-    best = first_rows(candidates, ["item"], [F.desc("n_common"), "other"], k).join(popularity, "item")
+    often = candidates.where(F.col("n_common") >= min_common)
+    best = first_rows(often, ["item"], [F.desc("n_common"), "other"], k).join(popularity, "item")
     sized = lookup(best, popularity.toDF("other", "n_other"), ["other"], "inner", store_rows=True)
     jaccard = F.col("n_common") / (F.col("n_item") + F.col("n_other") - F.col("n_common"))
     return sized.select("item", "place", "other", "n_common", jaccard.alias("jaccard"))

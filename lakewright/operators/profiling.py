@@ -63,14 +63,14 @@ def _row_per_entry(
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: its place and type, and the table's rows split into filled and null or NaN."""
+    """One row per column: its place and type, and the table's rows split into filled and null."""
     entries = [
         {
             "ordinal": F.lit(ordinal),
             "column_name": F.lit(field.name),
             "data_type": F.lit(type_name(field)),
             "n_rows": F.count("*"),
-            "n_filled": F.count(_filled(field)),
+            "n_filled": F.count(field.name),
         }
         for ordinal, field in enumerate(rows.schema)
     ]

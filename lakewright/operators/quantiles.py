@@ -4,7 +4,7 @@ Spark's ``percentile`` gathers all the distinct values of a group in one task. H
 cut into sorted ranges and ranked range by range, so a group can span the whole cluster.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,28 +15,25 @@ from lakewright.operators.projection import union_all
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: Column, *extras: Column) -> DataFrame:
-    """Count each group's values into stored, sorted ranges. ``extras`` are further aggregates.
+def _ranked(counts: DataFrame, keys: Sequence[str], tallies: Collection[str]) -> DataFrame:
+    """Give each value ``n_upto``, the number of its group's values at or below it, and the group's size and mean.
 
-    A null value keeps its group in the result, but counts for nothing.
+    Each range of a group is opened by a row without a value, which says how many values lie in the ranges
+    before it. That row sorts first and hands its figures down. It alone carries the range's ``tallies``.
     """
-    counted = rows.withColumn("value", value).groupBy(*keys, "value").agg(F.count("value").alias("n"), *extras)
-    return sorted_ranges(counted, [*keys, "value"])
-
-
-def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``n_upto``, the number of the group's values at or below this one, and its size and mean."""
+    ranges = counts.groupBy(*keys, "_range").agg(
+        F.sum(F.col("value") * F.col("n")).alias("sum"), *(F.sum(name).alias(name) for name in ("n", *tallies))
+    )
     in_group = Window.partitionBy(*keys).orderBy("_range")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranges = counts.groupBy(*keys, "_range").agg(F.sum("n").alias("n"), F.sum(F.col("value") * F.col("n")).alias("sum"))
     openings = ranges.select(
         *keys,
         "_range",
         (F.sum("n").over(in_group) - F.col("n")).alias("n_before"),
         F.sum("n").over(whole_group).alias("n_values"),
         F.try_divide(F.sum("sum").over(whole_group), F.sum("n").over(whole_group)).alias("mean"),
+        *tallies,
     )
-    # An opening row has no value, so it sorts first in its range and hands its figures down.
     so_far = Window.partitionBy(*keys, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     values = counts.where(F.col("value").isNotNull()).select(*keys, "_range", "value", "n")
     return union_all([values, openings]).select(
@@ -46,6 +43,7 @@ def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(F.coalesce("n", "n_before")).over(so_far).alias("n_upto"),
         F.first("n_values").over(so_far).alias("n_values"),
         F.first("mean").over(so_far).alias("mean"),
+        *tallies,
     )
 
 
@@ -57,12 +55,28 @@ def _quantile(share: float) -> Column:
     return F.when(below == above, below).otherwise(below + (above - below) * F.max(position - F.floor(position)))
 
 
-def describe_histogram(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """``describe`` from the result of ``histogram``."""
+def describe(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    quantiles: Mapping[str, float] = QUARTILES,
+    tallies: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per group: ``n_values``, ``mean``, sample ``std``, ``min_value``, the quantiles and ``max_value``.
+
+    A null value keeps its group in the result, but counts for nothing. ``tallies`` are further counts
+    to take in the same pass, and may refer to the column ``value``.
+    """
+    tallies = tallies or {}
+    counts = (
+        rows.withColumn("value", value)
+        .groupBy(*keys, "value")
+        .agg(F.count("value").alias("n"), *(tally.alias(name) for name, tally in tallies.items()))
+    )
     n_values, low, high = F.max("n_values"), F.min("value"), F.max("value")
     squares = F.when(low == high, 0.0).otherwise(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2))
     return (
-        _ranked(counts, keys)
+        _ranked(sorted_ranges(counts, [*keys, "value"]), keys, tallies)
         .groupBy(*keys)
         .agg(
             n_values.alias("n_values"),
@@ -71,12 +85,6 @@ def describe_histogram(counts: DataFrame, keys: Sequence[str], quantiles: Mappin
             low.alias("min_value"),
             *(_quantile(share).alias(name) for name, share in quantiles.items()),
             high.alias("max_value"),
+            *(F.sum(name).alias(name) for name in tallies),
         )
     )
-
-
-def describe(
-    rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Per group: ``n_values``, ``mean``, sample ``std``, ``min_value``, the quantiles and ``max_value``."""
-    return describe_histogram(histogram(rows, keys, value), keys, quantiles)

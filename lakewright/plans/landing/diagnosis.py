@@ -10,10 +10,10 @@ from lakewright.functions.delimited import field_value, is_boolean, split_fields
 from lakewright.functions.text import parent_folder
 from lakewright.operators.ordering import sorted_ranges
 from lakewright.operators.projection import compute_once
-from lakewright.operators.quantiles import describe_histogram, histogram
+from lakewright.operators.quantiles import describe
 from lakewright.operators.sequences import with_previous
 from lakewright.operators.skew import lookup
-from lakewright.sources.landing import read_lines, read_objects
+from lakewright.sources.landing import body_bytes, list_objects, read_lines
 from lakewright.workspace import materialize
 
 COLUMN_KEYS = ("object_key", "ordinal")
@@ -25,24 +25,17 @@ class Diagnosis(NamedTuple):
     columns: DataFrame
 
 
-def list_objects(objects: DataFrame, *extras: Column) -> DataFrame:
-    """Key, folder, arrival time and size in bytes of each object."""
-    return objects.select(
-        "object_key",
-        parent_folder(F.col("object_key")).alias("folder"),
-        "landed_at",
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        *extras,
-    )
-
-
 def inventory(objects: DataFrame) -> DataFrame:
-    """``list_objects`` with ``copy_of``: the first object with the same non-empty body, if another.
+    """Each object's folder and size, and ``copy_of``: the first object with the same non-empty body, if another.
 
     The bodies are read once and stay where they are; only their SHA-256 digests are shuffled.
     """
-    digest = F.when(F.col("body") != "", F.sha2("body", 256)).alias("digest")
-    listed = materialize(list_objects(objects, digest), "inventory")
+    facts = {
+        "folder": parent_folder(F.col("object_key")),
+        "size_bytes": body_bytes(),
+        "digest": F.when(F.col("body") != "", F.sha2("body", 256)),
+    }
+    listed = materialize(objects.withColumns(facts).drop("body"), "inventory")
     first_landed = F.min_by("object_key", F.struct("landed_at", "object_key")).alias("original")
     originals = listed.groupBy("digest").agg(first_landed, F.count("digest").alias("n")).where(F.col("n") > 1)
     return lookup(listed, originals, ["digest"]).select(
@@ -96,11 +89,9 @@ def infer_types(cells: DataFrame) -> DataFrame:
 def profile_files(cells: DataFrame) -> DataFrame:
     """Type, nulls and, for numbers, exact statistics of each column of each file, from one parse."""
     keys = [*COLUMN_KEYS, "column_name", "n_columns"]
-    kinds = _kind_counts(F.col("value"))
-    counts = histogram(cells, keys, to_double(F.col("cell")), *(n.alias(name) for name, n in kinds.items()))
-    columns = counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in kinds))
+    described = describe(cells, keys, to_double(F.col("cell")), tallies=_kind_counts(F.col("value")))
     is_numeric = F.col("n_numbers") == F.col("n_filled")
-    return columns.join(describe_histogram(counts, COLUMN_KEYS), list(COLUMN_KEYS)).select(
+    return described.select(
         *COLUMN_KEYS,
         "column_name",
         _inferred_type(),
@@ -114,7 +105,7 @@ def profile_files(cells: DataFrame) -> DataFrame:
 
 def diagnose(spark: SparkSession, landing: str) -> Diagnosis:
     """List a landing zone and profile its CSV files, before anything is cleaned."""
-    return Diagnosis(list_objects(read_objects(spark, landing)), profile_files(read_cells(spark, landing)))
+    return Diagnosis(list_objects(spark, landing), profile_files(read_cells(spark, landing)))
 
 
 def schema_drift(types: DataFrame) -> DataFrame:

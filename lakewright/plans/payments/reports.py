@@ -7,7 +7,7 @@ the windows below as one row per day or per lag.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.cleaning import finite
+from lakewright.functions.cleaning import finite, nan_to_null
 from lakewright.functions.dates import month_start
 from lakewright.operators.profiling import distinct_sketch, profile_columns
 from lakewright.operators.projection import single_row, union_all
@@ -25,9 +25,9 @@ QUANTILE_ACCURACY = 5_000
 
 
 def stage_profile(raw: DataFrame) -> DataFrame:
-    """Rows, types and nulls per column of the raw, the cleaned and the summarised payments."""
-    clean = clean_payments(raw)
-    stages = {"raw": raw.select(*PAYMENT_COLUMNS), "clean": clean, "summary": summarize(clean)}
+    """Rows, types and nulls per column of the raw, the cleaned and the summarised payments. A raw NaN is null."""
+    as_read, clean = raw.select(*PAYMENT_COLUMNS).withColumn("amount", nan_to_null(raw["amount"])), clean_payments(raw)
+    stages = {"raw": as_read, "clean": clean, "summary": summarize(clean)}
     return union_all(profile_columns(rows).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
 
 

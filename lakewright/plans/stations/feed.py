@@ -13,7 +13,7 @@ from lakewright.functions.json_values import is_number, to_flag, to_integer
 from lakewright.operators.projection import compute_once
 from lakewright.operators.skew import use_all_cores
 from lakewright.sources.documents import parse_documents
-from lakewright.sources.landing import is_archive, read_objects
+from lakewright.sources.landing import body_bytes, is_archive, read_objects
 from lakewright.sources.tables import SCHEMAS
 from lakewright.sources.web import RetryPolicy, Transport, fetch_once
 
@@ -48,7 +48,7 @@ def poll_feeds(polls: DataFrame, snapshots: str, transport: Transport, policy: R
     A poll that fails stops no other, and one that has been landed is not fetched again.
     """
     landed = fetch_once(polls.select(*POLL_KEYS).distinct(), snapshots, transport, policy)
-    return landed.withColumn("body_bytes", F.octet_length("body").cast("bigint")).drop("body")
+    return landed.withColumn("body_bytes", body_bytes()).drop("body")
 
 
 def as_responses(objects: DataFrame) -> DataFrame:

@@ -22,16 +22,31 @@ def is_archive(landing: str) -> bool:
     return landing.rstrip("/").endswith(".parquet")
 
 
-def as_objects(text: DataFrame, folder: str, *extras: str) -> DataFrame:
-    """Rows of Spark's text source over ``folder``, with their file's key and arrival time."""
+def _key_and_arrival(spark: SparkSession, folder: str) -> list[Column]:
+    """What the listing of ``folder`` says about the file that a row was read from."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    prefix = Folder(text.sparkSession, folder).qualified().rstrip("/") + "/"
-    return text.select(
+    prefix = Folder(spark, folder).qualified().rstrip("/") + "/"
+    return [
         F.substr(path, F.lit(len(prefix) + 1)).alias("object_key"),
         from_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("body"),
-        *extras,
-    )
+    ]
+
+
+def list_objects(spark: SparkSession, landing: str) -> DataFrame:
+    """One row per file: ``object_key``, ``landed_at`` and ``size_bytes``. A folder's files are not opened."""
+    if is_archive(landing):
+        return read_objects(spark, landing).withColumn("size_bytes", body_bytes()).drop("body")
+    files = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+    return files.select(*_key_and_arrival(spark, landing), F.col("length").alias("size_bytes"))
+
+
+def body_bytes() -> Column:
+    return F.octet_length("body").cast("bigint")
+
+
+def as_objects(text: DataFrame, folder: str, *extras: str) -> DataFrame:
+    """Rows of Spark's text source over ``folder``, with their file's key and arrival time."""
+    return text.select(*_key_and_arrival(text.sparkSession, folder), F.col("value").alias("body"), *extras)
 
 
 def _read_text(spark: SparkSession, folder: str, whole: bool) -> DataFrame:
@@ -61,7 +76,8 @@ def split_lines(objects: DataFrame) -> DataFrame:
     Each non-empty file also gives one row with a null ``line``, which stands for the header itself.
     Lines end at LF or CRLF, and a byte-order mark is no part of the header.
     """
-    split = compute_once(objects.where(F.col("body") != ""), lines=F.split("body", "\r?\n"))
+    unix_text = F.replace("body", F.lit("\r\n"), F.lit("\n"))
+    split = compute_once(objects.where(F.col("body") != ""), lines=F.split(unix_text, "\n"))
     headed = split.select("object_key", "landed_at", *_header_columns(F.col("lines")[0]), "lines")
     lines = headed.select("*", F.posexplode("lines").alias("position", "text"))
     return _data_lines(lines, is_header=F.col("position") == 0)

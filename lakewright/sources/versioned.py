@@ -7,6 +7,7 @@ exists, readers and reruns see the step before.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -34,6 +35,10 @@ class Version:
     n_written: int = 0
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:08d}.json"
+
+
 class VersionedTable:
     """A table under ``root`` with one writer at a time. Of two that race, the second to finish fails."""
 
@@ -43,8 +48,12 @@ class VersionedTable:
         self.root = Folder(spark, root)
 
     def version(self) -> Version:
-        names = self.root.names("versions")
-        return Version(**json.loads(self.root.read_text(f"versions/{names[-1]}"))) if names else Version()
+        """The latest version. A stream adds one per batch, so it is found by bisection and not by listing."""
+        beyond = 1
+        while self.root.exists(_version_file(beyond)):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda n: not self.root.exists(_version_file(n)))
+        return Version(**json.loads(self.root.read_text(_version_file(number)))) if number else Version()
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for the storage's clean-up to expire."""
@@ -63,7 +72,7 @@ class VersionedTable:
         return folder, seen.get["n_rows"]
 
     def _publish(self, version: Version) -> Version:
-        self.root.create_text(f"versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        self.root.create_text(_version_file(version.number), json.dumps(asdict(version)))
         return version
 
 

@@ -31,6 +31,7 @@ PAYMENTS = [
     payment("", "", 4.0, " 2024-03-01", company_id=""),
     payment("t9", 'Café "Ñ"', 0.1, "2024-03-01\n", company_id="c2"),
     payment("t10", "Cafe\u0301", INF, "1582-10-10", company_id="c2"),
+    payment("t10", "Cafe\u0301", -INF, "1582-10-10", company_id="c2"),
     payment("t11", "\U0001f6b2", 0.1, "9999-12-31", company_id=None),
     payment("t12", "\uff5a", 0.1, "2024-12-1", paid_at="2024-03-01 24:00:00", company_id=None),
     payment("t13", None, None, "+2024-03-01", company_id="nameless"),
