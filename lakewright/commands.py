@@ -134,11 +134,11 @@ def build_marts(spark: SparkSession, root: str, schema: str, as_of: date) -> Non
     gold.build_marts(spark, root, schema, str(as_of))
 
 
-def refresh_lakehouse(spark: SparkSession, sources: str, root: str, until: str | None = None) -> DataFrame:
-    """Carry the changes received since the last run through silver to the daily status mart."""
+def refresh_lakehouse(spark: SparkSession, sources: str, root: str, schema: str, until: str | None = None) -> DataFrame:
+    """Carry the changes received since the last run through silver to the SQL view SCHEMA.daily_status."""
     if not refresh.refresh_lakehouse(spark, sources, root, until):
         log.info("no changes have been received since the last run")
-    return refresh.gold_table(spark, root).read()
+    return refresh.gold_table(spark, root).show_as(f"{schema}.daily_status")
 
 
 def lineage(spark: SparkSession, root: str) -> DataFrame:

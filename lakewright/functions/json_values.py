@@ -23,16 +23,12 @@ def json_type(sql_type: Column) -> Column:
     )
 
 
-def is_number(text: Column) -> Column:
-    """Whether a JSON text is a number, which alone starts with a minus sign or a digit."""
-    return F.ascii(text).between(ord("-"), ord("9"))
-
-
 def to_integer(text: Column) -> Column:
     """The integer in a JSON text: a number cut toward zero, or a string of digits. Otherwise null."""
     number = F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,19)").try_cast("bigint"))
     digits = F.btrim(text, F.lit('"')).try_cast("bigint")
-    return F.when(is_number(text), number).when(text.rlike(r'\A"[0-9]++"\z'), digits)
+    starts_as_number = F.ascii(text).between(ord("-"), ord("9"))
+    return F.when(starts_as_number, number).when(text.rlike(r'\A"[0-9]++"\z'), digits)
 
 
 def to_flag(text: Column) -> Column:

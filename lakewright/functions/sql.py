@@ -12,7 +12,8 @@ def timestamp_of(text: str, *formats: tuple[str, str]) -> str:
         f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{pattern}') END"
         for shape, pattern in formats
     )
-    return f"coalesce({', '.join(tries)})"
+    # DuckDB has a year 0, which the calendar does not.
+    return f"[moment FOR moment IN [coalesce({', '.join(tries)})] IF year(moment) > 0][1]"
 
 
 def words_of(text: str) -> str:

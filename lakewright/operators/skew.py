@@ -9,7 +9,7 @@ from lakewright.workspace import materialize
 
 # A key is hot from this many rows on. Beyond the hottest few, each key holds under 0.4% of the
 # rows, and adaptive execution splits what unevenness is left.
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 256
 
 # Spark gives a task about this many bytes of a file at the least.

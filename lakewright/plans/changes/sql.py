@@ -70,7 +70,7 @@ QUALIFY row_number() OVER (PARTITION BY order_ref ORDER BY lsn DESC, shard DESC,
 """
 
 F3_OFFSET_GAPS = """
-SELECT shard, log_offset + 1 AS gap_start, lead(log_offset) OVER log - 1 AS gap_end,
+SELECT shard, try(log_offset + 1) AS gap_start, lead(log_offset) OVER log - 1 AS gap_end,
     gap_end - gap_start + 1 AS n_missing, received_at AS received_before, lead(received_at) OVER log AS received_after
 FROM f3_messages WINDOW log AS (PARTITION BY shard ORDER BY log_offset) QUALIFY n_missing > 0
 """

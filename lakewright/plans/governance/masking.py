@@ -76,7 +76,7 @@ def publish_masked_views(
         for group, rules in policy.items():
             masked = mask_columns(visible, rules, lambda text, prefix=f"{group}:": token(F.concat(F.lit(prefix), text)))
             replace_parquet(masked, f"{folder}/{group}")
-            views[group] = create_view(spark, f"{schema}.{group}", f"{folder}/{group}", masked.columns)
+            views[group] = create_view(spark, f"{schema}.{group}", masked.schema, f"{folder}/{group}")
     return views
 
 

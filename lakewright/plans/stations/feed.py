@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from lakewright.functions.cleaning import first_label, is_true
 from lakewright.functions.dates import SECONDS_PER_HOUR, from_epoch_seconds
-from lakewright.functions.json_values import is_number, to_flag, to_integer
+from lakewright.functions.json_values import json_type, to_flag, to_integer
 from lakewright.operators.projection import compute_once
 from lakewright.operators.skew import use_all_cores
 from lakewright.sources.documents import parse_documents
@@ -94,7 +94,7 @@ def _read_records(envelopes: DataFrame) -> DataFrame:
 
 def _is_unusable(key: str) -> Column:
     if key == "last_reported":
-        return ~is_number(_text(key))
+        return json_type(F.schema_of_variant(f"members.{key}")) != "number"
     return _text(key).isNotNull() & ~is_true(F.col(key).between(1 - _INTEGER_LIMIT, _INTEGER_LIMIT - 1))
 
 

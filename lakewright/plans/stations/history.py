@@ -15,7 +15,7 @@ from lakewright.sources.catalog import declare_table, quoted
 from lakewright.sources.files import Folder
 from lakewright.sources.sinks import (
     append_parquet,
-    one_file_per_partition,
+    one_file_per_date,
     read_parquet,
     replace_parquet,
     replace_partitions,
@@ -92,7 +92,7 @@ def append_responses(
         if strict and counts.rejected:
             raise _refuse(counts.rejected, quarantine_folder(history))
         if counts.kept:
-            rows = one_file_per_partition(history_rows(kept_records(judged), *extras), REPORT_DATE, counts.kept)
+            rows = one_file_per_date(history_rows(kept_records(judged), *extras), REPORT_DATE, counts.kept)
             append_parquet(rows, history, [REPORT_DATE], run_id)
     return counts
 
@@ -135,7 +135,7 @@ def backfill(responses: DataFrame, history: str, first: date, last: date, zone:
     rebuilt = history_rows(kept_records(judge_records(responses, zone))).where(F.col(REPORT_DATE).between(first, last))
     rows, n_rows = materialize_counted(rebuilt, "backfill")
     dates = [str(first + timedelta(days)) for days in range((last - first).days + 1)]
-    replace_partitions(one_file_per_partition(rows, REPORT_DATE, n_rows), history, REPORT_DATE, dates)
+    replace_partitions(one_file_per_date(rows, REPORT_DATE, n_rows), history, REPORT_DATE, dates)
 
 
 def distinct_reports(records: DataFrame) -> DataFrame:
@@ -163,6 +163,6 @@ def compact_history(history: DataFrame, output: str) -> DataFrame:
         reports, n_rows = materialize_counted(distinct_reports(dated), "reports")
         day = F.col("reported_at").cast("date").alias(REPORT_DATE)
         rows = reports.select("station_id", "reported_at", *STATE_COLUMNS, day, "n_copies")
-        return replace_parquet(one_file_per_partition(rows, REPORT_DATE, n_rows), f"{output}/reports", [REPORT_DATE])
+        return replace_parquet(one_file_per_date(rows, REPORT_DATE, n_rows), f"{output}/reports", [REPORT_DATE])
 
     return together(spark, write_reports, lambda: replace_parquet(history.where(undated), f"{output}/undated"))[0]

@@ -1,6 +1,6 @@
 """Declaring Parquet folders as SQL tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +27,12 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
 
 
+def _create_schema_of(spark: SparkSession, table: str, location: str) -> None:
+    """Create the schema that a table's name mentions, if any, in the folder above the table's."""
+    if namespace := table.rpartition(".")[0]:
+        create_schema(spark, namespace, location.rpartition("/")[0])
+
+
 def _require_same_table(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
     found = _columns(spark.table(quoted(table)).schema)
     if found != _columns(schema):
@@ -44,9 +50,7 @@ def declare_table(
     An existing table must have the same columns and folder, or its users would read something else.
     """
     location = Folder(spark, folder).qualified()
-    namespace = table.rpartition(".")[0]
-    if namespace:
-        create_schema(spark, namespace, location.rpartition("/")[0])
+    _create_schema_of(spark, table, location)
     if spark.catalog.tableExists(quoted(table)):
         _require_same_table(spark, table, schema, location)
     else:
@@ -75,10 +79,17 @@ def publish_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(map(quoted, rows.columns))} FROM {quoted(table)}")
 
 
-def create_view(spark: SparkSession, view: str, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Create or replace the view ``schema_name.view_name`` of a Parquet folder, and read it."""
+def create_view(
+    spark: SparkSession, view: str, schema: StructType, folder: str, subfolders: Collection[str] | None = None
+) -> DataFrame:
+    """Create or replace the view ``schema_name.view_name`` of a Parquet folder, or of some of its subfolders."""
     location = Folder(spark, folder).qualified()
-    create_schema(spark, view.rpartition(".")[0], location.rpartition("/")[0])
-    files = "parquet.`" + location.replace("`", "``") + "`"
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS SELECT {', '.join(map(quoted, columns))} FROM {files}")
+    _create_schema_of(spark, view, location)
+    if subfolders is None or subfolders:
+        pattern = f"{location}/{{{','.join(subfolders)}}}" if subfolders else location
+        rows = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.`{pattern.replace('`', '``')}`"
+    else:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+        rows = f"SELECT {', '.join(nulls)} LIMIT 0"
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS {rows}")
     return spark.table(quoted(view))

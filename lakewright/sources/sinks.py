@@ -53,15 +53,15 @@ def read_parquet(spark: SparkSession, folder: str, schema: str | StructType) ->
     return spark.read.schema(declared).parquet(folder).select(*declared.names)
 
 
-def one_file_per_partition(
-    rows: DataFrame, column: str, n_rows: int, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Shuffle ``n_rows`` stored rows so that a write partitioned by ``column`` adds one file per folder.
+def one_file_per_date(rows: DataFrame, column: str, n_rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Shuffle ``n_rows`` stored rows so that a write partitioned by a date ``column`` adds one file per folder.
 
-    Only a partition above ``rows_per_file`` gets more, so that a busy date is not left to one task.
+    Only a date above ``rows_per_file`` gets more, so that a busy one is not left to one task.
     """
     if n_rows <= rows_per_file:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+        # Days are dealt out in turn. A hash would put several of a week's few dates in one task.
+        day = F.coalesce(F.unix_date(column), F.lit(0))
+        return rows.repartitionById(rows.sparkSession.sparkContext.defaultParallelism, day)
     code = F.xxhash64(column)
     sizes = rows.groupBy(code.alias("code")).agg(F.ceil(F.count("*") / rows_per_file).alias("n_files"))
     splits = sizes.where(F.col("n_files") > 1).agg(F.map_from_entries(F.collect_list(F.struct("code", "n_files"))))

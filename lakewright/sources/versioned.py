@@ -14,9 +14,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewright.operators.dedup import keep_greatest
 from lakewright.operators.skew import fits_broadcast, gather_partitions
+from lakewright.sources.catalog import create_view
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import empty_table
 from lakewright.workspace import cached, measured
@@ -92,6 +94,11 @@ class PartitionedTable(VersionedTable):
         folders = self.version().folders
         return self._scan(folder for label, folder in folders.items() if partitions is None or label in partitions)
 
+    def show_as(self, view: str) -> DataFrame:
+        """Make a SQL view show the current version. Its users go from one whole version to the next."""
+        schema = StructType.fromDDL(self.schema)
+        return create_view(self.spark, view, schema, self.root.uri, self.version().folders.values())
+
     def commit(
         self, rows: DataFrame, replacing: Collection[str] | None = None, progress: Progress | None = None
     ) -> Version:

@@ -34,6 +34,7 @@ PAYMENTS = [
     payment("t10", "Cafe\u0301", -INF, "1582-10-10", company_id="c2"),
     payment("t11", "\U0001f6b2", 0.1, "9999-12-31", company_id=None),
     payment("t12", "\uff5a", 0.1, "2024-12-1", paid_at="2024-03-01 24:00:00", company_id=None),
+    payment("t14", "Alfa", 1.0, "0000-01-01", paid_at="0001-01-01"),
     payment("t13", None, None, "+2024-03-01", company_id="nameless"),
     payment(None, None, None, None, None, company_id=None),
     *(payment(f"e{n}", "Even", 0.1, "2024-04-01", paid_at=f"2024-04-{n + 1}", company_id="c3") for n in range(10)),
@@ -138,6 +139,7 @@ STATION_RESPONSES = responses(
     ("2024-02-29 22:21:00", 200, snapshot(*(station(300 + n, num_docks_disabled=c) for n, c in enumerate(_COUNTS)))),
     ("2024-02-29 22:30:00", 200, snapshot(*(station(400 + n, last_reported=time) for n, time in enumerate(_TIMES)))),
     ("2024-02-29 22:40:00", 302, snapshot(station("T12", docks=ABSENT), station(10**18 - 1, **{"a.b": {"c": 1}}))),
+    ("2024-02-29 22:50:00", 200, snapshot(station(500, last_reported=INF)).replace("Infinity", "1e400")),
     ("2024-03-01 00:00:00", None, None),
     ("2024-03-01 00:00:00", 200, snapshot(station(), station(at="2024-02-29 23:30:00", bikes=0))),
     ("2024-03-01 00:00:01", 200, snapshot(station(), station(8, "2024-03-01 00:00:02"))),

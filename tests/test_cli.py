@@ -83,5 +83,5 @@ def test_lake_commands(spark, run, odd_dir, tmp_path):
     streams = ("crm_events", "f2_changes", "f3_messages")
     run("land-bronze", *(f"{odd_dir}/{name}.parquet" for name in streams), tmp_path / "landed")
     assert spark.read.parquet(str(tmp_path / "landed")).count() == sum(len(odd_rows.TABLES[name]) for name in streams)
-    assert "n_transactions" in run("refresh-lakehouse", odd_dir, tmp_path)
+    assert "n_transactions" in run("refresh-lakehouse", odd_dir, tmp_path, scratch_schema("test"))
     assert "gold/daily_status" in run("lineage", tmp_path)

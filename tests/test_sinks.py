@@ -37,12 +37,13 @@ def test_a_folder_with_other_files_is_never_replaced(rows, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
-def test_only_an_oversized_partition_gets_several_files(spark, as_if_large, tmp_path):
-    rows = spark.range(0, 900, 1, 4).withColumn("day", F.when(F.col("id") < 100, F.col("id") % 2))
-    sinks.append_parquet(sinks.one_file_per_partition(rows, "day", 900, rows_per_file=100), str(tmp_path), ["day"])
+def test_only_an_oversized_date_gets_several_files(spark, as_if_large, tmp_path):
+    day = F.date_from_unix_date(F.when(F.col("id") < 100, F.col("id") % 2))
+    rows = spark.range(0, 900, 1, 4).withColumn("day", day)
+    sinks.append_parquet(sinks.one_file_per_date(rows, "day", 900, rows_per_file=100), str(tmp_path), ["day"])
     counts = files_per_folder(tmp_path)
     assert counts.pop("day=__HIVE_DEFAULT_PARTITION__") > 2
-    assert counts == {"day=0": 1, "day=1": 1}
+    assert counts == {"day=1970-01-01": 1, "day=1970-01-02": 1}
     assert spark.read.parquet(str(tmp_path)).count() == 900
 
 
@@ -111,6 +112,17 @@ def test_a_partitioned_table_rewrites_only_what_a_merge_touches(spark, rows, tmp
         table.commit(update, replacing=["none"])
 
 
+def test_a_view_moves_from_one_whole_version_to_the_next(spark, rows, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, day int", F.col("day"))
+    view = f"{workspace.scratch_schema('test')}.numbers"
+    assert (table.show_as(view).dtypes, spark.table(view).count()) == (rows.dtypes, 0)
+    table.commit(rows)
+    table.show_as(view)
+    table.commit(rows.where("id = 4"), replacing=["1", "2"])
+    assert tuples(spark.table(view)) == tuples(rows)
+    assert tuples(table.show_as(view)) == tuples(rows.where("day = 0 OR id = 4"))
+
+
 def keyed_table(spark, folder: Path) -> KeyedTable:
     table = KeyedTable(spark, str(folder), "id bigint, seq int, value bigint", ["id"], ["seq"])
     table.upsert(spark.range(5_000).select("id", F.lit(5).alias("seq"), F.xxhash64("id").alias("value")))
