@@ -1,27 +1,17 @@
 """Profiles of whole tables. Each reads its table once, however many columns or rules it covers."""
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
+from pyspark.sql.types import AtomicType, StructField
 
-from lakewright.functions.cleaning import nan_to_null
 from lakewright.operators.projection import single_row
-from lakewright.workspace import measured
 
 # 2^14 registers: a standard error of 0.8% from a sketch of 16 KB at the most.
 SKETCH_BITS = 14
 
 
-class ColumnCounts(NamedTuple):
-    column_name: str
-    data_type: str
-    n_rows: int
-    n_null: int
-
-
 def distinct_sketch(value: Column) -> Column:
     """Aggregate: a mergeable HyperLogLog sketch of the non-null values, of any type."""
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
@@ -31,29 +21,6 @@ def type_name(field: StructField) -> str:
     return field.dataType.simpleString().removesuffix("_ntz")
 
 
-def _filled(field: StructField) -> Column:
-    column = F.col(field.name)
-    return nan_to_null(column) if isinstance(field.dataType, (DoubleType, FloatType)) else column
-
-
-def observe_columns(
-    rows: DataFrame, columns: Sequence[str], counted: Column
-) -> tuple[DataFrame, Callable[[], list[ColumnCounts]]]:
-    """Profile the rows that meet ``counted`` during the next action, at no extra pass.
-
-    Returns the frame to run, and a function that gives the counts afterwards. NaN counts as null.
-    """
-    fields = [rows.schema[name] for name in columns]
-    nulls = {field.name: F.count_if(counted & _filled(field).isNull()) for field in fields}
-    rows, seen = measured(rows, _rows=F.count_if(counted), **nulls)
-
-    def counts() -> list[ColumnCounts]:
-        found = seen.get
-        return [ColumnCounts(field.name, type_name(field), found["_rows"], found[field.name]) for field in fields]
-
-    return rows, counts
-
-
 def _row_per_entry(
     grouped: DataFrame | GroupedData, keys: Sequence[str], entries: Sequence[Mapping[str, Column]]
 ) -> DataFrame:

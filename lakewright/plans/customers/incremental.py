@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.cleaning import first_label
+from lakewright.functions.text import source_key
 from lakewright.operators.dedup import drop_deleted, small_groups
 from lakewright.operators.projection import union_all
 from lakewright.operators.skew import lookup
@@ -40,14 +41,20 @@ def build_crosswalk(events: DataFrame, customers: DataFrame, accounts: DataFrame
 
 
 def _newer_versions(events: DataFrame, stored: DataFrame) -> DataFrame:
-    known = stored.select("record_key", F.struct(*VERSION_ORDER).alias("known"))
-    arrivals = crm_records(events).join(known.where(F.col("record_key").startswith("f1:")), "record_key", "left")
-    return arrivals.where(F.col("known").isNull() | (F.struct(*VERSION_ORDER) > F.col("known"))).drop("known")
+    """The records of ``events`` that are news. The stored ones are first cut down to the same keys."""
+    mentioned = events.select(source_key(F.lit("f1"), F.col("crm_id")).alias("record_key")).distinct()
+    version = F.struct(*VERSION_ORDER)
+    known = stored.join(mentioned, "record_key", "left_semi").select("record_key", version.alias("known"))
+    arrivals = crm_records(events).join(known, "record_key", "left")
+    return arrivals.where(F.col("known").isNull() | (version > F.col("known"))).drop("known")
 
 
 def _holders(records: DataFrame, of: DataFrame) -> DataFrame:
-    """The match values of live ``records`` that a live record in ``of`` has too."""
-    wanted = match_values(drop_deleted(of)).select(*_VALUE).distinct()
+    """The match values of live ``records`` that a live record in ``of`` has too.
+
+    The wanted values are stored first. Their size is then known, and if it is small no record is shuffled.
+    """
+    wanted = materialize(match_values(drop_deleted(of)).select(*_VALUE).distinct(), "values")
     return lookup(match_values(drop_deleted(records), UNIFIED_ID), wanted, _VALUE, "left_semi")
 
 

@@ -10,6 +10,7 @@ from lakewright.functions.cleaning import fill_category, fill_numeric, nan_to_nu
 from lakewright.functions.dates import DATE_FORMATS, ISO_DATE, format_number, normalize_date, parse_timestamp
 from lakewright.operators.dedup import keep_greatest
 from lakewright.operators.skew import lookup
+from lakewright.workspace import materialize
 
 PAYMENT_COLUMNS = ("id", "name", "company_id", "amount", "status", "created_at", "paid_at")
 PAYMENT_SCHEMA = StructType(
@@ -76,9 +77,8 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 def name_repairs(raw: DataFrame) -> DataFrame:
     """Each spelling of a company's name, null too, beside the spelling that the company uses most."""
-    spellings = (
-        raw.where(F.col("company_id").isNotNull()).groupBy("company_id", "name").agg(F.count("*").alias("n_rows"))
-    )
+    identified = raw.where(F.col("company_id").isNotNull())
+    spellings = materialize(identified.groupBy("company_id", "name").agg(F.count("*").alias("n_rows")), "spellings")
     preference = F.struct(F.col("name").isNull(), -F.col("n_rows"), "name")
     canonical = spellings.groupBy("company_id").agg(F.min_by("name", preference).alias("canonical_name"))
     return lookup(spellings, canonical, ["company_id"], "inner").select(

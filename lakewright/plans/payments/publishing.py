@@ -7,20 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.cleaning import finite
-from lakewright.operators.profiling import ColumnCounts, observe_columns
+from lakewright.operators.profiling import type_name
 from lakewright.plans.payments.cleaning import PAYMENT_COLUMNS, PAYMENT_SCHEMA, clean_payments, cleaned_columns
 from lakewright.plans.payments.loading import judge_payment_files, quarantine_lines
-from lakewright.plans.payments.summary import summarize
+from lakewright.plans.payments.summary import SUMMARY_KEYS, attributable, total_measures, with_mean
 from lakewright.sources.catalog import publish_table
-from lakewright.sources.records import accepted_rows
 from lakewright.sources.sinks import replace_json
-from lakewright.workspace import materialize
+from lakewright.workspace import materialize, measured
 
 log = logging.getLogger(__name__)
 
 EXPORT_DECIMALS = 10
 
 
+class ColumnCounts(NamedTuple):
+    column_name: str
+    data_type: str
+    n_rows: int
+    n_null: int
+
+
 class PublishedSummary(NamedTuple):
     summary: DataFrame
     rejected_lines: DataFrame
@@ -28,37 +34,55 @@ class PublishedSummary(NamedTuple):
     after_cleaning: list[ColumnCounts]
 
 
+def _sum_lines(judged: DataFrame) -> tuple[DataFrame, list[ColumnCounts], list[ColumnCounts]]:
+    """In one pass, store the totals of judged lines and count the accepted ones' nulls before and after cleaning.
+
+    A rejected line is a group of its own, under ``rejection``. It only merges with its copies in the
+    same task, so that a task can write them out again.
+    """
+    fault = F.struct("object_key", "reason", "line", F.spark_partition_id().alias("task"))
+    lines = judged.select(
+        F.when(F.col("reason").isNotNull(), fault).alias("rejection"),
+        *(F.col(name).alias(f"raw_{name}") for name in PAYMENT_COLUMNS),
+        *PAYMENT_COLUMNS,
+    ).withColumns(cleaned_columns())
+    nulls = {f"{name}_nulls": F.count_if(F.col(name).isNull()) for name in lines.columns[1:]}
+    groups = lines.groupBy("rejection", *SUMMARY_KEYS).agg(
+        *total_measures(), *(count.alias(name) for name, count in nulls.items())
+    )
+
+    is_accepted = F.col("rejection").isNull()
+    groups, seen = measured(groups, **{name: F.sum(F.when(is_accepted, F.col(name))) for name in ("n_rows", *nulls)})
+    stored = materialize(groups.drop(*nulls), "payments")
+    sums = {name: total or 0 for name, total in seen.get.items()}
+
+    def counts(prefix: str) -> list[ColumnCounts]:
+        return [
+            ColumnCounts(name, type_name(lines.schema[prefix + name]), sums["n_rows"], sums[f"{prefix}{name}_nulls"])
+            for name in PAYMENT_COLUMNS
+        ]
+
+    return stored, counts("raw_"), counts("")
+
+
 def publish_summary(
     spark: SparkSession, landing: str, output: str, table: str, strict: bool = False
 ) -> PublishedSummary:
     """Turn the payment CSV files of a landing zone into the SQL table of the payments summary.
 
     The table's files go to ``output/summary`` and rejected lines to ``output/quarantine``; in strict
-    mode a rejected line fails the job before the table is touched. The files are parsed once: that
-    pass counts the nulls before and after cleaning, and keeps only what the two outputs need.
+    mode a rejected line fails the job before the table is touched. The files are parsed once, and
+    only partial sums and rejected lines are shuffled.
     """
-    accepted = F.col("reason").isNull()
-    raw, raw_counts = observe_columns(judge_payment_files(spark, landing), PAYMENT_COLUMNS, accepted)
-    clean, clean_counts = observe_columns(raw.withColumns(cleaned_columns()), PAYMENT_COLUMNS, accepted)
-    needed = materialize(
-        clean.select(
-            "object_key",
-            "reason",
-            F.when(~accepted, F.col("line")).alias("line"),
-            F.when(F.col("id").isNotNull(), True).alias("id"),
-            "name",
-            "amount",
-            "created_at",
-        ),
-        "payments",
-    )
-    before, after = raw_counts(), clean_counts()
+    groups, before, after = _sum_lines(judge_payment_files(spark, landing))
     for stage, columns in (("before", before), ("after", after)):
         log.info("payments %s cleaning:\n%s", stage, "\n".join(map(str, columns)))
 
-    rejects = quarantine_lines(needed, f"{output}/quarantine", strict)
-    summary = publish_table(summarize(accepted_rows(needed)), f"{output}/summary", table)
-    return PublishedSummary(summary, rejects, before, after)
+    is_accepted = F.col("rejection").isNull()
+    faults = groups.where(~is_accepted).select("rejection.*", F.explode(F.sequence(F.lit(1), "n_rows")))
+    rejects = quarantine_lines(faults, f"{output}/quarantine", strict)
+    summary = with_mean(attributable(groups.where(is_accepted).drop("rejection")))
+    return PublishedSummary(publish_table(summary, f"{output}/summary", table), rejects, before, after)
 
 
 def publish_detail(raw: DataFrame, output: str, table: str) -> DataFrame:

@@ -21,7 +21,7 @@ TOTALS_SCHEMA = "name string, created_at timestamp_ntz, total_amount double, con
 def attributable(clean: DataFrame) -> DataFrame:
     """The cleaned payments with both a merchant and a creation date."""
     named, created_at = clean.where(F.col("name").isNotNull()), F.col("created_at")
-    return compute_once(named, created_at=created_at).where(created_at.isNotNull())
+    return compute_once(named, created_at=created_at).where(created_at.isNotNull()).select(*clean.columns)
 
 
 def total_measures() -> list[Column]:

@@ -4,6 +4,11 @@ A landing zone is either a folder of files or, when its path ends in ``.parquet`
 one row per file. An object's key is its path inside the zone.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,7 @@ from lakewright.operators.projection import compute_once
 from lakewright.operators.skew import lookup, use_all_cores
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import SCHEMAS
+from lakewright.workspace import materialize
 
 # A text file above this size is read in splits by many tasks, instead of whole by one.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -24,7 +30,8 @@ def is_archive(landing: str) -> bool:
 
 def _key_and_arrival(spark: SparkSession, folder: str) -> list[Column]:
     """What the listing of ``folder`` says about the file that a row was read from."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     prefix = Folder(spark, folder).qualified().rstrip("/") + "/"
     return [
         F.substr(path, F.lit(len(prefix) + 1)).alias("object_key"),
@@ -89,17 +96,43 @@ def _data_lines(lines: DataFrame, is_header: Column) -> DataFrame:
     )
 
 
+def _first_lines(first_splits: DataFrame) -> DataFrame:
+    """Each file's ``first_line``, and the ``n_copies`` of it in the file's first split.
+
+    Only the task that reads a split knows the order of its lines, and no expression can see that order.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_rows, n_copies = {}, Counter()
+        for batch in batches:
+            for key in batch["object_key"].unique().to_pylist():
+                lines = batch.filter(pc.equal(batch["object_key"], key))
+                first_row = first_rows.setdefault(key, lines.take([0]))
+                n_copies[key] += pc.equal(lines["text"], first_row["text"][0]).true_count
+        for key, first_row in first_rows.items():
+            yield first_row.append_column("n_copies", pa.array([n_copies[key]]))
+
+    schema = "object_key string, landed_at timestamp_ntz, text string, n_copies bigint"
+    found = first_splits.select("object_key", "landed_at", "text").mapInArrow(find, schema)
+    return found.withColumnRenamed("text", "first_line")
+
+
 def _lines_of_large_files(text: DataFrame) -> DataFrame:
-    """``split_lines`` for files that are read in splits, where only the first split has the header."""
-    text = text.withColumn("text", F.regexp_replace("body", r"\r\z", "")).drop("body")
-    opening = text.where(F.col("file_block_start") == 0).withColumn("position", F.monotonically_increasing_id())
-    headers = opening.groupBy("object_key").agg(
-        *_header_columns(F.min_by("text", "position")), F.min("position").alias("header_position")
-    )
-    lines = opening.unionByName(text.where(F.col("file_block_start") > 0), allowMissingColumns=True)
-    return _data_lines(
-        lookup(lines, headers, ["object_key"]), is_header=F.col("position").eqNullSafe(F.col("header_position"))
-    )
+    """``split_lines`` for files that are read in splits, where only the first split has the header.
+
+    A first pass stores the headers, so that they can be broadcast and no line is shuffled. The second
+    cannot tell a header from its copies nearby, so it leaves them all out, and they are added back.
+    """
+    line, in_first_split = F.col("body"), F.col("file_block_start") == 0
+    text = text.withColumn("text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    headers = _first_lines(text.where(in_first_split)).select("*", *_header_columns(F.col("first_line")))
+    headers = materialize(headers, "headers")
+
+    headed = lookup(text.drop("landed_at"), headers, ["object_key"])
+    others = headed.where(~in_first_split | ~F.col("text").eqNullSafe(F.col("first_line")))
+    copy_number = F.explode(F.sequence(F.lit(1), "n_copies"))
+    copies = headers.withColumnRenamed("first_line", "text").withColumn("copy", copy_number)
+    return _data_lines(others, F.lit(False)).unionByName(_data_lines(copies, F.col("copy") == 1))
 
 
 def read_lines(

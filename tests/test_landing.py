@@ -9,7 +9,7 @@ from lakewright.plans.landing.sql import LANDING_PROFILE_REPORT, LANDING_SCHEMA_
 from lakewright.sources.landing import read_lines
 from lakewright.sources.tables import table_path
 from tests.odd_rows import LANDED_FILES
-from tests.support import all_files, assert_same_rows, records, run_sql, tuples, write_files, write_tables
+from tests.support import all_files, assert_same_rows, final_plan, records, run_sql, tuples, write_files, write_tables
 
 
 def test_a_folder_is_listed_and_profiled_without_being_changed(spark, odd_dir, tmp_path):
@@ -28,13 +28,15 @@ def test_quartiles_are_interpolated(spark, tmp_path):
     assert (column["q1"], column["median"], column["q3"]) == (1.75, 2.5, 3.25)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100])
-def test_large_files_are_read_in_splits_with_the_same_lines(spark, settings, odd_dir, tmp_path, whole_file_bytes):
-    settings({"spark.sql.files.maxPartitionBytes": "64"})
+@pytest.mark.parametrize(("whole_file_bytes", "split_bytes"), [(0, "64"), (100, "64"), (0, "1MB")])
+def test_large_files_give_the_same_lines_in_splits(spark, settings, odd_dir, tmp_path, whole_file_bytes, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     wanted = F.col("object_key").endswith(".csv")
     in_splits = read_lines(spark, write_files(tmp_path, LANDED_FILES), wanted, whole_file_bytes)
     archived = read_lines(spark, table_path(odd_dir, "landing_objects"), wanted)
     assert_same_rows(in_splits.drop("landed_at"), archived.drop("landed_at"))
+    assert "ShuffleQueryStage" not in final_plan(in_splits)
 
 
 def test_drift_is_followed_through_a_bulk_upload(spark, as_if_large, tmp_path):

@@ -12,10 +12,10 @@ import pytest
 from lakewright.errors import RejectedInput, TableMismatch
 from lakewright.plans.payments import loading, publishing, queries, reports, summary
 from lakewright.plans.payments.cleaning import PAYMENT_COLUMNS
-from lakewright.plans.payments.sql import PAYMENTS_SUMMARY
+from lakewright.plans.payments.sql import PAYMENTS_CSV_QUARANTINE, PAYMENTS_SUMMARY
 from lakewright.sources import catalog
 from lakewright.sources.files import Folder
-from lakewright.sources.tables import read_table
+from lakewright.sources.tables import read_table, table_path
 from lakewright.workspace import scratch_schema
 from tests import odd_rows
 from tests.odd_rows import HEADER, payment
@@ -92,6 +92,11 @@ def test_landed_files_become_a_sql_table(spark, tmp_path, table):
     ]
 
 
+def test_publishing_sets_aside_every_copy_of_a_rejected_line(spark, odd_dir, tmp_path, table):
+    published = publishing.publish_summary(spark, table_path(odd_dir, "landing_objects"), str(tmp_path), table)
+    assert_same_rows(published.rejected_lines, run_sql(PAYMENTS_CSV_QUARANTINE, odd_dir))
+
+
 def test_reruns_leave_the_same_table_even_after_a_crash(spark, tmp_path, table):
     landing = write_files(tmp_path / "landing", {"data/march.csv": DELIVERY})
     with crash_in(catalog, "declare_table"):
