@@ -16,14 +16,19 @@ MAX_HOT_KEYS = 256
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimizer plans with. It costs no job, and is the file size for stored rows."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within the session's limit, so that Spark broadcasts it unasked.
+
+    This is the size that the optimizer plans with. It costs no job, and is the file size for stored rows.
+    """
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's limit, so that Spark broadcasts it unasked."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads, as far as the optimizer knows it."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
 
 
 def _cores(rows: DataFrame) -> int:
@@ -32,7 +37,7 @@ def _cores(rows: DataFrame) -> int:
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether Spark, which sizes tasks by bytes, would give ``rows`` to fewer tasks than there are cores."""
-    return not rows.isStreaming and estimated_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
+    return not rows.isStreaming and _input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
 
 
 def use_all_cores(documents: DataFrame, *unique_key: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,11 +50,20 @@ class LakeRun:
         output = {"table_name": name, "inputs": sorted(inputs), "table_schema": columns, "n_rows": n_rows}
         self._record["outputs"].append(output)
 
-    def write(self, name: str, rows: DataFrame, inputs: Sequence[str], sql_table: str | None = None) -> DataFrame:
-        """Replace a table, publish it as ``sql_table`` if one is named, and read it back."""
-        folder = f"{self.root}/{name}"
+    def write(self, name: str, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """Replace a table and read it back."""
+        return self._store(name, rows, inputs, replace_parquet)
+
+    def publish(
+        self, name: str, rows: DataFrame, inputs: Sequence[str], schema: str, partition_by: str | None = None
+    ) -> DataFrame:
+        """``write`` a table such as ``gold/sales``, and declare it as the SQL table ``sales`` of a schema."""
+        table = f"{schema}.{name.rpartition('/')[2]}"
+        return self._store(name, rows, inputs, partial(publish_table, table=table, partition_by=partition_by))
+
+    def _store(self, name: str, rows: DataFrame, inputs: Sequence[str], sink: Callable[..., DataFrame]) -> DataFrame:
         counted, seen = measured(rows, n_rows=F.count("*"))
-        stored = publish_table(counted, folder, sql_table) if sql_table else replace_parquet(counted, folder)
+        stored = sink(counted, f"{self.root}/{name}")
         self.record(name, inputs, rows.schema, seen.get["n_rows"])
         return stored
 

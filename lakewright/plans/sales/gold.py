@@ -7,11 +7,9 @@ from lakewright.plans.customers.resolution import customer_attributes
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.patterns.behaviour import buying_features
 from lakewright.plans.sales.marts import revenue_by_segment, revenue_cube
-from lakewright.plans.sales.silver import CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS, read_silver
+from lakewright.plans.sales.silver import CRM_EVENTS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS, read_silver
 from lakewright.plans.sales.star import build_star
 
-CRM_EVENTS = "bronze/crm_events"
-
 
 def build_marts(spark: SparkSession, root: str, schema: str, as_of: str) -> None:
     """Publish the star schema, the revenue marts, the segment history and the customer features in ``schema``.
@@ -30,4 +28,4 @@ def build_marts(spark: SparkSession, root: str, schema: str, as_of: str) -> None
             "customer_features": (buying_features(sales, customers, as_of), [TRANSACTIONS, CUSTOMER_CROSSWALK]),
         }
         for name, (rows, inputs) in marts.items():
-            run.write(f"gold/{name}", rows, inputs, f"{schema}.{name}")
+            run.publish(f"gold/{name}", rows, inputs, schema)

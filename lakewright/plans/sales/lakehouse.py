@@ -18,7 +18,7 @@ from lakewright.plans.customers.resolution import CRM_ATTRIBUTES, unify
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales.marts import daily_sales
 from lakewright.plans.sales.products import PRODUCT_TABLES, unified_catalog, unify_products
-from lakewright.plans.sales.silver import CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS
+from lakewright.plans.sales.silver import CRM_EVENTS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS
 from lakewright.plans.sales.transactions import (
     TRANSACTION_TABLES,
     attach_keys,
@@ -50,7 +50,7 @@ def _silver_customers(run: LakeRun, sources: str) -> DataFrame:
         return run.write(CUSTOMER_CROSSWALK, unify(records), ["silver/customers"])
 
     def crm_profiles() -> DataFrame:
-        return run.write("silver/crm_customers", current_customers(bronze["bronze/crm_events"]), ["bronze/crm_events"])
+        return run.write("silver/crm_customers", current_customers(bronze[CRM_EVENTS]), [CRM_EVENTS])
 
     return together(run.spark, crosswalk, crm_profiles)[0]
 
@@ -87,14 +87,10 @@ def build_lakehouse(spark: SparkSession, sources: str, root: str, schema: str) -
             attach_keys(transactions, customers, products),
             [TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK],
         )
+        mart_inputs = ["silver/keyed_transactions", "silver/products"]
         mart, expected = together(
             spark,
-            lambda: run.write(
-                "gold/daily_sales",
-                daily_sales(keyed, catalog),
-                ["silver/keyed_transactions", "silver/products"],
-                f"{schema}.daily_sales",
-            ),
+            lambda: run.publish("gold/daily_sales", daily_sales(keyed, catalog), mart_inputs, schema),
             lambda: control_totals(transactions.where(is_paid())),
         )
         found = mart.agg(count_total("n_transactions"), money_total("net_amount")).first().asDict()

@@ -10,7 +10,8 @@ from lakewright.plans.sales.products import read_product_crosswalk
 from lakewright.plans.sales.transactions import read_transactions
 from lakewright.workspace import materialize, together
 
-# Where these tables lie under a lake's root. The lineage log knows them by the same names.
+# Where the inputs of gold jobs lie under a lake's root. The lineage log knows them by the same names.
+CRM_EVENTS = "bronze/crm_events"
 TRANSACTIONS = "silver/transactions"
 CUSTOMER_CROSSWALK = "silver/customer_crosswalk"
 PRODUCT_CROSSWALK = "silver/product_crosswalk"

@@ -3,6 +3,8 @@
 Surrogate keys follow from the input alone, so a rebuild gives the same ones. Dates are keyed as
 ``yyyyMMdd``, and products and channels by a hash, so the fact needs no join to find those. Customers
 are numbered, since billions of them would share hashes. Each dimension has one unknown member.
+
+The fact is partitioned by its date key, so a filter on the date dimension reads only those dates.
 """
 
 from functools import partial
@@ -13,11 +15,11 @@ from pyspark.sql import functions as F
 from lakewright.operators.checks import require_resolving_keys, require_same_totals
 from lakewright.operators.ordering import with_row_index
 from lakewright.operators.projection import single_row, union_all
-from lakewright.operators.skew import lookup
+from lakewright.operators.skew import gather_partitions, lookup
 from lakewright.plans.customers.resolution import UNIFIED_ID
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales.products import PRODUCT_ID, unified_catalog
-from lakewright.plans.sales.silver import CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS, Silver
+from lakewright.plans.sales.silver import CRM_EVENTS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS, Silver
 from lakewright.plans.sales.transactions import control_totals, txn_date, with_customer, with_product
 from lakewright.sources.catalog import quoted
 from lakewright.workspace import materialize, together
@@ -64,11 +66,11 @@ def _fact(silver: Silver, numbered_customers: DataFrame) -> DataFrame:
         "source_txn_id",
         _or_unknown(F.col("customer_sk"), "customer_sk"),
         _hash_key(PRODUCT_ID, "product_sk"),
-        _date_key(F.col("occurred_at").cast("date")),
         _hash_key("channel", "channel_sk"),
         "status",
         "quantity",
         "net_amount",
+        _date_key(F.col("occurred_at").cast("date")),
     )
 
 
@@ -78,16 +80,24 @@ def build_star(silver: Silver, customers: DataFrame, root: str, schema: str) ->
     ``customers`` has one row of attributes per unified id.
     """
     spark, numbered = customers.sparkSession, with_row_index(customers, [UNIFIED_ID], "customer_sk")
-    tables = {
-        "fact_transactions": (_fact(silver, numbered), [TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK]),
-        "dim_customer": (_with_unknown(numbered), [CUSTOMER_CROSSWALK]),
-        "dim_product": (_with_unknown(_product_members(silver.products)), [PRODUCT_CROSSWALK]),
-        "dim_date": (_with_unknown(_date_members(silver.transactions)), [TRANSACTIONS]),
-        "dim_channel": (_with_unknown(_channel_members(silver.transactions)), [TRANSACTIONS]),
+    members = {
+        "gold/dim_customer": (numbered, [CUSTOMER_CROSSWALK, CRM_EVENTS]),
+        "gold/dim_product": (_product_members(silver.products), [PRODUCT_CROSSWALK]),
+        "gold/dim_date": (_date_members(silver.transactions), [TRANSACTIONS]),
+        "gold/dim_channel": (_channel_members(silver.transactions), [TRANSACTIONS]),
     }
     with LakeRun(spark, root, "star_schema") as run:
-        writes = (partial(run.write, f"gold/{name}", *table, f"{schema}.{name}") for name, table in tables.items())
-        fact, *dimensions = together(spark, *writes)
+
+        def publish_fact() -> DataFrame:
+            rows = gather_partitions(_fact(silver, numbered), "date_sk")
+            inputs = [TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK]
+            return run.publish("gold/fact_transactions", rows, inputs, schema, partition_by="date_sk")
+
+        def publish_dimension(name: str) -> DataFrame:
+            rows, inputs = members[name]
+            return run.publish(name, _with_unknown(rows), inputs, schema)
+
+        fact, *dimensions = together(spark, publish_fact, *(partial(publish_dimension, name) for name in members))
         expected, found, _ = together(
             spark,
             lambda: control_totals(silver.transactions),

@@ -48,6 +48,7 @@ def declare_table(
     """Create ``schema_name.table_name`` and its schema over a folder, unless they exist.
 
     An existing table must have the same columns and folder, or its users would read something else.
+    Either way the table then shows the files and partitions that are there now.
     """
     location = Folder(spark, folder).qualified()
     _create_schema_of(spark, table, location)
@@ -59,23 +60,21 @@ def declare_table(
             f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({_columns(schema)}) "
             f"USING PARQUET {layout} LOCATION {_literal(location)}"
         )
-    refresh_table(spark, table, partitioned=partition_by is not None and Folder(spark, folder).exists())
-
-
-def refresh_table(spark: SparkSession, table: str, partitioned: bool) -> None:
-    """Make a table show the files, and the partition folders, that are there now."""
-    if partitioned:
-        spark.catalog.recoverPartitions(quoted(table))
+    if partition_by and Folder(spark, folder).exists():
+        spark.sql(f"REPAIR TABLE {quoted(table)} SYNC PARTITIONS")
     spark.catalog.refreshTable(quoted(table))
 
 
-def publish_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
-    """Replace the Parquet in ``folder``, declare it as ``table`` and read it back through SQL."""
+def publish_table(rows: DataFrame, folder: str, table: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the Parquet in ``folder``, declare it as ``table`` and read it back through SQL.
+
+    A column to ``partition_by`` must be the last, which is where a table shows it.
+    """
     spark = rows.sparkSession
     if spark.catalog.tableExists(quoted(table)):
         _require_same_table(spark, table, rows.schema, Folder(spark, folder).qualified())
-    replace_parquet(rows, folder)
-    declare_table(spark, table, rows.schema, folder)
+    replace_parquet(rows, folder, [partition_by] if partition_by else [])
+    declare_table(spark, table, rows.schema, folder, partition_by)
     return spark.sql(f"SELECT {', '.join(map(quoted, rows.columns))} FROM {quoted(table)}")
 
 

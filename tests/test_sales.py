@@ -13,7 +13,7 @@ from lakewright.sources.versioned import PartitionedTable
 from lakewright.workspace import scratch_schema
 from tests import odd_rows
 from tests.odd_rows import change, sale
-from tests.support import all_files, assert_same_rows, crash_in, records, run_sql, tuples, write_tables
+from tests.support import all_files, assert_same_rows, crash_in, final_plan, records, run_sql, tuples, write_tables
 
 REFERENCES = {
     "customer_sk": "customer_unified_id",
@@ -89,6 +89,13 @@ def test_the_star_joins_back_to_the_transactions(spark, request, tables):
         assert len(pairs) == len({key for key, _ in pairs} - {None}) == len({value for _, value in pairs})
 
 
+def test_a_filter_on_the_date_dimension_prunes_the_fact(spark, lake):
+    joined = f"{lake[1]}.fact_transactions JOIN {lake[1]}.dim_date USING (date_sk)"
+    february = spark.sql(f"SELECT source_txn_id FROM {joined} WHERE month = 2")
+    assert tuples(february) == [("8",)]
+    assert "dynamicpruningexpression(date_sk" in final_plan(february)
+
+
 def test_a_rebuilt_star_has_the_same_references(spark, lake, odd_dir, as_if_large):
     assert_same_rows(queries.star_schema_build(spark, odd_dir), star.read_star(spark, lake[1]))
 

@@ -95,6 +95,13 @@ def test_a_table_with_other_columns_or_files_is_left_alone(spark, rows, tmp_path
     assert catalog.publish_table(rows.limit(2), str(folder), table).count() == spark.table(table).count() == 2
 
 
+def test_a_republished_table_forgets_partitions_that_are_gone(spark, rows, tmp_path):
+    table = f"{workspace.scratch_schema('test')}.numbers"
+    for version in (rows.where("day < 2"), rows.where("day > 0")):
+        assert tuples(catalog.publish_table(version, str(tmp_path), table, "day")) == tuples(version)
+    assert tuples(spark.sql(f"SHOW PARTITIONS {table}")) == [("day=1",), ("day=2",)]
+
+
 def test_a_partitioned_table_rewrites_only_what_a_merge_touches(spark, rows, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint, day int", F.col("day"))
     first, earlier_reader = table.commit(rows), table.read()
