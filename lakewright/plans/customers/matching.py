@@ -34,6 +34,11 @@ class ScoredQueue(NamedTuple):
     evaluation: Evaluation
 
 
+def are_close(left: Column, right: Column) -> Column:
+    """Whether two texts are at most two edits apart."""
+    return F.levenshtein(left, right, 2) >= 0
+
+
 def comparisons() -> dict[str, Column]:
     """The yes-or-no features of a pair, over structs ``crm`` and ``f2`` of contact keys. A gap is a no."""
     sides = {key.removesuffix("_key"): (F.col(f"crm.{key}"), F.col(f"f2.{key}")) for key in CONTACT_KEYS}
@@ -41,7 +46,7 @@ def comparisons() -> dict[str, Column]:
     for name, (left, right) in sides.items():
         features[f"{name}_compared"] = left.isNotNull() & right.isNotNull()
         features[f"{name}_equal"] = left == right
-        features[f"{name}_close"] = F.levenshtein(left, right, 2) >= 0
+        features[f"{name}_close"] = are_close(left, right)
 
     words, other_words = (F.split(name, " ") for name in sides["name"])
     n_shared = F.size(F.array_intersect(words, other_words))
@@ -57,6 +62,12 @@ def _with_contacts(pairs: DataFrame, key: Column, records: DataFrame, side: str)
     return lookup(pairs.withColumn("record_key", key), contacts, ["record_key"], store_rows=True).drop("record_key")
 
 
+def paired_contacts(queue: DataFrame, events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Queued pairs with the contact keys of both records, deleted or not, as structs ``crm`` and ``f2``."""
+    pairs = _with_contacts(queue, source_key(F.lit("f1"), F.col("crm_id")), crm_records(events), "crm")
+    return _with_contacts(pairs, source_key(F.lit("f2"), F.col("customer_id")), f2_records(customers), "f2")
+
+
 def _fit(train: DataFrame, features: list[str]) -> Column:
     """The match probability by logistic regression, as an expression over the feature columns.
 
@@ -92,11 +103,9 @@ def score_queue(queue: DataFrame, events: DataFrame, customers: DataFrame, train
     with equal emails are the matches.
     """
     roles = {"unlabelled": F.col("is_match").isNull(), "train": F.col("queued_at") < moment_literal(train_before)}
-    pairs = _with_contacts(queue, source_key(F.lit("f1"), F.col("crm_id")), crm_records(events), "crm")
-    pairs = _with_contacts(pairs, source_key(F.lit("f2"), F.col("customer_id")), f2_records(customers), "f2")
     features, is_train = comparisons(), F.col("role") == "train"
     compared, seen = measured(
-        pairs.select(
+        paired_contacts(queue, events, customers).select(
             "review_id",
             first_label(roles).otherwise("test").alias("role"),
             "is_match",

@@ -7,7 +7,8 @@ from lakewright.functions.dates import moment_literal
 from lakewright.plans.customers import crm, incremental, resolution
 from lakewright.plans.customers.contacts import CUSTOMER_TABLES, read_records
 from lakewright.plans.customers.link_paths import link_paths
-from lakewright.plans.customers.matching import score_queue
+from lakewright.plans.customers.match_weights import weigh_pairs
+from lakewright.plans.customers.matching import paired_contacts, score_queue
 from lakewright.sources.sinks import replace_parquet
 from lakewright.sources.tables import read_table, read_tables
 from lakewright.workspace import materialize, scratch_folder
@@ -66,3 +67,8 @@ def customer_match_model(spark: SparkSession, data_dir: str, train_before: str =
     """The queue of possible CRM and F2 matches, scored by a model of the earlier verdicts."""
     queue, events, customers = read_tables(spark, data_dir, "match_reviews", "crm_events", "f2_customers")
     return score_queue(queue, events, customers, train_before).scores
+
+
+def customer_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same queue scored without any verdict, with what each contact field adds to a pair's odds."""
+    return weigh_pairs(paired_contacts(*read_tables(spark, data_dir, "match_reviews", "crm_events", "f2_customers")))

@@ -4,6 +4,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from lakewright.plans.customers import crm_api, incremental, matching, resolution
 from lakewright.plans.customers.contacts import CUSTOMER_TABLES, read_records
 from lakewright.plans.customers.link_paths import link_paths
-from lakewright.plans.customers.queries import customer_match_model
+from lakewright.plans.customers.match_weights import MISSING, estimate_weights
+from lakewright.plans.customers.queries import customer_match_model, customer_match_weights
 from lakewright.plans.customers.sql import CUSTOMER_LINK_PATHS, CUSTOMER_RESOLVE, EQUAL_EMAIL_VERDICTS
 from lakewright.sources.tables import read_tables
 from lakewright.sources.web import RetryPolicy, recorded_transport
@@ -105,6 +107,30 @@ def test_every_pair_is_scored_even_without_records_or_verdicts(spark, odd_dir, t
     assert [predicted for _, _, _, predicted in scores[:3]] == [True, False, True]
 
 
+def test_planted_agreement_rates_are_recovered_without_labels():
+    chance = np.random.default_rng(6)
+    of_matches, of_others = np.array([0.1, 0.2, 0.7]), np.array([0.85, 0.1, 0.05])
+    levels = np.vstack([chance.choice(3, (20_000, 4), p=of_matches), chance.choice(3, (60_000, 4), p=of_others)])
+    levels[chance.random(levels.shape) < 0.2] = MISSING
+    prior, weights = estimate_weights(*np.unique(levels, axis=0, return_counts=True))
+    assert prior == pytest.approx(np.log(1 / 3), abs=0.05)
+    assert np.allclose(weights, np.log(of_matches / of_others), atol=0.1)
+
+
+def test_scores_that_saw_no_verdict_agree_with_the_clerks(spark, sample_dir):
+    scores = customer_match_weights(spark, sample_dir).toArrow()
+    judged = scores.join(run_sql(EQUAL_EMAIL_VERDICTS, sample_dir), "review_id").drop_null().to_pandas()
+    accuracy = ((judged["match_probability"] >= 0.5) == judged["is_match"]).mean()
+    assert accuracy > max((judged["same_email"] == judged["is_match"]).mean(), 0.9)
+
+
+def test_missing_records_are_no_evidence(spark, odd_dir, empty_dir):
+    *_, (review_id, *weights, probability) = tuples(customer_match_weights(spark, odd_dir))
+    assert (review_id, weights) == (4, [0.0] * 4)
+    assert 0 < probability < 1
+    assert customer_match_weights(spark, empty_dir).isEmpty()
+
+
 def test_a_second_extract_asks_only_for_the_pages_that_failed(spark, tmp_path):
     windows = crm_api.time_windows(spark, datetime(1970, 1, 1), datetime(1970, 1, 1, 1, 30), timedelta(hours=1))
     assert tuples(windows) == [(0, 3600), (3600, 5400)]
