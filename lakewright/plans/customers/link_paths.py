@@ -17,8 +17,9 @@ from lakewright.workspace import materialize_counted
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Customers up to this many records are searched inside tasks, about as many match groups at a time.
-RECORDS_PER_TASK = 50_000
+# A customer of this many records takes a task a few seconds and a few hundred megabytes to search.
+RECORDS_PER_TASK = 250_000
+GROUPS_PER_BATCH = 50_000
 
 _STEPS = pa.schema(
     {"node": pa.string(), "origin": pa.string(), "hops": pa.int32(), "via": pa.string(), "rule": pa.int32()}
@@ -68,7 +69,7 @@ def link_paths(records: DataFrame, records_per_task: int = RECORDS_PER_TASK) ->
     if n_large:
         found.append(_search_by_joins(lookup(groups, large, [UNIFIED_ID], "left_semi"), large))
         groups = lookup(groups, large, [UNIFIED_ID], "left_anti")
-    n_batches = records.sparkSession.sparkContext.defaultParallelism + n_groups // records_per_task
+    n_batches = records.sparkSession.sparkContext.defaultParallelism + n_groups // GROUPS_PER_BATCH
     batches = groups.withColumn("batch", F.pmod(F.xxhash64(UNIFIED_ID), F.lit(n_batches))).groupBy("batch")
     found.append(batches.applyInArrow(_search, from_arrow_schema(_STEPS)))
 

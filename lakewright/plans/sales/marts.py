@@ -60,12 +60,12 @@ def revenue_cube(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def revenue_by_segment(transactions: DataFrame, customers: DataFrame, crm_events: DataFrame) -> DataFrame:
-    """Monthly paid sales by the CRM segment that the buyer had at the moment of sale, null if none."""
+    """Stored paid sales per month and the CRM segment that the buyer had at the moment of sale, null if none."""
     paid = transactions.where(is_paid() & F.col("occurred_at").isNotNull()).select(
         "source", "source_customer_id", F.col("occurred_at").alias("moment"), "net_amount"
     )
     sales = (
-        with_customer(paid, customers, UNIFIED_ID, store_rows=True)
+        with_customer(paid, customers, UNIFIED_ID)
         .groupBy(UNIFIED_ID, "moment")
         .agg(_n_transactions(), money_total("net_amount"))
     )

@@ -10,7 +10,7 @@ from lakewright.plans.sales.silver import build_silver
 from lakewright.sources.catalog import publish_table
 from lakewright.sources.sinks import replace_parquet
 from lakewright.sources.tables import read_table, read_tables
-from lakewright.workspace import scratch_folder, scratch_schema
+from lakewright.workspace import materialize, scratch_folder, scratch_schema, together
 
 
 def product_unify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,9 @@ def gold_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly paid sales by the segment that each buyer had at the time."""
-    sales, customers = transactions.read_transactions(spark, data_dir), unify(read_records(spark, data_dir))
+    paid = transactions.read_transactions(spark, data_dir).where(transactions.is_paid())
+    needed = paid.select("source", "source_customer_id", "occurred_at", "net_amount", "status")
+    sales, customers = together(spark, lambda: materialize(needed), lambda: unify(read_records(spark, data_dir)))
     return marts.revenue_by_segment(sales, customers, read_table(spark, data_dir, "crm_events"))
 
 

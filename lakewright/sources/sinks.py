@@ -25,16 +25,17 @@ def _is_data(name: str) -> bool:
     return not name.startswith(("_", "."))
 
 
-def _require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a target with anything in it but an earlier output, since a typo could name any folder."""
-    foreign = [n for n in Folder(spark, folder).names() if _is_data(n) and not n.startswith("part-") and "=" not in n]
+def _require_replaceable(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse a target with anything in it but an earlier output of this layout, since a typo could name any folder."""
+    own_prefix = f"{partition_by[0]}=" if partition_by else "part-"
+    foreign = [name for name in Folder(spark, folder).names() if _is_data(name) and not name.startswith(own_prefix)]
     if foreign:
         raise TableMismatch(f"{folder} holds {foreign[0]!r}, which no earlier output would; not replacing it")
 
 
 def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the earlier output in ``folder`` and give the rows as read back."""
-    _require_replaceable(rows.sparkSession, folder)
+    _require_replaceable(rows.sparkSession, folder, partition_by)
     rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 

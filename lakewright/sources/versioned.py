@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.errors import TableMismatch
 from lakewright.operators.dedup import keep_greatest
 from lakewright.operators.skew import fits_broadcast, gather_partitions
 from lakewright.sources.catalog import create_view
@@ -104,6 +105,8 @@ class PartitionedTable(VersionedTable):
     ) -> Version:
         """Put ``rows`` in place of the whole table, or of the partitions in ``replacing``."""
         before = self.version()
+        if before.progress.keys() - (progress or {}).keys():
+            raise TableMismatch(f"{self.root.uri} is kept by another job, which has loaded up to {before.progress}")
         labelled = rows.withColumn("part", self.label)
         if self.is_partitioned:
             labelled = gather_partitions(labelled, "part")

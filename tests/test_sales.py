@@ -15,7 +15,7 @@ from tests import odd_rows
 from tests.odd_rows import change, sale
 from tests.support import all_files, assert_same_rows, crash_in, final_plan, records, run_sql, tuples, write_tables
 
-REFERENCES = {
+SURROGATE_KEYS = {
     "customer_sk": "customer_unified_id",
     "product_sk": "product_unified_id",
     "date_sk": "txn_date",
@@ -82,10 +82,10 @@ def test_a_crosswalk_that_doubles_sales_fails_the_keying(spark, lake, tmp_path):
 def test_the_star_joins_back_to_the_transactions(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     joined = queries.star_schema_build(spark, data_dir)
-    assert_same_rows(joined.drop(*REFERENCES), run_sql(sql.STAR_ATTRIBUTES, data_dir))
+    assert_same_rows(joined.drop(*SURROGATE_KEYS), run_sql(sql.STAR_ATTRIBUTES, data_dir))
     rows = records(joined)
-    for reference, member in REFERENCES.items():
-        pairs = {(row[reference], row[member]) for row in rows}
+    for surrogate, member in SURROGATE_KEYS.items():
+        pairs = {(row[surrogate], row[member]) for row in rows}
         assert len(pairs) == len({key for key, _ in pairs} - {None}) == len({value for _, value in pairs})
 
 
@@ -96,7 +96,7 @@ def test_a_filter_on_the_date_dimension_prunes_the_fact(spark, lake):
     assert "dynamicpruningexpression(date_sk" in final_plan(february)
 
 
-def test_a_rebuilt_star_has_the_same_references(spark, lake, odd_dir, as_if_large):
+def test_a_rebuilt_star_has_the_same_surrogate_keys(spark, lake, odd_dir, as_if_large):
     assert_same_rows(queries.star_schema_build(spark, odd_dir), star.read_star(spark, lake[1]))
 
 

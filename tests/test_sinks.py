@@ -30,11 +30,12 @@ def test_replacing_leaves_only_the_new_rows(rows, tmp_path):
     assert tuples(sinks.replace_parquet(rows.where("id = 4"), str(tmp_path), ["day"])) == [(4, 1)]
 
 
-def test_a_folder_with_other_files_is_never_replaced(rows, tmp_path):
-    (tmp_path / "thesis.txt").write_text("keep me")
+@pytest.mark.parametrize("name", ["thesis.txt", "fecha_reporte=2024-03-01"])
+def test_a_folder_with_other_contents_is_never_replaced(rows, tmp_path, name):
+    (tmp_path / name).touch()
     with pytest.raises(TableMismatch):
         sinks.replace_parquet(rows, str(tmp_path))
-    assert (tmp_path / "thesis.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_only_an_oversized_date_gets_several_files(spark, as_if_large, tmp_path):
@@ -116,7 +117,7 @@ def test_a_partitioned_table_rewrites_only_what_a_merge_touches(spark, rows, tmp
     assert table.version().progress == {"loaded": "more"}
     assert len(table.unused_folders()) == 1
     with pytest.raises(ValueError, match="outside"):
-        table.commit(update, replacing=["none"])
+        table.commit(update, replacing=["none"], progress={"loaded": "yet more"})
 
 
 def test_a_view_moves_from_one_whole_version_to_the_next(spark, rows, tmp_path):

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lakewright.errors import TableMismatch
 from lakewright.operators.dedup import drop_deleted
 from lakewright.plans.changes.f2 import transaction_table
 from lakewright.plans.changes.sql import F2_CDC_MERGE
 from lakewright.plans.payments.cleaning import PAYMENT_SCHEMA
 from lakewright.plans.payments.sql import PAYMENTS_CSV_INGEST
-from lakewright.plans.payments.summary import read_summary
+from lakewright.plans.payments.summary import read_summary, update_summary
 from lakewright.plans.sales.products import read_product_crosswalk
 from lakewright.plans.stations.history import HISTORY_SCHEMA, read_history
 from lakewright.sources.sinks import read_parquet
@@ -85,8 +86,10 @@ def test_changes_are_enriched_once(spark, run_in_parts, odd_dir):
     assert_same_rows(read_parquet(spark, folder, changes.ENRICHED_SCHEMA), run_sql(sql.F2_ENRICH_STREAM, odd_dir))
 
 
-def test_late_payments_correct_the_summary(spark, run_in_parts, odd_dir):
+def test_late_payments_correct_the_summary_and_no_batch_job_adds_them_again(spark, run_in_parts, odd_dir):
     folder = run_in_parts(partial(payments.stream_summary, spark), "payments_raw")
+    with pytest.raises(TableMismatch, match="another job"):
+        update_summary(read_table(spark, odd_dir, "payments_raw"), folder)
     assert_same_rows(read_summary(spark, folder), run_sql(sql.PAYMENTS_SUMMARY_STREAM, odd_dir))
 
 
