@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.masking import mask_digits, tokenizer
 from lakewright.functions.text import digits, lower_trimmed
-from lakewright.sources.catalog import create_view
+from lakewright.sources.catalog import create_view, select_from
+from lakewright.sources.files import Folder
 from lakewright.sources.sinks import replace_parquet
 from lakewright.workspace import cached
 
@@ -75,8 +76,9 @@ def publish_masked_views(
     with cached(rows.select(*sorted({name for rules in policy.values() for name in rules}))) as visible:
         for group, rules in policy.items():
             masked = mask_columns(visible, rules, lambda text, prefix=f"{group}:": token(F.concat(F.lit(prefix), text)))
-            replace_parquet(masked, f"{folder}/{group}")
-            views[group] = create_view(spark, f"{schema}.{group}", masked.schema, f"{folder}/{group}")
+            copy = Folder(spark, f"{folder}/{group}")
+            replace_parquet(masked, copy.uri)
+            views[group] = create_view(spark, f"{schema}.{group}", select_from(copy, masked.columns), copy)
     return views
 
 

@@ -1,6 +1,6 @@
 """Declaring Parquet folders as SQL tables."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,7 +15,7 @@ def quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -24,7 +24,7 @@ def _columns(schema: StructType) -> str:
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {literal(location)}")
 
 
 def _create_schema_of(spark: SparkSession, table: str, location: str) -> None:
@@ -58,7 +58,7 @@ def declare_table(
         layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({_columns(schema)}) "
-            f"USING PARQUET {layout} LOCATION {_literal(location)}"
+            f"USING PARQUET {layout} LOCATION {literal(location)}"
         )
     if partition_by and Folder(spark, folder).exists():
         spark.sql(f"REPAIR TABLE {quoted(table)} SYNC PARTITIONS")
@@ -78,17 +78,19 @@ def publish_table(rows: DataFrame, folder: str, table: str, partition_by: str |
     return spark.sql(f"SELECT {', '.join(map(quoted, rows.columns))} FROM {quoted(table)}")
 
 
-def create_view(
-    spark: SparkSession, view: str, schema: StructType, folder: str, subfolders: Collection[str] | None = None
-) -> DataFrame:
-    """Create or replace the view ``schema_name.view_name`` of a Parquet folder, or of some of its subfolders."""
-    location = Folder(spark, folder).qualified()
-    _create_schema_of(spark, view, location)
-    if subfolders is None or subfolders:
-        pattern = f"{location}/{{{','.join(subfolders)}}}" if subfolders else location
-        rows = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.`{pattern.replace('`', '``')}`"
-    else:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-        rows = f"SELECT {', '.join(nulls)} LIMIT 0"
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS {rows}")
+def select_from(folder: Folder, columns: Sequence[str]) -> str:
+    """The SQL text that reads some columns of a Parquet folder."""
+    return f"SELECT {', '.join(map(quoted, columns))} FROM parquet.`{folder.qualified().replace('`', '``')}`"
+
+
+def select_nothing(schema: StructType) -> str:
+    """The SQL text of no rows with the given columns."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
+
+
+def create_view(spark: SparkSession, view: str, query: str, folder: Folder) -> DataFrame:
+    """Create or replace ``schema_name.view_name`` as a ``query`` over the files in ``folder``, and read it."""
+    _create_schema_of(spark, view, folder.qualified())
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS {query}")
     return spark.table(quoted(view))

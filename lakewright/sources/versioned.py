@@ -8,6 +8,7 @@ exists, readers and reruns see the step before.
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from lakewright.errors import TableMismatch
 from lakewright.operators.dedup import keep_greatest
 from lakewright.operators.skew import fits_broadcast, gather_partitions
-from lakewright.sources.catalog import create_view
+from lakewright.sources.catalog import create_view, literal, select_from, select_nothing
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import empty_table
 from lakewright.workspace import cached, measured
@@ -97,8 +98,14 @@ class PartitionedTable(VersionedTable):
 
     def show_as(self, view: str) -> DataFrame:
         """Make a SQL view show the current version. Its users go from one whole version to the next."""
-        schema = StructType.fromDDL(self.schema)
-        return create_view(self.spark, view, schema, self.root.uri, self.version().folders.values())
+        schema, labels_by_step = StructType.fromDDL(self.schema), defaultdict(list)
+        for label, folder in self.version().folders.items():
+            labels_by_step[f"{self.root.uri}/{folder.rpartition('/')[0]}"].append(literal(label))
+        selects = (
+            f"{select_from(Folder(self.spark, step), schema.names)} WHERE CAST(part AS STRING) IN ({', '.join(labels)})"
+            for step, labels in labels_by_step.items()
+        )
+        return create_view(self.spark, view, " UNION ALL ".join(selects) or select_nothing(schema), self.root)
 
     def commit(
         self, rows: DataFrame, replacing: Collection[str] | None = None, progress: Progress | None = None

@@ -17,12 +17,12 @@ from lakewright.plans.payments.summary import read_summary, update_summary
 from lakewright.plans.sales.products import read_product_crosswalk
 from lakewright.plans.stations.history import HISTORY_SCHEMA, read_history
 from lakewright.sources.sinks import read_parquet
-from lakewright.sources.tables import read_table
+from lakewright.sources.tables import read_table, table_path
 from lakewright.streaming import changes, payments, sql, stations
 from lakewright.streaming.runner import Pace
 from tests import odd_rows
-from tests.odd_rows import snapshot, station
-from tests.support import assert_same_rows, crash_in, deliver, run_sql, tuples, write_files
+from tests.odd_rows import message, order, snapshot, station
+from tests.support import assert_same_rows, crash_in, data_files, deliver, run_sql, tuples, write_files
 
 N_PARTS = 3
 
@@ -67,6 +67,15 @@ def test_bronze_holds_every_row_once_and_gives_it_back(spark, run_in_parts, odd_
         assert_same_rows(changes.replay_bronze(bronze, source), read_table(spark, odd_dir, name))
 
 
+def test_a_busy_date_is_landed_by_several_tasks(spark, settings, odd_dir, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB", "spark.sql.files.minPartitionNum": "4"})
+    for shard in range(4):
+        topic = deliver(tmp_path, "f3_messages", (message(n, f"o{n}", order(n), shard) for n in range(1_000)))
+    others = (table_path(odd_dir, name) for name in ("crm_events", "f2_changes"))
+    changes.stream_to_bronze(spark, *others, topic, str(tmp_path / "bronze")).awaitTermination()
+    assert len(data_files(tmp_path / "bronze/source=f3/ingest_date=2024-03-11")) == 4
+
+
 def test_upserts_never_undo_newer_changes(spark, run_in_parts, odd_dir):
     start_from = read_table(spark, odd_dir, "f2_transactions")
     folder = run_in_parts(partial(changes.stream_upserts, start_from), "f2_changes")
