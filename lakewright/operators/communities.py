@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.components import connected_components
-from lakewright.operators.skew import SaltedRows
+from lakewright.operators.skew import SaltedRows, lookup
 from lakewright.workspace import materialize, materialize_counted
 
 
@@ -58,41 +58,44 @@ def merge_communities(links: np.ndarray) -> np.ndarray:
         target[target == merged] = kept
 
 
-def bipartite_communities(edges: DataFrame, n_seeds: int = 128, sweeps: int = 3) -> DataFrame:
-    """Each ``node`` of distinct ``left``-``right`` edges with its ``community``, named after a node.
-
-    Only the links between communities, at most ``n_seeds`` squared numbers, leave the executors. What
-    no seed reaches forms further communities, one per connected part.
-    """
-    edges = materialize(edges.select("left", "right"), "edges")
-    by_left, by_right = SaltedRows(edges, ["left"]), SaltedRows(edges, ["right"])
-    seeds = edges.groupBy("right").count().orderBy(F.desc("count"), "right").take(n_seeds)
-    if not seeds:
-        return edges.toDF("node", "community")
-    names, volumes = F.lit([seed[0] for seed in seeds]), np.array([seed[1] for seed in seeds], float)
-    right = edges.sparkSession.range(1).select(F.posexplode(names).alias("community", "node"))
-
+def _grow(by_left: SaltedRows, by_right: SaltedRows, seed_degrees: Mapping[str, int], sweeps: int) -> DataFrame:
+    """The nodes that the sweeps reach, each with the seed that names its ``community``."""
+    names, volumes = F.lit(list(seed_degrees)), np.array(list(seed_degrees.values()), float)
+    right = by_left.rows.sparkSession.range(1).select(F.posexplode(names).alias("community", "node"))
     for _ in range(sweeps):
         left = _move(by_right, right, "right", "left", volumes)
         volumes = _as_array(dict(left.groupBy("community").sum("degree").collect()), volumes.shape)
         right = _move(by_left, left, "left", "right", volumes)
+
         votes = right.select(F.col("community").alias("own"), F.inline("votes"))
         between = votes.groupBy("own", "community").sum("count")
         links = _as_array({(own, other): n for own, other, n in between.collect()}, volumes.shape * 2)
         target = merge_communities(links)
-        volumes = np.bincount(target, links.sum(axis=1), len(seeds))
+        volumes = np.bincount(target, links.sum(axis=1), len(seed_degrees))
         merged = F.get(F.lit(target), F.col("community"))
         left, right = left.withColumn("community", merged), right.withColumn("community", merged)
+    return left.unionByName(right).select("node", F.get(names, F.col("community")).alias("community"))
 
-    # A left node that the last sweep could not place yet follows its links, if any of them was placed.
-    unplaced = by_left.join(left.select(F.col("node").alias("left")), "left_anti")
-    unplaced, n_unplaced = materialize_counted(unplaced, "edges")
-    placed = left.unionByName(right)
-    if not n_unplaced:
-        return placed.select("node", F.get(names, F.col("community")).alias("community"))
-    remaining = SaltedRows(unplaced, ["right"])
-    placed = placed.unionByName(_move(remaining, right, "right", "left", volumes))
-    apart = remaining.join(right.select(F.col("node").alias("right")), "left_anti").toDF("node", "neighbour")
-    return placed.select("node", F.get(names, F.col("community")).alias("community")).union(
-        connected_components(apart, n_unplaced)
-    )
+
+def _place_the_rest(by_left: SaltedRows, placed: DataFrame) -> DataFrame:
+    """Add the nodes out of the sweeps' reach. Each connected part joins a community it touches, or is its own."""
+    edges, n_edges = materialize_counted(by_left.join(placed.select(F.col("node").alias("left")), "left_anti"), "edges")
+    if not n_edges:
+        return placed
+    parts = connected_components(edges.toDF("node", "neighbour"), n_edges).join(placed, "node", "left")
+    homes = parts.groupBy("component").agg(F.coalesce(F.min("community"), "component").alias("community"))
+    unplaced = parts.where(F.col("community").isNull()).drop("community")
+    return placed.unionByName(lookup(unplaced, homes, ["component"]).drop("component"))
+
+
+def bipartite_communities(edges: DataFrame, n_seeds: int = 128, sweeps: int = 3) -> DataFrame:
+    """Each ``node`` of distinct ``left``-``right`` edges with its ``community``, named after a node.
+
+    Only the links between communities, at most ``n_seeds`` squared numbers, leave the executors.
+    """
+    edges = materialize(edges.select("left", "right"), "edges")
+    seed_degrees = dict(edges.groupBy("right").count().orderBy(F.desc("count"), "right").take(n_seeds))
+    if not seed_degrees:
+        return edges.toDF("node", "community")
+    by_left, by_right = SaltedRows(edges, ["left"]), SaltedRows(edges, ["right"])
+    return _place_the_rest(by_left, _grow(by_left, by_right, seed_degrees, sweeps))

@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +45,7 @@ def _version_file(number: int) -> str:
 
 
 class VersionedTable:
-    """A table under ``root`` with one writer at a time. Of two that race, the second to finish fails."""
+    """A table under ``root``. Nothing locks it, so run only one job that writes to it at a time."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
@@ -60,7 +61,7 @@ class VersionedTable:
         return Version(**json.loads(self.root.read_text(_version_file(number)))) if number else Version()
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read, for the storage's clean-up to expire."""
+        """Folders that the current version does not read. They may be expired while no job is writing."""
         used = {folder.split("/")[1] for folder in self.version().folders.values()}
         return [f"{self.root.uri}/data/{name}" for name in self.root.names("data") if name not in used]
 
@@ -169,13 +170,19 @@ class KeyedTable(VersionedTable):
         untouched, replaced = (first.join(changed_keys, self.keys, how) for how in ("left_anti", "left_semi"))
         return self._latest(later.unionByName(replaced)).unionByName(untouched)
 
+    def start_from(self, snapshot: DataFrame) -> None:
+        """Begin with a snapshot, unless the table exists. Its keys must be unique, so it needs no shuffle."""
+        before = self.version()
+        if not before.number:
+            self._add_batch(snapshot, before, {}, {})
+
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> Version:
         """Add rows, in any order. One that is no greater than its key's stored row has no effect."""
         before = self.version()
-        return self._add_batch(rows, before, before.folders, progress or {})
+        return self._add_batch(self._latest(rows), before, before.folders, progress or {})
 
     def _add_batch(self, rows: DataFrame, before: Version, kept: Mapping[str, str], progress: Progress) -> Version:
-        folder, n_rows = self._write(self._latest(rows), before)
+        folder, n_rows = self._write(rows, before)
         number = before.number + 1
         return self._publish(Version(number, {**kept, str(number): folder}, dict(progress), n_rows))
 
@@ -200,8 +207,8 @@ class KeyedTable(VersionedTable):
         if len(batches) <= 1:
             return
         first_size, *later_sizes = map(self.root.size, batches)
-        if sum(later_sizes) >= self.FOLDED_SHARE * first_size:
-            self._add_batch(self.read(), before, {}, before.progress)
-        elif len(later_sizes) >= self.MAX_BATCHES:
-            first_label = next(iter(before.folders))
-            self._add_batch(self._scan(batches[1:]), before, {first_label: batches[0]}, before.progress)
+        are_large = sum(later_sizes) >= self.FOLDED_SHARE * first_size
+        if are_large or len(later_sizes) >= self.MAX_BATCHES:
+            n_kept = 0 if are_large else 1
+            kept = dict(islice(before.folders.items(), n_kept))
+            self._add_batch(self._latest(self._scan(batches[n_kept:])), before, kept, before.progress)

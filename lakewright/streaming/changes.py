@@ -83,8 +83,7 @@ def stream_upserts(snapshot: DataFrame, source: str, folder: str, pace: Pace = C
     """Apply F2's arriving changes, in any order, to a stored table that starts as the snapshot."""
     spark = snapshot.sparkSession
     table = f2.transaction_table(spark, folder)
-    if not table.version().number:
-        table.upsert(f2.snapshot_versions(snapshot))
+    table.start_from(f2.snapshot_versions(snapshot))
 
     def upsert(changes: DataFrame, progress: Progress) -> None:
         table.compact()

@@ -102,6 +102,12 @@ def test_planted_communities_survive_a_best_seller_and_a_shared_account(spark):
     assert len(homes) == len({community for _, community in homes}) == 5
 
 
+def test_a_tail_beyond_the_reach_of_the_sweeps_joins_the_community_it_hangs_on(spark):
+    edges = [("fan 1", "p0"), ("fan 2", "p0"), *((f"c{n}", f"p{n + step}") for n in range(8) for step in (0, 1))]
+    found = bipartite_communities(spark.createDataFrame(edges, "left string, right string"), n_seeds=1, sweeps=1)
+    assert tuples(found) == sorted({(node, "p0") for edge in edges for node in edge})
+
+
 @pytest.mark.parametrize(("small_basket", "tile_items"), [(1000, 1000), (4, 16), (0, 25)])
 @pytest.mark.parametrize("min_common", [1, 2])
 def test_top_companions_count_large_baskets_exactly(spark, small_basket, tile_items, min_common):

@@ -161,7 +161,7 @@ def test_compaction_folds_many_or_large_batches_and_changes_no_row(spark, tmp_pa
     assert tuples(table.read().groupBy("seq").count()) == [(5, 1_000), (7, 3_999), (8, 1)]
 
 
-def test_of_two_racing_writers_the_second_fails(spark, tmp_path):
+def test_a_version_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("versions/1.json", "año")
     with pytest.raises(FileExistsError):
