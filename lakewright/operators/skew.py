@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from lakewright.workspace import materialize
 
@@ -54,12 +55,19 @@ def gather_partitions(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(_cores(rows), *columns) if _leaves_cores_idle(rows) else rows.hint("rebalance", *columns)
 
 
-class SaltedRows:
-    """The large side of one or more joins, with the rows of its hot keys cut into slices.
+def _salt(rows: DataFrame) -> Column:
+    """A number that spreads even identical rows, and is the same again when a lost partition is recomputed.
 
-    A row's slice follows from its input partition, so a recomputed partition gets the same one,
-    and even identical rows are spread. Null is a key like any other here.
+    It is the row's partition. A small input has too few of those, so there the row's values count as well.
     """
+    if not _leaves_cores_idle(rows):
+        return F.spark_partition_id()
+    plain_columns = (field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType)))
+    return F.hash(F.spark_partition_id(), *plain_columns)
+
+
+class SaltedRows:
+    """The large side of one or more joins, with the rows of its hot keys, null included, cut into slices."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self.rows, self.on = rows, list(on)
@@ -72,7 +80,7 @@ class SaltedRows:
             return self.rows.join(table, self.on, how)
         n_slices = 2 * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_hot = F.xxhash64(*self.on).isin(self.hot_codes)
-        sliced = self.rows.withColumn("_slice", F.when(is_hot, F.spark_partition_id() % n_slices).otherwise(0))
+        sliced = self.rows.withColumn("_slice", F.when(is_hot, F.pmod(_salt(self.rows), n_slices)).otherwise(0))
         copies = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_slices - 1).otherwise(0))))
         return sliced.join(copies, [*self.on, "_slice"], how).drop("_slice")
 

@@ -112,9 +112,13 @@ def test_salted_lookup_equals_a_plain_join(spark, rows, how):
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_lookup_spreads_identical_rows_of_a_hot_key(spark, hot_key):
+@pytest.mark.parametrize(("n_partitions", "is_small"), [(16, False), (16, True), (1, True)])
+def test_lookup_spreads_the_rows_of_a_hot_key(spark, monkeypatch, hot_key, n_partitions, is_small):
+    monkeypatch.setattr(skew, "_leaves_cores_idle", lambda rows: is_small)
     half_hot = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
-    facts = spark.range(0, 24_000, 1, 16).withColumn("id", half_hot)
+    # Rows in one partition need a value to differ in. Across partitions they may be identical.
+    value = F.col("id") if n_partitions == 1 else F.lit(0)
+    facts = spark.range(0, 24_000, 1, n_partitions).withColumns({"value": value, "id": half_hot})
     joined = skew.lookup(facts, spark.range(24_000).withColumn("twice", F.col("id") * 2), ["id"])
     sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     assert sum(sizes) == 24_000
