@@ -1,9 +1,20 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_STAGING_PREFIX = "_staging-"
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path in it for an absolute Hadoop URI. Unlike a ``Folder``, tasks can use it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
 
 class Folder:
     """A folder at a Hadoop URI. Names passed to its methods are relative to it."""
@@ -12,6 +23,7 @@ class Folder:
         self.uri = uri.rstrip("/")
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_class = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._fs = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._made: list[str] = []
 
@@ -68,9 +80,14 @@ class Folder:
 
     def staging(self) -> str:
         """The name for a new subfolder, which Spark's readers ignore."""
-        self._made.append(f"_staging-{uuid.uuid4().hex}")
+        self._made.append(f"{_STAGING_PREFIX}{uuid.uuid4().hex}")
         return self._made[-1]
 
+    def stagings(self) -> list[str]:
+        """The staging subfolders that are there, whichever application made them."""
+        found = self._fs.listStatus(self._path(), self._glob_class(f"{_STAGING_PREFIX}*")) if self.exists() else []
+        return [entry.getPath().getName() for entry in found if entry.isDirectory()]
+
     def discard(self, only: str | None = None) -> None:
         """Remove what this object itself has put in the folder, newest first, or ``only`` one such name."""
         for name in [name for name in reversed(self._made) if only in (None, name)]:
