@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.suffix_array import Matches, SuffixArray
-from lakewright.llm.tasks import Batches, corpus, filter_texts, map_batches, open_store, slices, text_or_empty
+from lakewright.llm.tasks import Batches, corpus, filter_texts, map_batches, slices, text_or_empty
 from lakewright.llm.words import Texts, Words, bounds_of, coverage, list_array, ranges
-from lakewright.sources.files import Folder
+from lakewright.sources.files import Folder, open_store
 from lakewright.workspace import scratch_folder
 
 # A task needs about 25 times this much memory. Larger shards save searches when the benchmark is large.

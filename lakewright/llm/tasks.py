@@ -1,7 +1,6 @@
 """Running Arrow and NumPy code over a corpus, a few megabytes of text at a time."""
 
 import io
-import re
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,7 +9,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -45,13 +43,6 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and the path in it for an absolute Hadoop URI."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null as empty, and bytes that are not UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewright.errors import TableMismatch
-from lakewright.llm.tasks import Batches, corpus, map_batches, open_store, slices
+from lakewright.llm.tasks import Batches, corpus, map_batches, slices
 from lakewright.llm.tokens import ID_TYPE, Encoder
 from lakewright.llm.words import binary_array, bounds_of
-from lakewright.sources.files import Folder
+from lakewright.sources.files import Folder, open_store
 from lakewright.workspace import materialize
 
 _SHARD_SCHEMA = "shard int, name string, n_documents bigint, n_tokens bigint, n_sequences bigint"

@@ -26,9 +26,9 @@ from pyspark.sql.types import StructType
 
 from lakewright.llm import warc_records
 from lakewright.llm.joins import Findings
-from lakewright.llm.tasks import SLICE_BYTES, Batches, open_store, ship_package, slices, text_or_empty
+from lakewright.llm.tasks import SLICE_BYTES, Batches, ship_package, slices, text_or_empty
 from lakewright.llm.warc_records import DamagedArchive, Record
-from lakewright.sources.files import Folder
+from lakewright.sources.files import Folder, open_store
 
 # The columns that come from a record's headers. The last is an extension: the size of the payload that a revisit omits.
 HEADER_COLUMNS = {
