@@ -1,6 +1,6 @@
 """Passages that documents repeat from one another, word for word or nearly, and the corpus without the repeats.
 
-1. Under each of several hash functions, a text's shingles give its compact windows.
+1. Under each of several hash functions, a text's tokens give its compact windows.
 2. Each window is joined to the first one in the corpus with the same min-hash, by ``doc_id`` and place. So a passage
    that a million documents hold gives a million collisions, and not their square.
 3. For each pair of documents, an interval join finds where windows of enough hash functions collide at once.
@@ -41,23 +41,34 @@ _PASSAGE_SCHEMA = "doc_id bigint, start bigint, end bigint, source_id bigint, so
 
 @dataclass(frozen=True)
 class Repeat:
-    """Two runs of ``min_words`` words are near duplicates if their shingle sets share ``percent`` of their union."""
+    """Two runs of ``min_words`` words are near duplicates if their shingle sets share ``percent`` of their union.
+
+    The tokens that are min-hashed have ``token_words`` words. They are longer than shingles because in a large corpus
+    most short phrases have been said before, and would point to some unrelated first document.
+    """
 
     min_words: int = 50
     shingle_words: int = 5
     percent: int = 80
+    token_words: int = 10
     n_hashes: int = 8
-    max_miss_rate: float = 0.002
+    max_miss_rate: float = 0.01
 
     @property
     def width(self) -> int:
-        """The shingles of such a run."""
+        """The shingles of a run."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def n_tokens(self) -> int:
+        return self.min_words - self.token_words + 1
+
     @property
     def min_votes(self) -> int:
-        """The most min-hashes that must agree, if a run just at the threshold may be missed at ``max_miss_rate``."""
-        agrees, n, missed = self.percent / 100, self.n_hashes, 0.0
+        """The most min-hashes that must agree, if a lone run at the threshold may be missed at ``max_miss_rate``."""
+        n_edits = self.width * (100 - self.percent) / (100 + self.percent) / self.shingle_words
+        n_spoilt = min(n_edits * self.token_words, self.n_tokens)
+        agrees, n, missed = (self.n_tokens - n_spoilt) / (self.n_tokens + n_spoilt), self.n_hashes, 0.0
         for votes in range(n):
             missed += math.comb(n, votes) * agrees**votes * (1 - agrees) ** (n - votes)
             if missed > self.max_miss_rate:
@@ -66,12 +77,12 @@ class Repeat:
 
 
 def _windows(batch: pa.RecordBatch, repeat: Repeat) -> Iterator[np.ndarray]:
-    shingles, bounds = Words(Texts(batch["text"]), lower=True).shingles(repeat.shingle_words)
-    trees, doc_ids = CartesianTops(bounds, repeat.width), batch["doc_id"].to_numpy()
+    tokens, bounds = Words(Texts(batch["text"]), lower=True).shingles(repeat.token_words)
+    trees, doc_ids = CartesianTops(bounds, repeat.n_tokens), batch["doc_id"].to_numpy()
     for multiplier in mix(np.arange(1, repeat.n_hashes + 1, dtype=np.uint64) * GOLDEN) | 1:
-        hashes = shingles * multiplier
+        hashes = tokens * multiplier
         found = trees.windows(hashes)
-        first_start, end_start = found.starts(repeat.width)
+        first_start, end_start = found.starts(repeat.n_tokens)
         windows = np.zeros(len(found.text), _WINDOW)
         windows["key"], windows["doc_id"] = mix(hashes[found.anchor]).view(np.int64), doc_ids[found.text]
         windows["anchor"] = found.anchor - bounds[found.text]
@@ -130,7 +141,7 @@ def _collide(batches: Batches) -> Iterator[list]:
 def _collisions(texts: DataFrame, repeat: Repeat) -> DataFrame:
     """The ``start`` and ``end`` of each window's starts, and the ``shift`` to its place in an earlier document."""
     most_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4
-    n_windows = 2 * repeat.n_hashes * most_words // repeat.width
+    n_windows = 2 * repeat.n_hashes * most_words // repeat.n_tokens
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(8 * n_partitions, n_windows // _WINDOWS_PER_BUCKET)
     blocks = map_batches(texts, lambda batches: _blocks(batches, repeat, n_buckets), "bucket bigint, block binary")
@@ -158,6 +169,7 @@ def _vote(batch: pa.RecordBatch, repeat: Repeat) -> list:
     """Stretches of starts where enough windows collide at about one shift, once for each shift that they propose.
 
     The windows of one hash function never overlap, so the depth of an overlap is the number of agreeing min-hashes.
+    Stretches are widened by a run each way, to take in words whose own windows point to another source.
     """
     columns = [column.to_numpy().astype(np.int64) for column in batch.columns]
     order = np.lexsort(columns[2::-1])
@@ -170,8 +182,9 @@ def _vote(batch: pa.RecordBatch, repeat: Repeat) -> list:
     window, stretch = np.repeat(np.arange(len(start)), n_met), ranges(first, n_met)
 
     opens = changes(doc_id, source_id, shift)
-    clipped = np.maximum(start[window], deep_start[stretch]), np.minimum(end[window], deep_end[stretch])
-    proposal, start, end = deep_overlaps((np.cumsum(opens) - 1)[window], *clipped, depth=1)
+    start = np.maximum(np.maximum(start[window], deep_start[stretch]) - repeat.min_words, 0)
+    end = np.minimum(end[window], deep_end[stretch]) + repeat.min_words
+    proposal, start, end = deep_overlaps((np.cumsum(opens) - 1)[window], start, end, depth=1)
     rows = np.flatnonzero(opens)[proposal]
     return [doc_id[rows], source_id[rows], shift[rows], start, end]
 
