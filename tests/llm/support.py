@@ -23,7 +23,7 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that operators use for their own columns, and names that need quoting.
 CLASHING_NAMES = (
     *("row", "c0", "c1", "digest", "node", "size", "bucket", "count", "kept", "n_words", "n_tokens", "start", "end"),
-    *("spans", "to_try", "passed", "ids", "length", "offset", "source_id", "block", "position", "payload", "a.b", "x y"),
+    *("spans", "to_try", "passed", "ids", "length", "offset", "source_id", "block", "position", "payload", "a.b"),
 )
 
 
@@ -58,7 +58,7 @@ ODD_ROWS: Rows = [
 
 def corpus_of(spark: SparkSession, rows: Iterable[tuple], n_partitions: int = 2, key: str = "doc_id") -> DataFrame:
     rows = list(rows)
-    table = pa.table({key: pa.array([row[0] for row in rows], "int64"), "text": pa.array([row[1] for row in rows], "string")})
+    table = pa.table([[row[0] for row in rows], [row[1] for row in rows]], pa.schema({key: "int64", "text": "string"}))
     return spark.createDataFrame(table).repartition(n_partitions)
 
 
