@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-M-d"
@@ -65,9 +65,14 @@ def epoch_seconds(moment: Column) -> Column:
     return seconds_between(_epoch(), moment)
 
 
+def utc_reading(seconds: Column) -> Column:
+    """The UTC clock reading at an epoch second, in whatever year."""
+    return F.timestamp_add("SECOND", seconds, _epoch())
+
+
 def from_epoch_seconds(seconds: Column, zone: str = "UTC") -> Column:
     """The clock reading in ``zone`` at an epoch second; null outside the years 1 to 9999."""
-    utc = F.timestamp_add("SECOND", seconds, _epoch())
+    utc = utc_reading(seconds)
     if zone == "UTC":
         return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), utc)
     near = seconds.between(_FIRST_SECOND - SECONDS_PER_DAY, _LAST_SECOND + SECONDS_PER_DAY)
@@ -131,6 +136,13 @@ def in_period(moment: Column, start: str | None, end: str | None) -> Column:
     return inside
 
 
-def just_after_latest(moment: Column) -> Column:
-    """Aggregate: the start, as text, of the period that follows all the given moments."""
-    return (F.max(moment) + F.expr("INTERVAL 1 MICROSECOND")).cast("string")
+def on_days(moment: Column, days: DataFrame) -> Column:
+    """Whether a moment is on one of the distinct dates, null included, in the only column of ``days``.
+
+    The first of the dates is also given as a plain bound, by which a Parquet scan skips older row groups.
+    """
+    numbers = [number for (number,) in days.select(F.unix_date(days[0])).collect()]
+    known = [number for number in numbers if number is not None]
+    first = F.timestamp_add("DAY", F.lit(min(known, default=0)), _epoch())
+    is_listed = (moment >= first) & F.unix_date(moment.cast("date")).isin(known)
+    return is_listed | moment.isNull() if None in numbers else is_listed

@@ -12,8 +12,8 @@ from lakewright.functions.dates import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     epoch_seconds,
-    from_epoch_seconds,
     seconds_between,
+    utc_reading,
 )
 from lakewright.operators.clustering import assign_clusters
 from lakewright.operators.sequences import runs, with_next
@@ -111,7 +111,7 @@ def network_hourly(reports: DataFrame) -> DataFrame:
             F.count_if(_outages()["empty"]).alias("n_empty"),
         )
     )
-    return network.withColumn("as_of", from_epoch_seconds(F.col("as_of") * SECONDS_PER_HOUR)).na.drop(subset="as_of")
+    return network.withColumn("as_of", utc_reading(F.col("as_of") * SECONDS_PER_HOUR))
 
 
 def fill_profiles(reports: DataFrame) -> DataFrame:

@@ -60,14 +60,27 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return _stored_in(rows, scratch_folder(rows.sparkSession, label))
 
 
+class Scratch:
+    """Intermediate results that can be released before the application ends, such as one pass of a loop."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, _own_folder(spark))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _stored_in(rows, f"{self._folder.uri}/{self._folder.staging()}/rows")
+
+    def release(self) -> None:
+        self._folder.discard()
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a stream that runs for months leaves nothing."""
-    scratch = Folder(rows.sparkSession, _own_folder(rows.sparkSession))
+    scratch = Scratch(rows.sparkSession)
     try:
-        yield _stored_in(rows, f"{scratch.uri}/{scratch.staging()}/rows")
+        yield scratch.store(rows)
     finally:
-        scratch.discard()
+        scratch.release()
 
 
 def _stored_in(rows: DataFrame, folder: str) -> DataFrame:
