@@ -12,7 +12,7 @@ from lakewright.functions.dates import SECONDS_PER_HOUR, from_epoch_seconds
 from lakewright.functions.json_values import json_type, to_flag, to_integer
 from lakewright.operators.projection import compute_once
 from lakewright.operators.skew import use_all_cores
-from lakewright.sources.documents import parse_documents
+from lakewright.sources.documents import as_written, parse_documents, parse_with_numbers_as_written
 from lakewright.sources.landing import body_bytes, is_archive, read_objects
 from lakewright.sources.tables import SCHEMAS
 from lakewright.sources.web import RetryPolicy, Transport, fetch_once
@@ -70,11 +70,16 @@ def read_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
-    """Each response with a verdict on its ``envelope`` and, when that is ``ok``, its ``stations``."""
+    """Each response with a verdict on its ``envelope`` and, when that is ``ok``, its ``stations``.
+
+    The rare body with a number that may not fit a double also has them ``verbatim``, for the quarantine.
+    """
     answered, stations = is_true(F.col("http_status") < 400), F.col("document.data.stations")
     parsed = parse_documents(use_all_cores(responses, "response_id"), F.when(answered, F.col("body")), ENVELOPE_SCHEMA)
     faults = {"failed": ~answered, "bad_json": ~F.col("is_json"), "no_stations": stations.isNull()}
-    return parsed.select(*_RESPONSE_KEYS, first_label(faults).otherwise("ok").alias("envelope"), stations)
+    exact = parse_with_numbers_as_written(F.when(F.col("body").rlike("[eE][-+]?[0-9]{3}"), F.col("body")))
+    verbatim = F.try_variant_get(exact, "$.data.stations", "array<variant>").alias("verbatim")
+    return parsed.select(*_RESPONSE_KEYS, first_label(faults).otherwise("ok").alias("envelope"), stations, verbatim)
 
 
 def _text(key: str) -> Column:
@@ -85,7 +90,7 @@ def _text(key: str) -> Column:
 def _read_records(envelopes: DataFrame) -> DataFrame:
     """One row per array element, with the ``_text`` of each known key and the integer in each numeric one."""
     keys = (*_NUMERIC_KEYS, *FLAGS)
-    elements = envelopes.select(*_RESPONSE_KEYS, "envelope", F.posexplode_outer("stations").alias("ordinal", "record"))
+    elements = envelopes.select("*", F.posexplode_outer("stations").alias("ordinal", "record")).drop("stations")
     known_members = StructType([StructField(key, VariantType()) for key in keys])
     members = compute_once(elements, members=F.col("record").try_cast(known_members))
     texts = compute_once(members, **{f"{key}_json": F.to_json(f"members.{key}") for key in keys})
@@ -115,6 +120,7 @@ def judge_records(responses: DataFrame, zone: str = "UTC") -> DataFrame:
     verdict = first_label({"dropped": missing, "rejected": unusable}).otherwise("kept")
     bikes, docks = F.col("num_bikes_available"), F.col("num_docks_available")
     capacity = sum((F.coalesce(key, F.lit(0)) for key in OPTIONAL_COUNTS), start=bikes + docks)
+    record_json = F.coalesce(as_written(F.get("verbatim", "ordinal")), F.to_json("record"))
     return checked.select(
         *_RESPONSE_KEYS,
         "envelope",
@@ -122,7 +128,7 @@ def judge_records(responses: DataFrame, zone: str = "UTC") -> DataFrame:
         F.when(F.col("ordinal").isNotNull(), verdict).alias("verdict"),
         first_label({"not_object": ~is_object, "missing_key": missing, "bad_value": unusable}).alias("reason"),
         F.when(is_object, F.coalesce("missing", "unusable")).alias("field_name"),
-        F.when(missing | unusable, F.to_json("record")).alias("record_json"),
+        F.when(missing | unusable, record_json).alias("record_json"),
         "station_id",
         "reported_at",
         bikes.alias("bikes_available"),

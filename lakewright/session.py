@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
 Every job also runs in a session made elsewhere: results depend on neither its time zone nor its
-ANSI mode, and no job changes its SQL settings.
+ANSI mode. Jobs that parse JSON turn on ``spark.sql.variant.allowDuplicateKeys`` there.
 """
 
 from collections.abc import Mapping
@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The last of two equal JSON keys wins, instead of the document counting as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The multi-step jobs generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building a plan several times slower.

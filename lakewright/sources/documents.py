@@ -4,6 +4,8 @@ Plain ``from_json`` ignores whatever follows the first value of a text, and cann
 document from one with a value of an unexpected type. Both matter when faults must be reported.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +14,40 @@ from lakewright.operators.projection import compute_once
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# Drawn anew by each application, so that no sender can write them into a document.
+_OPENING, _CLOSING, _NUMBER_MARK = (secrets.token_hex(8) for _ in range(3))
+
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+.0-9eE]*+)'
+
 
 def parse_documents(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add ``is_json``, whether ``text`` is exactly one JSON value, and that ``document`` as type ``schema``.
 
     Parts of a document that cannot take their declared type are null. Each text is parsed inside a
-    frame, whose end the parser only reaches if the text is whole. The few texts that do not fit the
-    schema are parsed again as variants, which is several times slower but takes any valid JSON.
+    frame with two secret keys. A text that is cut off or breaks out of the frame either loses one of
+    them or adds a third. The few texts that do not fit the schema are parsed again as variants, which
+    is several times slower but takes any valid JSON.
+
+    The last of two equal keys wins. Variants only do so by a setting, which this turns on in the session.
     """
-    frame = F.concat(F.lit('{"values":['), text, F.lit('],"is_closed":true}'))
-    frame_schema = f"struct<values: array<{schema}>, is_closed: boolean, misfit: string>"
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    frame = F.concat(F.lit(f'{{"parts":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":[]}}}}'))
+    frame_schema = f"struct<parts: map<string, array<{schema}>>, misfit: string>"
     typed = compute_once(rows, _frame=F.from_json(frame, frame_schema, _OPTIONS))
 
     misfit = F.col("_frame.misfit")
-    second_try = F.try_parse_json(misfit).try_cast(frame_schema)
-    parsed = compute_once(typed, _frame=F.when(misfit.isNull(), F.col("_frame")).otherwise(second_try))
+    second_try = F.try_parse_json(misfit).try_cast(frame_schema)["parts"]
+    parsed = compute_once(typed, _frame=F.when(misfit.isNull(), F.col("_frame.parts")).otherwise(second_try))
+
+    values, closing = (F.try_element_at("_frame", F.lit(key)) for key in (_OPENING, _CLOSING))
+    is_json = is_true((F.size("_frame") == 2) & closing.isNotNull() & (F.size(values) == 1))
+    return parsed.select(*rows.columns, is_json.alias("is_json"), F.when(is_json, F.get(values, 0)).alias("document"))
+
+
+def parse_with_numbers_as_written(text: Column) -> Column:
+    """A variant of valid JSON whose numbers no rounding or overflow can touch, for ``as_written`` to print."""
+    return F.try_parse_json(F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+
 
-    is_json = is_true(F.col("_frame.is_closed") & (F.size("_frame.values") == 1))
-    document = F.when(is_json, F.get("_frame.values", 0))
-    return parsed.select(*rows.columns, is_json.alias("is_json"), document.alias("document"))
+def as_written(variant: Column) -> Column:
+    return F.regexp_replace(F.to_json(variant), f'"{_NUMBER_MARK}([^"]*+)"', "$1")

@@ -7,7 +7,7 @@ import pytest
 
 from lakewright.errors import RejectedInput
 from lakewright.plans.stations import history as station_history
-from lakewright.plans.stations.feed import read_snapshots
+from lakewright.plans.stations.feed import judge_records, read_snapshots
 from lakewright.plans.stations.history import backfill, compact_history, load_snapshots, read_history
 from lakewright.plans.stations.queries import station_usage_clusters
 from lakewright.plans.stations.sql import FILL_PROFILES
@@ -63,6 +63,15 @@ def test_snapshot_files_become_typed_rows_and_a_quarantine(spark, snapshots, his
     ]
 
 
+def test_any_session_takes_repeated_keys_and_quarantines_numbers_as_written(spark, tmp_path):
+    body = snapshot(station(1), station(2, bikes=7, note="1e400 -"))
+    body = body.replace('"is_renting"', '"is_renting": 0, "is_renting"').replace(": 7,", ": 1e400,")
+    files = write_files(tmp_path, {"a.json": body, "forged.json": snapshot(station(3)) + '],"x":[1'})
+    forged, kept, rejected = records(judge_records(read_snapshots(spark.newSession(), files)).orderBy("ordinal"))
+    assert (forged["envelope"], kept["verdict"], rejected["verdict"]) == ("bad_json", "kept", "rejected")
+    assert '"note":"1e400 -","num_bikes_available":1e400,"num_bikes_disabled":1,' in rejected["record_json"]
+
+
 def test_the_zone_decides_the_date(spark, snapshots, history):
     rows = load_snapshots(spark, snapshots, history, "Asia/Tokyo").where("station_id = 1")
     assert tuples(rows.select("last_reported_at", "fecha_reporte")) == [
