@@ -75,13 +75,14 @@ def append_responses(
     strict: bool = False,
     run_id: str | None = None,
     extras: Sequence[str] = (),
+    rows_per_file: int | None = None,
 ) -> LoadCounts:
     """Append the usable records of feed responses to a history, one new file per report date.
 
     The others go to the history's quarantine; in strict mode a rejected one then fails the run with
     the history unchanged. Appends keep repeats. A failed run leaves no rows, and a scheduler that
     passes a ``run_id`` may also repeat a run whose end it did not see. ``extras`` are columns of the
-    response to store as well.
+    response to store as well. Only with ``rows_per_file`` is a busy date split over several files and tasks.
     """
     verdicts = {name: F.count_if(F.col("verdict") == name) for name in LoadCounts._fields}
     counted, seen = measured(judge_records(responses, zone).drop("url", "envelope"), **verdicts)
@@ -92,7 +93,8 @@ def append_responses(
         if strict and counts.rejected:
             raise _refuse(counts.rejected, quarantine_folder(history))
         if counts.kept:
-            rows = one_file_per_date(history_rows(kept_records(judged), *extras), REPORT_DATE, counts.kept)
+            rows = history_rows(kept_records(judged), *extras)
+            rows = one_file_per_date(rows, REPORT_DATE, counts.kept, rows_per_file)
             append_parquet(rows, history, [REPORT_DATE], run_id)
     return counts
 
@@ -104,9 +106,10 @@ def load_snapshots(
     zone: str = "UTC",
     strict: bool = False,
     run_id: str | None = None,
+    rows_per_file: int | None = None,
 ) -> DataFrame:
     """Append all the landed snapshots in a folder to a history, and give the history as read back."""
-    append_responses(read_snapshots(spark, snapshots), history, zone, strict, run_id)
+    append_responses(read_snapshots(spark, snapshots), history, zone, strict, run_id, rows_per_file=rows_per_file)
     return read_history(spark, history)
 
 
@@ -130,12 +133,14 @@ def history_contents(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def backfill(responses: DataFrame, history: str, first: date, last: date, zone: str = "UTC") -> None:
+def backfill(
+    responses: DataFrame, history: str, first: date, last: date, zone: str = "UTC", rows_per_file: int | None = None
+) -> None:
     """Rebuild the dates from ``first`` to ``last``, in ``zone``, from responses. Other dates stay as they are."""
     rebuilt = history_rows(kept_records(judge_records(responses, zone))).where(F.col(REPORT_DATE).between(first, last))
     rows, n_rows = materialize_counted(rebuilt, "backfill")
     dates = [str(first + timedelta(days)) for days in range((last - first).days + 1)]
-    replace_partitions(one_file_per_date(rows, REPORT_DATE, n_rows), history, REPORT_DATE, dates)
+    replace_partitions(one_file_per_date(rows, REPORT_DATE, n_rows, rows_per_file), history, REPORT_DATE, dates)
 
 
 def distinct_reports(records: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def distinct_reports(records: DataFrame) -> DataFrame:
     return keep_greatest(reports, ["station_id", "reported_at"], STATE_COLUMNS, F.count("*").alias("n_copies"))
 
 
-def compact_history(history: DataFrame, output: str) -> DataFrame:
+def compact_history(history: DataFrame, output: str, rows_per_file: int | None = None) -> DataFrame:
     """Write a history's distinct reports to ``output/reports``, one file per date, and give them.
 
     Rows without a time go to ``output/undated``. The history itself is only read, so a run that
@@ -163,6 +168,7 @@ def compact_history(history: DataFrame, output: str) -> DataFrame:
         reports, n_rows = materialize_counted(distinct_reports(dated), "reports")
         day = F.col("reported_at").cast("date").alias(REPORT_DATE)
         rows = reports.select("station_id", "reported_at", *STATE_COLUMNS, day, "n_copies")
-        return replace_parquet(one_file_per_date(rows, REPORT_DATE, n_rows), f"{output}/reports", [REPORT_DATE])
+        rows = one_file_per_date(rows, REPORT_DATE, n_rows, rows_per_file)
+        return replace_parquet(rows, f"{output}/reports", [REPORT_DATE])
 
     return together(spark, write_reports, lambda: replace_parquet(history.where(undated), f"{output}/undated"))[0]

@@ -1,6 +1,7 @@
 """Writing plain Parquet and JSON folders that any engine can read."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,13 @@ from lakewright.functions.dates import ISO_MILLIS, week_start
 from lakewright.operators.skew import gather_partitions
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import empty_table
-from lakewright.workspace import cached
+from lakewright.workspace import cached, measured
 
-# A partition with more rows than this is written as several files, by as many tasks.
-ROWS_PER_FILE = 20_000_000
+# While an append moves its files into place, this file in its staging folder lists them.
+_PENDING_MOVES = "_pending.json"
+
+# How Spark names the partition of null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Weeks start on Mondays, so no dated row is stored under this Thursday.
 _UNDATED_WEEK = date(1970, 1, 1)
@@ -54,12 +58,12 @@ def read_parquet(spark: SparkSession, folder: str, schema: str | StructType) ->
     return spark.read.schema(declared).parquet(folder).select(*declared.names)
 
 
-def one_file_per_date(rows: DataFrame, column: str, n_rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def one_file_per_date(rows: DataFrame, column: str, n_rows: int, rows_per_file: int | None = None) -> DataFrame:
     """Shuffle ``n_rows`` stored rows so that a write partitioned by a date ``column`` adds one file per folder.
 
-    Only a date above ``rows_per_file`` gets more, so that a busy one is not left to one task.
+    That leaves each date to one task. If the caller gives ``rows_per_file``, a busier date gets more of both.
     """
-    if n_rows <= rows_per_file:
+    if rows_per_file is None or n_rows <= rows_per_file:
         # Days are dealt out in turn. A hash would put several of a week's few dates in one task.
         day = F.coalesce(F.unix_date(column), F.lit(0))
         return rows.repartitionById(rows.sparkSession.sparkContext.defaultParallelism, day)
@@ -70,32 +74,44 @@ def one_file_per_date(rows: DataFrame, column: str, n_rows: int, rows_per_file:
     return rows.repartition(column, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_files))
 
 
-def _move_in(target: Folder, staging: str, partition: str = "") -> None:
+def _staged_files(target: Folder, staging: str, partition: str = "") -> Iterator[str]:
     for name in filter(_is_data, target.names(f"{staging}/{partition}")):
-        if "=" in name:
-            _move_in(target, staging, f"{partition}{name}/")
-        else:
-            target.move(f"{staging}/{partition}{name}", f"{partition}{name}")
+        yield from _staged_files(target, staging, f"{partition}{name}/") if "=" in name else [partition + name]
+
+
+def _take_back_unfinished(target: Folder) -> None:
+    """Return the files of appends that died between their moves to their hidden folders, where they stay."""
+    for staging in target.stagings():
+        if target.exists(pending := f"{staging}/{_PENDING_MOVES}"):
+            for name in filter(target.exists, json.loads(target.read_text(pending))):
+                target.move(name, f"{staging}/{name}")
+            target.move(pending, f"{staging}/_taken-back.json")
 
 
 def append_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), run_id: str | None = None) -> None:
-    """Add rows to a folder, all or none of them, and leave its earlier files alone.
+    """Add rows to a folder, all or none of them, and leave its earlier files alone. Run one append at a time.
 
-    The files are written to a hidden subfolder and then moved into place; on an error, those of
-    this try are taken back. A run with a ``run_id`` is also recorded, so that repeating it adds
-    nothing twice and finishes the moves of an application that died halfway through them.
+    The files are written to a hidden subfolder and then moved into place. On an error they are taken back, and
+    if the application dies instead, the next append takes them back. A run with a ``run_id`` is recorded, so that
+    repeating it adds nothing twice and finishes its moves.
     """
-    target = Folder(rows.sparkSession, folder)
-    record = f"_runs/{run_id}"
+    target, record = Folder(rows.sparkSession, folder), f"_runs/{run_id}"
+    _take_back_unfinished(target)
     if run_id and target.exists(record):
-        _move_in(target, target.read_text(record))
+        staging = target.read_text(record)
+        for name in list(_staged_files(target, staging)):
+            target.move(f"{staging}/{name}", name)
         return
     staging = target.staging()
     try:
         rows.write.parquet(f"{target.uri}/{staging}", partitionBy=list(partition_by))
+        names = list(_staged_files(target, staging))
         if run_id:
             target.create_text(record, staging)
-        _move_in(target, staging)
+        else:
+            target.create_text(f"{staging}/{_PENDING_MOVES}", json.dumps(names))
+        for name in names:
+            target.move(f"{staging}/{name}", name)
     except BaseException:
         target.discard()
         raise
@@ -105,29 +121,35 @@ def append_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (
 def append_unseen(rows: DataFrame, folder: str, keys: Sequence[str], moment: Column) -> None:
     """Append the distinct rows whose ``keys`` are not in the folder yet, null equal to null.
 
-    Rows with equal keys must be copies. They are stored by the week of ``moment``, so only the weeks
-    that the new rows fall in are read. Those are first cut down to the new rows' keys, so a batch that
-    fits a broadcast shuffles no stored row. Repeating a call adds nothing.
+    Rows with equal keys must be copies. They are stored by the week of ``moment`` and sorted by key, so only the
+    keys of the new rows' weeks are read, and only in row groups within the range of their first key. Those are
+    first cut down to the new rows' keys, so a batch that fits a broadcast shuffles no stored row. Repeating a
+    call adds nothing.
     """
-    spark = rows.sparkSession
+    spark, target = rows.sparkSession, Folder(rows.sparkSession, folder)
     new = rows.distinct().withColumn("week", F.coalesce(week_start(moment), F.lit(_UNDATED_WEEK)))
-    if not any(map(_is_data, Folder(spark, folder).names())):
-        append_parquet(gather_partitions(new, "week"), folder, ["week"])
+
+    def append(unseen: DataFrame) -> None:
+        append_parquet(gather_partitions(unseen, "week").sortWithinPartitions("week", *keys), folder, ["week"])
+
+    _take_back_unfinished(target)
+    if not any(map(_is_data, target.names())):
+        append(new)
         return
-    key = F.struct(*keys).alias("_key")
+    key, leading = F.struct(*keys).alias("_key"), F.col(keys[0])
     with cached(new):
-        (weeks,) = new.agg(F.collect_set("week")).first()
-        stored = spark.read.schema(new.schema).parquet(folder).where(F.col("week").isin(weeks))
+        weeks, least, greatest = new.agg(F.collect_set("week"), F.min(leading), F.max(leading)).first()
+        is_near = F.col("week").isin(weeks) & (leading.between(least, greatest) | leading.isNull())
+        stored = spark.read.schema(new.schema).parquet(folder).where(is_near)
         seen = stored.select(key).join(new.select(key), "_key", "left_semi")
-        unseen = new.select("*", key).join(seen, "_key", "left_anti").drop("_key")
-        append_parquet(gather_partitions(unseen, "week"), folder, ["week"])
+        append(new.select("*", key).join(seen, "_key", "left_anti").drop("_key"))
 
 
-def replace_partitions(rows: DataFrame, folder: str, column: str, values: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, folder: str, column: str, values: Sequence[str | None]) -> None:
     """Make the subfolders for ``values`` hold exactly the stored ``rows``; no other file changes."""
     target = Folder(rows.sparkSession, folder)
-    before = {name: target.names(name) for name in (f"{column}={value}" for value in values)}
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", column)
-    for name, files in before.items():
-        if files and files == target.names(name):
+    counted, seen = measured(rows, filled=F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_FOLDER))))
+    counted.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", column)
+    for value in {value or _NULL_FOLDER for value in values} - set(seen.get["filled"]):
+        if target.exists(name := f"{column}={value}"):
             rows.drop(column).limit(0).write.parquet(f"{target.uri}/{name}", "overwrite")
