@@ -26,10 +26,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that a frame reads, as far as the optimizer knows it."""
+def is_small_input(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether the optimizer knows all that a frame reads to be less than ``n_bytes``."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
+    return sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size())) < n_bytes
 
 
 def _cores(rows: DataFrame) -> int:
@@ -38,7 +38,7 @@ def _cores(rows: DataFrame) -> int:
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether Spark, which sizes tasks by bytes, would give ``rows`` to fewer tasks than there are cores."""
-    return not rows.isStreaming and _input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
+    return not rows.isStreaming and is_small_input(rows, _cores(rows) * _SMALLEST_SPLIT_BYTES)
 
 
 def use_all_cores(documents: DataFrame, *unique_key: str) -> DataFrame:

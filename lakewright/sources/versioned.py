@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.errors import TableMismatch
 from lakewright.operators.dedup import keep_greatest
-from lakewright.operators.skew import fits_broadcast, gather_partitions
+from lakewright.operators.skew import fits_broadcast, gather_partitions, is_small_input
 from lakewright.sources.catalog import create_view, literal, select_from, select_nothing
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import empty_table
@@ -29,6 +29,9 @@ from lakewright.workspace import cached, measured
 # A job's own record of the input that it has loaded. It is committed together with the rows.
 Progress = Mapping[str, Any]
 
+# Inside a batch that is laid out by key range: the least key of each of its files.
+_RANGES = "_index/ranges"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -143,13 +146,16 @@ class KeyedTable(VersionedTable):
     """A table with one row per key, the greatest by ``order``, whose changes may fall anywhere in it.
 
     Rewriting partitions would rewrite nearly all of such a table each time. So an upsert stores only
-    its own rows, as a batch beside the earlier ones, and readers pick each key's greatest row.
+    its own rows, as a batch beside the earlier ones, and readers pick each key's greatest row. The first
+    batch, which holds nearly everything, is laid out by key range, so changes only open the files they fall in.
     """
 
     # Later batches are folded into the first when they reach this share of its size, and into each
     # other when there are this many.
     FOLDED_SHARE = 0.5
     MAX_BATCHES = 32
+    # A first batch made from less input than this is quicker to read whole than to sort.
+    RANGED_FROM_BYTES = 64 * 1024 * 1024
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str]):
         super().__init__(spark, root, schema)
@@ -158,31 +164,60 @@ class KeyedTable(VersionedTable):
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_greatest(rows, self.keys, self.order)
 
+    def _split_base(self, base: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The first batch in two: the files whose key range one of ``keys`` falls in, and the others.
+
+        Each key finds its file by binary search among the least keys of the files.
+        """
+        if not self.root.exists(f"{base}/{_RANGES}"):
+            return self._scan([base]), self._scan([])
+        ranges = self.spark.read.parquet(f"{self.root.uri}/{base}/{_RANGES}")
+        files = [f"{base}/{file}" for (file,) in ranges.orderBy("least").select("file").collect()]
+        searched = keys.withColumn("_least", ranges.agg(F.sort_array(F.collect_list("least"))).scalar())
+        steps = F.lit([1 << bit for bit in reversed(range(len(files).bit_length()))])
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get("_least", at + step) <= F.struct(*self.keys), at + step).otherwise(at)
+
+        hit = {files[at] for at in searched.agg(F.collect_set(F.aggregate(steps, F.lit(0), advance))).first()[0]}
+        return self._scan(sorted(hit)), self._scan(sorted(set(files) - hit))
+
     def read(self) -> DataFrame:
-        """The current rows. While the changed keys fit a broadcast, the other rows are not shuffled."""
+        """The current rows. Only files with changed keys are merged, and without a shuffle if those fit a broadcast."""
         batches = list(self.version().folders.values())
         if len(batches) <= 1:
             return self._scan(batches)
-        first, later = self._scan(batches[:1]), self._scan(batches[1:])
+        later = self._scan(batches[1:])
         changed_keys = later.select(*self.keys)
-        if not fits_broadcast(changed_keys):
-            return self._latest(first.unionByName(later))
-        untouched, replaced = (first.join(changed_keys, self.keys, how) for how in ("left_anti", "left_semi"))
-        return self._latest(later.unionByName(replaced)).unionByName(untouched)
+        touched, untouched = self._split_base(batches[0], changed_keys)
+        if fits_broadcast(changed_keys):
+            untouched = untouched.unionByName(touched.join(changed_keys, self.keys, "left_anti"))
+            touched = touched.join(changed_keys, self.keys, "left_semi")
+        return self._latest(later.unionByName(touched)).unionByName(untouched)
 
     def start_from(self, snapshot: DataFrame) -> None:
-        """Begin with a snapshot, unless the table exists. Its keys must be unique, so it needs no shuffle."""
+        """Begin with a snapshot, whose keys must be unique, unless the table exists."""
         before = self.version()
         if not before.number:
             self._add_batch(snapshot, before, {}, {})
 
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> Version:
+        """Make the greatest of ``rows`` for each key the whole table."""
+        return self._add_batch(self._latest(rows), self.version(), {}, progress or {})
+
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> Version:
         """Add rows, in any order. One that is no greater than its key's stored row has no effect."""
         before = self.version()
         return self._add_batch(self._latest(rows), before, before.folders, progress or {})
 
     def _add_batch(self, rows: DataFrame, before: Version, kept: Mapping[str, str], progress: Progress) -> Version:
+        is_ranged = not kept and not is_small_input(rows, self.RANGED_FROM_BYTES)
+        if is_ranged:
+            rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         folder, n_rows = self._write(rows, before)
+        if is_ranged and n_rows:
+            by_file = self._scan([folder]).groupBy(F.col("_metadata.file_name").alias("file"))
+            by_file.agg(F.min(F.struct(*self.keys)).alias("least")).write.parquet(f"{self.root.uri}/{folder}/{_RANGES}")
         number = before.number + 1
         return self._publish(Version(number, {**kept, str(number): folder}, dict(progress), n_rows))
 
@@ -190,7 +225,10 @@ class KeyedTable(VersionedTable):
         """The rows of the last batch that took effect, with ``weight`` 1, and those they replaced, with -1."""
         *earlier, last = self.version().folders.values()
         added = self._scan([last])
-        known = self._scan(earlier).join(added, self.keys, "left_semi").withColumn("was_stored", F.lit(True))
+        stored = self._scan(earlier[1:])
+        if earlier:
+            stored = stored.unionByName(self._split_base(earlier[0], added)[0])
+        known = stored.join(added, self.keys, "left_semi").withColumn("was_stored", F.lit(True))
         row, order = F.struct(*added.columns), F.struct(*self.order)
         versions = added.unionByName(known, allowMissingColumns=True).groupBy(*self.keys)
         steps = versions.agg(

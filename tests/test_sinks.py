@@ -48,6 +48,12 @@ def test_only_an_oversized_date_gets_several_files(spark, as_if_large, tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 900
 
 
+def test_no_size_splits_a_date_unasked(spark, as_if_large, tmp_path):
+    rows = spark.range(0, 900, 1, 4).withColumn("day", F.date_from_unix_date(F.lit(0)))
+    sinks.append_parquet(sinks.one_file_per_date(rows, "day", n_rows=10**12), str(tmp_path), ["day"])
+    assert files_per_folder(tmp_path) == {"day=1970-01-01": 1}
+
+
 @pytest.mark.parametrize("run_id", [None, "tuesday"])
 def test_a_failed_append_leaves_no_rows(spark, rows, tmp_path, run_id):
     sinks.append_parquet(rows, str(tmp_path), ["day"])
@@ -68,6 +74,16 @@ def test_a_named_append_that_died_midway_is_finished_once(spark, rows, tmp_path,
         assert tuples(spark.read.parquet(str(tmp_path))) == tuples(rows)
 
 
+def test_an_unnamed_append_that_died_midway_is_taken_back_by_the_next(spark, rows, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, crash_in(Folder, "move", call=4):
+        patch.setattr(Folder, "discard", lambda *args, **kwargs: None)
+        sinks.append_parquet(rows, str(tmp_path), ["day"])
+    assert len(data_files(tmp_path)) == 2
+    for n_runs in (1, 2):
+        sinks.append_parquet(rows, str(tmp_path), ["day"])
+        assert tuples(spark.read.parquet(str(tmp_path))) == sorted(tuples(rows) * n_runs)
+
+
 def test_unseen_rows_are_told_apart_with_nulls_and_nans_equal(spark, tmp_path):
     schema, march = "x double, at timestamp_ntz", datetime(2024, 3, 1)
     first = [(1.0, march), (1.0, march), (None, None), (float("nan"), march)]
@@ -148,6 +164,17 @@ def test_an_upsert_writes_only_its_rows_and_older_ones_have_no_effect(spark, set
     assert ("LeftAnti" in final_plan(table.read())) == (broadcast_limit != "-1")
 
 
+def test_changes_open_only_the_files_of_their_key_ranges(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "RANGED_FROM_BYTES", 0)
+    table = keyed_table(spark, tmp_path)
+    ranges = set(table.read().inputFiles())
+    table.upsert(spark.createDataFrame([(key, 6, 0) for key in (-1, 0, 2_800, 4_999, 9_000)], table.schema))
+    changes = table.last_changes()
+    assert (len(ranges), len(ranges & set(changes.inputFiles()))) == (8, 3)
+    assert tuples(changes.where("weight < 0").select("id")) == [(0,), (2_800,), (4_999,)]
+    assert tuples(table.read().groupBy("seq").count()) == [(5, 4_997), (6, 5)]
+
+
 def test_compaction_folds_many_or_large_batches_and_changes_no_row(spark, tmp_path):
     table = keyed_table(spark, tmp_path)
     table.MAX_BATCHES, n_batches = 3, []
