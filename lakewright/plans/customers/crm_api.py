@@ -5,7 +5,6 @@
 """
 
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +17,6 @@ from lakewright.sources.web import RetryPolicy, Transport, fetch_once
 BACKING_OFF = RetryPolicy(retries=5, wait_seconds=1.0, backoff=2.0)
 
 
-class Extract(NamedTuple):
-    events: DataFrame
-    failed_requests: DataFrame
-
-
 def time_windows(spark: SparkSession, start: datetime, end: datetime, length: timedelta) -> DataFrame:
     """Adjoining windows of epoch seconds that cover a UTC period."""
     first, last = (int(moment.replace(tzinfo=UTC).timestamp()) for moment in (start, end))
@@ -39,11 +33,12 @@ def page_url(base_url: str, page: Column) -> Column:
 
 def extract_changes(
     windows: DataFrame, base_url: str, cache: str, transport: Transport, policy: RetryPolicy = BACKING_OFF
-) -> Extract:
+) -> DataFrame:
     """The customers that changed in closed time ``windows``, as CRM events.
 
     The first pages of all windows are fetched side by side, and then all the further pages that they
-    announce. Answers are kept in ``cache``, so a rerun asks only for the pages that failed.
+    announce. Answers are kept in ``cache``, so when missing pages raise ``ConnectionError``,
+    a rerun asks only for those.
     """
     first_requests = windows.withColumn("url", page_url(base_url, F.lit(1)))
     first_pages = fetch_once(first_requests, f"{cache}/first", transport, policy)
@@ -58,5 +53,6 @@ def extract_changes(
 
     page_schema = StructType().add("customers", ArrayType(StructType.fromDDL(SCHEMAS["crm_events"])))
     customers = F.from_json("body", page_schema, {"mode": "FAILFAST"})["customers"]
-    is_ok = F.col("outcome") == "ok"
-    return Extract(pages.where(is_ok).select(F.inline(customers)).distinct(), pages.where(~is_ok).drop("body"))
+    if n_missing := pages.where(F.col("outcome") != "ok").count():
+        raise ConnectionError(f"{n_missing} pages could not be fetched; their last answers are in {cache}")
+    return pages.select(F.inline(customers)).distinct()

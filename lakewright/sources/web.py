@@ -19,13 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewright.operators.dedup import first_rows, keep_greatest
-from lakewright.sources.files import Folder
-from lakewright.sources.sinks import append_parquet
+from lakewright.sources.sinks import append_parquet, read_parquet
+from lakewright.workspace import materialized, measured
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Requests are sent in waves of this size, and the failures of a wave share one wait.
+# A task holds the answers to this many requests at a time.
 WAVE_REQUESTS = 256
 
 _RESULT = pa.schema(
@@ -35,6 +35,7 @@ _RESULT = pa.schema(
         "response_id": pa.int64(),
         "http_status": pa.int32(),
         "body": pa.string(),
+        "next_attempt": pa.int32(),
     }
 )
 
@@ -65,12 +66,12 @@ class RetryPolicy:
 class Transport(NamedTuple):
     """How requests are answered.
 
-    ``prepare`` may lay out the table of requests and add columns to it. ``send`` runs in the tasks:
+    ``prepare`` may lay out an attempt's requests and add columns to it. ``send`` runs in the tasks:
     given a wave of request rows, the attempt's number from 0 and the timeout, it gives an answer per
     request, or ``None`` where that attempt cannot be made.
     """
 
-    prepare: Callable[[DataFrame, RetryPolicy], DataFrame]
+    prepare: Callable[[DataFrame, int], DataFrame]
     send: Callable[[list[Request], int, float], list[Answer | None]]
 
 
@@ -95,20 +96,20 @@ def http_transport(tasks: int = 8, connections: int = 4, headers: dict[str, str]
         with ThreadPoolExecutor(connections) as pool:
             return list(pool.map(lambda request: http_get(request["url"], timeout, headers or {}), requests))
 
-    return Transport(lambda requests, policy: requests.repartition(tasks, *requests.columns), send)
+    return Transport(lambda requests, attempt: requests.repartition(tasks, *requests.columns), send)
 
 
 def recorded_transport(recordings: DataFrame, keys: Sequence[str]) -> Transport:
     """Replay recorded answers, offline. A request's attempts get its recordings by ``response_id``."""
 
-    def prepare(requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        usable = first_rows(recordings, keys, ["response_id"], policy.retries + 1)
-        answers = F.sort_array(F.collect_list(F.struct("response_id", "http_status", "body")))
-        return requests.join(usable.groupBy(*keys).agg(answers.alias("recorded")), list(keys), "left")
+    def prepare(requests: DataFrame, attempt: int) -> DataFrame:
+        asked = recordings.join(requests, list(keys), "left_semi")
+        usable = first_rows(asked, keys, ["response_id"], attempt + 1).where(F.col("place") == attempt + 1)
+        return requests.join(usable.select(*keys, F.struct(*Answer._fields).alias("recorded")), list(keys), "left")
 
     def send(requests: list[Request], attempt: int, timeout: float) -> list[Answer | None]:
-        recorded = (request["recorded"] or [{}] for request in requests)
-        return [Answer(**answers[attempt]) if attempt < len(answers) else None for answers in recorded]
+        unrecorded = None if attempt else Answer()
+        return [Answer(**request["recorded"]) if request["recorded"] else unrecorded for request in requests]
 
     return Transport(prepare, send)
 
@@ -130,59 +131,70 @@ def outcome_of(answer: Answer) -> str:
     return "ok"
 
 
-def send_with_retries(wave: list[Request], send: Callable, policy: RetryPolicy) -> list[dict[str, Any]]:
-    """The result of each request's last attempt. Only a good answer keeps its body."""
-    results: dict[int, dict[str, Any]] = {}
-    pending = list(range(len(wave)))
-    for attempt, wait in enumerate([0.0, *policy.waits()]):
-        if not pending:
-            break
-        time.sleep(wait)
-        answers = zip(pending, send([wave[at] for at in pending], attempt, policy.timeout_seconds), strict=True)
-        pending = []
-        for at, answer in answers:
-            if answer is not None:
-                results[at] = {**answer._asdict(), "attempts": attempt + 1, "outcome": outcome_of(answer)}
-                if results[at]["outcome"] != "ok":
-                    results[at]["body"] = None
-                    pending.append(at)
-    return [results[at] for at in range(len(wave))]
+def _results(answers: list[Answer | None], attempt: int, policy: RetryPolicy) -> Iterator[dict[str, Any]]:
+    """Only a good answer keeps its body. An attempt that could not be made has no outcome, and is the last."""
+    for answer in answers:
+        if answer is None:
+            yield {}
+        elif (outcome := outcome_of(answer)) == "ok":
+            yield {**answer._asdict(), "attempts": attempt + 1, "outcome": outcome}
+        else:
+            retry = {"next_attempt": attempt + 1} if attempt < policy.retries else {}
+            yield {**answer._asdict(), "attempts": attempt + 1, "outcome": outcome, "body": None, **retry}
 
 
 def _result_schema(requests: DataFrame) -> StructType:
     return StructType([*requests.schema, *from_arrow_schema(_RESULT)])
 
 
-def fetch(requests: DataFrame, transport: Transport, policy: RetryPolicy) -> DataFrame:
-    """Send each row of a table with a ``url`` column. A failure is a result, and stops nothing."""
+def fetch(requests: DataFrame, transport: Transport, policy: RetryPolicy, attempt: int) -> DataFrame:
+    """Send each row of a table with a ``url`` column, once. A failure is a result, and stops nothing."""
     keys, send = requests.columns, transport.send
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, WAVE_REQUESTS):
                 wave = batch.slice(start, WAVE_REQUESTS)
-                results = pa.RecordBatch.from_pylist(send_with_retries(wave.to_pylist(), send, policy), _RESULT)
+                answers = send(wave.to_pylist(), attempt, policy.timeout_seconds)
+                results = pa.RecordBatch.from_pylist(list(_results(answers, attempt, policy)), _RESULT)
                 yield pa.record_batch([*wave.select(keys).columns, *results.columns], [*keys, *_RESULT.names])
 
-    return transport.prepare(requests, policy).mapInArrow(fetch_batches, _result_schema(requests))
+    return transport.prepare(requests, attempt).mapInArrow(fetch_batches, _result_schema(requests))
 
 
 def fetch_once(requests: DataFrame, folder: str, transport: Transport, policy: RetryPolicy) -> DataFrame:
     """Land the answers to distinct ``requests`` in ``folder``, and give each request's latest result.
 
-    The folder is the cache: a request with a good answer there is never sent again, while one that
-    failed is. Later steps read the landed copy, so recomputing them costs the source nothing.
+    All first attempts are landed, then the job waits once, with no task running, and sends the failures again.
+    The folder is the cache: a request with a good answer there is never sent again, and one that a stopped run
+    left between two attempts goes on with its next. One that used up its attempts starts over. Later steps read
+    the landed copy, so recomputing them costs the source nothing.
     """
     spark, keys = requests.sparkSession, requests.columns
     schema = _result_schema(requests).add("fetched_at", "timestamp")
-    is_first_run = not Folder(spark, folder).exists()
-    open_requests = requests
-    if not is_first_run:
-        answered = spark.read.schema(schema).parquet(folder).where(F.col("outcome") == "ok")
-        open_requests = requests.join(answered, keys, "left_anti")
-    append_parquet(fetch(open_requests, transport, policy).withColumn("fetched_at", F.current_timestamp()), folder)
-
-    landed = spark.read.schema(schema).parquet(folder)
-    if not is_first_run:
-        landed = keep_greatest(landed.join(requests, keys, "left_semi"), keys, ["fetched_at"])
-    return landed.drop("fetched_at")
+
+    def landed() -> DataFrame:
+        return read_parquet(spark, folder, schema)
+
+    def next_attempts() -> DataFrame:
+        following = F.when(F.col("outcome") == "ok", -1).otherwise(F.col("next_attempt"))
+        states = landed().groupBy(*keys).agg(F.max_by(following, "fetched_at").alias("next_attempt"))
+        return requests.join(states, keys, "left").na.fill(0, "next_attempt")
+
+    for attempt, wait in enumerate([0.0, *policy.waits()]):
+        open_requests, seen = measured(
+            next_attempts().where(F.col("next_attempt") >= attempt),
+            n_open=F.count("*"),
+            n_due=F.count_if(F.col("next_attempt") == attempt),
+        )
+        with materialized(open_requests) as open_requests:
+            if not seen.get["n_open"]:
+                break
+            if seen.get["n_due"]:
+                time.sleep(wait)
+                due = open_requests.where(F.col("next_attempt") == attempt).select(*keys)
+                results = fetch(due, transport, policy, attempt)
+                append_parquet(results.withColumn("fetched_at", F.current_timestamp()), folder)
+
+    results = landed().where(F.col("outcome").isNotNull()).join(requests, keys, "left_semi").drop("next_attempt")
+    return keep_greatest(results, keys, ["fetched_at"]).drop("fetched_at")

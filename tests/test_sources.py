@@ -5,6 +5,7 @@ import json
 import urllib.error
 import urllib.request
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -14,7 +15,7 @@ from lakewright.sources import web
 from lakewright.sources.documents import parse_documents
 from lakewright.sources.replica import JdbcReplica, ParquetReplica, Period, extract
 from lakewright.sources.tables import read_table
-from tests.support import assert_same_rows, final_plan, records, tuples
+from tests.support import assert_same_rows, crash_in, final_plan, records, tuples
 
 MARCH = Period("sold_at", datetime(2024, 3, 1), datetime(2024, 4, 1))
 
@@ -25,6 +26,8 @@ def test_damaged_documents_are_judged_as_the_json_module_does(spark):
     texts = {whole[:at] + mark + whole[at + cut :] for at in places for mark in "]},\"' 0" for cut in (0, 1)}
     texts |= {part for at in places for part in (whole[:at], whole[at:], whole[:at] + whole[at + 1 :])}
     texts |= {whole * 2, f"{whole},{whole}", f"[{whole}]", f"{whole}]}}", "NaN", '{"n": Infinity}', "null", "7"}
+    break_outs = ('],"x":[1', ']},"x":{"y":[1', ']},"parts":{"a":[{}', '],"is_closed":true}', "]}}", '],"x":[]}}')
+    texts |= {start + end for start in (whole, "7") for end in break_outs}
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     parsed = records(parse_documents(rows, F.col("text"), "struct<n: bigint, inner: struct<text: string>>"))
     assert len(parsed) == len(texts)
@@ -44,22 +47,29 @@ def test_a_part_of_the_wrong_type_is_null_and_the_rest_is_read(spark):
     assert set(tuples(parsed.select("is_json", "document.*"))) == {(True, None, 2), (False, None, None)}
 
 
-def test_only_failures_are_retried_after_growing_waits(monkeypatch):
-    waits, sent = [], []
-    monkeypatch.setattr(web.time, "sleep", waits.append)
+def flaky_feeds(spark, n_feeds: int) -> tuple:
+    """Requests, and recordings in which feed ``n`` refuses its first ``n % 5`` of them."""
+    requests = spark.range(n_feeds).select(F.col("id").cast("string").alias("url"))
+    recordings = requests.withColumn("response_id", F.explode(F.lit(list(range(5))).cast("array<bigint>")))
+    status = F.when(F.col("response_id") < F.col("url").cast("int") % 5, 429).otherwise(200)
+    recordings = recordings.withColumns({"http_status": status, "body": F.lit("{}")})
+    return requests, web.recorded_transport(recordings, ["url"])
 
-    def send(requests, attempt, timeout):
-        sent.append([request["good_from"] for request in requests])
-        return [web.Answer(200 if attempt >= request["good_from"] else 429, "{}") for request in requests]
 
+def test_all_waves_share_one_growing_wait_per_retry_and_a_restart_repeats_no_pass(spark, tmp_path, monkeypatch):
+    waits = []
+    monkeypatch.setattr(web, "time", SimpleNamespace(sleep=waits.append))
+    requests, transport = flaky_feeds(spark, 1_500)
     policy = web.RetryPolicy(retries=3, wait_seconds=1.0, backoff=2.0)
-    results = web.send_with_retries([{"good_from": n} for n in (2, 0, 9)], send, policy)
-    assert [(r["attempts"], r["outcome"], r["body"]) for r in results] == [
-        (3, "ok", "{}"),
-        (1, "ok", "{}"),
-        (4, "http_error", None),
-    ]
-    assert (waits, sent) == ([0.0, 1.0, 2.0, 4.0], [[2, 0, 9], [2, 9], [2, 9], [9]])
+    with crash_in(web.time, "sleep", call=2):
+        web.fetch_once(requests, str(tmp_path), transport, policy)
+    landed = web.fetch_once(requests, str(tmp_path), transport, policy)
+    assert set(tuples(landed.groupBy("attempts", "outcome", "body").count())) == {
+        *((attempts, "ok", "{}", 300) for attempts in (1, 2, 3, 4)),
+        (4, "http_error", None, 300),
+    }
+    assert waits == [0.0, 1.0, 2.0, 4.0]
+    assert spark.read.parquet(str(tmp_path)).count() == 1_500 + 1_200 + 900 + 600
 
 
 @pytest.mark.parametrize(
@@ -98,7 +108,7 @@ def test_a_restart_fetches_only_what_has_not_landed(spark, tmp_path):
     assert fetch(("a", 1, 200, " [1] ")) == {("a", "ok", " [1] "), ("b", "timeout", None)}
     for _ in range(2):
         assert fetch(("a", 2, 200, "[2]"), ("b", 3, 200, "[3]")) == {("a", "ok", " [1] "), ("b", "ok", "[3]")}
-    assert spark.read.parquet(str(tmp_path / "cache")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "cache")).where("outcome IS NOT NULL").count() == 3
 
 
 def test_an_extract_hands_its_columns_and_period_to_the_source(spark, odd_dir, settings):
