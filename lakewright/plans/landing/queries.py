@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.landing import diagnosis
+from lakewright.plans.landing.bronze import load_csv_files
 from lakewright.sources.landing import read_objects
 from lakewright.sources.sinks import replace_parquet
 from lakewright.sources.tables import table_path
@@ -32,3 +33,9 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metadata table of columns that appear, vanish or change type from file to file."""
     types = diagnosis.infer_types(diagnosis.read_cells(spark, _landing(data_dir)))
     return replace_parquet(diagnosis.schema_drift(types), scratch_folder(spark, "schema-drift"))
+
+
+def landing_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every landed CSV file, as stored in bronze or in its quarantine."""
+    records = load_csv_files(spark, _landing(data_dir), scratch_folder(spark, "bronze"))
+    return records.select("object_key", "record_no", "field_values", "problem")

@@ -6,9 +6,12 @@ one row per file. An object's key is its path inside the zone.
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +19,17 @@ from lakewright.functions.dates import from_instant
 from lakewright.functions.delimited import split_fields
 from lakewright.operators.projection import compute_once
 from lakewright.operators.skew import lookup, use_all_cores
-from lakewright.sources.files import Folder
+from lakewright.sources.files import Folder, open_store
 from lakewright.sources.tables import SCHEMAS
 from lakewright.workspace import materialize
 
 # A text file above this size is read in splits by many tasks, instead of whole by one.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# Each of these tasks lists the top of a landing folder once.
+LISTING_TASKS = 16
+_LISTING_SCHEMA = "object_key string, landed_at timestamp_ntz, size_bytes bigint"
+
 
 def is_archive(landing: str) -> bool:
     return landing.rstrip("/").endswith(".parquet")
@@ -40,11 +47,45 @@ def _key_and_arrival(spark: SparkSession, folder: str) -> list[Column]:
 
 
 def list_objects(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per file: ``object_key``, ``landed_at`` and ``size_bytes``. A folder's files are not opened."""
+    """One row per file: ``object_key``, ``landed_at`` and ``size_bytes``. A folder's files are not opened.
+
+    Spark's own listing passes over empty files and names that start with ``_``, so tasks list the folder instead,
+    each its share of the subfolders. Only names that start with a dot, such as checksum files, are left out.
+    """
     if is_archive(landing):
         return read_objects(spark, landing).withColumn("size_bytes", body_bytes()).drop("body")
-    files = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
-    return files.select(*_key_and_arrival(spark, landing), F.col("length").alias("size_bytes"))
+    store, root = open_store(Folder(spark, landing).qualified().rstrip("/"))
+    n_tasks = min(spark.sparkContext.defaultParallelism, LISTING_TASKS)
+    schema = pa.schema({"object_key": pa.string(), "landed_at": pa.timestamp("us"), "size_bytes": pa.int64()})
+
+    def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = {share for batch in batches for share in batch["id"].to_pylist()}
+        top = store.get_file_info(FileSelector(root))
+        own = [entry for entry in top if crc32(entry.path.encode()) % n_tasks in shares]
+        below = (store.get_file_info(FileSelector(entry.path, recursive=True)) for entry in own if not entry.is_file)
+        for entries in chain([own], below):
+            files = [entry for entry in entries if entry.is_file]
+            keys = [file.path[len(root) + 1 :] for file in files]
+            times = [file.mtime_ns // 1_000_000 * 1_000 for file in files]
+            yield pa.record_batch([keys, times, [file.size for file in files]], schema=schema)
+
+    listed = spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(list_shares, _LISTING_SCHEMA)
+    return listed.where(~F.col("object_key").rlike(r"(\A|/)\."))
+
+
+def _objects_unseen_by_spark(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    """The ``wanted`` files that Spark's readers pass over, each whole. They take ``_a=b`` for a partition."""
+    store, root = open_store(Folder(spark, folder).qualified())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, key in enumerate(batch["object_key"].to_pylist()):
+                with store.open_input_stream(f"{root}/{key}") as file:
+                    yield batch.slice(row, 1).append_column("body", pa.array([file.read().decode(errors="replace")]))
+
+    is_unseen = (F.col("size_bytes") == 0) | F.col("object_key").rlike(r"(\A|/)_[^/=]*(/|\z)")
+    unseen = list_objects(spark, folder).where(wanted & is_unseen).drop("size_bytes")
+    return materialize(unseen.mapInArrow(read, SCHEMAS["landing_objects"]), "unseen-files")
 
 
 def body_bytes() -> Column:
@@ -62,14 +103,17 @@ def _read_text(spark: SparkSession, folder: str, whole: bool) -> DataFrame:
     return as_objects(text, folder, "_metadata.file_size", "_metadata.file_block_start")
 
 
-def read_objects(spark: SparkSession, landing: str) -> DataFrame:
+def read_objects(spark: SparkSession, landing: str, wanted: Column | None = None) -> DataFrame:
     """One row per file: ``object_key``, ``landed_at`` and the whole ``body``.
 
-    In a folder, Spark sees neither empty files nor names that start with ``_`` or ``.``.
+    With a condition on ``object_key``, these are all the files that are ``wanted``. Without one, a folder's empty
+    files and names that start with ``_`` are taken for markers and left out.
     """
     if is_archive(landing):
-        return spark.read.schema(SCHEMAS["landing_objects"]).parquet(landing)
-    return _read_text(spark, landing, whole=True).select("object_key", "landed_at", "body")
+        objects = spark.read.schema(SCHEMAS["landing_objects"]).parquet(landing)
+        return objects if wanted is None else objects.where(wanted)
+    objects = _read_text(spark, landing, whole=True).select("object_key", "landed_at", "body")
+    return objects if wanted is None else objects.where(wanted).union(_objects_unseen_by_spark(spark, landing, wanted))
 
 
 def _header_columns(first_line: Column) -> list[Column]:
@@ -117,14 +161,17 @@ def _first_lines(first_splits: DataFrame) -> DataFrame:
     return found.withColumnRenamed("text", "first_line")
 
 
+def _less_final_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def _lines_of_large_files(text: DataFrame) -> DataFrame:
     """``split_lines`` for files that are read in splits, where only the first split has the header.
 
     A first pass stores the headers, so that they can be broadcast and no line is shuffled. The second
     cannot tell a header from its copies nearby, so it leaves them all out, and they are added back.
     """
-    line, in_first_split = F.col("body"), F.col("file_block_start") == 0
-    text = text.withColumn("text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    text, in_first_split = text.withColumn("text", _less_final_return(F.col("body"))), F.col("file_block_start") == 0
     headers = _first_lines(text.where(in_first_split)).select("*", *_header_columns(F.col("first_line")))
     headers = materialize(headers, "headers")
 
@@ -138,10 +185,16 @@ def _lines_of_large_files(text: DataFrame) -> DataFrame:
 def read_lines(
     spark: SparkSession, landing: str, wanted: Column, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """``split_lines`` of the files whose ``object_key`` meets the condition ``wanted``."""
+    """``split_lines`` of the files whose ``object_key`` meets the condition ``wanted``.
+
+    In a folder, a file that is cut off between CR and LF has ended its last line, whatever its size.
+    """
     if is_archive(landing):
         return split_lines(use_all_cores(read_objects(spark, landing).where(wanted), "object_key"))
     is_small = F.col("file_size") <= whole_file_bytes
-    lines = split_lines(_read_text(spark, landing, whole=True).where(wanted & is_small))
+    small = _read_text(spark, landing, whole=True).where(wanted & is_small).select("object_key", "landed_at", "body")
+    whole, body = small.union(_objects_unseen_by_spark(spark, landing, wanted)), F.col("body")
+    ended = F.when(body.endswith("\r"), F.concat(body, F.lit("\n"))).otherwise(body)
+    lines = split_lines(whole.withColumn("body", ended))
     large = _read_text(spark, landing, whole=False).where(wanted & ~is_small)
     return lines if large.isEmpty() else lines.unionByName(_lines_of_large_files(large))

@@ -1,10 +1,17 @@
 """A landing zone gives the same results as a folder of files and as an archive. Its files are made up."""
 
+import csv
+import io
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakewright.errors import RejectedInput
+from lakewright.functions.delimited import MISSING_TOKENS
 from lakewright.plans.landing import diagnosis
-from lakewright.plans.landing.queries import landing_schema_drift
+from lakewright.plans.landing.bronze import load_csv_files
+from lakewright.plans.landing.queries import landing_csv_to_bronze, landing_schema_drift
 from lakewright.plans.landing.sql import LANDING_PROFILE_REPORT, LANDING_SCHEMA_DRIFT
 from lakewright.sources.landing import read_lines
 from lakewright.sources.tables import table_path
@@ -16,7 +23,7 @@ def test_a_folder_is_listed_and_profiled_without_being_changed(spark, odd_dir, t
     landing = write_files(tmp_path / "landing zone", LANDED_FILES)
     before = all_files(landing)
     found = diagnosis.diagnose(spark, landing)
-    sizes = {key: len(body.encode()) for key, body in LANDED_FILES.items() if body}
+    sizes = {key: len(body.encode()) for key, body in LANDED_FILES.items()}
     assert dict(tuples(found.objects.select("object_key", "size_bytes"))) == sizes
     assert_same_rows(found.columns, run_sql(LANDING_PROFILE_REPORT, odd_dir))
     assert all_files(landing) == before
@@ -44,3 +51,46 @@ def test_drift_is_followed_through_a_bulk_upload(spark, as_if_large, tmp_path):
     files = [{"object_key": f"x/{n}.csv", "landed_at": "2024-03-01", "body": bodies[n % 3]} for n in range(60)]
     data_dir = write_tables(tmp_path, landing_objects=files)
     assert_same_rows(landing_schema_drift(spark, data_dir), run_sql(LANDING_SCHEMA_DRIFT, data_dir))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1_000])
+def test_neither_size_nor_name_changes_the_lines_of_a_file(spark, tmp_path, whole_file_bytes):
+    names = ("data/_b.csv", "_late/c.csv", "data/a.csv")
+    landing = write_files(tmp_path, dict.fromkeys(names, "a,b\r\n3\r\r\n1,2\r"))
+    lines = read_lines(spark, landing, F.lit(True), whole_file_bytes).select("object_key", "line")
+    assert set(tuples(lines)) == {(name, line) for name in names for line in (None, "3\r", "1,2")}
+    assert lines.count() == 9
+
+
+def test_records_keep_quoted_line_breaks_and_faulty_ones_their_text(spark, tmp_path):
+    body = '\ufeffNA,"b\r\n"\r\n\n"x,""y""\n"z"",a"b\r\nNA\n""\n1,2,3\n\r\n\r,""""\n4,"open\n5,6\n'
+    landing = write_files(tmp_path / "landing", {"_a.csv": body, "empty.csv": "", "b.txt": "x"})
+    bronze = tmp_path / "bronze"
+    with pytest.raises(RejectedInput):
+        load_csv_files(spark, landing, str(bronze), strict=True)
+    assert [path.name for path in bronze.iterdir()] == ["quarantine"]
+    loaded = load_csv_files(spark, landing, str(bronze)).orderBy("record_no")
+    assert [(row["field_values"], row["problem"], row["text"]) for row in records(loaded)] == [
+        (["NA", "b\r\n"], None, None),
+        (['x,"y"\nz""', 'a"b'], None, None),
+        ([None, None], None, None),
+        ([None, None], None, None),
+        (None, "too_many_fields", "1,2,3"),
+        (["\r", '"'], None, None),
+        (None, "open_quote", '4,"open\n5,6\n'),
+    ]
+
+
+def test_the_sample_records_are_those_of_the_csv_module(spark, sample_dir, empty_dir):
+    loaded = map(dict.values, records(landing_csv_to_bronze(spark, sample_dir)))
+    found = {(key, number): (values, problem) for key, number, values, problem in loaded}
+    for file in pq.read_table(table_path(sample_dir, "landing_objects")).to_pylist():
+        text = file["body"].removeprefix("\ufeff") * file["object_key"].endswith(".csv")
+        rows = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+        for number, fields in enumerate(rows):
+            values = [None if number and field in MISSING_TOKENS else field for field in fields]
+            n_lacking = len(rows[0]) - len(fields)
+            expected = (values + [None] * n_lacking, None) if n_lacking >= 0 else (None, "too_many_fields")
+            assert found.pop((file["object_key"], number)) == expected
+    assert not found
+    assert landing_csv_to_bronze(spark, empty_dir).isEmpty()
