@@ -13,7 +13,7 @@ from lakewright.operators.profiling import distinct_sketch, profile_columns
 from lakewright.operators.projection import single_row, union_all
 from lakewright.operators.quantiles import describe
 from lakewright.operators.skew import lookup
-from lakewright.plans.payments.cleaning import PAYMENT_COLUMNS, clean_payments
+from lakewright.plans.payments.cleaning import PAYMENT_COLUMNS, clean_payments, cleaned_columns
 from lakewright.plans.payments.summary import attributable, summarize, total_measures, totals, with_mean
 from lakewright.sources.sinks import replace_parquet
 from lakewright.workspace import materialize
@@ -26,9 +26,13 @@ QUANTILE_ACCURACY = 5_000
 
 def stage_profile(raw: DataFrame) -> DataFrame:
     """Rows, types and nulls per column of the raw, the cleaned and the summarised payments. A raw NaN is null."""
-    as_read, clean = raw.select(*PAYMENT_COLUMNS).withColumn("amount", nan_to_null(raw["amount"])), clean_payments(raw)
-    stages = {"raw": as_read, "clean": clean, "summary": summarize(clean)}
-    return union_all(profile_columns(rows).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
+    as_read = {name: nan_to_null(raw[name]) if name == "amount" else raw[name] for name in PAYMENT_COLUMNS}
+    stages = {"raw": as_read, "clean": as_read | cleaned_columns()}
+    side_by_side = raw.select(*(stages[stage][name].alias(f"{stage} {name}") for stage in stages for name in as_read))
+    stage, name = (F.split_part("column_name", F.lit(" "), F.lit(part)) for part in (1, 2))
+    unsummed = profile_columns(side_by_side).select(stage.alias("stage"), "*")
+    unsummed = unsummed.withColumns({"ordinal": F.col("ordinal") % len(as_read), "column_name": name})
+    return unsummed.unionByName(profile_columns(summarize(clean_payments(raw))).withColumn("stage", F.lit("summary")))
 
 
 def _amounts_by_scope(raw: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ payments with an id, and ``promedio`` the mean amount of all payments, with or w
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.dates import in_period, just_after_latest, month_start
+from lakewright.functions.dates import month_start
 from lakewright.operators.ordering import with_row_index
 from lakewright.operators.projection import compute_once
 from lakewright.plans.payments.cleaning import clean_payments
+from lakewright.sources.ledger import FileLedger
 from lakewright.sources.sinks import replace_parquet
 from lakewright.sources.versioned import PartitionedTable
 
@@ -67,15 +68,18 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_summary(raw: DataFrame, folder: str, until: str | None = None) -> bool:
-    """Add the payments landed since the last finished run, and before ``until``, to a stored summary.
+    """Add the payments that landed before ``until`` and that no run has loaded to a stored summary.
 
-    The new totals and the record of how far they reach are committed together, so no payment counts
-    twice. Returns false, having written nothing, when nothing new has landed.
+    ``raw`` is read straight from files, and the ledger goes by those, so one that is stored late is not lost.
+    A batch's totals and its number are committed together, so no payment counts twice. Returns false, with the
+    summary untouched, when nothing new has landed.
     """
-    table, landed_at = totals_table(raw.sparkSession, folder), F.col("landed_at")
-    start = table.version().progress.get("landed_before")
-    (end,) = raw.where(in_period(landed_at, start, until)).agg(just_after_latest(landed_at)).first()
-    if end is None:
-        return False
-    table.merge(totals(clean_payments(raw.where(in_period(landed_at, start, end)))), add_up, {"landed_before": end})
-    return True
+    table, ledger = totals_table(raw.sparkSession, folder), FileLedger(raw.sparkSession, f"{folder}/loaded")
+    has_loaded = False
+    for batch in ledger.due(raw, until):
+        landed, progress = batch.of(raw, F.col("landed_at")), {"ledger_batch": batch.number}
+        if table.version().progress != progress and not landed.isEmpty():
+            table.merge(totals(clean_payments(landed)), add_up, progress)
+            has_loaded = True
+        ledger.finish(batch)
+    return has_loaded

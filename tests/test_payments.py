@@ -24,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     crash_in,
     data_files,
+    deliver,
     raw_frame,
     records,
     run_sql,
@@ -170,6 +171,13 @@ def test_an_update_rewrites_only_the_months_it_touches_and_counts_nothing_twice(
     assert all_files(tmp_path) == before
 
 
+def test_a_file_that_is_stored_late_is_still_added(spark, tmp_path):
+    for landed_at in ("2024-03-09", "2024-03-02"):
+        deliver(tmp_path, "payments_raw", [payment("t1", "Alfa", 5.0, "2024-03-01", landed_at=landed_at)])
+        assert summary.update_summary(read_table(spark, str(tmp_path), "payments_raw"), str(tmp_path / "totals"))
+    assert tuples(summary.read_summary(spark, str(tmp_path / "totals")).select("total_amount")) == [(10.0,)]
+
+
 def test_estimated_quantiles_are_within_a_thousandth_in_rank(spark, many_payments):
     amounts = defaultdict(list)
     for row in many_payments:
