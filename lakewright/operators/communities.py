@@ -1,101 +1,102 @@
 """Communities of a two-sided graph, by raising its bipartite modularity.
 
-Communities grow from the best-connected nodes of the right side. The sides take turns at moving each
-node to the community where its links most exceed chance (Barber, "Modularity and community detection
-in bipartite networks", 2007), and after each sweep communities that belong together are merged.
-Counting against chance is what keeps one best seller from drawing everything into its community.
-"""
+Every node of the right side starts as a community. The sides take turns at moving each node to the
+community where its links most exceed chance (Barber, "Modularity and community detection in bipartite
+networks", 2007), and after each sweep communities that belong together are merged. No step can lower
+the modularity. Counting against chance is what keeps one best seller from drawing everything in.
 
-from collections.abc import Mapping
+Labels, volumes and merges are all tables, so there may be any number of communities.
+"""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.operators.components import connected_components
 from lakewright.operators.skew import SaltedRows, lookup
-from lakewright.workspace import materialize, materialize_counted
-
-
-def _move(adjacency: SaltedRows, labels: DataFrame, sender: str, receiver: str, volumes: np.ndarray) -> DataFrame:
-    """Each receiving node's best community, and its ``votes``: its links into each community."""
-    links = adjacency.join(labels.select(F.col("node").alias(sender), "community"), "inner")
-    tallies = (
-        links.groupBy(F.col(receiver).alias("node"), "community")
-        .count()
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("community", "count")).alias("votes"), F.sum("count").alias("degree"))
-    )
-    shares = F.lit(volumes / max(volumes.sum(), 1))
-
-    def shortfall(vote: Column) -> Column:
-        by_chance = F.col("degree") * F.get(shares, vote["community"])
-        return F.struct(by_chance - vote["count"], vote["community"].alias("id"))
-
-    best = F.array_min(F.transform("votes", shortfall))["id"]
-    return materialize(tallies.withColumn("community", best), "communities")
-
-
-def _as_array(totals: Mapping, shape: tuple[int, ...]) -> np.ndarray:
-    values = np.zeros(shape)
-    for place, total in totals.items():
-        values[place] = total
-    return values
-
-
-def merge_communities(links: np.ndarray) -> np.ndarray:
-    """Where each community goes when pairs are merged, best first, for as long as modularity rises."""
-    surplus = links - np.outer(links.sum(axis=1), links.sum(axis=0)) / max(links.sum(), 1)
-    gain, target = surplus + surplus.T, np.arange(len(links), dtype=np.int32)
-    while True:
-        np.fill_diagonal(gain, 0)
-        kept, merged = sorted(np.unravel_index(gain.argmax(), gain.shape))
-        if gain[kept, merged] <= 0:
-            return target
-        gain[kept] += gain[merged]
-        gain[:, kept] += gain[:, merged]
-        gain[merged] = gain[:, merged] = 0
-        target[target == merged] = kept
-
-
-def _grow(by_left: SaltedRows, by_right: SaltedRows, seed_degrees: Mapping[str, int], sweeps: int) -> DataFrame:
-    """The nodes that the sweeps reach, each with the seed that names its ``community``."""
-    names, volumes = F.lit(list(seed_degrees)), np.array(list(seed_degrees.values()), float)
-    right = by_left.rows.sparkSession.range(1).select(F.posexplode(names).alias("community", "node"))
-    for _ in range(sweeps):
-        left = _move(by_right, right, "right", "left", volumes)
-        volumes = _as_array(dict(left.groupBy("community").sum("degree").collect()), volumes.shape)
-        right = _move(by_left, left, "left", "right", volumes)
-
-        votes = right.select(F.col("community").alias("own"), F.inline("votes"))
-        between = votes.groupBy("own", "community").sum("count")
-        links = _as_array({(own, other): n for own, other, n in between.collect()}, volumes.shape * 2)
-        target = merge_communities(links)
-        volumes = np.bincount(target, links.sum(axis=1), len(seed_degrees))
-        merged = F.get(F.lit(target), F.col("community"))
-        left, right = left.withColumn("community", merged), right.withColumn("community", merged)
-    return left.unionByName(right).select("node", F.get(names, F.col("community")).alias("community"))
-
-
-def _place_the_rest(by_left: SaltedRows, placed: DataFrame) -> DataFrame:
-    """Add the nodes out of the sweeps' reach. Each connected part joins a community it touches, or is its own."""
-    edges, n_edges = materialize_counted(by_left.join(placed.select(F.col("node").alias("left")), "left_anti"), "edges")
-    if not n_edges:
-        return placed
-    parts = connected_components(edges.toDF("node", "neighbour"), n_edges).join(placed, "node", "left")
-    homes = parts.groupBy("component").agg(F.coalesce(F.min("community"), "component").alias("community"))
-    unplaced = parts.where(F.col("community").isNull()).drop("community")
-    return placed.unionByName(lookup(unplaced, homes, ["component"]).drop("component"))
-
-
-def bipartite_communities(edges: DataFrame, n_seeds: int = 128, sweeps: int = 3) -> DataFrame:
+from lakewright.workspace import Scratch, materialize, materialize_counted, measured
+
+
+class _Graph:
+    """Edges with the share of all edges at each of their ends. A community's volume is the sum of such shares."""
+
+    def __init__(self, edges: DataFrame, n_edges: int):
+        self._n_edges, weighted = n_edges, edges
+        for side in ("left", "right"):
+            shares = edges.groupBy(side).agg((F.count("*") / n_edges).alias(f"{side}_share"))
+            weighted = lookup(weighted, shares, [side], "inner")
+        weighted = materialize(weighted, "edges")
+        self._edges_by = {side: SaltedRows(weighted, [side]) for side in ("left", "right")}
+
+    def tallies(self, labels: DataFrame, sender: str, receiver: str) -> DataFrame:
+        """Each receiving node's best ``community``, its ``surplus`` over chance there, and its ``votes`` for all."""
+        volumes = labels.groupBy("community").agg(F.sum("share").alias("volume"))
+        senders = lookup(labels.select(F.col("node").alias(sender), "community"), volumes, ["community"], "inner")
+        votes = (
+            self._edges_by[sender]
+            .join(senders, "inner")
+            .groupBy(F.col(receiver).alias("node"), F.col(f"{receiver}_share").alias("share"), "community")
+            .agg((F.count("*") / self._n_edges).alias("links"), F.max("volume").alias("volume"))
+        )
+        surplus = F.col("links") - F.col("share") * F.col("volume")
+        return votes.groupBy("node", "share").agg(
+            F.min_by("community", F.struct(-self._steady(surplus), "community")).alias("community"),
+            F.max(surplus).alias("surplus"),
+            F.collect_list(F.struct(F.col("community").alias("other"), "links")).alias("votes"),
+        )
+
+    def _steady(self, gain: Column) -> Column:
+        """A gain in links, rounded so that the order in which shares were added breaks no tie."""
+        return F.round(gain * self._n_edges, 9)
+
+    def merges(self, left: DataFrame, right: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each ``community`` that joins an ``other``: its best partner, if that is larger and itself stays.
+
+        One that joins after others must also outweigh what it loses by meeting them, so all can join at once.
+        """
+        sides = left.selectExpr("community", "share AS l"), right.selectExpr("community", "share AS r")
+        volumes = sides[0].unionByName(sides[1], True).groupBy("community").agg(F.sum("l"), F.sum("r")).na.fill(0)
+        own, theirs = volumes.toDF("community", "l", "r"), volumes.toDF("other", "other_l", "other_r")
+
+        def by_chance(other_l: Column, other_r: Column) -> Column:
+            return F.col("l") * other_r + F.col("r") * other_l
+
+        crossing = right.select("community", F.inline("votes")).where(F.col("community") != F.col("other"))
+        both_ways = crossing.unionByName(crossing.toDF("other", "community", "links"))
+        pairs = both_ways.groupBy("community", "other").agg(F.sum("links").alias("links"))
+        pairs = pairs.join(theirs, "other").join(own, "community")
+        gain = self._steady(F.col("links") - by_chance(F.col("other_l"), F.col("other_r")))
+        best = F.min_by(F.struct("*"), F.struct(-F.col("gain"), "other")).alias("best")
+        partners = pairs.withColumn("gain", gain).where("gain > 0").groupBy("community").agg(best).select("best.*")
+        lead = self._steady(F.expr("other_l + other_r - l - r"))
+        movers = scratch.store(partners.where((lead > 0) | (lead == 0) & (F.col("other") < F.col("community"))))
+
+        joiners = movers.join(movers.select(F.col("community").alias("other")), "other", "left_anti")
+        queue = Window.partitionBy("other").orderBy(F.desc("gain"), "community")
+        loss = self._steady(by_chance(*(F.sum(name).over(queue) - F.col(name) for name in ("l", "r"))))
+        return scratch.store(joiners.withColumn("loss", loss).where("gain > loss").select("community", "other"))
+
+
+def _merged(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    renamed = lookup(labels, merges, ["community"])
+    return renamed.select("node", "share", F.coalesce("other", "community").alias("community"))
+
+
+def bipartite_communities(edges: DataFrame, min_rise: float = 0.002) -> DataFrame:
     """Each ``node`` of distinct ``left``-``right`` edges with its ``community``, named after a node.
 
-    Only the links between communities, at most ``n_seeds`` squared numbers, leave the executors.
+    Merges and sweeps go on until they raise the modularity by less than ``min_rise``.
     """
-    edges = materialize(edges.select("left", "right"), "edges")
-    seed_degrees = dict(edges.groupBy("right").count().orderBy(F.desc("count"), "right").take(n_seeds))
-    if not seed_degrees:
+    edges, n_edges = materialize_counted(edges.select("left", "right"), "edges")
+    if not n_edges:
         return edges.toDF("node", "community")
-    by_left, by_right = SaltedRows(edges, ["left"]), SaltedRows(edges, ["right"])
-    return _place_the_rest(by_left, _grow(by_left, by_right, seed_degrees, sweeps))
+    graph, modularity, scratch = _Graph(edges, n_edges), -1.0, Scratch(edges.sparkSession)
+    right = edges.groupBy(F.col("right").alias("node")).agg((F.count("*") / n_edges).alias("share"))
+    right = right.withColumn("community", F.col("node"))
+    while True:
+        earlier, scratch = scratch, Scratch(edges.sparkSession)
+        left = scratch.store(graph.tallies(right, "right", "left").select("node", "share", "community"))
+        right, seen = measured(graph.tallies(left, "left", "right"), modularity=F.sum("surplus"))
+        right = scratch.store(right)
+        earlier.release()
+        if seen.get["modularity"] - modularity < min_rise:
+            return left.select("node", "community").union(right.select("node", "community"))
+        modularity, right = seen.get["modularity"], _merged(right, graph.merges(left, right, scratch))

@@ -3,6 +3,7 @@
 Only small baskets are turned into pairs, which tasks count before the shuffle. A large one, such as
 a shared account's, would give millions. Instead the item-by-item matrix is cut into tiles, and each
 tile's task adds its slice of the large baskets to the counts and returns only each row's best.
+The catalog alone decides the number of tiles, so what is shuffled grows in step with the baskets.
 """
 
 import math
@@ -12,7 +13,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.dedup import first_rows
@@ -24,20 +25,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SMALL_BASKET_ITEMS = 128
 
 # A tile's task holds a matrix of about this many items squared, and about this many items of
-# large baskets for each of its two sides.
+# large baskets for each of its two sides. It multiplies this many baskets at a time.
 TILE_ITEMS = 768
 TILE_ENTRIES = 1_000_000
+_BASKETS_PER_PRODUCT = 2_048
+
+
+def _tile_counts(entries: pd.DataFrame, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many baskets of ``entries`` hold each pair of a row and a column item: a product of 0/1 matrices."""
+    counts = np.zeros((len(rows), len(columns)), np.int64)
+    entries = entries[entries.groupby("basket")["is_row"].transform("nunique") == 2]
+    lot, slot = np.divmod(entries["basket"].factorize()[0], _BASKETS_PER_PRODUCT)
+    for _, part in entries.assign(slot=slot).groupby(lot):
+        sides = []
+        for items, side in ((rows, part[part["is_row"]]), (columns, part[~part["is_row"]])):
+            sides.append(np.zeros((part["slot"].max() + 1, len(items)), np.float32))
+            sides[-1][side["slot"], items.searchsorted(side["item"])] = 1
+        counts += (sides[0].T @ sides[1]).astype(np.int64)
+    counts[rows[:, None] == columns] = 0
+    return counts
+
+
+def _all_in_tile(entries: pd.DataFrame) -> pd.DataFrame:
+    rows, columns = (np.unique(entries["item"][entries["is_row"] == side]) for side in (True, False))
+    counts = _tile_counts(entries, rows, columns)
+    row, column = np.nonzero(counts)
+    return pd.DataFrame({"item": rows[row], "other": columns[column], "n_common": counts[row, column]})
 
 
 def _best_in_tile(pairs: pd.DataFrame, entries: pd.DataFrame, k: int, min_common: int) -> pd.DataFrame:
     items, is_row = entries["item"].to_numpy(), entries["is_row"].to_numpy(bool)
     rows, columns = np.union1d(pairs["item"], items[is_row]), np.union1d(pairs["other"], items[~is_row])
-    counts = np.zeros((len(rows), len(columns)), np.int64)
-    counts[rows.searchsorted(pairs["item"]), columns.searchsorted(pairs["other"])] = pairs["n_common"]
-    for at in entries.groupby("basket").indices.values():
-        basket, side = items[at], is_row[at]
-        counts[np.ix_(rows.searchsorted(basket[side]), columns.searchsorted(basket[~side]))] += 1
-    counts[rows[:, None] == columns] = 0
+    counts = _tile_counts(entries, rows, columns)
+    counts[rows.searchsorted(pairs["item"]), columns.searchsorted(pairs["other"])] += pairs["n_common"]
     best = np.argsort(-counts, axis=1, kind="stable")[:, :k]
     row, place = np.nonzero(np.take_along_axis(counts, best, axis=1) >= min_common)
     column = best[row, place]
@@ -50,20 +70,29 @@ def _small_basket_counts(entries: DataFrame) -> DataFrame:
     return pairs.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.count("*").alias("n_common"))
 
 
-def _best_by_tile(pairs: DataFrame, large: DataFrame, n_bands: int, k: int, min_common: int) -> DataFrame:
-    def band(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(n_bands))
-
-    across = F.col("across")
+def _in_tiles(large: DataFrame, n_bands: int) -> DataFrame:
+    """Each entry once for every ``tile`` in whose rows or columns its item lies."""
+    band, across = F.pmod(F.xxhash64("item"), F.lit(n_bands)), F.col("across")
     sides = large.withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1)))).withColumn(
         "is_row", F.explode(F.lit([True, False]))
     )
-    side_tile = F.when(F.col("is_row"), band("item") * n_bands + across).otherwise(across * n_bands + band("item"))
+    tile = F.when(F.col("is_row"), band * n_bands + across).otherwise(across * n_bands + band)
+    return sides.select(tile.alias("tile"), "basket", "item", "is_row")
+
+
+def _best_by_tile(
+    pairs: DataFrame, large: DataFrame, n_bands: int, n_shares: int, k: int, min_common: int
+) -> DataFrame:
+    """Baskets are dealt into ``n_shares``. All but the first are counted into ``pairs`` before the best are chosen."""
+    tiled = _in_tiles(large, n_bands).withColumn("share", F.pmod(F.xxhash64("basket"), F.lit(n_shares)))
+    if n_shares > 1:
+        partial_counts = tiled.where("share > 0").groupBy("tile", "share").applyInPandas(_all_in_tile, pairs.schema)
+        pairs = pairs.union(partial_counts).groupBy("item", "other").agg(F.sum("n_common").alias("n_common"))
+    item_band, other_band = (F.pmod(F.xxhash64(name), F.lit(n_bands)) for name in ("item", "other"))
     n_tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, n_bands)
-    counted = pairs.withColumn("tile", band("item") * n_bands + band("other")).repartition(n_tasks, "tile")
-    sliced = sides.select(side_tile.alias("tile"), "basket", "item", "is_row").repartition(n_tasks, "tile")
+    counted = pairs.withColumn("tile", item_band * n_bands + other_band).repartition(n_tasks, "tile")
     best = partial(_best_in_tile, k=k, min_common=min_common)
-    tiles = counted.groupBy("tile").cogroup(sliced.groupBy("tile"))
+    tiles = counted.groupBy("tile").cogroup(tiled.where("share = 0").repartition(n_tasks, "tile").groupBy("tile"))
     return tiles.applyInPandas(lambda counts, entries: best(counts, entries), pairs.schema)
 
 
@@ -73,6 +102,7 @@ def top_companions(
     min_common: int = 1,
     small_basket: int = SMALL_BASKET_ITEMS,
     tile_items: int = TILE_ITEMS,
+    tile_entries: int = TILE_ENTRIES,
 ) -> DataFrame:
     """For each ``item``, the ``k`` others that share most baskets with it, and at least ``min_common``.
 
@@ -89,8 +119,10 @@ def top_companions(
     frequent = materialize(lookup(entries, popularity, ["item"], "left_semi"), "entries")
     candidates = _small_basket_counts(lookup(frequent, large, ["basket"], "left_anti"))
     if n_entries := seen.get["n_entries"]:
-        n_bands = math.ceil(max(n_items / tile_items, n_entries / TILE_ENTRIES))
-        candidates = _best_by_tile(candidates, lookup(frequent, large, ["basket"], "left_semi"), n_bands, k, min_common)
+        n_bands = max(math.ceil(n_items / tile_items), 1)
+        n_shares = math.ceil(n_entries / n_bands / tile_entries)
+        in_large = lookup(frequent, large, ["basket"], "left_semi")
+        candidates = _best_by_tile(candidates, in_large, n_bands, n_shares, k, min_common)
 
     often = candidates.where(F.col("n_common") >= min_common)
     best = first_rows(often, ["item"], [F.desc("n_common"), "other"], k).join(popularity, "item")

@@ -14,6 +14,11 @@ from lakewright.workspace import materialize, measured
 SCORES = {"z_recency": "recency_days", "z_frequency": "n_transactions", "z_amount": "net_amount"}
 
 
+def _n_different(column: str) -> Column:
+    """Aggregate: the distinct count of a column with few values, without the copy of each row that several need."""
+    return F.size(F.collect_set(column)).cast("bigint")
+
+
 def buying_features(transactions: DataFrame, customers: DataFrame, as_of: str) -> DataFrame:
     """One row per known customer with a paid sale before the date ``as_of``."""
     days = (
@@ -28,9 +33,9 @@ def buying_features(transactions: DataFrame, customers: DataFrame, as_of: str) -
         .agg(
             F.datediff(F.lit(as_of).cast("date"), F.max("txn_date")).alias("recency_days"),
             count_total("n_transactions"),
-            F.count_distinct("txn_date").alias("n_active_days"),
-            F.count_distinct("channel").alias("n_channels"),
-            F.count_distinct("source").alias("n_sources"),
+            _n_different("txn_date").alias("n_active_days"),
+            _n_different("channel").alias("n_channels"),
+            _n_different("source").alias("n_sources"),
             money_total("net_amount"),
         )
     )

@@ -2,13 +2,14 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lakewright.errors import NotConverged
+from lakewright.operators import cooccurrence
 from lakewright.operators.clustering import assign_clusters
 from lakewright.operators.communities import bipartite_communities
 from lakewright.operators.components import connected_components, merge_overlapping
@@ -96,21 +97,35 @@ def test_planted_communities_survive_a_best_seller_and_a_shared_account(spark):
     edges |= {(f"c{g}-{c}", "best seller") for g in range(4) for c in range(0, 40, 2)}
     edges |= {("shared account", f"p{g}-{p}") for g in range(4) for p in range(12)}
     edges |= {("c9-0", "p9-0"), ("c9-1", "p9-0")}
-    found = tuples(bipartite_communities(spark.createDataFrame(sorted(edges), "left string, right string"), n_seeds=24))
+    found = tuples(bipartite_communities(spark.createDataFrame(sorted(edges), "left string, right string")))
     assert [node for node, _ in found] == sorted({node for edge in edges for node in edge})
     homes = {(node[1], community) for node, community in found if node[1].isdigit()}
     assert len(homes) == len({community for _, community in homes}) == 5
 
 
-def test_a_tail_beyond_the_reach_of_the_sweeps_joins_the_community_it_hangs_on(spark):
-    edges = [("fan 1", "p0"), ("fan 2", "p0"), *((f"c{n}", f"p{n + step}") for n in range(8) for step in (0, 1))]
-    found = bipartite_communities(spark.createDataFrame(edges, "left string, right string"), n_seeds=1, sweeps=1)
-    assert tuples(found) == sorted({(node, "p0") for edge in edges for node in edge})
+def modularity(spark, edges: set[tuple[str, str]]) -> float:
+    found = tuples(bipartite_communities(spark.createDataFrame(sorted(edges), "left string, right string")))
+    assert [node for node, _ in found] == sorted({node for edge in edges for node in edge})
+    home = dict(found)
+    left, right = (Counter(home[edge[side]] for edge in edges) for side in (0, 1))
+    n_by_chance = sum(left[community] * right[community] for community in left) / len(edges)
+    return (sum(home[one] == home[other] for one, other in edges) - n_by_chance) / len(edges)
+
+
+def test_a_long_chain_is_cut_into_stretches(spark, as_if_large):
+    assert modularity(spark, {(f"c{n}", f"p{n + step}") for n in range(8) for step in (0, 1)}) > 0.5
+
+
+def test_a_ring_of_a_thousand_groups_is_told_apart(spark):
+    chance, groups = random.Random(2), range(1_000)
+    edges = {(f"c{g}-{c}", f"p{g}-{p}") for g in groups for c in range(12) for p in chance.sample(range(5), 3)}
+    edges |= {(f"c{g}-0", f"p{(g + 1) % len(groups)}-0") for g in groups} | {("walk-in", f"p{g}-1") for g in groups}
+    assert modularity(spark, edges) > 0.93
 
 
-@pytest.mark.parametrize(("small_basket", "tile_items"), [(1000, 1000), (4, 16), (0, 25)])
+@pytest.mark.parametrize("limits", [(1000, 1000), (4, 16), (0, 25), (4, 40, 20)], ids=str)
 @pytest.mark.parametrize("min_common", [1, 2])
-def test_top_companions_count_large_baskets_exactly(spark, small_basket, tile_items, min_common):
+def test_top_companions_count_large_baskets_exactly(spark, limits, min_common):
     chance = random.Random(5)
     sizes = [60, 45, 20, *(chance.randrange(1, 7) for _ in range(80))]
     entries = [(basket, item) for basket, size in enumerate(sizes) for item in chance.choices(range(70), k=size)]
@@ -121,7 +136,21 @@ def test_top_companions_count_large_baskets_exactly(spark, small_basket, tile_it
         best = [(other, -n) for n, other in shared[:3] if -n >= min_common]
         expected += [(item, at, other, n, n / len(own | holders[other])) for at, (other, n) in enumerate(best, 1)]
     baskets = spark.createDataFrame(entries, "basket bigint, item bigint")
-    assert tuples(top_companions(baskets, 3, min_common, small_basket, tile_items)) == expected
+    assert tuples(top_companions(baskets, 3, min_common, *limits)) == expected
+
+
+def test_twice_the_large_baskets_shuffle_twice_the_rows(spark, monkeypatch):
+    in_tiles, n_shuffled = cooccurrence._in_tiles, []
+
+    def counting(*arguments):
+        n_shuffled.append(in_tiles(*arguments).count())
+        return in_tiles(*arguments)
+
+    monkeypatch.setattr(cooccurrence, "_in_tiles", counting)
+    for n_baskets in (50, 100):
+        entries = spark.range(40 * n_baskets).selectExpr("id div 40 AS basket", "id % 40 AS item")
+        top_companions(entries, 3, small_basket=4, tile_items=20, tile_entries=100)
+    assert n_shuffled == [8_000, 16_000]
 
 
 def test_planted_clusters_are_found_whatever_the_partitioning(spark):
