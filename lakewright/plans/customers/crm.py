@@ -23,12 +23,14 @@ def latest_versions(events: DataFrame, columns: Sequence[str], *extras: Column)
     return keep_greatest(versions, ["crm_id"], VERSION_ORDER, *extras)
 
 
+def birth_date() -> Column:
+    return normalize_date(F.col("birth_date")).cast("date")
+
+
 def current_customers(events: DataFrame) -> DataFrame:
     """The silver CRM table: each live record's latest version, with a typed birth date."""
     live = drop_deleted(latest_versions(events, PROFILE_COLUMNS, F.min("updated_at").alias("created_at")))
-    return live.select("crm_id", "created_at", "updated_at", *PROFILE_COLUMNS).withColumn(
-        "birth_date", normalize_date(F.col("birth_date")).cast("date")
-    )
+    return live.select("crm_id", "created_at", "updated_at", *PROFILE_COLUMNS).withColumn("birth_date", birth_date())
 
 
 def segment_states(events: DataFrame) -> DataFrame:

@@ -1,43 +1,65 @@
 """A stored crosswalk that follows new CRM events, resolving again only the customers they can affect.
 
-Beside each record's unified id it keeps the contact keys and, for the CRM, the version that they came
-from. Deleted CRM records stay, without an id, so that a late event cannot revive them.
+Beside each record's unified id it keeps the contact keys and, for the CRM, its attributes and the
+version that they came from. An update stores only the records that changed. Deleted CRM records stay,
+without an id, so that a late event cannot revive them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.cleaning import first_label
+from lakewright.functions.cleaning import first_label, is_true
 from lakewright.functions.text import source_key
 from lakewright.operators.dedup import drop_deleted, small_groups
 from lakewright.operators.projection import union_all
 from lakewright.operators.skew import lookup
 from lakewright.plans.customers.contacts import CONTACT_KEYS, crm_records, f2_records, f3_records
 from lakewright.plans.customers.crm import VERSION_ORDER
-from lakewright.plans.customers.resolution import MAX_HOLDERS, UNIFIED_ID, match_groups, match_values, unify
-from lakewright.sources.versioned import PartitionedTable
+from lakewright.plans.customers.resolution import (
+    DIMENSION_ATTRIBUTES,
+    MAX_HOLDERS,
+    UNIFIED_ID,
+    first_attributes,
+    match_groups,
+    match_values,
+    unify,
+)
+from lakewright.sources.versioned import KeyedTable, Progress, Version
 from lakewright.workspace import materialize, materialize_counted
 
-_SCHEMA = (
-    f"record_key string, source string, {', '.join(f'{key} string' for key in CONTACT_KEYS)}, "
-    f"is_deleted boolean, updated_at timestamp_ntz, event_id bigint, {UNIFIED_ID} string"
+RECORD_SCHEMA = (
+    f"record_key string, source string, {', '.join(f'{name} string' for name in CONTACT_KEYS + DIMENSION_ATTRIBUTES)}, "
+    f"is_deleted boolean, updated_at timestamp_ntz, event_id bigint, {UNIFIED_ID} string, revision int"
 )
 _VALUE = ["value", "rule"]
 
 
-def _table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, folder, _SCHEMA)
+def record_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, RECORD_SCHEMA, ["record_key"], ["revision"])
 
 
 def read_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """The crosswalk as it is now. The frame keeps showing this version after later updates."""
-    return drop_deleted(_table(spark, folder).read()).select("record_key", UNIFIED_ID)
+    return drop_deleted(record_table(spark, folder).read()).select("record_key", UNIFIED_ID)
+
+
+def read_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's segment, city, birth date and gender as they are now."""
+    return first_attributes(drop_deleted(record_table(spark, folder).read()))
+
 
+def _revised(records: DataFrame, table: KeyedTable) -> DataFrame:
+    return records.withColumn("revision", F.lit(table.version().number + 1))
 
-def build_crosswalk(events: DataFrame, customers: DataFrame, accounts: DataFrame, folder: str) -> None:
+
+def build_crosswalk(
+    events: DataFrame, customers: DataFrame, accounts: DataFrame, folder: str, progress: Progress | None = None
+) -> Version:
     """Resolve all records from nothing and store the result."""
-    records = materialize(union_all([crm_records(events), f2_records(customers), f3_records(accounts)]), "records")
-    _table(events.sparkSession, folder).commit(records.join(unify(drop_deleted(records)), "record_key", "left"))
+    table = record_table(events.sparkSession, folder)
+    records = union_all([crm_records(events, DIMENSION_ATTRIBUTES), f2_records(customers), f3_records(accounts)])
+    records = materialize(records, "records")
+    return table.replace(_revised(records.join(unify(drop_deleted(records)), "record_key", "left"), table), progress)
 
 
 def _newer_versions(events: DataFrame, stored: DataFrame) -> DataFrame:
@@ -45,7 +67,7 @@ def _newer_versions(events: DataFrame, stored: DataFrame) -> DataFrame:
     mentioned = events.select(source_key(F.lit("f1"), F.col("crm_id")).alias("record_key")).distinct()
     version = F.struct(*VERSION_ORDER)
     known = stored.join(mentioned, "record_key", "left_semi").select("record_key", version.alias("known"))
-    arrivals = crm_records(events).join(known, "record_key", "left")
+    arrivals = crm_records(events, DIMENSION_ATTRIBUTES).join(known, "record_key", "left")
     return arrivals.where(F.col("known").isNull() | (version > F.col("known"))).drop("known")
 
 
@@ -58,29 +80,39 @@ def _holders(records: DataFrame, of: DataFrame) -> DataFrame:
     return lookup(match_values(drop_deleted(records), UNIFIED_ID), wanted, _VALUE, "left_semi")
 
 
-def apply_events(events: DataFrame, folder: str) -> bool:
-    """Apply CRM events to the stored crosswalk; returns false, having written nothing, if none is news.
+def _changed_records(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``arrivals``, and the stored records that they move to another customer, with their new ids.
 
     Links can only change at a value that a changed record had or has, and not even there if the value
     stays a placeholder through its unchanged holders alone. The customers of the other holders, and
     of the changed records, are resolved again; they may merge or split. All others keep their ids.
     """
-    table = _table(events.sparkSession, folder)
-    stored = table.read()
-    arrivals, n_arrivals = materialize_counted(_newer_versions(events, stored), "arrivals")
-    if not n_arrivals:
-        return False
     replaced, unchanged = (stored.join(arrivals, "record_key", how) for how in ("left_semi", "left_anti"))
-
+    replaced = materialize(replaced, "replaced")
     sharing = small_groups(_holders(unchanged, of=union_all([replaced, arrivals])), _VALUE, UNIFIED_ID, MAX_HOLDERS)
     affected = sharing.select(F.explode("members").alias(UNIFIED_ID)).union(replaced.select(UNIFIED_ID))
     affected = materialize(affected.distinct(), "affected")
     reopened = materialize(union_all([lookup(unchanged, affected, [UNIFIED_ID], "left_semi"), arrivals]), "reopened")
 
     groups = match_groups(_holders(union_all([unchanged, arrivals]), of=reopened))
-    resolved = reopened.drop(UNIFIED_ID).join(unify(drop_deleted(reopened), groups), "record_key", "left")
-    table.commit(resolved.unionByName(lookup(unchanged, affected, [UNIFIED_ID], "left_anti")))
-    return True
+    crosswalk = unify(drop_deleted(reopened), groups)
+    resolved = reopened.withColumnRenamed(UNIFIED_ID, "old_id").join(crosswalk, "record_key", "left")
+    return resolved.where(~is_true(F.col("old_id") == F.col(UNIFIED_ID))).drop("old_id")
+
+
+def apply_events(events: DataFrame, folder: str, progress: Progress | None = None) -> int:
+    """Apply CRM events to the stored crosswalk, and give the number of records written.
+
+    If no event is news, nothing is written but the ``progress``, if there is any.
+    """
+    table = record_table(events.sparkSession, folder)
+    stored = table.read()
+    arrivals, n_arrivals = materialize_counted(_newer_versions(events, stored), "arrivals")
+    if not n_arrivals and not progress:
+        return 0
+    changed = _changed_records(stored, arrivals) if n_arrivals else stored.limit(0)
+    table.compact()
+    return table.upsert(_revised(changed, table), progress).n_written
 
 
 def compare_crosswalks(old: DataFrame, new: DataFrame) -> DataFrame:

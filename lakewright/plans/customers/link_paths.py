@@ -13,13 +13,14 @@ from lakewright.operators.graphs import breadth_first
 from lakewright.operators.projection import union_all
 from lakewright.operators.skew import lookup
 from lakewright.plans.customers.resolution import UNIFIED_ID, match_groups, match_values, rule_name, unify
-from lakewright.workspace import materialize_counted
+from lakewright.workspace import materialize, materialize_counted
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A customer of this many records takes a task a few seconds and a few hundred megabytes to search.
 RECORDS_PER_TASK = 250_000
 GROUPS_PER_BATCH = 50_000
+JOINED_HOPS = 2
 
 _STEPS = pa.schema(
     {"node": pa.string(), "origin": pa.string(), "hops": pa.int32(), "via": pa.string(), "rule": pa.int32()}
@@ -45,27 +46,28 @@ def _search(groups: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(steps, _STEPS)
 
 
-def _search_by_joins(groups: DataFrame, customers: DataFrame) -> DataFrame:
+def _search_by_joins(groups: DataFrame, customers: DataFrame, max_hops: int | None = None) -> DataFrame:
     links = groups.select("rule", F.explode("members").alias("node"), "members")
     edges = links.select("node", F.explode(F.array_remove("members", F.col("node"))).alias("neighbour"), "rule")
-    return breadth_first(edges, customers.select(F.col(UNIFIED_ID).alias("node"))).where(F.col("hops") > 0)
+    return breadth_first(edges, customers.select(F.col(UNIFIED_ID).alias("node")), max_hops)
 
 
 def link_paths(records: DataFrame, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
     """Each record's ``hops`` from its unified id, and the record and rule of the last link on the way.
 
-    Customers are independent and nearly all tiny, so tasks search batches of them, to any depth, in one
-    shuffle. A customer too large for a task is searched by joins, one per hop.
+    Joins find the first hops, where nearly all customers end. A long chain would take a job per hop, so tasks
+    search batches of the deeper customers instead, in one shuffle; only one too large for a task goes on by joins.
     """
     groups, n_groups = materialize_counted(match_groups(match_values(records)).drop("value"), "groups")
     crosswalk = unify(records, groups)
-    large, n_large = materialize_counted(
-        crosswalk.groupBy(UNIFIED_ID).count().where(F.col("count") > records_per_task), "large-customers"
-    )
-    origins = crosswalk.where(F.col("record_key") == F.col(UNIFIED_ID)).toDF("node", "origin")
-    found = [origins.withColumn("hops", F.lit(0))]
+    near = _search_by_joins(groups, crosswalk, JOINED_HOPS)
+    unreached = crosswalk.join(near.select(F.col("node").alias("record_key")), "record_key", "left_anti")
+    deep = materialize(unreached.groupBy(UNIFIED_ID).count(), "deep-customers")
+    large, n_large = materialize_counted(deep.where(F.col("count") > records_per_task), "large-customers")
 
-    groups = groups.withColumn("record_key", F.col("members")[0]).join(crosswalk, "record_key").drop("record_key")
+    groups = groups.withColumn("record_key", F.col("members")[0])
+    groups = groups.join(lookup(crosswalk, deep, [UNIFIED_ID], "left_semi"), "record_key").drop("record_key")
+    found = []
     if n_large:
         found.append(_search_by_joins(lookup(groups, large, [UNIFIED_ID], "left_semi"), large))
         groups = lookup(groups, large, [UNIFIED_ID], "left_anti")
@@ -73,7 +75,7 @@ def link_paths(records: DataFrame, records_per_task: int = RECORDS_PER_TASK) ->
     batches = groups.withColumn("batch", F.pmod(F.xxhash64(UNIFIED_ID), F.lit(n_batches))).groupBy("batch")
     found.append(batches.applyInArrow(_search, from_arrow_schema(_STEPS)))
 
-    return union_all(found).select(
+    return near.unionByName(union_all(found).where(F.col("hops") > JOINED_HOPS)).select(
         F.col("node").alias("record_key"),
         F.col("origin").alias(UNIFIED_ID),
         "hops",

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.text import source_key
-from lakewright.operators.components import merge_overlapping
+from lakewright.operators.components import LINKS_PER_TASK, merge_overlapping
 from lakewright.operators.dedup import small_groups
 from lakewright.operators.skew import lookup
 from lakewright.plans.customers.contacts import CONTACT_KEYS
-from lakewright.plans.customers.crm import latest_versions
+from lakewright.plans.customers.crm import birth_date, latest_versions
 from lakewright.sources.sinks import replace_parquet
 from lakewright.workspace import materialize, measured, together
 
@@ -31,6 +31,8 @@ MAX_HOLDERS = 20
 
 # The columns of a golden record that only the CRM has.
 CRM_ATTRIBUTES = ("segment", "city")
+# What the gold layer knows of a customer.
+DIMENSION_ATTRIBUTES = (*CRM_ATTRIBUTES, "birth_date", "gender")
 
 
 class Resolution(NamedTuple):
@@ -60,11 +62,11 @@ def placeholders(records: DataFrame) -> DataFrame:
     return holders.where(F.col("n_records") > MAX_HOLDERS).withColumn("rule", rule_name(F.col("rule")))
 
 
-def unify(records: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def unify(records: DataFrame, groups: DataFrame | None = None, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The stored crosswalk from each ``record_key`` to its unified id, by the records' match ``groups``."""
     if groups is None:
         groups = match_groups(match_values(records))
-    components = merge_overlapping(records.select(F.col("record_key").alias("node")), groups)
+    components = merge_overlapping(records.select(F.col("record_key").alias("node")), groups, links_per_task)
     return materialize(components.toDF("record_key", UNIFIED_ID), "crosswalk")
 
 
@@ -76,14 +78,14 @@ def with_group_sizes(crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def resolve_customers(records: DataFrame, output: str) -> Resolution:
+def resolve_customers(records: DataFrame, output: str, links_per_task: int = LINKS_PER_TASK) -> Resolution:
     """Write ``output/crosswalk``, and ``output/placeholders`` for the data stewards to follow up."""
     records = materialize(records, "records")
     ignored, seen = measured(placeholders(records), n_values=F.count("*"))
     resolution = Resolution(
         *together(
             records.sparkSession,
-            lambda: replace_parquet(with_group_sizes(unify(records)), f"{output}/crosswalk"),
+            lambda: replace_parquet(with_group_sizes(unify(records, None, links_per_task)), f"{output}/crosswalk"),
             lambda: replace_parquet(ignored, f"{output}/placeholders"),
         )
     )
@@ -96,11 +98,17 @@ def _first_value(name: str) -> Column:
     return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("record_key"))).alias(name)
 
 
+def first_attributes(records: DataFrame) -> DataFrame:
+    """One row per unified id of ``records``, with each of the ``DIMENSION_ATTRIBUTES`` chosen on its own."""
+    typed = records.withColumn("birth_date", birth_date())
+    return typed.groupBy(UNIFIED_ID).agg(*map(_first_value, DIMENSION_ATTRIBUTES))
+
+
 def customer_attributes(events: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Each customer's segment and city from CRM events: the part of the golden record that marts need."""
+    """Each customer's segment, city, birth date and gender from CRM events."""
     record_key = source_key(F.lit("f1"), F.col("crm_id"))
-    profiles = latest_versions(events, CRM_ATTRIBUTES).withColumn("record_key", record_key)
-    return crosswalk.join(profiles, "record_key", "left").groupBy(UNIFIED_ID).agg(*map(_first_value, CRM_ATTRIBUTES))
+    profiles = latest_versions(events, DIMENSION_ATTRIBUTES).withColumn("record_key", record_key)
+    return first_attributes(crosswalk.join(profiles, "record_key", "left"))
 
 
 def golden_records(records: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_a_chain_of_handed_on_contacts_is_one_customer_at_any_length(spark, tmp_
 
 
 def test_customers_too_large_for_a_task_get_the_same_paths(spark, odd_dir):
-    paths = link_paths(read_records(spark, odd_dir), records_per_task=3)
+    paths = link_paths(read_records(spark, odd_dir), records_per_task=0)
     assert_same_rows(paths, run_sql(CUSTOMER_LINK_PATHS, odd_dir))
 
 
@@ -75,6 +75,21 @@ def test_applying_random_events_equals_resolving_from_nothing(spark, tmp_path, s
     assert all_files(folder) == before
 
 
+def test_an_update_writes_only_the_records_that_it_changes(spark, tmp_path):
+    customers = [{"customer_id": n, "email": f"{n // 2}@mail.example"} for n in range(400)]
+    events = [event(1, "A", email="7@mail.example"), event(2, "A", "2024-02-01", email="9@mail.example")]
+    data_dir = write_tables(tmp_path, crm_events=events, f2_customers=customers)
+    arrived, *others = read_tables(spark, data_dir, *CUSTOMER_TABLES)
+    folder = str(tmp_path / "crosswalk")
+    assert incremental.build_crosswalk(arrived.where("event_id = 1"), *others, folder).n_written == 401
+    assert incremental.apply_events(arrived, folder) == 5
+
+
+def test_resolving_on_the_cluster_alone_gives_the_same_customers(spark, odd_dir, tmp_path):
+    resolved = resolution.resolve_customers(read_records(spark, odd_dir), str(tmp_path), links_per_task=0)
+    assert_same_rows(resolved.crosswalk, run_sql(CUSTOMER_RESOLVE, odd_dir))
+
+
 def review_tables(spark, data_dir):
     return read_tables(spark, data_dir, "match_reviews", "crm_events", "f2_customers")
 
@@ -140,12 +155,12 @@ def test_a_second_extract_asks_only_for_the_pages_that_failed(spark, tmp_path):
         body = json.dumps({"n_pages": n_pages, "customers": [{"event_id": window[0] + number}, {"event_id": 0}]})
         return [*((url, n, 429, None) for n in range(n_refusals)), (url, n_refusals, 200, body)]
 
-    def extract(answers: list[tuple]) -> tuple[list, list]:
+    def extract(answers: list[tuple]) -> list:
         recordings = spark.createDataFrame(answers, "url string, response_id bigint, http_status int, body string")
         transport, policy = recorded_transport(recordings, ["url"]), RetryPolicy(retries=2, wait_seconds=0)
         found = crm_api.extract_changes(windows, "https://crm.example", str(tmp_path), transport, policy)
-        return tuples(found.events.select("event_id")), tuples(found.failed_requests.select("attempts", "http_status"))
+        return tuples(found.select("event_id"))
 
-    first_answers = page((0, 3600), 1, 2, 2) + page((0, 3600), 2, 2, 3) + page((3600, 5400), 1, 1, 0)
-    assert extract(first_answers) == ([(0,), (1,), (3601,)], [(3, 429)])
-    assert extract(page((0, 3600), 2, 2, 0)) == ([(0,), (1,), (2,), (3601,)], [])
+    with pytest.raises(ConnectionError, match="1 pages"):
+        extract(page((0, 3600), 1, 2, 2) + page((0, 3600), 2, 2, 3) + page((3600, 5400), 1, 1, 0))
+    assert extract(page((0, 3600), 2, 2, 0)) == [(0,), (1,), (2,), (3601,)]
