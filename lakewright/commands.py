@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from lakewright.functions.dates import moment_literal
 from lakewright.plans.changes import f2
 from lakewright.plans.customers import crm_api
-from lakewright.plans.governance.lineage import read_log
+from lakewright.plans.governance import gold_views, masking
+from lakewright.plans.governance.lineage import LakeRun, read_log
+from lakewright.plans.landing.bronze import load_csv_files
 from lakewright.plans.landing.diagnosis import diagnose
 from lakewright.plans.payments import publishing, summary
+from lakewright.plans.sales import bronze as lake_bronze
 from lakewright.plans.sales import gold, lakehouse, refresh
 from lakewright.plans.stations import feed
 from lakewright.plans.stations import history as station_history
@@ -24,7 +27,7 @@ from lakewright.sources.replica import JdbcReplica, ParquetReplica
 from lakewright.sources.sinks import append_parquet, replace_parquet
 from lakewright.sources.tables import SCHEMAS
 from lakewright.sources.web import http_transport
-from lakewright.streaming.changes import stream_to_bronze
+from lakewright.streaming.changes import LOGS, stream_to_bronze
 from lakewright.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
@@ -41,6 +44,11 @@ def profile_landing(spark: SparkSession, landing: str, output: str) -> DataFrame
     return replace_parquet(diagnosis.columns, f"{output}/columns")
 
 
+def load_csv(spark: SparkSession, landing: str, bronze: str, strict: bool = False) -> DataFrame:
+    """Load every landed CSV file as whole records into BRONZE/records, and faulty ones into BRONZE/quarantine."""
+    return load_csv_files(spark, landing, bronze, strict)
+
+
 def publish_summary(spark: SparkSession, landing: str, output: str, table: str, strict: bool = False) -> DataFrame:
     """Turn landed payment CSV files into a SQL table of total, count and mean per merchant and date."""
     return publishing.publish_summary(spark, landing, output, table, strict).summary
@@ -75,9 +83,10 @@ def load_stations(
     strict: bool = False,
     run_id: str | None = None,
     table: str | None = None,
+    rows_per_file: int = 0,
 ) -> DataFrame:
     """Append landed station snapshots to the dated history, and publish it if a table is named."""
-    rows = station_history.load_snapshots(spark, snapshots, history, zone, strict, run_id)
+    rows = station_history.load_snapshots(spark, snapshots, history, zone, strict, run_id, rows_per_file or None)
     if table:
         station_history.publish_history(spark, history, table)
     return rows
@@ -90,9 +99,9 @@ def backfill_stations(
     station_history.backfill(feed.read_snapshots(spark, snapshots), history, first, last, zone)
 
 
-def compact_stations(spark: SparkSession, history: str, output: str) -> DataFrame:
+def compact_stations(spark: SparkSession, history: str, output: str, rows_per_file: int = 0) -> DataFrame:
     """Write a copy of the history with one row per report and one file per date."""
-    return station_history.compact_history(station_history.read_history(spark, history), output)
+    return station_history.compact_history(station_history.read_history(spark, history), output, rows_per_file or None)
 
 
 def extract_replica(
@@ -102,19 +111,24 @@ def extract_replica(
     start: datetime,
     end: datetime,
     columns: str = ",".join(f2.TRANSACTION_COLUMNS),
+    lake: str | None = None,
 ) -> DataFrame:
-    """Copy a period of F2's sales to bronze, from a JDBC URL or a folder of exported tables."""
+    """Copy a period of F2's sales to bronze, from a JDBC URL or a folder of exported tables; log it in a lake."""
     replica = JdbcReplica(spark, source) if source.startswith("jdbc:") else ParquetReplica(spark, source)
-    return f2.extract_period(replica, bronze, start, end, columns.split(","))
+    if not lake:
+        return f2.extract_period(replica, bronze, start, end, columns.split(","))
+    with LakeRun(spark, lake, "replica_extract") as run:
+        rows = f2.extract_period(replica, bronze, start, end, columns.split(","))
+        inputs = ["source/f2_transactions", "source/f2_products"]
+        run.record(bronze.removeprefix(f"{run.root}/"), inputs, rows.schema, rows.count())
+        return rows
 
 
 def extract_crm(spark: SparkSession, url: str, cache: str, events: str, start: datetime, end: datetime) -> None:
     """Append the customers that changed in a period to a folder of CRM events, once all pages are there."""
     windows = crm_api.time_windows(spark, start, end, timedelta(hours=1))
-    extract = crm_api.extract_changes(windows, url, cache, http_transport())
-    if n_failed := extract.failed_requests.count():
-        raise ConnectionError(f"{n_failed} pages could not be fetched; a rerun asks only for those")
-    append_parquet(extract.events, events, run_id=f"{start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}")
+    changes = crm_api.extract_changes(windows, url, cache, http_transport())
+    append_parquet(changes, events, run_id=f"{start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}")
 
 
 def land_bronze(
@@ -134,11 +148,26 @@ def build_marts(spark: SparkSession, root: str, schema: str, as_of: date) -> Non
     gold.build_marts(spark, root, schema, str(as_of))
 
 
-def refresh_lakehouse(spark: SparkSession, sources: str, root: str, schema: str, until: str | None = None) -> DataFrame:
-    """Carry the changes received since the last run through silver to the SQL view SCHEMA.daily_status."""
-    if not refresh.refresh_lakehouse(spark, sources, root, until):
-        log.info("no changes have been received since the last run")
-    return refresh.gold_table(spark, root).show_as(f"{schema}.daily_status")
+def refresh_lakehouse(
+    spark: SparkSession, root: str, schema: str, sources: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Carry new bronze files through silver to the marts and the star, after landing the logs of any sources named."""
+    if sources:
+        lake_bronze.land_sources(spark, sources, root, list(LOGS))
+    if not refresh.refresh_lakehouse(spark, root, schema, until):
+        log.info("no changes have landed since the last run")
+    return refresh.status_table(spark, root).show_as(f"{schema}.daily_status")
+
+
+def rebuild_lakehouse(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Build silver and the daily sales mart anew from the lake's bronze alone, as after a change of rules."""
+    return lakehouse.build_from_bronze(spark, root, schema)
+
+
+def mask_gold(spark: SparkSession, root: str, schema: str) -> None:
+    """Give each user group its view SCHEMA.sales_for_GROUP of the star."""
+    secret = masking.supplied_secret(spark)
+    gold_views.publish_gold_views(spark, schema, gold_views.SALES_POLICY, secret, f"{root}/gold/tokens")
 
 
 def lineage(spark: SparkSession, root: str) -> DataFrame:

@@ -55,11 +55,18 @@ class LakeRun:
         return self._store(name, rows, inputs, replace_parquet)
 
     def publish(
-        self, name: str, rows: DataFrame, inputs: Sequence[str], schema: str, partition_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        inputs: Sequence[str],
+        schema: str,
+        partition_by: str | None = None,
+        only: DataFrame | None = None,
     ) -> DataFrame:
-        """``write`` a table such as ``gold/sales``, and declare it as the SQL table ``sales`` of a schema."""
+        """Write a table such as ``gold/sales``, or ``only`` some partitions, as the SQL table ``sales`` of a schema."""
         table = f"{schema}.{name.rpartition('/')[2]}"
-        return self._store(name, rows, inputs, partial(publish_table, table=table, partition_by=partition_by))
+        sink = partial(publish_table, table=table, partition_by=partition_by, only=only)
+        return self._store(name, rows, inputs, sink)
 
     def _store(self, name: str, rows: DataFrame, inputs: Sequence[str], sink: Callable[..., DataFrame]) -> DataFrame:
         counted, seen = measured(rows, n_rows=F.count("*"))

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from lakewright.operators.dedup import drop_deleted
 from lakewright.operators.projection import union_all
 from lakewright.plans.customers.crm import PROFILE_COLUMNS, latest_versions
-from lakewright.plans.governance import lineage, masking
+from lakewright.plans.governance import gold_views, lineage, masking
 from lakewright.plans.governance.statistics import record_statistics
-from lakewright.plans.sales.lakehouse import SOURCE_TABLES, build_lakehouse
+from lakewright.plans.sales.bronze import SOURCE_TABLES
+from lakewright.plans.sales.lakehouse import build_lakehouse
+from lakewright.plans.sales.queries import AS_OF
+from lakewright.plans.sales.refresh import refresh_lakehouse
+from lakewright.plans.sales.star import build_scratch_star
 from lakewright.sources.tables import read_table, read_tables
 from lakewright.workspace import scratch_folder, scratch_schema
 
@@ -26,6 +30,17 @@ def crm_masked_views(spark: SparkSession, data_dir: str, secret: str | None = No
     return union_all(view.select(F.lit(group).alias("user_group"), "*") for group, view in views.items())
 
 
+def gold_masked_views(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The gold sales as each user group sees them through its view of the star."""
+    secret = secret or masking.supplied_secret(spark)
+    schema, folder = build_scratch_star(spark, data_dir, AS_OF), scratch_folder(spark, "tokens")
+    views = gold_views.publish_gold_views(spark, schema, gold_views.SALES_POLICY, secret, folder)
+    return union_all(view.withColumn("user_group", F.lit(group)) for group, view in views.items()).select(
+        *("user_group", "source", "source_txn_id", "txn_date", "customer_unified_id", "customer_token", "segment"),
+        *("product_unified_id", "category_key", "channel", "status", "quantity", "net_amount", "amount_band"),
+    )
+
+
 def payment_instruments_mask(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Card and account numbers, masked for display and with a token that shows who shares one."""
     customers, accounts = read_tables(spark, data_dir, "f2_customers", "f3_accounts")
@@ -40,10 +55,12 @@ def catalog_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_lineage_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table that a full build of the lake wrote, with its inputs, schema, rows and first sources."""
-    root = scratch_folder(spark, "lake")
-    build_lakehouse(spark, data_dir, root, scratch_schema("gold"))
+    """Each table that a landing, a full build and a refresh wrote, with the run, inputs, schema, rows and sources."""
+    root, schema = scratch_folder(spark, "lake"), scratch_schema("gold")
+    build_lakehouse(spark, data_dir, root, schema, until=AS_OF)
+    refresh_lakehouse(spark, root, schema)
     log = lineage.read_log(spark, root)
+    runs = ("run_id", "job", "started_at", "finished_at", "outcome")
     return log.join(lineage.trace_sources(log), "table_name", "left").select(
-        "job", "outcome", "table_name", "inputs", "sources", "schema_version", "table_schema", "n_rows"
+        *runs, "table_name", "inputs", "sources", "schema_version", "table_schema", "n_rows"
     )

@@ -3,29 +3,37 @@
 from pyspark.sql import SparkSession
 
 from lakewright.plans.customers.crm import segment_history
-from lakewright.plans.customers.resolution import customer_attributes
+from lakewright.plans.customers.incremental import read_attributes
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.patterns.behaviour import buying_features
+from lakewright.plans.sales.bronze import bronze_name, read_changes, source_tables
 from lakewright.plans.sales.marts import revenue_by_segment, revenue_cube
-from lakewright.plans.sales.silver import CRM_EVENTS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS, read_silver
+from lakewright.plans.sales.silver import CUSTOMERS, PRODUCT_CROSSWALK, TRANSACTIONS, read_silver
 from lakewright.plans.sales.star import build_star
 
+CRM_EVENTS = bronze_name("crm_events")
+
+
+def build_lake_star(spark: SparkSession, root: str, schema: str, as_of: str) -> None:
+    """Publish the star schema of the lake's silver tables, with the customers' ages on ``as_of``."""
+    build_star(read_silver(spark, root), read_attributes(spark, f"{root}/{CUSTOMERS}"), root, schema, as_of)
+
 
 def build_marts(spark: SparkSession, root: str, schema: str, as_of: str) -> None:
     """Publish the star schema, the revenue marts, the segment history and the customer features in ``schema``.
 
-    ``as_of`` is the date up to which the features count purchases.
+    ``as_of`` is the date of the customers' ages, and up to which the features count purchases.
     """
-    silver, events = read_silver(spark, root), spark.read.parquet(f"{root}/{CRM_EVENTS}")
-    sales, customers, products = silver
-    build_star(silver, customer_attributes(events, customers), root, schema)
+    sales, customers, products = read_silver(spark, root)
+    (events,) = source_tables(read_changes(spark, root), root, ["crm_events"])
+    build_lake_star(spark, root, schema, as_of)
     with LakeRun(spark, root, "marts") as run:
         by_segment = revenue_by_segment(sales, customers, events)
         marts = {
             "revenue_cube": (revenue_cube(sales, products), [TRANSACTIONS, PRODUCT_CROSSWALK]),
-            "revenue_by_segment": (by_segment, [TRANSACTIONS, CUSTOMER_CROSSWALK, CRM_EVENTS]),
+            "revenue_by_segment": (by_segment, [TRANSACTIONS, CUSTOMERS, CRM_EVENTS]),
             "segment_history": (segment_history(events), [CRM_EVENTS]),
-            "customer_features": (buying_features(sales, customers, as_of), [TRANSACTIONS, CUSTOMER_CROSSWALK]),
+            "customer_features": (buying_features(sales, customers, as_of), [TRANSACTIONS, CUSTOMERS]),
         }
         for name, (rows, inputs) in marts.items():
             run.publish(f"gold/{name}", rows, inputs, schema)

@@ -1,24 +1,23 @@
 """The full build of the lakehouse: the CRM and both sales systems, through bronze and silver to gold.
 
-Every table is replaced as a whole from the layer below it, so after a stop in any layer a rerun gives
-the same tables. Each layer is read back from storage, which also cuts the lineage between them.
+Every silver and gold table is replaced as a whole from the layer below it, so after a stop in any layer a
+rerun gives the same tables. Each layer is read back from storage, which also cuts the lineage between them.
 """
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewright.functions.money import count_total, money_total
 from lakewright.operators.checks import require_same_totals
-from lakewright.plans.changes import f3
-from lakewright.plans.customers.contacts import CUSTOMER_TABLES, live_records
-from lakewright.plans.customers.crm import current_customers
-from lakewright.plans.customers.resolution import CRM_ATTRIBUTES, unify
+from lakewright.operators.skew import gather_partitions
+from lakewright.plans.changes.f3 import judge_messages
+from lakewright.plans.customers.contacts import CUSTOMER_TABLES
+from lakewright.plans.customers.incremental import RECORD_SCHEMA, build_crosswalk
 from lakewright.plans.governance.lineage import LakeRun
+from lakewright.plans.sales import silver
+from lakewright.plans.sales.bronze import bronze_name, land_sources, read_changes, source_tables
 from lakewright.plans.sales.marts import daily_sales
 from lakewright.plans.sales.products import PRODUCT_TABLES, unified_catalog, unify_products
-from lakewright.plans.sales.silver import CRM_EVENTS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS
 from lakewright.plans.sales.transactions import (
     TRANSACTION_TABLES,
     attach_keys,
@@ -26,73 +25,67 @@ from lakewright.plans.sales.transactions import (
     control_totals,
     is_paid,
 )
-from lakewright.sources.tables import table_path
-from lakewright.workspace import materialize, together
-
-SOURCE_TABLES = (*CUSTOMER_TABLES, *PRODUCT_TABLES, *TRANSACTION_TABLES)
-
-
-def _bronze(run: LakeRun, sources: str, names: tuple[str, ...]) -> Mapping[str, DataFrame]:
-    """Copy source tables unchanged, with whatever columns they have, and give them by their lake name."""
-
-    def copy(name: str) -> DataFrame:
-        return run.write(f"bronze/{name}", run.spark.read.parquet(table_path(sources, name)), [f"source/{name}"])
-
-    copies = together(run.spark, *(partial(copy, name) for name in names))
-    return {f"bronze/{name}": rows for name, rows in zip(names, copies, strict=True)}
-
-
-def _silver_customers(run: LakeRun, sources: str) -> DataFrame:
-    bronze = _bronze(run, sources, CUSTOMER_TABLES)
+from lakewright.workspace import materialize, measured, together
 
-    def crosswalk() -> DataFrame:
-        records = run.write("silver/customers", live_records(*bronze.values(), CRM_ATTRIBUTES), list(bronze))
-        return run.write(CUSTOMER_CROSSWALK, unify(records), ["silver/customers"])
+DAILY_SALES = "gold/daily_sales"
+MART_INPUTS = (silver.TRANSACTIONS, silver.CUSTOMERS, silver.PRODUCT_CROSSWALK)
 
-    def crm_profiles() -> DataFrame:
-        return run.write("silver/crm_customers", current_customers(bronze[CRM_EVENTS]), [CRM_EVENTS])
 
-    return together(run.spark, crosswalk, crm_profiles)[0]
+def _load_customers(run: LakeRun, changes: DataFrame, batch: int) -> None:
+    tables = source_tables(changes, run.root, CUSTOMER_TABLES)
+    written = build_crosswalk(*tables, f"{run.root}/{silver.CUSTOMERS}", {"batch": batch})
+    run.record(silver.CUSTOMERS, list(map(bronze_name, CUSTOMER_TABLES)), RECORD_SCHEMA, written.n_written)
 
 
-def _silver_products(run: LakeRun, sources: str) -> tuple[DataFrame, DataFrame]:
-    bronze = _bronze(run, sources, PRODUCT_TABLES)
-    crosswalk = run.write(PRODUCT_CROSSWALK, unify_products(*bronze.values()), list(bronze))
-    return crosswalk, run.write("silver/products", unified_catalog(crosswalk), [PRODUCT_CROSSWALK])
+def _load_products(run: LakeRun, changes: DataFrame) -> None:
+    listings = unify_products(*source_tables(changes, run.root, PRODUCT_TABLES))
+    crosswalk = run.write(silver.PRODUCT_CROSSWALK, listings, list(map(bronze_name, PRODUCT_TABLES)))
+    run.write(silver.PRODUCTS, unified_catalog(crosswalk), [silver.PRODUCT_CROSSWALK])
 
 
-def _silver_transactions(run: LakeRun, sources: str) -> DataFrame:
-    bronze = _bronze(run, sources, TRANSACTION_TABLES)
-    snapshot, changes, messages = bronze.values()
-    judged = materialize(f3.judge_messages(messages), "messages")
-    transactions, _ = together(
-        run.spark,
-        lambda: run.write(TRANSACTIONS, conform_transactions(snapshot, changes, judged), list(bronze)),
-        lambda: run.write("silver/f3_dead_letters", f3.dead_letters(judged).distinct(), ["bronze/f3_messages"]),
+def checked_daily_sales(tables: silver.Silver) -> DataFrame:
+    """The mart of some silver transactions, staged for a write by date. Fails unless its totals are theirs."""
+    mart, seen = measured(
+        daily_sales(attach_keys(*tables), unified_catalog(tables.products)),
+        n_transactions=count_total("n_transactions"),
+        net_amount=money_total("net_amount"),
     )
-    return transactions
+    staged, expected = together(
+        mart.sparkSession,
+        lambda: materialize(mart, "mart"),
+        lambda: control_totals(tables.transactions.where(is_paid())),
+    )
+    require_same_totals("daily sales mart", expected, seen.get)
+    return gather_partitions(staged, "txn_date")
 
 
-def build_lakehouse(spark: SparkSession, sources: str, root: str, schema: str) -> DataFrame:
-    """Build the lake under ``root`` from the raw tables in ``sources``, and give ``schema.daily_sales``."""
+def build_from_bronze(spark: SparkSession, root: str, schema: str, until: str | None = None) -> DataFrame:
+    """Build silver and ``schema.daily_sales`` from what the lake's bronze received before ``until``."""
     with LakeRun(spark, root, "full_build") as run:
-        customers, (products, catalog), transactions = together(
-            spark,
-            lambda: _silver_customers(run, sources),
-            lambda: _silver_products(run, sources),
-            lambda: _silver_transactions(run, sources),
-        )
-        keyed = run.write(
-            "silver/keyed_transactions",
-            attach_keys(transactions, customers, products),
-            [TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK],
-        )
-        mart_inputs = ["silver/keyed_transactions", "silver/products"]
-        mart, expected = together(
+        ledger, landed = silver.bronze_ledger(spark, root), read_changes(spark, root)
+        batch = ledger.open_batch(landed, until, afresh=True)
+        changes = batch.of(landed, F.col("received_at"))
+        together(
             spark,
-            lambda: run.publish("gold/daily_sales", daily_sales(keyed, catalog), mart_inputs, schema),
-            lambda: control_totals(transactions.where(is_paid())),
+            lambda: _load_customers(run, changes, batch.number),
+            lambda: _load_products(run, changes),
+            lambda: silver.load_transactions(run, changes, batch.number, afresh=True),
         )
-        found = mart.agg(count_total("n_transactions"), money_total("net_amount")).first().asDict()
-        require_same_totals("daily sales mart", expected, found)
+        checked = checked_daily_sales(silver.read_silver(spark, root))
+        mart = run.publish(DAILY_SALES, checked, MART_INPUTS, schema, "txn_date")
+        ledger.finish(batch)
         return mart
+
+
+def build_lakehouse(spark: SparkSession, sources: str, root: str, schema: str, until: str | None = None) -> DataFrame:
+    """Land the raw tables in ``sources``, build the lake under ``root``, and give ``schema.daily_sales``."""
+    land_sources(spark, sources, root)
+    return build_from_bronze(spark, root, schema, until)
+
+
+def replay_transactions(spark: SparkSession, root: str, name: str = "silver/replayed_transactions") -> DataFrame:
+    """Write what today's rules make of a lake's bronze beside its live transactions, asking no source."""
+    with LakeRun(spark, root, "bronze_replay") as run:
+        snapshot, log, messages = source_tables(read_changes(spark, root), root, TRANSACTION_TABLES)
+        sales = conform_transactions(snapshot, log, judge_messages(messages))
+        return run.write(name, sales, list(map(bronze_name, TRANSACTION_TABLES)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.dates import SECONDS_PER_HOUR, month_start, time_block
-from lakewright.functions.money import count_total, money_total
+from lakewright.functions.money import TOTAL, count_total, money_total
 from lakewright.functions.text import source_key
 from lakewright.operators.sequences import as_of
 from lakewright.operators.skew import lookup
@@ -12,6 +12,7 @@ from lakewright.plans.customers.crm import segment_states
 from lakewright.plans.customers.resolution import UNIFIED_ID
 from lakewright.plans.sales.products import PRODUCT_ID
 from lakewright.plans.sales.transactions import is_paid, with_customer, with_product
+from lakewright.sources.catalog import quoted
 from lakewright.workspace import materialize
 
 
@@ -23,14 +24,54 @@ def _sums() -> list[Column]:
     return [count_total("quantity"), money_total("net_amount")]
 
 
+def sales_measures(paid: DataFrame, *keys: str) -> DataFrame:
+    """Transactions, distinct customers and products, quantity and net amount per group.
+
+    Two distinct counts would send every sale through the shuffle three times. Instead sales are summed per
+    customer first, and carry their set of products, which the catalog bounds.
+    """
+    products = F.collect_set(PRODUCT_ID).alias("products")
+    buyers = paid.groupBy(*keys, UNIFIED_ID).agg(_n_transactions(), *_sums(), products)
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    once = {name: F.when(is_first, F.col(name)) for name in (UNIFIED_ID, "n_transactions", "quantity", "net_amount")}
+    return (
+        buyers.select("*", F.posexplode_outer("products").alias("place", PRODUCT_ID))
+        .withColumns(once)
+        .groupBy(*keys)
+        .agg(
+            count_total("n_transactions"),
+            F.count(UNIFIED_ID).alias("n_customers"),
+            F.size(F.collect_set(PRODUCT_ID)).cast("bigint").alias("n_products"),
+            *_sums(),
+        )
+    )
+
+
 def daily_sales(keyed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Paid sales per day and category. Someone who buys in both systems is one customer."""
-    paid = lookup(keyed.where(is_paid()), catalog.select(PRODUCT_ID, "category_key"), [PRODUCT_ID])
-    return paid.groupBy("txn_date", F.col("category_key").alias("category")).agg(
-        _n_transactions(),
-        F.count_distinct(UNIFIED_ID).alias("n_customers"),
-        F.count_distinct(PRODUCT_ID).alias("n_products"),
-        *_sums(),
+    categories = catalog.select(PRODUCT_ID, F.col("category_key").alias("category"))
+    return sales_measures(lookup(keyed.where(is_paid()), categories, [PRODUCT_ID]), "txn_date", "category")
+
+
+def demographics(transactions: DataFrame, customers: DataFrame, schema: str) -> DataFrame:
+    """Customers and paid sales by decade of age, gender and city, from the published ``schema.dim_customer``.
+
+    Sales are summed per buyer before they meet the dimension. Those without a known buyer fall in the null group.
+    """
+    accounts = transactions.where(is_paid()).groupBy("source", "source_customer_id")
+    accounts = accounts.agg(_n_transactions(), money_total("net_amount"))
+    buyers = with_customer(accounts, customers, UNIFIED_ID, store_rows=True).groupBy(UNIFIED_ID)
+    return transactions.sparkSession.sql(
+        f"""
+        SELECT age - age % 10 AS age_band, gender, city,
+            count(c.{UNIFIED_ID}) AS n_customers, count(b.{UNIFIED_ID}) AS n_buyers,
+            coalesce(sum(n_transactions), 0) AS n_transactions,
+            CAST(coalesce(sum(net_amount), 0) AS {TOTAL}) AS net_amount
+        FROM (SELECT * FROM {quoted(schema)}.dim_customer WHERE {UNIFIED_ID} IS NOT NULL) c
+        FULL JOIN {{buyers}} b ON c.{UNIFIED_ID} = b.{UNIFIED_ID}
+        GROUP BY ALL
+        """,
+        buyers=buyers.agg(count_total("n_transactions"), money_total("net_amount")),
     )
 
 

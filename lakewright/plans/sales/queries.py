@@ -1,10 +1,15 @@
 """The sales jobs over a folder of raw tables. What they write goes to scratch folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakewright.operators.projection import union_all
 from lakewright.plans.customers.contacts import read_records
 from lakewright.plans.customers.resolution import customer_attributes, unify
-from lakewright.plans.sales import marts, products, refresh, star, transactions
+from lakewright.plans.sales import gold, marts, products, refresh, star, transactions
+from lakewright.plans.sales.bronze import land_sources
 from lakewright.plans.sales.lakehouse import build_lakehouse
 from lakewright.plans.sales.silver import build_silver
 from lakewright.sources.catalog import publish_table
@@ -12,6 +17,10 @@ from lakewright.sources.sinks import replace_parquet
 from lakewright.sources.tables import read_table, read_tables
 from lakewright.workspace import materialize, scratch_folder, scratch_schema, together
 
+# The day after the last business date, and the days on which the refreshing queries start their later runs.
+AS_OF = "2024-07-01"
+CUTS = ("2024-06-29", "2024-06-30")
+
 
 def product_unify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored crosswalk from the listings of both catalogs to unified products."""
@@ -42,10 +51,7 @@ def transactions_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published fact of transactions, joined back to its four dimensions."""
-    silver, schema = build_silver(spark, data_dir), scratch_schema("gold")
-    customers = customer_attributes(read_table(spark, data_dir, "crm_events"), silver.customers)
-    star.build_star(silver, customers, scratch_folder(spark, "lake"), schema)
-    return star.read_star(spark, schema)
+    return star.read_star(spark, star.build_scratch_star(spark, data_dir, AS_OF))
 
 
 def gold_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +74,36 @@ def lakehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_lakehouse(spark, data_dir, scratch_folder(spark, "lake"), scratch_schema("gold"))
 
 
-def lakehouse_daily_refresh(
-    spark: SparkSession, data_dir: str, cuts: tuple[str, ...] = ("2024-06-29", "2024-06-30")
-) -> DataFrame:
+def lakehouse_daily_refresh(spark: SparkSession, data_dir: str, cuts: Sequence[str] = CUTS) -> DataFrame:
     """The daily status mart after one refresh up to each of ``cuts`` and a last one for the rest."""
-    root = scratch_folder(spark, "lake")
+    root, schema = scratch_folder(spark, "lake"), scratch_schema("gold")
+    land_sources(spark, data_dir, root, transactions.TRANSACTION_TABLES)
     for until in (*cuts, None):
-        refresh.refresh_lakehouse(spark, data_dir, root, until)
-    return refresh.gold_table(spark, root).read()
+        refresh.refresh_lakehouse(spark, root, schema, until)
+    return refresh.status_table(spark, root).read()
+
+
+def lakehouse_gold_refresh(spark: SparkSession, data_dir: str, cuts: Sequence[str] = CUTS) -> DataFrame:
+    """The sales mart and the star's paid sales after a build up to the first of ``cuts``, and after each refresh."""
+    root, schema, states = scratch_folder(spark, "lake"), scratch_schema("gold"), []
+    for run_no, until in enumerate((*cuts, None), 1):
+        if run_no == 1:
+            build_lakehouse(spark, data_dir, root, schema, until)
+            gold.build_lake_star(spark, root, schema, AS_OF)
+        else:
+            refresh.refresh_lakehouse(spark, root, schema, until, AS_OF)
+        paid = star.read_star(spark, schema).where(transactions.is_paid())
+        by_segment = marts.sales_measures(paid, "txn_date", "segment")
+        tables = {"daily_sales": spark.table(f"{schema}.daily_sales"), "star": by_segment}
+        state = union_all(rows.withColumn("gold_table", F.lit(name)) for name, rows in tables.items())
+        states.append(materialize(state.withColumn("run_no", F.lit(run_no)), "gold"))
+    keys = ["run_no", "gold_table", "txn_date", "category", "segment"]
+    return union_all(states).select(*keys, "n_transactions", "n_customers", "n_products", "quantity", "net_amount")
+
+
+def sales_by_demographics(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Customers and paid sales by their age on ``as_of``, gender and city."""
+    crosswalk, schema = unify(read_records(spark, data_dir)), scratch_schema("gold")
+    customers = customer_attributes(read_table(spark, data_dir, "crm_events"), crosswalk)
+    star.publish_customers(customers, scratch_folder(spark, "lake"), schema, as_of)
+    return marts.demographics(transactions.read_transactions(spark, data_dir), crosswalk, schema)

@@ -1,55 +1,48 @@
-"""The daily refresh: new changes are merged into silver, and only the gold dates they touch are redone.
+"""The daily refresh: new bronze files are merged into silver, and only the gold dates they touch are redone.
 
-What a run writes grows with the day's changes, not with the lake. Silver takes them as an upsert, and
-gold is corrected by the difference that the upsert made: replaced versions are subtracted and new ones
-added. Both tables record how far the logs had been read, so a run that stopped between the two is
-noticed and finished by the next.
+It continues on whatever the lake holds. The transactions and the daily status mart are always kept; after a full
+build so are the customers and the sales mart, and after a star build the star.
+
+A batch of files is written down before it is loaded and marked finished after gold. Every step either knows that it
+has had the batch or gives the same rows again, so the next run completes one that stopped anywhere.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.dates import in_period, just_after_latest
+from lakewright.errors import TableMismatch
+from lakewright.functions.dates import on_days
 from lakewright.functions.money import count_total, money_total
+from lakewright.functions.text import source_key
 from lakewright.operators.dedup import drop_deleted
-from lakewright.operators.projection import union_all
-from lakewright.plans.changes import f2, f3
+from lakewright.operators.skew import lookup
+from lakewright.plans.customers import incremental
+from lakewright.plans.customers.resolution import UNIFIED_ID
 from lakewright.plans.governance.lineage import LakeRun
-from lakewright.plans.sales.transactions import TRANSACTION_TABLES, conform_f2, conform_f3, txn_date
-from lakewright.sources.tables import read_table
-from lakewright.sources.versioned import KeyedTable, PartitionedTable
-
-SILVER, GOLD = "silver/transaction_versions", "gold/daily_status"
-LOGS = ("f2_changes", "f3_messages")
-
+from lakewright.plans.sales import lakehouse, silver, star
+from lakewright.plans.sales.bronze import bronze_name, read_changes, source_tables
+from lakewright.plans.sales.transactions import txn_date
+from lakewright.sources.files import Folder
+from lakewright.sources.ledger import Batch
+from lakewright.sources.versioned import PartitionedTable
+from lakewright.workspace import cached, materialize, materialized, together
 
-def silver_table(spark: SparkSession, root: str) -> KeyedTable:
-    """Each transaction's latest version, tombstones included."""
-    schema = (
-        "source string, source_txn_id string, source_customer_id string, source_product_id string, "
-        "occurred_at timestamp_ntz, quantity bigint, net_amount decimal(18,2), channel string, status string, "
-        "is_deleted boolean, lsn bigint, shard bigint, log_offset bigint"
-    )
-    return KeyedTable(spark, f"{root}/{SILVER}", schema, ["source", "source_txn_id"], f3.SEQUENCE)
+DAILY_STATUS = "gold/daily_status"
 
 
-def gold_table(spark: SparkSession, root: str) -> PartitionedTable:
+def status_table(spark: SparkSession, root: str) -> PartitionedTable:
     """Transactions per day, system and status, rewritten by date."""
     schema = (
         "txn_date date, source string, status string, n_transactions bigint, quantity bigint, "
         "net_amount decimal(28,2)"
     )
-    return PartitionedTable(spark, f"{root}/{GOLD}", schema, F.col("txn_date"))
-
-
-def _conformed_versions(sales: DataFrame, messages: DataFrame) -> DataFrame:
-    orders = f3.order_versions(f3.judge_messages(messages))
-    f2_sequence = F.col("last_lsn").alias("lsn")
-    return union_all([conform_f2(sales, "is_deleted", f2_sequence), conform_f3(orders, "is_deleted", *f3.SEQUENCE)])
+    return PartitionedTable(spark, f"{root}/{DAILY_STATUS}", schema, F.col("txn_date"))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    """Sum rows in the mart's layout. A group that comes to nothing is left out."""
+    """Sum rows in the status mart's layout. A group that comes to nothing is left out."""
     sums = parts.groupBy("txn_date", "source", "status").agg(
         count_total("n_transactions"), count_total("quantity"), money_total("net_amount")
     )
@@ -57,49 +50,95 @@ def _add_up(parts: DataFrame) -> DataFrame:
 
 
 def _corrections(versions: DataFrame) -> DataFrame:
-    """What versions add to the mart, or take from it where their ``weight`` is -1."""
+    """What versions add to the status mart, or take from it where their ``weight`` is -1."""
     weight = F.col("weight")
     signed = drop_deleted(versions).withColumns({name: F.col(name) * weight for name in ("quantity", "net_amount")})
     return _add_up(signed.select("*", txn_date(), weight.alias("n_transactions")))
 
 
-def _is_gold_behind(spark: SparkSession, root: str) -> bool:
-    return gold_table(spark, root).version().progress != silver_table(spark, root).version().progress
-
-
-def _bring_gold_up_to_date(run: LakeRun) -> None:
-    silver, gold = silver_table(run.spark, run.root), gold_table(run.spark, run.root)
-    versions = silver.last_changes() if gold.version().number else silver.read().withColumn("weight", F.lit(1))
-    written = gold.merge(_corrections(versions), _add_up, silver.version().progress)
-    run.record(GOLD, [SILVER], gold.schema, written.n_written)
-
-
-def refresh_lakehouse(spark: SparkSession, sources: str, root: str, until: str | None = None) -> bool:
-    """Load what the logs received since the last finished run, and before ``until``.
-
-    The first run also loads F2's snapshot. Returns false, having written nothing, if there was nothing to do.
-    """
-    silver, received_at = silver_table(spark, root), F.col("received_at")
-    is_first_run, starts = not silver.version().number, silver.version().progress.get("read_before", {})
-    unread = {
-        log: read_table(spark, sources, log).where(in_period(received_at, starts.get(log), until)) for log in LOGS
-    }
-    arrivals = union_all(rows.select(F.lit(log).alias("log"), received_at) for log, rows in unread.items())
-    ends = dict(arrivals.groupBy("log").agg(just_after_latest(received_at)).collect())
-    has_input, was_interrupted = is_first_run or bool(ends), _is_gold_behind(spark, root)
-    if not has_input and not was_interrupted:
-        return False
-
+def _update_status(run: LakeRun, batch: Batch, changed: DataFrame | None = None) -> None:
+    """Correct the mart by what the batch ``changed`` if it has the batch before, and else count it anew."""
+    mart, progress = status_table(run.spark, run.root), {"batch": batch.number}
+    reached = mart.version().progress.get("batch")
+    if reached == batch.number:
+        return
+    if changed and reached == batch.number - 1 and not batch.afresh:
+        written = mart.merge(_corrections(changed), _add_up, progress)
+    else:
+        every_version = silver.transaction_table(run.spark, run.root).read().withColumn("weight", F.lit(1))
+        written = mart.commit(_corrections(every_version), progress=progress)
+    run.record(DAILY_STATUS, [silver.TRANSACTIONS], mart.schema, written.n_written)
+
+
+def _update_customers(run: LakeRun, batch: Batch, changes: DataFrame) -> None:
+    folder, progress = f"{run.root}/{silver.CUSTOMERS}", {"batch": batch.number}
+    table = incremental.record_table(run.spark, folder)
+    if table.version().progress != progress:
+        n_written = incremental.apply_events(*source_tables(changes, run.root, ["crm_events"]), folder, progress)
+        run.record(silver.CUSTOMERS, [bronze_name("crm_events")], table.schema, n_written)
+
+
+def _touched_days(run: LakeRun, sales: DataFrame, changed: DataFrame) -> DataFrame:
+    """The dates of changed sales, old and new, and of all sales of the records that now belong to another customer."""
+    records = incremental.record_table(run.spark, f"{run.root}/{silver.CUSTOMERS}").last_changes()
+    moved = records.groupBy("record_key", UNIFIED_ID).agg(F.sum("weight").alias("weight")).where("weight != 0")
+    buyers = sales.select(source_key(F.col("source"), F.col("source_customer_id")).alias("record_key"), txn_date())
+    with materialized(moved.select("record_key")) as moved:
+        followed = lookup(buyers, moved, ["record_key"], "left_semi").select("txn_date")
+        return materialize(followed.union(drop_deleted(changed).select(txn_date())).distinct(), "days")
+
+
+def _update_sales(run: LakeRun, changed: DataFrame, schema: str, as_of: str) -> None:
+    """Stage the touched dates of the sales mart and the star, check both, and only then publish either."""
+    spark, tables = run.spark, silver.read_silver(run.spark, run.root)
+    days = _touched_days(run, tables.transactions, changed)
+    with materialized(tables.transactions.where(on_days(F.col("occurred_at"), days))) as sales:
+        tables = tables._replace(transactions=sales)
+
+        def stage_star() -> star.Star | None:
+            if not Folder(spark, run.root).exists(star.FACT):
+                return None
+            customers = incremental.read_attributes(spark, f"{run.root}/{silver.CUSTOMERS}")
+            return star.checked_update(tables, customers, as_of, days, run.root)
+
+        mart, staged_star = together(spark, lambda: lakehouse.checked_daily_sales(tables), stage_star)
+    steps = [lambda: run.publish(lakehouse.DAILY_SALES, mart, lakehouse.MART_INPUTS, schema, "txn_date", only=days)]
+    together(spark, *steps, *[lambda: star.publish_star(run, staged_star, schema, days)] * bool(staged_star))
+
+
+def _load(spark: SparkSession, root: str, batch: Batch, landed: DataFrame, schema: str, as_of: str) -> None:
+    changes, is_built = batch.of(landed, F.col("received_at")), Folder(spark, root).exists(silver.CUSTOMERS)
+    if batch.afresh and is_built:
+        raise TableMismatch(f"the full build of {root} did not finish; run it again before a refresh")
     with LakeRun(spark, root, "daily_refresh") as run:
-        if was_interrupted:
-            _bring_gold_up_to_date(run)
-        if has_input:
-            changes, messages = unread.values()
-            sales = f2.change_versions(changes)
-            if is_first_run:
-                sales = sales.unionByName(f2.snapshot_versions(read_table(spark, sources, "f2_transactions")))
-            silver.compact()
-            written = silver.upsert(_conformed_versions(sales, messages), {"read_before": starts | ends})
-            run.record(SILVER, [f"source/{name}" for name in TRANSACTION_TABLES], silver.schema, written.n_written)
-            _bring_gold_up_to_date(run)
-    return True
+        together(
+            spark,
+            lambda: silver.load_transactions(run, changes, batch.number, batch.afresh),
+            lambda: is_built and _update_customers(run, batch, changes),
+        )
+        with cached(silver.transaction_table(spark, root).last_changes()) as changed:
+            together(
+                spark,
+                lambda: _update_status(run, batch, changed),
+                lambda: is_built and _update_sales(run, changed, schema, as_of),
+            )
+        silver.bronze_ledger(spark, root).finish(batch)
+
+
+def refresh_lakehouse(
+    spark: SparkSession, root: str, schema: str, until: str | None = None, as_of: str | None = None
+) -> bool:
+    """Load what bronze holds from before ``until`` that no run has loaded, however long ago it was received.
+
+    Tables are published in ``schema``, and customers' ages are those on ``as_of``, by default today. The first run on
+    a lake also loads F2's snapshot. Returns whether there was anything to load; if not, no table changes.
+    """
+    ledger, landed, has_loaded = silver.bronze_ledger(spark, root), read_changes(spark, root), False
+    for batch in ledger.due(landed, until):
+        _load(spark, root, batch, landed, schema, as_of or str(date.today()))
+        has_loaded = True
+    last = ledger.batches()[-1]
+    if status_table(spark, root).version().progress != {"batch": last.number}:
+        with LakeRun(spark, root, "daily_refresh") as run:
+            _update_status(run, last)
+    return has_loaded

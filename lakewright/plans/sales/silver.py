@@ -1,19 +1,30 @@
-"""The silver tables that gold jobs start from: as a build stored them, or straight from raw tables."""
+"""The silver tables that gold jobs start from: as the lake stores them, or straight from raw tables."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakewright.operators.dedup import drop_deleted
+from lakewright.operators.projection import union_all
+from lakewright.plans.changes import f2, f3
 from lakewright.plans.customers.contacts import read_records
+from lakewright.plans.customers.incremental import read_crosswalk
 from lakewright.plans.customers.resolution import unify
+from lakewright.plans.governance.lineage import LakeRun
+from lakewright.plans.sales.bronze import bronze_name, source_tables
 from lakewright.plans.sales.products import read_product_crosswalk
-from lakewright.plans.sales.transactions import read_transactions
-from lakewright.workspace import materialize, together
+from lakewright.plans.sales.transactions import TRANSACTION_TABLES, conform_f2, conform_f3, read_transactions
+from lakewright.sources.ledger import FileLedger
+from lakewright.sources.versioned import KeyedTable
+from lakewright.streaming.changes import DEAD_LETTER_SCHEMA
+from lakewright.workspace import materialize, materialized, together
 
 # Where the inputs of gold jobs lie under a lake's root. The lineage log knows them by the same names.
-CRM_EVENTS = "bronze/crm_events"
 TRANSACTIONS = "silver/transactions"
-CUSTOMER_CROSSWALK = "silver/customer_crosswalk"
+DEAD_LETTERS = "silver/f3_dead_letters"
+CUSTOMERS = "silver/customers"
+PRODUCTS = "silver/products"
 PRODUCT_CROSSWALK = "silver/product_crosswalk"
 
 
@@ -25,10 +36,64 @@ class Silver(NamedTuple):
     products: DataFrame
 
 
+def bronze_ledger(spark: SparkSession, root: str) -> FileLedger:
+    """Which bronze files silver has taken. Each table's progress names the last batch that it has."""
+    return FileLedger(spark, f"{root}/metadata/loaded")
+
+
+def transaction_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Each transaction's latest version. Tombstones stay, so that a late change revives nothing."""
+    schema = (
+        "source string, source_txn_id string, source_customer_id string, source_product_id string, "
+        "occurred_at timestamp_ntz, quantity bigint, net_amount decimal(18,2), channel string, status string, "
+        "is_deleted boolean, lsn bigint, shard bigint, log_offset bigint"
+    )
+    return KeyedTable(spark, f"{root}/{TRANSACTIONS}", schema, ["source", "source_txn_id"], f3.SEQUENCE)
+
+
+def dead_letter_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/{DEAD_LETTERS}", DEAD_LETTER_SCHEMA, f3.MESSAGE_KEYS, ["received_at"])
+
+
+def current_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return drop_deleted(transaction_table(spark, root).read()).drop(*f3.SEQUENCE)
+
+
+def load_transactions(run: LakeRun, changes: DataFrame, batch: int, afresh: bool) -> None:
+    """Merge a batch of bronze ``changes`` into the transactions, and set unusable messages aside.
+
+    With ``afresh`` both tables are replaced, starting from F2's snapshot. A table that has the batch is left alone.
+    """
+    lake = run.spark, run.root
+    tables = {TRANSACTIONS: transaction_table(*lake), DEAD_LETTERS: dead_letter_table(*lake)}
+    snapshot, log, messages = source_tables(changes, run.root, TRANSACTION_TABLES)
+    sales = union_all([f2.change_versions(log), *[f2.snapshot_versions(snapshot)] * afresh])
+
+    def store(name: str, rows: DataFrame, *sources: str) -> None:
+        table, progress = tables[name], {"batch": batch}
+        if table.version().progress != progress:
+            if not afresh:
+                table.compact()
+            written = table.replace(rows, progress) if afresh else table.upsert(rows, progress)
+            run.record(name, list(map(bronze_name, sources)), table.schema, written.n_written)
+
+    with materialized(f3.judge_messages(messages)) as judged:
+        versions = [
+            conform_f2(sales, "is_deleted", F.col("last_lsn").alias("lsn")),
+            conform_f3(f3.order_versions(judged), "is_deleted", *f3.SEQUENCE),
+        ]
+        together(
+            run.spark,
+            lambda: store(TRANSACTIONS, union_all(versions), *TRANSACTION_TABLES),
+            lambda: store(DEAD_LETTERS, f3.dead_letters(judged), "f3_messages"),
+        )
+
+
 def read_silver(spark: SparkSession, root: str) -> Silver:
     """The silver layer of the lake under ``root``."""
-    names = (TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK)
-    return Silver(*(spark.read.parquet(f"{root}/{name}") for name in names))
+    customers = read_crosswalk(spark, f"{root}/{CUSTOMERS}")
+    products = spark.read.parquet(f"{root}/{PRODUCT_CROSSWALK}")
+    return Silver(current_transactions(spark, root), customers, products)
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> Silver:

@@ -1,8 +1,10 @@
 """What the sales queries return, stated in DuckDB SQL over the raw tables."""
 
+import re
+
 from lakewright.functions.sql import SPACED_TIME, T_TIME, folded, money_total, timestamp_of
 from lakewright.plans.changes.sql import F2_CDC_MERGE, F3_CDC_CURRENT
-from lakewright.plans.customers.sql import CRM_SEGMENT_HISTORY, RESOLVED
+from lakewright.plans.customers.sql import CRM_CURRENT_CUSTOMERS, CRM_SEGMENT_HISTORY, RESOLVED
 
 _NET = f"{money_total('net_amount')} AS net_amount"
 _SUMS = f"coalesce(sum(quantity), 0)::BIGINT AS quantity, {_NET}"
@@ -127,3 +129,34 @@ LAKEHOUSE_DAILY_REFRESH = f"""
 SELECT occurred_at::DATE AS txn_date, source, status, count(*) AS n_transactions, {_SUMS}
 FROM ({TRANSACTIONS_CONFORM}) GROUP BY ALL
 """
+
+_GOLD_STATE = f"""
+WITH RECURSIVE {KEYED}, paid AS (FROM keyed LEFT JOIN golden USING (customer_unified_id) WHERE status = 'paid')
+SELECT gold_table, txn_date, if(gold_table = 'star', NULL, category_key) AS category,
+    if(gold_table = 'star', paid.segment, NULL) AS segment, count(*) AS n_transactions,
+    count(DISTINCT customer_unified_id) AS n_customers, count(DISTINCT product_unified_id) AS n_products, {_SUMS}
+FROM paid, (VALUES ('daily_sales'), ('star')) gold (gold_table) GROUP BY ALL
+"""
+
+
+def _received_before(statement: str, day: str) -> str:
+    logs = r"FROM (crm_events|f2_changes|f3_messages)\b"
+    return re.sub(logs, rf"FROM (FROM \1 WHERE received_at < '{day}')", statement)
+
+
+LAKEHOUSE_GOLD_REFRESH = " UNION ALL ".join(
+    f"SELECT {run_no} AS run_no, * FROM ({_received_before(_GOLD_STATE, day)})"
+    for run_no, day in enumerate(("2024-06-29", "2024-06-30", "infinity"), 1)
+)
+
+SALES_BY_DEMOGRAPHICS = f"""
+WITH RECURSIVE {KEYED}, people AS (
+    SELECT customer_unified_id, arg_min(birth_date, record_key) AS born, arg_min(gender, record_key) AS gender,
+        arg_min(city, record_key) AS city
+    FROM resolved LEFT JOIN ({CRM_CURRENT_CUSTOMERS}) ON record_key = 'f1:' || crm_id GROUP BY ALL
+)
+SELECT if(born <= '2024-07-01', year(age(DATE '2024-07-01', born)) // 10 * 10, NULL)::INT AS age_band, gender, city,
+    count(DISTINCT people.customer_unified_id) AS n_customers, count(DISTINCT paid.customer_unified_id) AS n_buyers,
+    count(status) AS n_transactions, {_NET}
+FROM people FULL JOIN (FROM keyed WHERE status = 'paid') paid USING (customer_unified_id) GROUP BY ALL
+"""

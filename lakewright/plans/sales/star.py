@@ -8,6 +8,7 @@ The fact is partitioned by its date key, so a filter on the date dimension reads
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,32 @@ from lakewright.operators.checks import require_resolving_keys, require_same_tot
 from lakewright.operators.ordering import with_row_index
 from lakewright.operators.projection import single_row, union_all
 from lakewright.operators.skew import gather_partitions, lookup
-from lakewright.plans.customers.resolution import UNIFIED_ID
+from lakewright.plans.customers.resolution import UNIFIED_ID, customer_attributes
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales.products import PRODUCT_ID, unified_catalog
-from lakewright.plans.sales.silver import CRM_EVENTS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK, TRANSACTIONS, Silver
-from lakewright.plans.sales.transactions import control_totals, txn_date, with_customer, with_product
+from lakewright.plans.sales.silver import CUSTOMERS, PRODUCT_CROSSWALK, TRANSACTIONS, Silver, build_silver
+from lakewright.plans.sales.transactions import control_measures, control_totals, txn_date, with_customer, with_product
 from lakewright.sources.catalog import quoted
-from lakewright.workspace import materialize, together
+from lakewright.sources.tables import read_table
+from lakewright.workspace import materialize, measured, scratch_folder, scratch_schema, together
 
 UNKNOWN_KEY = -1
 
+FACT = "gold/fact_transactions"
+_DIMENSION_INPUTS = {
+    "gold/dim_customer": [CUSTOMERS],
+    "gold/dim_product": [PRODUCT_CROSSWALK],
+    "gold/dim_date": [TRANSACTIONS],
+    "gold/dim_channel": [TRANSACTIONS],
+}
+
+
+class Star(NamedTuple):
+    """Checked tables that wait in scratch folders to be published."""
+
+    fact: DataFrame
+    dimensions: dict[str, DataFrame]
+
 
 def _or_unknown(key: Column, name: str) -> Column:
     return F.coalesce(key.cast("bigint"), F.lit(UNKNOWN_KEY)).alias(name)
@@ -74,37 +91,87 @@ def _fact(silver: Silver, numbered_customers: DataFrame) -> DataFrame:
     )
 
 
-def build_star(silver: Silver, customers: DataFrame, root: str, schema: str) -> None:
-    """Write the five tables under ``root/gold``, register them in ``schema``, and check keys and totals.
+def customer_members(customers: DataFrame, as_of: str, first_key: int = 0) -> DataFrame:
+    """Number ``customers``, who have one row of attributes each, and add their completed years on ``as_of``."""
+    numbered = with_row_index(customers, [UNIFIED_ID], "customer_sk")
+    return _with_age(numbered.withColumn("customer_sk", F.col("customer_sk") + first_key), as_of)
+
+
+def _with_age(customers: DataFrame, as_of: str) -> DataFrame:
+    born, day = F.col("birth_date"), F.lit(as_of).cast("date")
+    years = F.floor((_date_key(day) - _date_key(born)) / 10_000)
+    return customers.withColumn("age", F.when(born <= day, years).cast("int"))
+
 
-    ``customers`` has one row of attributes per unified id.
+def _checked(silver: Silver, customers: DataFrame, dates: DataFrame, channels: DataFrame) -> Star:
+    """Stage the star of some transactions, and fail unless its keys resolve and its totals are theirs."""
+    fact, seen = measured(_fact(silver, customers), **control_measures())
+    members = (customers, _product_members(silver.products), dates, channels)
+    expected, fact, *dimensions = together(
+        fact.sparkSession,
+        partial(control_totals, silver.transactions),
+        partial(materialize, fact, "fact"),
+        *(partial(materialize, _with_unknown(rows), "dimension") for rows in members),
+    )
+    require_same_totals("fact table", expected, seen.get)
+    require_resolving_keys(fact, {rows.columns[0]: rows for rows in dimensions})
+    return Star(fact, dict(zip(_DIMENSION_INPUTS, dimensions, strict=True)))
+
+
+def checked_update(silver: Silver, customers: DataFrame, as_of: str, days: DataFrame, root: str) -> Star:
+    """Stage the facts of some ``days``, whose transactions ``silver`` holds, and the dimensions as they are now.
+
+    Customers who are in the published star keep their keys, so the facts of other days stay valid.
     """
-    spark, numbered = customers.sparkSession, with_row_index(customers, [UNIFIED_ID], "customer_sk")
-    members = {
-        "gold/dim_customer": (numbered, [CUSTOMER_CROSSWALK, CRM_EVENTS]),
-        "gold/dim_product": (_product_members(silver.products), [PRODUCT_CROSSWALK]),
-        "gold/dim_date": (_date_members(silver.transactions), [TRANSACTIONS]),
-        "gold/dim_channel": (_channel_members(silver.transactions), [TRANSACTIONS]),
-    }
-    with LakeRun(spark, root, "star_schema") as run:
-
-        def publish_fact() -> DataFrame:
-            rows = gather_partitions(_fact(silver, numbered), "date_sk")
-            inputs = [TRANSACTIONS, CUSTOMER_CROSSWALK, PRODUCT_CROSSWALK]
-            return run.publish("gold/fact_transactions", rows, inputs, schema, partition_by="date_sk")
-
-        def publish_dimension(name: str) -> DataFrame:
-            rows, inputs = members[name]
-            return run.publish(name, _with_unknown(rows), inputs, schema)
-
-        fact, *dimensions = together(spark, publish_fact, *(partial(publish_dimension, name) for name in members))
-        expected, found, _ = together(
-            spark,
-            lambda: control_totals(silver.transactions),
-            lambda: control_totals(fact),
-            lambda: require_resolving_keys(fact, {rows.columns[0]: rows for rows in dimensions}),
-        )
-        require_same_totals("fact table", expected, found)
+    spark = customers.sparkSession
+
+    def published(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/gold/dim_{name}").where(F.col(f"{name}_sk") != UNKNOWN_KEY)
+
+    keys = published("customer").select("customer_sk", UNIFIED_ID)
+    next_key = keys.agg(F.coalesce(F.max("customer_sk") + 1, F.lit(0))).first()[0]
+    newcomers = customer_members(customers.join(keys, UNIFIED_ID, "left_anti"), as_of, next_key)
+    members = materialize(newcomers.unionByName(_with_age(customers.join(keys, UNIFIED_ID), as_of)), "customers")
+    dates = _date_members(silver.transactions).unionByName(published("date").join(days, "txn_date", "left_anti"))
+    channels = _channel_members(silver.transactions).union(published("channel")).distinct()
+    return _checked(silver, members, dates, channels)
+
+
+def publish_star(run: LakeRun, star: Star, schema: str, days: DataFrame | None = None) -> None:
+    """Replace the dimensions, and then all facts or those of some ``days``.
+
+    In that order, a run that is repeated after a stop finds the keys that it gave to new customers.
+    """
+    tables = star.dimensions.items()
+    steps = (partial(run.publish, name, rows, _DIMENSION_INPUTS[name], schema) for name, rows in tables)
+    together(run.spark, *steps)
+    only = None if days is None else days.select(_date_key(F.col("txn_date")))
+    inputs = [TRANSACTIONS, CUSTOMERS, PRODUCT_CROSSWALK]
+    run.publish(FACT, gather_partitions(star.fact, "date_sk"), inputs, schema, "date_sk", only)
+
+
+def build_star(silver: Silver, customers: DataFrame, root: str, schema: str, as_of: str) -> None:
+    """Check keys and totals, then write the five tables under ``root/gold`` and register them in ``schema``.
+
+    ``customers`` has one row of attributes per unified id, and ``as_of`` is the date of their ages.
+    """
+    with LakeRun(customers.sparkSession, root, "star_schema") as run:
+        dates, channels = _date_members(silver.transactions), _channel_members(silver.transactions)
+        publish_star(run, _checked(silver, customer_members(customers, as_of), dates, channels), schema)
+
+
+def build_scratch_star(spark: SparkSession, data_dir: str, as_of: str) -> str:
+    """Build the star straight from a folder of raw tables into a scratch folder, and give its SQL schema."""
+    silver, schema = build_silver(spark, data_dir), scratch_schema("gold")
+    customers = customer_attributes(read_table(spark, data_dir, "crm_events"), silver.customers)
+    build_star(silver, customers, scratch_folder(spark, "lake"), schema, as_of)
+    return schema
+
+
+def publish_customers(customers: DataFrame, root: str, schema: str, as_of: str) -> None:
+    """Publish only the customer dimension, for a lake without a star."""
+    with LakeRun(customers.sparkSession, root, "customer_dimension") as run:
+        run.publish("gold/dim_customer", _with_unknown(customer_members(customers, as_of)), [CUSTOMERS], schema)
 
 
 def read_star(spark: SparkSession, schema: str) -> DataFrame:

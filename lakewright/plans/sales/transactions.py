@@ -18,7 +18,7 @@ from lakewright.plans.payments.cleaning import UNKNOWN_STATUS
 from lakewright.plans.sales.products import PRODUCT_ID
 from lakewright.sources.sinks import replace_parquet
 from lakewright.sources.tables import read_tables
-from lakewright.workspace import measured
+from lakewright.workspace import materialized, measured
 
 TRANSACTION_TABLES = ("f2_transactions", "f2_changes", "f3_messages")
 
@@ -113,11 +113,11 @@ def control_totals(transactions: DataFrame) -> dict[str, object]:
 
 
 def write_keyed(transactions: DataFrame, customers: DataFrame, products: DataFrame, folder: str) -> DataFrame:
-    """Write ``attach_keys``, and fail unless its row count and net total are those of the transactions."""
+    """Write ``attach_keys`` if its row count and net total are those of the transactions; else leave ``folder`` be."""
     keyed, seen = measured(attach_keys(transactions, customers, products), **control_measures())
-    stored = replace_parquet(keyed, folder)
-    require_same_totals("keyed transactions", control_totals(transactions), seen.get)
-    return stored
+    with materialized(keyed) as staged:
+        require_same_totals("keyed transactions", control_totals(transactions), seen.get)
+        return replace_parquet(staged, folder)
 
 
 def master_ids(customers: DataFrame, accounts: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.errors import TableMismatch
 from lakewright.sources.files import Folder
-from lakewright.sources.sinks import replace_parquet
+from lakewright.sources.sinks import replace_parquet, replace_partitions
 
 
 def quoted(name: str) -> str:
@@ -65,16 +65,24 @@ def declare_table(
     spark.catalog.refreshTable(quoted(table))
 
 
-def publish_table(rows: DataFrame, folder: str, table: str, partition_by: str | None = None) -> DataFrame:
+def publish_table(
+    rows: DataFrame, folder: str, table: str, partition_by: str | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """Replace the Parquet in ``folder``, declare it as ``table`` and read it back through SQL.
 
-    A column to ``partition_by`` must be the last, which is where a table shows it.
+    The table shows the column to ``partition_by`` last. Given ``only``, a column of distinct values of it, just those
+    partitions are replaced.
     """
     spark = rows.sparkSession
+    schema = StructType(sorted(rows.schema, key=lambda field: field.name == partition_by))
     if spark.catalog.tableExists(quoted(table)):
-        _require_same_table(spark, table, rows.schema, Folder(spark, folder).qualified())
-    replace_parquet(rows, folder, [partition_by] if partition_by else [])
-    declare_table(spark, table, rows.schema, folder, partition_by)
+        _require_same_table(spark, table, schema, Folder(spark, folder).qualified())
+    if only is None:
+        replace_parquet(rows, folder, [partition_by] if partition_by else [])
+    else:
+        values = [value for (value,) in only.select(only[0].cast("string")).collect()]
+        replace_partitions(rows, folder, partition_by, values)
+    declare_table(spark, table, schema, folder, partition_by)
     return spark.sql(f"SELECT {', '.join(map(quoted, rows.columns))} FROM {quoted(table)}")
 
 

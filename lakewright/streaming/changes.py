@@ -14,6 +14,9 @@ from lakewright.sources.tables import SCHEMAS
 from lakewright.sources.versioned import Progress
 from lakewright.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals, start
 
+# The sources that arrive as streams, and the system that each comes from.
+LOGS = {"crm_events": "f1", "f2_changes": "f2", "f3_messages": "f3"}
+
 BRONZE_SCHEMA = (
     "source string, shard bigint, sequence_no bigint, message_key string, received_at timestamp_ntz, "
     "ingest_date date, payload string"
@@ -43,26 +46,32 @@ def _envelope(rows: DataFrame, source: str, sequence_no: str, key: str, payload:
 
 
 def stream_to_bronze(
-    spark: SparkSession, crm_events: str, f2_changes: str, f3_messages: str, bronze: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    crm_events: str | None,
+    f2_changes: str | None,
+    f3_messages: str | None,
+    bronze: str,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Land every row of the three source folders in ``bronze``, by source and date, unchanged and once.
+    """Land every row of the source folders that are given in ``bronze``, by source and date, unchanged and once.
 
-    Read the folder with Spark, whose log of finished batches hides the files of an interrupted one.
+    Read the folder with Spark, whose log of finished batches hides the files of an interrupted one. Each batch's
+    progress has the rows per source in the metric ``landed``.
     """
     whole_row = F.to_json(F.struct("*"), _LOSSLESS_JSON)
-    events, changes, messages = (
-        read_arrivals(spark, source, SCHEMAS[name], pace)
-        for name, source in (("crm_events", crm_events), ("f2_changes", f2_changes), ("f3_messages", f3_messages))
-    )
+    logs = {
+        "f3_messages": (f3_messages, "log_offset", "order_ref", F.col("payload"), "shard"),
+        "f2_changes": (f2_changes, "lsn", "txn_id", whole_row),
+        "crm_events": (crm_events, "event_id", "crm_id", whole_row),
+    }
     landed = union_all(
-        [
-            _envelope(messages, "f3", "log_offset", "order_ref", F.col("payload"), "shard"),
-            _envelope(changes, "f2", "lsn", "txn_id", whole_row),
-            _envelope(events, "f1", "event_id", "crm_id", whole_row),
-        ]
+        _envelope(read_arrivals(spark, folder, SCHEMAS[name], pace), LOGS[name], *layout)
+        for name, (folder, *layout) in logs.items()
+        if folder
     )
-    writer = gather_partitions(landed, *BRONZE_PARTITIONS).writeStream.partitionBy(*BRONZE_PARTITIONS)
-    return start(writer.format("parquet").option("path", bronze), bronze, pace)
+    counts = (F.count_if(F.col("source") == source).alias(source) for source in LOGS.values())
+    writer = gather_partitions(landed.observe("landed", *counts), *BRONZE_PARTITIONS).writeStream
+    return start(writer.partitionBy(*BRONZE_PARTITIONS).format("parquet").option("path", bronze), bronze, pace)
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:

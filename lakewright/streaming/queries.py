@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.plans.changes.f3 import judge_messages
 from lakewright.plans.payments.cleaning import PAYMENT_SCHEMA
 from lakewright.plans.payments.summary import read_summary
+from lakewright.plans.sales.bronze import land_sources
+from lakewright.plans.sales.lakehouse import replay_transactions
 from lakewright.plans.sales.products import read_product_crosswalk
-from lakewright.plans.sales.transactions import conform_transactions
+from lakewright.plans.sales.transactions import TRANSACTION_TABLES
 from lakewright.plans.stations.history import HISTORY_SCHEMA
 from lakewright.sources.sinks import read_parquet
-from lakewright.sources.tables import read_table, table_path
+from lakewright.sources.tables import table_path
 from lakewright.streaming import changes, payments, stations
 from lakewright.workspace import scratch_folder
 
@@ -23,10 +24,10 @@ def bronze_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver transactions as rebuilt from the landed change streams, without asking their sources again."""
-    bronze = bronze_stream_landing(spark, data_dir)
-    log, messages = changes.replay_bronze(bronze, "f2"), changes.replay_bronze(bronze, "f3")
-    return conform_transactions(read_table(spark, data_dir, "f2_transactions"), log, judge_messages(messages))
+    """The silver transactions as rebuilt from a bronze layer alone, without asking their sources again."""
+    root = scratch_folder(spark, "lake")
+    land_sources(spark, data_dir, root, TRANSACTION_TABLES)
+    return replay_transactions(spark, root)
 
 
 def payments_load_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:

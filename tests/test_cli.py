@@ -53,6 +53,7 @@ def test_payment_commands(run, odd_dir, tmp_path):
     assert run(*publish, "--strict", status=cli.DO_NOT_RETRY) == ""
     assert "Ñandú" in run(*publish)
     assert "inferred_type" in run("profile-landing", landing, tmp_path / "profile")
+    assert "field_values" in run("load-csv", landing, tmp_path / "bronze")
     assert "cantidad" in run("publish-detail", f"{odd_dir}/payments_raw.parquet", tmp_path / "out", f"{schema}.detail")
     assert "Alfa" in run("update-summary", f"{odd_dir}/payments_raw.parquet", tmp_path / "totals")
 
@@ -83,5 +84,7 @@ def test_lake_commands(spark, run, odd_dir, tmp_path):
     streams = ("crm_events", "f2_changes", "f3_messages")
     run("land-bronze", *(f"{odd_dir}/{name}.parquet" for name in streams), tmp_path / "landed")
     assert spark.read.parquet(str(tmp_path / "landed")).count() == sum(len(odd_rows.TABLES[name]) for name in streams)
-    assert "n_transactions" in run("refresh-lakehouse", odd_dir, tmp_path, scratch_schema("test"))
-    assert "gold/daily_status" in run("lineage", tmp_path)
+    root, schema = tmp_path / "lake", scratch_schema("test")
+    assert "n_customers" in run("build-lakehouse", odd_dir, root, schema)
+    assert "paid" in run("refresh-lakehouse", root, schema, "--sources", odd_dir)
+    assert "gold/daily_status" in run("lineage", root)

@@ -1,6 +1,8 @@
 """Masking, statistics and lineage. The secrets here are made up for the tests."""
 
 import hmac
+from bisect import bisect_right
+from operator import itemgetter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,7 +15,8 @@ from lakewright.plans.governance.lineage import LakeRun, read_log, trace_sources
 from lakewright.plans.governance.masking import Access
 from lakewright.plans.governance.sql import CRM_VIEWS_BEFORE_TOKENS, INSTRUMENTS_BEFORE_TOKENS
 from lakewright.plans.governance.statistics import record_statistics
-from lakewright.plans.sales.lakehouse import SOURCE_TABLES
+from lakewright.plans.sales.bronze import SOURCE_TABLES, bronze_name
+from lakewright.plans.sales.sql import STAR_ATTRIBUTES
 from lakewright.sources.tables import table_path
 from lakewright.workspace import scratch_schema
 from tests import odd_rows
@@ -45,6 +48,19 @@ def test_instruments_are_masked_and_equal_numbers_share_a_token(spark, request,
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+@all_tables
+def test_data_science_sees_gold_sales_only_as_bands_and_tokens(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), []
+    for sale in run_sql(STAR_ATTRIBUTES, data_dir).drop_columns("weekday").to_pylist():
+        amount, buyer = sale["net_amount"], sale["customer_unified_id"]
+        sale["amount_band"] = None if amount is None else bisect_right([0, 10, 100, 1_000, 10_000], amount)
+        for group, hidden in [("operations", ()), ("data_science", ("customer_unified_id", "quantity", "net_amount"))]:
+            added = {"user_group": group, "customer_token": token(f"{group}:", buyer)}
+            expected.append(sale | dict.fromkeys(hidden) | added)
+    key = itemgetter("user_group", "source", "source_txn_id")
+    assert sorted(records(queries.gold_masked_views(spark, data_dir, SECRET)), key=key) == sorted(expected, key=key)
+
+
 def test_a_view_shows_only_named_columns_and_nothing_holds_the_secret(spark, tmp_path):
     rows = spark.createDataFrame([("Ab-12", "a@b.example", "private")], "plate string, email string, notes string")
     policy, schema = {"auditors": {"plate": Access.SHAPE, "email": Access.TOKEN}}, scratch_schema("test")
@@ -100,7 +116,10 @@ def test_a_changed_schema_gets_a_new_version_and_cycles_do_not_stop_the_trace(sp
 
 
 def test_the_lineage_query_traces_every_table_of_a_build(spark, odd_dir):
-    tables = {row["table_name"]: row for row in records(queries.lake_lineage_log(spark, odd_dir))}
-    assert all(row["sources"] and row["outcome"] == "succeeded" for row in tables.values())
-    assert all(tables[f"bronze/{name}"]["n_rows"] == len(odd_rows.TABLES[name]) for name in SOURCE_TABLES)
-    assert tables["gold/daily_sales"]["inputs"] == ["silver/keyed_transactions", "silver/products"]
+    log = sorted(records(queries.lake_lineage_log(spark, odd_dir)), key=itemgetter("started_at"))
+    assert all(row["sources"] and row["outcome"] == "succeeded" for row in log)
+    landed = {row["table_name"]: row["n_rows"] for row in log if row["job"] == "bronze_landing"}
+    assert landed == {bronze_name(name): len(odd_rows.TABLES[name]) for name in SOURCE_TABLES}
+    built, refreshed = (row for row in log if row["table_name"] == "gold/daily_sales")
+    assert built["run_id"] != refreshed["run_id"] and built["finished_at"] < refreshed["started_at"]
+    assert built["inputs"] == ["silver/customers", "silver/product_crosswalk", "silver/transactions"]

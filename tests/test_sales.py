@@ -4,16 +4,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.errors import CheckFailed
+from lakewright.plans.customers.incremental import record_table
 from lakewright.plans.governance.lineage import read_log, trace_sources
 from lakewright.plans.patterns.sql import CUSTOMER_FEATURES
-from lakewright.plans.sales import gold, lakehouse, queries, refresh, sql, star, transactions
+from lakewright.plans.sales import bronze, gold, lakehouse, queries, refresh, silver, sql, star, transactions
 from lakewright.plans.sales.silver import read_silver
 from lakewright.sources.tables import read_table
-from lakewright.sources.versioned import PartitionedTable
+from lakewright.sources.versioned import KeyedTable, PartitionedTable
 from lakewright.workspace import scratch_schema
 from tests import odd_rows
-from tests.odd_rows import change, sale
-from tests.support import all_files, assert_same_rows, crash_in, final_plan, records, run_sql, tuples, write_tables
+from tests.odd_rows import change, event, message, sale
+from tests.support import (
+    all_files,
+    assert_same_rows,
+    crash_in,
+    data_files,
+    deliver,
+    final_plan,
+    records,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 SURROGATE_KEYS = {
     "customer_sk": "customer_unified_id",
@@ -45,37 +57,59 @@ def lake(spark, odd_dir, tmp_path_factory) -> tuple[str, str]:
     ids=lambda value: value if value.isidentifier() else "sql",
 )
 def test_gold_tables_are_served_through_sql(spark, lake, odd_dir, table, statement):
-    assert_same_rows(spark.table(f"{lake[1]}.{table}"), run_sql(statement, odd_dir))
+    expected = run_sql(statement, odd_dir)
+    assert_same_rows(spark.table(f"{lake[1]}.{table}").select(*expected.column_names), expected)
 
 
 def test_bronze_keeps_every_source_unchanged(spark, lake, odd_dir):
-    for name in lakehouse.SOURCE_TABLES:
-        kept, source = spark.read.parquet(f"{lake[0]}/bronze/{name}"), read_table(spark, odd_dir, name)
-        assert sorted(map(str, records(kept))) == sorted(map(str, records(source)))
+    kept = bronze.source_tables(bronze.read_changes(spark, lake[0]), lake[0], bronze.SOURCE_TABLES)
+    for name, rows in zip(bronze.SOURCE_TABLES, kept, strict=True):
+        assert sorted(map(str, records(rows))) == sorted(map(str, records(read_table(spark, odd_dir, name))))
 
 
 def test_the_log_has_failed_runs_true_counts_and_first_sources(spark, lake):
     root, log = lake[0], read_log(spark, lake[0])
     runs = {("full_build", "failed"), ("full_build", "succeeded"), ("star_schema", "succeeded"), ("marts", "succeeded")}
-    assert set(tuples(log.select("job", "outcome"))) == runs
-    for name, n_rows in tuples(log.where("outcome = 'succeeded'").select("table_name", "n_rows")):
-        assert spark.read.parquet(f"{root}/{name}").count() == n_rows
+    assert set(tuples(log.select("job", "outcome"))) == runs | {("bronze_landing", "succeeded")}
+    keyed = {
+        silver.TRANSACTIONS: silver.transaction_table(spark, root),
+        silver.DEAD_LETTERS: silver.dead_letter_table(spark, root),
+        silver.CUSTOMERS: record_table(spark, f"{root}/{silver.CUSTOMERS}"),
+    }
+    for name, counts in tuples(log.where("outcome = 'succeeded'").groupBy("table_name").agg(F.collect_list("n_rows"))):
+        stored = keyed[name].read() if name in keyed else spark.read.parquet(f"{root}/{name}")
+        assert {stored.count()} == ({sum(counts)} if name.startswith(bronze.CHANGES) else set(counts))
     sources = dict(tuples(trace_sources(log)))
     assert sources["gold/dim_product"] == ["source/f2_products", "source/f3_catalog"]
-    assert sources["gold/daily_sales"] == sorted(f"source/{name}" for name in lakehouse.SOURCE_TABLES)
+    assert sources["gold/daily_sales"] == sorted(f"source/{name}" for name in bronze.SOURCE_TABLES)
 
 
-def test_a_mart_that_loses_sales_fails_the_build(spark, odd_dir, tmp_path, monkeypatch):
-    whole_mart = lakehouse.daily_sales
+def test_a_mart_or_star_that_loses_sales_is_not_published(spark, odd_dir, tmp_path, monkeypatch):
+    root, schema = str(tmp_path), scratch_schema("test")
+    lakehouse.build_lakehouse(spark, odd_dir, root, schema)
+    gold.build_lake_star(spark, root, schema, "2024-07-01")
+    before, whole_mart, whole_fact = all_files(tmp_path / "gold"), lakehouse.daily_sales, star._fact
     monkeypatch.setattr(lakehouse, "daily_sales", lambda *tables: whole_mart(*tables).na.drop())
+    monkeypatch.setattr(star, "_fact", lambda *tables: whole_fact(*tables).na.drop())
     with pytest.raises(CheckFailed, match="daily sales mart"):
-        lakehouse.build_lakehouse(spark, odd_dir, str(tmp_path), scratch_schema("test"))
+        lakehouse.build_from_bronze(spark, root, schema)
+    with pytest.raises(CheckFailed, match="fact table"):
+        gold.build_lake_star(spark, root, schema, "2024-07-01")
+    assert all_files(tmp_path / "gold") == before
+    assert not spark.table(f"{schema}.daily_sales").isEmpty()
 
 
 def test_a_crosswalk_that_doubles_sales_fails_the_keying(spark, lake, tmp_path):
     sales, customers, products = read_silver(spark, lake[0])
     with pytest.raises(CheckFailed):
         transactions.write_keyed(sales, customers.union(customers), products, str(tmp_path))
+    assert not all_files(tmp_path)
+
+
+def test_a_replay_needs_only_the_lake(spark, lake, odd_dir, tmp_path):
+    (tmp_path / "bronze").symlink_to(f"{lake[0]}/bronze")
+    lakehouse.replay_transactions(spark, str(tmp_path), "replayed")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "replayed")), run_sql(sql.TRANSACTIONS_CONFORM, odd_dir))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
@@ -109,26 +143,70 @@ def test_a_refresh_writes_only_changes_and_survives_a_stop_between_its_layers(sp
     ]
     tables = odd_rows.TABLES | {"f2_changes": odd_rows.F2_CHANGES + late_changes}
     sources, root = write_tables(tmp_path / "sources", **tables), str(tmp_path / "lake")
-    silver, mart = refresh.silver_table(spark, root), refresh.gold_table(spark, root)
+    stored, mart = silver.transaction_table(spark, root), refresh.status_table(spark, root)
 
-    assert refresh.refresh_lakehouse(spark, sources, root, until="2024-08-01")
+    bronze.land_sources(spark, sources, root, transactions.TRANSACTION_TABLES)
+    assert refresh.refresh_lakehouse(spark, root, "unused", until="2024-08-01")
     first = mart.version().folders
     with crash_in(PartitionedTable, "merge"):
-        refresh.refresh_lakehouse(spark, sources, root, until="2024-08-02")
-    assert silver.version().n_written == 3
+        refresh.refresh_lakehouse(spark, root, "unused", until="2024-08-02")
+    assert stored.version().n_written == 3
     assert mart.version().folders == first
 
-    assert refresh.refresh_lakehouse(spark, sources, root)
+    assert refresh.refresh_lakehouse(spark, root, "unused")
     assert_same_rows(mart.read(), run_sql(sql.LAKEHOUSE_DAILY_REFRESH, sources))
     rewritten = {day for day, _ in first.items() ^ mart.version().folders.items()}
     assert rewritten == {"2024-03-01", "2024-03-20", "2024-04-01", "2024-05-05"}
 
     before = all_files(root)
-    assert not refresh.refresh_lakehouse(spark, sources, root)
+    assert not refresh.refresh_lakehouse(spark, root, "unused")
     assert all_files(root) == before
-    assert read_log(spark, root).where(F.col("outcome") == "failed").count() == 1
+    assert read_log(spark, root).where(F.col("outcome") == "failed").select("run_id").distinct().count() == 1
 
 
 def test_a_refresh_with_empty_logs_loads_the_snapshot(spark, tmp_path):
     sources = write_tables(tmp_path, f2_transactions=odd_rows.F2_TRANSACTIONS)
     assert_same_rows(queries.lakehouse_daily_refresh(spark, sources), run_sql(sql.LAKEHOUSE_DAILY_REFRESH, sources))
+
+
+def test_a_refresh_carries_files_stored_late_into_the_built_mart_and_star(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "RANGED_FROM_BYTES", 0)
+    # The customers are made up. The late CRM event joins the first two, and leaves the third alone.
+    early = {
+        "f2_customers": [
+            {"customer_id": 1, "email": "a@mail.example"},
+            {"customer_id": 2, "phone": "5550000002"},
+            {"customer_id": 3},
+        ],
+        "f2_products": odd_rows.F2_PRODUCTS,
+        "f2_transactions": [sale(n, min(n, 3), sold_at=f"2024-03-0{n}") for n in range(1, 7)],
+        "f2_changes": [change(1, "u", sale(6, 3, sold_at="2024-03-06", quantity=2), "2024-06-30")],
+    }
+    late = {
+        "crm_events": [event(1, "A", email="a@mail.example", phone="5550000002", segment="plus")],
+        "f2_changes": [change(2, "d", {"txn_id": 4}), change(3, "u", sale(5, 3, sold_at=None, channel="app"))],
+        "f3_messages": [message(0, "o1", '{"op": "c"')],
+    }
+    sources, root, schema = tmp_path / "sources", str(tmp_path / "lake"), scratch_schema("test")
+    for name in bronze.SOURCE_TABLES:
+        deliver(sources, name, early.get(name, []))
+    lakehouse.build_lakehouse(spark, str(sources), root, schema)
+    gold.build_lake_star(spark, root, schema, "2024-07-01")
+    tables = (f"{root}/{lakehouse.DAILY_SALES}", f"{root}/{star.FACT}")
+    before = list(map(data_files, tables))
+
+    for name, rows in late.items():
+        deliver(sources, name, rows)
+    bronze.land_sources(spark, str(sources), root, list(late))
+    with crash_in(star, "gather_partitions"):
+        refresh.refresh_lakehouse(spark, root, schema)
+    assert refresh.refresh_lakehouse(spark, root, schema)
+
+    both = {name: early.get(name, []) + late.get(name, []) for name in early | late}
+    everything = write_tables(tmp_path / "all", **both)
+    expected = run_sql(sql.LAKEHOUSE_FULL_BUILD, everything)
+    assert_same_rows(spark.table(f"{schema}.daily_sales").select(*expected.column_names), expected)
+    assert_same_rows(star.read_star(spark, schema).drop(*SURROGATE_KEYS), run_sql(sql.STAR_ATTRIBUTES, everything))
+    untouched = [{path.parent.name for path in files & data_files(table)} for table, files in zip(tables, before)]
+    assert untouched == [{"txn_date=2024-03-03", "txn_date=2024-03-06"}, {"date_sk=20240303", "date_sk=20240306"}]
+    assert tuples(silver.dead_letter_table(spark, root).read().select("order_ref", "reason")) == [("o1", "bad_json")]
