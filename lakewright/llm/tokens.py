@@ -3,6 +3,10 @@
 import hashlib
 import json
 import os
+import re
+import string
+from array import array
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import batched
 from pathlib import Path
@@ -19,15 +23,22 @@ ID_TYPE = np.dtype("<u4")
 
 # What a Python worker may spend on remembering the ids of words.
 MEMO_BYTES = 48 * 1024 * 1024
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 
-# The usual split pattern of vocabularies that mark word ends. No match of it holds white space.
+# The usual split of vocabularies that mark word ends. It drops white space, where a byte-level split keeps it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Normalizers that change nothing across the start of a word, and one that matters only if white space is kept.
-_WORDWISE_NORMALIZERS = [{"type": "NFC"}, {"type": "NFD"}, {"type": "Lowercase"}]
+_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_BYTE_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+# Normalizers that change nothing across the edge of a word, and one that matters only if white space is kept.
+_WORDWISE_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}]
 _SQUEEZE_BLANKS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+_PUNCTUATION = ".,;:!?"
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The bytes that the UTF-8 form of a white space character can start with.
 _MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Latin-1 letters stay letters under those normalizers, so both splits leave such a word in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def _steps(stage: dict | None, list_name: str) -> list[dict]:
@@ -35,19 +46,41 @@ def _steps(stage: dict | None, list_name: str) -> list[dict]:
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether cutting a text before the space that precedes a word is known to leave its ids unchanged."""
-    first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
-    drops_blanks = first == {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    keeps_blanks = first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"]
+    """Whether ``_word_cuts`` are known to leave this tokenizer's ids unchanged."""
+    splits = _steps(definition["pre_tokenizer"], "pretokenizers")
+    drops_blanks = splits == [_WORD_SPLIT, _BYTE_SPLIT | {"use_regex": False}]
     harmless = _WORDWISE_NORMALIZERS + [_SQUEEZE_BLANKS] * drops_blanks
+
+    def is_plain_marker(added: dict) -> bool:
+        reaches_out = added["lstrip"] or added["rstrip"] or added["single_word"]
+        return not reaches_out and bool(re.fullmatch(rf"[<\[][^\s{_PUNCTUATION}]*", added["content"]))
+
     return (
-        (drops_blanks or keeps_blanks)
-        and all(step["type"] == "ByteLevel" for step in later)
+        (drops_blanks or splits == [_BYTE_SPLIT])
         and all(step in harmless for step in _steps(definition["normalizer"], "normalizers"))
-        and not any(added["lstrip"] or added["rstrip"] or " " in added["content"] for added in definition["added_tokens"])
+        and all(map(is_plain_marker, definition["added_tokens"]))
     )
 
 
+def _word_cuts(texts: Texts) -> np.ndarray:
+    """The bounds of the texts, each space before a word, and each punctuation mark after a letter."""
+    is_cut = np.zeros(len(texts.raw) + 1, bool)
+    is_cut[texts.bounds] = True
+    spaces = np.flatnonzero((texts.bytes == ord(" ")) & ~is_cut[1:])
+    is_cut[spaces[~_MAY_START_BLANK[texts.bytes[spaces + 1]]]] = True
+    marks = np.flatnonzero(texts.among(_PUNCTUATION.encode()))
+    is_cut[marks[_IS_ASCII_LETTER[texts.bytes[marks - 1]]]] = True
+    return np.flatnonzero(is_cut)
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = array("I"), [0]
+    for more in lists:
+        ids.fromlist(more)
+        bounds.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.array(bounds), np.frombuffer(ids, np.uint32))
+
+
 class Encoder:
     """A tokenizer that adds no special tokens, and neither truncates nor pads.
 
@@ -94,15 +127,31 @@ class Encoder:
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         calls = batched(texts.cast(pa.large_string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         encode = self._tokenizer.encode_batch_fast
-        ids = [encoding.ids for call in calls for encoding in encode(list(call), add_special_tokens=False)]
-        return pa.array(ids, pa.large_list(pa.uint32()))
+        return _id_lists(encoding.ids for call in calls for encoding in encode(list(call), add_special_tokens=False))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting. They are normalised many at once, and go straight to the model."""
+        normalizer, tokenize = self._tokenizer.normalizer, self._tokenizer.model.tokenize
+        as_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        space = " " if self._tokenizer.pre_tokenizer.pre_tokenize_str(" ") else ""
+
+        def prepared(call: tuple[bytes, ...]) -> list[str]:
+            joined = b"0".join(call).decode().replace(" ", space)
+            ((spelled, _),) = as_bytes.pre_tokenize_str(normalizer.normalize_str(joined) if normalizer else joined)
+            return spelled.split("0")
+
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        return _id_lists([token.id for token in tokenize(word)] for call in calls for word in prepared(call))
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct ``words``."""
         places = pc.index_in(self._memo["word"], words)
         known = places.drop_null().to_numpy()
         unknown = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
-        fresh = self._encode_each(words.take(unknown))
+        is_plain = np.asarray(pc.match_substring_regex(words.take(unknown).cast(pa.large_string()), _PLAIN_WORD))
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        unknown = np.concatenate([plain, others])
+        fresh = pa.concat_arrays([self._encode_plain(words.take(plain)), self._encode_each(words.take(others))])
         ids = pa.concat_arrays([*self._memo["ids"].filter(places.is_valid()).chunks, fresh])
         learned = pa.table({"word": words.take(unknown), "ids": fresh})
         if len(learned) and self._memo.nbytes + learned.nbytes <= MEMO_BYTES:
@@ -116,11 +165,7 @@ class Encoder:
             cuts = texts.bounds
             parts = self._encode_each(binary_array(texts.raw, cuts))
         else:
-            is_cut = np.zeros(len(texts.raw) + 1, bool)
-            is_cut[texts.bounds] = True
-            spaces = np.flatnonzero((texts.bytes == ord(" ")) & ~is_cut[1:])
-            is_cut[spaces[~_MAY_START_BLANK[texts.bytes[spaces + 1]]]] = True
-            cuts = np.flatnonzero(is_cut)
+            cuts = _word_cuts(texts)
             words = binary_array(texts.raw, cuts).dictionary_encode()
             parts = self._recall(words.dictionary).take(words.indices)
         ids = parts.flatten().to_numpy().astype(ID_TYPE, copy=False)
