@@ -127,19 +127,21 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         in_state = (position == 0) if state == START else (F.col("state") == state)
         allowed |= in_state & role.isin(*speakers)
     violation = (
-        F.when(~role.isin(*{speaker for speakers in template.transitions.values() for speaker in speakers}), "unknown_role")
+        F.when(~role.isin(sorted(set().union(*template.transitions.values()))), "unknown_role")
         .when(~allowed, "out_of_order")
         .when(F.col("is_last") & ~role.isin(*template.final_states), "unfinished")
     )
     trained = role.isin(*template.loss_roles)
-    header = F.concat(F.lit(template.opening), template.escaped(role, template.after_role[0]), F.lit(template.after_role))
+    safe_role = template.escaped(role, template.after_role[0])
+    header = F.concat(F.lit(template.opening), safe_role, F.lit(template.after_role))
     segments = [
         (header, F.lit(False)),
         (template.escaped(F.col("text")), trained),
         (F.lit(template.closing), trained & F.lit(template.loss_on_closing)),
     ]
     listed = F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments))
-    return _in_order(turns).select("conv_id", "position", "role", violation.alias("violation"), listed.alias("segments"))
+    judged = _in_order(turns).withColumns({"violation": violation, "segments": listed})
+    return judged.select("conv_id", "position", "role", "violation", "segments")
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -118,7 +118,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shared = Findings(shingles.groupBy("bucket").count().where(F.col("count") > 1), "frequencies")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("ordered")
     ordered = shared.onto(shingles, ["bucket"]).groupBy("node", "size").agg(rarest_first)
-    entries = ordered.select("node", "size", F.size("ordered").alias("n"), F.posexplode("ordered").alias("at", "bucket"))
+    entries = ordered.withColumn("n", F.size("ordered")).select("*", F.posexplode("ordered").alias("at", "bucket"))
     rest = (F.col("n") - F.col("at")).cast("bigint")
     return entries.where(100 * rest >= similarity.percent * F.col("size")).select(
         "bucket", "node", "size", rest.alias("rest")

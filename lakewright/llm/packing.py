@@ -74,7 +74,8 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Iterator
     open_sequences, n_sequences, rank = OpenSequences(capacity), 0, 0
     for length, n_left in sorted(histogram.items(), reverse=True):
         while n_left:
-            room, sequences = open_sequences.take_tightest(length) or (capacity, range(n_sequences, n_sequences + n_left))
+            unopened = range(n_sequences, n_sequences + n_left)
+            room, sequences = open_sequences.take_tightest(length) or (capacity, unopened)
             # The tightest sequence stays the tightest for as long as this length fits in it.
             per_sequence = min(room // length, n_left)
             filled = sequences[: n_left // per_sequence]

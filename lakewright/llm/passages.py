@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakewright.llm.compact_windows import CartesianTops, deep_overlaps, similar_runs
 from lakewright.llm.joins import Findings, boxed, unboxed
-from lakewright.llm.tasks import Batches, corpus, map_batches, ship_package, slices, whole_groups
+from lakewright.llm.tasks import Batches, corpus, map_batches, prepare_tasks, slices, whole_groups
 from lakewright.llm.words import GOLDEN, Texts, Words, changes, coverage, mix, ranges, true_runs
 from lakewright.operators.skew import lookup
 from lakewright.workspace import materialize
@@ -214,7 +214,7 @@ def _verify(batches: Batches, repeat: Repeat) -> Iterator[list]:
             facing = theirs[their_bounds[source] : their_bounds[source + 1]][begin + shift :][: len(excerpt)]
             if len(facing) >= repeat.width:
                 spans = _verified(excerpt[: len(facing)], facing, repeat)
-                found += [(doc_id, begin + first, begin + end, source_id, begin + first + shift) for first, end in spans]
+                found += [(doc_id, begin + at, begin + end, source_id, begin + at + shift) for at, end in spans]
         yield list(np.array(found, np.int64).reshape(-1, 5).T)
 
 
@@ -274,7 +274,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     The document with the least id keeps its copy. A text that was all repeats becomes empty; null stays null.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = boxed(docs).withColumn("text", F.make_valid_utf8("text"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.joins import Findings, boxed, unboxed
-from lakewright.llm.tasks import Batches, corpus, map_slices, ship_package, slices
+from lakewright.llm.tasks import Batches, corpus, map_slices, prepare_tasks, slices
 from lakewright.llm.trigrams import ANY_TEXT, build_index, search_index, trigram_query
 from lakewright.workspace import materialize
 
@@ -104,7 +104,7 @@ def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, marker: str = "[REDACTED]"
 ) -> DataFrame:
     """All rows and columns, with one ``marker`` for each secret or overlap of secrets. A null text stays null."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     rows = boxed(docs).withColumn("text", F.make_valid_utf8("text"))
 
     def redact(batches: Batches) -> Batches:

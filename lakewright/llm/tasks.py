@@ -27,7 +27,7 @@ _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     context, root = spark.sparkContext, Path(lakewright.__file__).parent
     with _shipping:
@@ -80,7 +80,7 @@ def whole_groups(batches: Batches, key: str) -> Batches:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """``mapInArrow`` for ``work`` that yields lists of columns, each an array or a Python list."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -98,7 +98,7 @@ def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], sche
 
 def filter_texts(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray], limit: int = SLICE_BYTES) -> DataFrame:
     """The rows, unchanged, for whose texts ``keeps`` gives true. Nothing is shuffled."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     numbered = docs.toDF(*("text" if name == "text" else f"c{at}" for at, name in enumerate(docs.columns)))
 
     def run(batches: Batches) -> Batches:

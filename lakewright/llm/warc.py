@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.llm import warc_records
 from lakewright.llm.joins import Findings
-from lakewright.llm.tasks import SLICE_BYTES, Batches, ship_package, slices, text_or_empty
+from lakewright.llm.tasks import SLICE_BYTES, Batches, prepare_tasks, slices, text_or_empty
 from lakewright.llm.warc_records import DamagedArchive, Record
 from lakewright.sources.files import Folder, open_store
 
@@ -242,7 +242,7 @@ def _schema_of(columns: Iterable[str]) -> str:
 
 def register_warc(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session, and let Python sources take filters."""
-    ship_package(spark)
+    prepare_tasks(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(WarcSource.name()):
         spark.dataSource.register(WarcSource)

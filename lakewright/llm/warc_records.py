@@ -135,7 +135,8 @@ def split_http(block: bytes) -> tuple[int | None, bytes]:
     head, _, body = block.partition(_BLANK_LINE)
     first, fields = parse_fields(head)
     status = re.match(r"HTTP/\S+ ([0-9]{3})", first)
-    for field, coding, decode in (("transfer-encoding", "chunked", _unchunked), ("content-encoding", "gzip", gzip.decompress)):
+    codings = ("transfer-encoding", "chunked", _unchunked), ("content-encoding", "gzip", gzip.decompress)
+    for field, coding, decode in codings:
         if fields.get(field, "").lower() == coding:
             try:
                 body = decode(body)
