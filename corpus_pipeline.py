@@ -46,7 +46,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a marker in place of each secret. ``n_chars`` follows the text, and is null where that is."""
+    """Keep every row, with a marker in place of each secret. ``n_chars`` follows the text, and is null with it."""
     redacted = redact_secrets(docs)
     if ("n_chars", "bigint") not in docs.dtypes:
         return redacted
