@@ -26,7 +26,8 @@ from lakewright.llm.minhash import Bands, shingle_sets
 from lakewright.llm.tasks import corpus, map_slices
 from lakewright.llm.words import bounds_of, list_array
 from lakewright.operators.components import connected_components
-from lakewright.workspace import materialize
+from lakewright.operators.skew import lookup
+from lakewright.workspace import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
     wanted = Findings(nodes.select("doc_id", "digest", "node"), "wanted", F.lit(6))
     sets = map_slices(wanted.onto(texts, ["doc_id"]), shingle, "node bigint, shingles array<bigint>")
-    return materialize(sets.dropDuplicates(["node"]).withColumn("size", F.size("shingles").cast("bigint")), "sets")
+    sets, n_sets = materialize_counted(sets.withColumn("size", F.size("shingles").cast("bigint")), "sets")
+    return sets if n_sets == wanted.n_rows else materialize(sets.dropDuplicates(["node"]), "sets")
 
 
 class _Graph:
@@ -80,7 +82,7 @@ class _Graph:
             return
         neighbours = Findings(pairs.rows.select(F.col("neighbour").alias("node")).distinct(), "neighbours")
         others = neighbours.onto(self._sets, ["node"], "semi").toDF("neighbour", "other_shingles", "other_size")
-        both = Findings(others, "sets", F.col("other_size") + 4).onto(pairs.onto(self._sets, ["node"]), ["neighbour"])
+        both = lookup(pairs.onto(self._sets, ["node"]), others, ["neighbour"], "inner")
         n_shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
         linked = both.where(self._similarity.reached(n_shared, F.col("size"), F.col("other_size")))
         links = Findings(linked.select("node", "neighbour"), "links")
@@ -102,9 +104,11 @@ def _spans_components() -> Column:
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket``, except its centre, with the centre as ``neighbour``."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    centres = entries.groupBy("bucket").agg(F.min("node").alias("neighbour"), F.count("*").alias("n_nodes"))
+    """Each ``node`` of each ``bucket``, except its centre, with the centre as ``neighbour``, and both sizes."""
+    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    centres = entries.groupBy("bucket").agg(
+        F.min("node").alias("neighbour"), F.min_by("size", "node").alias("other_size"), F.count("*").alias("n_nodes")
+    )
     shared = Findings(centres.where(F.col("n_nodes") > 1).drop("n_nodes"), "centres")
     return materialize(shared.onto(entries, ["bucket"]).where(F.col("node") != F.col("neighbour")), "stars")
 
@@ -172,6 +176,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         .agg(
             F.min("node").alias("node"),
             F.min("doc_id").alias("doc_id"),
+            F.min("size").alias("size"),
             F.first("buckets").alias("buckets"),
             F.count("*").alias("n_copies"),
         ),
@@ -182,7 +187,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     sets = _full_sets(texts, in_stars.onto(nodes, ["node"], "semi"), similarity)
 
     graph = _Graph(sets, similarity)
-    graph.confirm(stars)
+    graph.confirm(stars.where(similarity.reached(F.least("size", "other_size"), stars["size"], stars["other_size"])))
     for candidates in _missed_pairs(stars, sets, graph, similarity):
         graph.confirm(candidates)
 
