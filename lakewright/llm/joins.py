@@ -10,6 +10,8 @@ from lakewright.workspace import materialize, measured
 
 # Findings with up to this many values, 32 MB as 64-bit numbers, go to the texts instead of the texts to them.
 BROADCAST_VALUES = 4_000_000
+# Each row also costs about 60 bytes in the hash table.
+BROADCAST_ROWS = 1_000_000
 
 
 class Findings:
@@ -26,7 +28,7 @@ class Findings:
 
     def onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the findings: in place if those are few, else by a shuffle with hot keys salted."""
-        if self._n_values <= BROADCAST_VALUES:
+        if self._n_values <= BROADCAST_VALUES and self.n_rows <= BROADCAST_ROWS:
             return rows.join(F.broadcast(self.rows), list(on), how)
         return lookup(rows, self.rows, on, how)
 

@@ -51,6 +51,9 @@ FORMAT_RULES = (
 )
 RULES = BASE_RULES + FORMAT_RULES
 
+# No rule takes this for a secret.
+MARKER = "[REDACTED]"
+
 
 def _with_rules_to_try(rows: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
     """Add ``to_try``: the rules whose trigram query the row satisfies, and those that have none."""
@@ -101,7 +104,7 @@ def _blanked(text: str, spans: list[tuple], marker: str) -> str:
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, marker: str = "[REDACTED]"
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, marker: str = MARKER
 ) -> DataFrame:
     """All rows and columns, with one ``marker`` for each secret or overlap of secrets. A null text stays null."""
     prepare_tasks(docs.sparkSession)
