@@ -16,7 +16,7 @@ from lakewright.llm import packing, quality
 from lakewright.llm.decontamination import drop_contaminated
 from lakewright.llm.near_duplicates import drop_near_duplicates
 from lakewright.llm.queries import PACKED_END_ID, SEQUENCE_LENGTH, TRAINING_TOKENIZER
-from lakewright.llm.secret_scan import redact_secrets
+from lakewright.llm.secret_scan import MARKER, redact_secrets
 from lakewright.llm.tables import read_table
 from lakewright.llm.tokens import Encoder
 from lakewright.session import build_session
@@ -46,11 +46,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a marker in place of each secret. ``n_chars`` follows the text, and is null with it."""
+    """Keep every row, with a marker in place of each secret. ``n_chars`` follows a changed text; nulls stay."""
     redacted = redact_secrets(docs)
     if ("n_chars", "bigint") not in docs.dtypes:
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    new_length = F.when(F.col("text").contains(MARKER), F.length("text").cast("bigint"))
+    return redacted.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
