@@ -1,5 +1,6 @@
 """Repeatable k-means."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from lakewright.workspace import cached, materialize_counted, together
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 30
 POINTS_PER_TASK = 20_000
 MAX_TASKS = 8_192
 
 
 def _fit(points: DataFrame, k: int, seed: int, tolerance: float) -> KMeansModel:
     # One far outlier takes up a whole seeding step, so fewer steps could find fewer than k centres.
-    return KMeans(k=k, seed=seed, initSteps=k - 1, maxIter=30, tol=tolerance).fit(points)
+    return KMeans(k=k, seed=seed, initSteps=k - 1, maxIter=MAX_ITERATIONS, tol=tolerance).fit(points)
 
 
 def assign_clusters(
@@ -37,4 +41,6 @@ def assign_clusters(
         fits = (partial(_fit, points, k, seed + start, tolerance) for start in range(starts))
         models = together(rows.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter == MAX_ITERATIONS:
+        log.warning("the centres still moved by more than %g after %d iterations", tolerance, MAX_ITERATIONS)
     return best.transform(vectors).select(*rows.columns, F.col("prediction").alias("cluster_id"))

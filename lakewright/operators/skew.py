@@ -15,6 +15,8 @@ MAX_HOT_KEYS = 256
 
 # Spark gives a task about this many bytes of a file at the least.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# An input of this size does no harm even if all of it lands in one task.
+_ONE_TASK_BYTES = 64 * 1024 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -52,7 +54,8 @@ def gather_partitions(rows: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution splits large partitions over several tasks. It would also hand all the folders
     of a small table to one task, so those are dealt out to the cores instead.
     """
-    return rows.repartition(_cores(rows), *columns) if _leaves_cores_idle(rows) else rows.hint("rebalance", *columns)
+    is_small = _leaves_cores_idle(rows) and is_small_input(rows, _ONE_TASK_BYTES)
+    return rows.repartition(_cores(rows), *columns) if is_small else rows.hint("rebalance", *columns)
 
 
 def _salt(rows: DataFrame) -> Column:

@@ -83,6 +83,12 @@ class Folder:
         self._made.append(f"{_STAGING_PREFIX}{uuid.uuid4().hex}")
         return self._made[-1]
 
+    def claim(self, name: str) -> None:
+        """Note a subfolder that the caller is about to make, so that ``discard`` may remove it later."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.uri}/{name}")
+        self._made.append(name)
+
     def stagings(self) -> list[str]:
         """The staging subfolders that are there, whichever application made them."""
         found = self._fs.listStatus(self._path(), self._glob_class(f"{_STAGING_PREFIX}*")) if self.exists() else []

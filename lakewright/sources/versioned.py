@@ -54,6 +54,7 @@ class VersionedTable:
         self.spark = spark
         self.schema = schema
         self.root = Folder(spark, root)
+        self._own_folders: set[str] = set()
 
     def version(self) -> Version:
         """The latest version. A stream adds one per batch, so it is found by bisection and not by listing."""
@@ -61,13 +62,25 @@ class VersionedTable:
         while self.root.exists(_version_file(beyond)):
             beyond *= 2
         number = bisect_left(range(1, beyond), True, key=lambda n: not self.root.exists(_version_file(n)))
-        return Version(**json.loads(self.root.read_text(_version_file(number)))) if number else Version()
+        return self._load(number) if number else Version()
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read. They may be expired while no job is writing."""
         used = {folder.split("/")[1] for folder in self.version().folders.values()}
         return [f"{self.root.uri}/data/{name}" for name in self.root.names("data") if name not in used]
 
+    def release_superseded(self, n_kept: int = 3) -> None:
+        """Remove the folders that this object wrote and that none of the last ``n_kept`` versions reads."""
+        last = self.version().number
+        recent = (self._load(number) for number in range(max(last - n_kept, 0) + 1, last + 1))
+        used = {"/".join(folder.split("/")[:2]) for version in recent for folder in version.folders.values()}
+        for folder in self._own_folders - used:
+            self.root.discard(only=folder)
+        self._own_folders &= used
+
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(self.root.read_text(_version_file(number))))
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.root.uri}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
@@ -75,6 +88,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, before: Version, *partition_by: str) -> tuple[str, int]:
         """Write rows to a new folder that no version names yet; give the folder and their number."""
         folder = f"data/{before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self.root.claim(folder)
+        self._own_folders.add(folder)
         rows, seen = measured(rows, n_rows=F.count("*"))
         rows.write.parquet(f"{self.root.uri}/{folder}", partitionBy=list(partition_by))
         return folder, seen.get["n_rows"]

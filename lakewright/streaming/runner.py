@@ -54,11 +54,13 @@ def apply_batches(
 ) -> StreamingQuery:
     """Have ``apply`` commit each batch to a table, together with the progress that it is given.
 
-    That progress holds the batch's number, so a batch that is replayed after a stop is skipped.
+    That progress holds the batch's number, so a batch that is replayed after a stop is skipped. What the
+    stream wrote for versions before its last three is removed as it goes.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number > table.version().progress.get("batch", -1):
             apply(batch, {"batch": number})
+            table.release_superseded()
 
     return start(stream.writeStream.foreachBatch(apply_once), table.root.uri, pace)

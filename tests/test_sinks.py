@@ -136,6 +136,16 @@ def test_a_partitioned_table_rewrites_only_what_a_merge_touches(spark, rows, tmp
         table.commit(update, replacing=["none"], progress={"loaded": "yet more"})
 
 
+def test_a_writer_releases_only_its_own_superseded_folders(spark, rows, tmp_path):
+    PartitionedTable(spark, str(tmp_path), "id bigint, day int").commit(rows)
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, day int")
+    for _ in range(4):
+        table.commit(rows)
+        table.release_superseded(n_kept=2)
+    assert sorted(int(path.name[:8]) for path in (tmp_path / "data").iterdir()) == [1, 4, 5]
+    assert tuples(table.read()) == tuples(rows)
+
+
 def test_a_view_moves_from_one_whole_version_to_the_next(spark, rows, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint, day int", F.col("day"))
     view = f"{workspace.scratch_schema('test')}.numbers"

@@ -20,6 +20,7 @@ from tests.support import (
     crash_in,
     data_files,
     final_plan,
+    records,
     run_sql,
     tuples,
     write_files,
