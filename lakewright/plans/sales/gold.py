@@ -3,22 +3,16 @@
 from pyspark.sql import SparkSession
 
 from lakewright.plans.customers.crm import segment_history
-from lakewright.plans.customers.incremental import read_attributes
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.patterns.behaviour import buying_features
 from lakewright.plans.sales.bronze import bronze_name, read_changes, source_tables
 from lakewright.plans.sales.marts import revenue_by_segment, revenue_cube
 from lakewright.plans.sales.silver import CUSTOMERS, PRODUCT_CROSSWALK, TRANSACTIONS, read_silver
-from lakewright.plans.sales.star import build_star
+from lakewright.plans.sales.star import build_lake_star
 
 CRM_EVENTS = bronze_name("crm_events")
 
 
-def build_lake_star(spark: SparkSession, root: str, schema: str, as_of: str) -> None:
-    """Publish the star schema of the lake's silver tables, with the customers' ages on ``as_of``."""
-    build_star(read_silver(spark, root), read_attributes(spark, f"{root}/{CUSTOMERS}"), root, schema, as_of)
-
-
 def build_marts(spark: SparkSession, root: str, schema: str, as_of: str) -> None:
     """Publish the star schema, the revenue marts, the segment history and the customer features in ``schema``.
 

@@ -4,6 +4,8 @@ Every silver and gold table is replaced as a whole from the layer below it, so a
 rerun gives the same tables. Each layer is read back from storage, which also cuts the lineage between them.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from lakewright.plans.changes.f3 import judge_messages
 from lakewright.plans.customers.contacts import CUSTOMER_TABLES
 from lakewright.plans.customers.incremental import RECORD_SCHEMA, build_crosswalk
 from lakewright.plans.governance.lineage import LakeRun
-from lakewright.plans.sales import silver
+from lakewright.plans.sales import silver, star
 from lakewright.plans.sales.bronze import bronze_name, land_sources, read_changes, source_tables
 from lakewright.plans.sales.marts import daily_sales
 from lakewright.plans.sales.products import PRODUCT_TABLES, unified_catalog, unify_products
@@ -60,7 +62,10 @@ def checked_daily_sales(tables: silver.Silver) -> DataFrame:
 
 
 def build_from_bronze(spark: SparkSession, root: str, schema: str, until: str | None = None) -> DataFrame:
-    """Build silver and ``schema.daily_sales`` from what the lake's bronze received before ``until``."""
+    """Build silver and ``schema.daily_sales`` from what the lake's bronze received before ``until``.
+
+    A star that the lake already has is rebuilt too, since later refreshes only bring it their own changes.
+    """
     with LakeRun(spark, root, "full_build") as run:
         ledger, landed = silver.bronze_ledger(spark, root), read_changes(spark, root)
         batch = ledger.open_batch(landed, until, afresh=True)
@@ -73,6 +78,8 @@ def build_from_bronze(spark: SparkSession, root: str, schema: str, until: str |
         )
         checked = checked_daily_sales(silver.read_silver(spark, root))
         mart = run.publish(DAILY_SALES, checked, MART_INPUTS, schema, "txn_date")
+        if star.has_star(spark, root):
+            star.build_lake_star(spark, root, schema, str(date.today()))
         ledger.finish(batch)
         return mart
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.operators.projection import union_all
 from lakewright.plans.customers.contacts import read_records
 from lakewright.plans.customers.resolution import customer_attributes, unify
-from lakewright.plans.sales import gold, marts, products, refresh, star, transactions
+from lakewright.plans.sales import marts, products, refresh, star, transactions
 from lakewright.plans.sales.bronze import land_sources
 from lakewright.plans.sales.lakehouse import build_lakehouse
 from lakewright.plans.sales.silver import build_silver
@@ -89,7 +89,7 @@ def lakehouse_gold_refresh(spark: SparkSession, data_dir: str, cuts: Sequence[st
     for run_no, until in enumerate((*cuts, None), 1):
         if run_no == 1:
             build_lakehouse(spark, data_dir, root, schema, until)
-            gold.build_lake_star(spark, root, schema, AS_OF)
+            star.build_lake_star(spark, root, schema, AS_OF)
         else:
             refresh.refresh_lakehouse(spark, root, schema, until, AS_OF)
         paid = star.read_star(spark, schema).where(transactions.is_paid())

@@ -91,19 +91,19 @@ def _touched_days(run: LakeRun, sales: DataFrame, changed: DataFrame) -> DataFra
 def _update_sales(run: LakeRun, changed: DataFrame, schema: str, as_of: str) -> None:
     """Stage the touched dates of the sales mart and the star, check both, and only then publish either."""
     spark, tables = run.spark, silver.read_silver(run.spark, run.root)
-    days = _touched_days(run, tables.transactions, changed)
+    days, has_star = _touched_days(run, tables.transactions, changed), star.has_star(spark, run.root)
     with materialized(tables.transactions.where(on_days(F.col("occurred_at"), days))) as sales:
-        tables = tables._replace(transactions=sales)
-
-        def stage_star() -> star.Star | None:
-            if not Folder(spark, run.root).exists(star.FACT):
-                return None
-            customers = incremental.read_attributes(spark, f"{run.root}/{silver.CUSTOMERS}")
-            return star.checked_update(tables, customers, as_of, days, run.root)
-
-        mart, staged_star = together(spark, lambda: lakehouse.checked_daily_sales(tables), stage_star)
-    steps = [lambda: run.publish(lakehouse.DAILY_SALES, mart, lakehouse.MART_INPUTS, schema, "txn_date", only=days)]
-    together(spark, *steps, *[lambda: star.publish_star(run, staged_star, schema, days)] * bool(staged_star))
+        customers = incremental.read_attributes(spark, f"{run.root}/{silver.CUSTOMERS}")
+        mart, staged_star = together(
+            spark,
+            lambda: lakehouse.checked_daily_sales(tables._replace(transactions=sales)),
+            lambda: has_star and star.checked_update(tables, sales, customers, run.root, as_of),
+        )
+    together(
+        spark,
+        lambda: run.publish(lakehouse.DAILY_SALES, mart, lakehouse.MART_INPUTS, schema, "txn_date", only=days),
+        lambda: has_star and star.publish_star(run, staged_star, schema, days),
+    )
 
 
 def _load(spark: SparkSession, root: str, batch: Batch, landed: DataFrame, schema: str, as_of: str) -> None:

@@ -17,18 +17,22 @@ from lakewright.operators.checks import require_resolving_keys, require_same_tot
 from lakewright.operators.ordering import with_row_index
 from lakewright.operators.projection import single_row, union_all
 from lakewright.operators.skew import gather_partitions, lookup
+from lakewright.plans.customers.incremental import read_attributes
 from lakewright.plans.customers.resolution import UNIFIED_ID, customer_attributes
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales.products import PRODUCT_ID, unified_catalog
-from lakewright.plans.sales.silver import CUSTOMERS, PRODUCT_CROSSWALK, TRANSACTIONS, Silver, build_silver
+from lakewright.plans.sales.silver import CUSTOMERS, PRODUCT_CROSSWALK, TRANSACTIONS, Silver, build_silver, read_silver
 from lakewright.plans.sales.transactions import control_measures, control_totals, txn_date, with_customer, with_product
 from lakewright.sources.catalog import quoted
+from lakewright.sources.files import Folder
 from lakewright.sources.tables import read_table
+from lakewright.sources.versioned import KeyedTable
 from lakewright.workspace import materialize, measured, scratch_folder, scratch_schema, together
 
 UNKNOWN_KEY = -1
 
 FACT = "gold/fact_transactions"
+_CUSTOMER_KEYS = "metadata/customer_keys"
 _DIMENSION_INPUTS = {
     "gold/dim_customer": [CUSTOMERS],
     "gold/dim_product": [PRODUCT_CROSSWALK],
@@ -91,25 +95,35 @@ def _fact(silver: Silver, numbered_customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_members(customers: DataFrame, as_of: str, first_key: int = 0) -> DataFrame:
-    """Number ``customers``, who have one row of attributes each, and add their completed years on ``as_of``."""
-    numbered = with_row_index(customers, [UNIFIED_ID], "customer_sk")
-    return _with_age(numbered.withColumn("customer_sk", F.col("customer_sk") + first_key), as_of)
+def _key_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Every number given to a customer. Unlike the published dimension, it is never half written."""
+    schema = f"customer_sk bigint, {UNIFIED_ID} string"
+    return KeyedTable(spark, f"{root}/{_CUSTOMER_KEYS}", schema, [UNIFIED_ID], ["customer_sk"])
+
+
+def has_star(spark: SparkSession, root: str) -> bool:
+    return Folder(spark, root).exists(FACT)
 
 
 def _with_age(customers: DataFrame, as_of: str) -> DataFrame:
+    """Add the completed years on ``as_of``; null for a birth date after it."""
     born, day = F.col("birth_date"), F.lit(as_of).cast("date")
     years = F.floor((_date_key(day) - _date_key(born)) / 10_000)
     return customers.withColumn("age", F.when(born <= day, years).cast("int"))
 
 
-def _checked(silver: Silver, customers: DataFrame, dates: DataFrame, channels: DataFrame) -> Star:
-    """Stage the star of some transactions, and fail unless its keys resolve and its totals are theirs."""
-    fact, seen = measured(_fact(silver, customers), **control_measures())
-    members = (customers, _product_members(silver.products), dates, channels)
+def _checked(silver: Silver, sales: DataFrame, numbered_customers: DataFrame, as_of: str) -> Star:
+    """Stage all dimensions and the facts of ``sales``. Fails unless the keys resolve and the totals are theirs."""
+    fact, seen = measured(_fact(silver._replace(transactions=sales), numbered_customers), **control_measures())
+    members = (
+        _with_age(numbered_customers, as_of),
+        _product_members(silver.products),
+        _date_members(silver.transactions),
+        _channel_members(silver.transactions),
+    )
     expected, fact, *dimensions = together(
         fact.sparkSession,
-        partial(control_totals, silver.transactions),
+        partial(control_totals, sales),
         partial(materialize, fact, "fact"),
         *(partial(materialize, _with_unknown(rows), "dimension") for rows in members),
     )
@@ -118,36 +132,30 @@ def _checked(silver: Silver, customers: DataFrame, dates: DataFrame, channels: D
     return Star(fact, dict(zip(_DIMENSION_INPUTS, dimensions, strict=True)))
 
 
-def checked_update(silver: Silver, customers: DataFrame, as_of: str, days: DataFrame, root: str) -> Star:
-    """Stage the facts of some ``days``, whose transactions ``silver`` holds, and the dimensions as they are now.
+def checked_update(silver: Silver, sales: DataFrame, customers: DataFrame, root: str, as_of: str) -> Star:
+    """Stage the facts of some of silver's ``sales``, and the dimensions as they are now.
 
-    Customers who are in the published star keep their keys, so the facts of other days stay valid.
+    Known customers keep their keys, so the other facts stay valid.
     """
-    spark = customers.sparkSession
-
-    def published(name: str) -> DataFrame:
-        return spark.read.parquet(f"{root}/gold/dim_{name}").where(F.col(f"{name}_sk") != UNKNOWN_KEY)
-
-    keys = published("customer").select("customer_sk", UNIFIED_ID)
-    next_key = keys.agg(F.coalesce(F.max("customer_sk") + 1, F.lit(0))).first()[0]
-    newcomers = customer_members(customers.join(keys, UNIFIED_ID, "left_anti"), as_of, next_key)
-    members = materialize(newcomers.unionByName(_with_age(customers.join(keys, UNIFIED_ID), as_of)), "customers")
-    dates = _date_members(silver.transactions).unionByName(published("date").join(days, "txn_date", "left_anti"))
-    channels = _channel_members(silver.transactions).union(published("channel")).distinct()
-    return _checked(silver, members, dates, channels)
+    keys = _key_table(customers.sparkSession, root)
+    known = keys.read()
+    next_key = known.agg(F.coalesce(F.max("customer_sk") + 1, F.lit(0))).scalar()
+    newcomers = with_row_index(customers.select(UNIFIED_ID).join(known, UNIFIED_ID, "left_anti"), [UNIFIED_ID])
+    keys.upsert(newcomers.select((F.col("row_index") + next_key).alias("customer_sk"), UNIFIED_ID))
+    keys.compact()
+    numbered = keys.read().join(customers, UNIFIED_ID).select("customer_sk", *customers.columns)
+    return _checked(silver, sales, materialize(numbered, "customers"), as_of)
 
 
 def publish_star(run: LakeRun, star: Star, schema: str, days: DataFrame | None = None) -> None:
-    """Replace the dimensions, and then all facts or those of some ``days``.
-
-    In that order, a run that is repeated after a stop finds the keys that it gave to new customers.
-    """
-    tables = star.dimensions.items()
-    steps = (partial(run.publish, name, rows, _DIMENSION_INPUTS[name], schema) for name, rows in tables)
-    together(run.spark, *steps)
+    """Replace the dimensions, and all facts or those of some ``days``."""
     only = None if days is None else days.select(_date_key(F.col("txn_date")))
     inputs = [TRANSACTIONS, CUSTOMERS, PRODUCT_CROSSWALK]
-    run.publish(FACT, gather_partitions(star.fact, "date_sk"), inputs, schema, "date_sk", only)
+    together(
+        run.spark,
+        lambda: run.publish(FACT, gather_partitions(star.fact, "date_sk"), inputs, schema, "date_sk", only),
+        *(partial(run.publish, name, rows, _DIMENSION_INPUTS[name], schema) for name, rows in star.dimensions.items()),
+    )
 
 
 def build_star(silver: Silver, customers: DataFrame, root: str, schema: str, as_of: str) -> None:
@@ -155,9 +163,16 @@ def build_star(silver: Silver, customers: DataFrame, root: str, schema: str, as_
 
     ``customers`` has one row of attributes per unified id, and ``as_of`` is the date of their ages.
     """
-    with LakeRun(customers.sparkSession, root, "star_schema") as run:
-        dates, channels = _date_members(silver.transactions), _channel_members(silver.transactions)
-        publish_star(run, _checked(silver, customer_members(customers, as_of), dates, channels), schema)
+    spark = customers.sparkSession
+    with LakeRun(spark, root, "star_schema") as run:
+        numbered = with_row_index(customers, [UNIFIED_ID], "customer_sk")
+        star, keys = _checked(silver, silver.transactions, numbered, as_of), numbered.select("customer_sk", UNIFIED_ID)
+        together(spark, lambda: publish_star(run, star, schema), lambda: _key_table(spark, root).replace(keys))
+
+
+def build_lake_star(spark: SparkSession, root: str, schema: str, as_of: str) -> None:
+    """``build_star`` from the silver tables of the lake under ``root``."""
+    build_star(read_silver(spark, root), read_attributes(spark, f"{root}/{CUSTOMERS}"), root, schema, as_of)
 
 
 def build_scratch_star(spark: SparkSession, data_dir: str, as_of: str) -> str:
@@ -171,7 +186,8 @@ def build_scratch_star(spark: SparkSession, data_dir: str, as_of: str) -> str:
 def publish_customers(customers: DataFrame, root: str, schema: str, as_of: str) -> None:
     """Publish only the customer dimension, for a lake without a star."""
     with LakeRun(customers.sparkSession, root, "customer_dimension") as run:
-        run.publish("gold/dim_customer", _with_unknown(customer_members(customers, as_of)), [CUSTOMERS], schema)
+        numbered = with_row_index(customers, [UNIFIED_ID], "customer_sk")
+        run.publish("gold/dim_customer", _with_unknown(_with_age(numbered, as_of)), [CUSTOMERS], schema)
 
 
 def read_star(spark: SparkSession, schema: str) -> DataFrame:

@@ -87,14 +87,14 @@ def test_the_log_has_failed_runs_true_counts_and_first_sources(spark, lake):
 def test_a_mart_or_star_that_loses_sales_is_not_published(spark, odd_dir, tmp_path, monkeypatch):
     root, schema = str(tmp_path), scratch_schema("test")
     lakehouse.build_lakehouse(spark, odd_dir, root, schema)
-    gold.build_lake_star(spark, root, schema, "2024-07-01")
+    star.build_lake_star(spark, root, schema, "2024-07-01")
     before, whole_mart, whole_fact = all_files(tmp_path / "gold"), lakehouse.daily_sales, star._fact
     monkeypatch.setattr(lakehouse, "daily_sales", lambda *tables: whole_mart(*tables).na.drop())
     monkeypatch.setattr(star, "_fact", lambda *tables: whole_fact(*tables).na.drop())
     with pytest.raises(CheckFailed, match="daily sales mart"):
         lakehouse.build_from_bronze(spark, root, schema)
     with pytest.raises(CheckFailed, match="fact table"):
-        gold.build_lake_star(spark, root, schema, "2024-07-01")
+        star.build_lake_star(spark, root, schema, "2024-07-01")
     assert all_files(tmp_path / "gold") == before
     assert not spark.table(f"{schema}.daily_sales").isEmpty()
 
@@ -191,7 +191,7 @@ def test_a_refresh_carries_files_stored_late_into_the_built_mart_and_star(spark,
     for name in bronze.SOURCE_TABLES:
         deliver(sources, name, early.get(name, []))
     lakehouse.build_lakehouse(spark, str(sources), root, schema)
-    gold.build_lake_star(spark, root, schema, "2024-07-01")
+    star.build_lake_star(spark, root, schema, "2024-07-01")
     tables = (f"{root}/{lakehouse.DAILY_SALES}", f"{root}/{star.FACT}")
     before = list(map(data_files, tables))
 
