@@ -202,22 +202,54 @@ def _verified(own: np.ndarray, theirs: np.ndarray, repeat: Repeat) -> Iterator[t
 
 
 def _verify(batches: Batches, repeat: Repeat) -> Iterator[list]:
-    for batch in slices(batches, columns=["excerpt", "text"]):
-        sources = batch["text"].dictionary_encode()
+    for batch in slices(batches, columns=["excerpt", "source_excerpt"]):
+        sources = batch["source_excerpt"].dictionary_encode()
         own, own_bounds = Words(Texts(batch["excerpt"]), lower=True).shingles(repeat.shingle_words)
         theirs, their_bounds = Words(Texts(sources.dictionary), lower=True).shingles(repeat.shingle_words)
-        stretches = zip(*(batch[name].to_pylist() for name in ("doc_id", "source_id", "shift", "start")))
+        columns = [sources.indices, *batch.select(["doc_id", "source_id", "shift", "start", "source_start"]).columns]
         found = []
-        for row, (source, (doc_id, source_id, shift, start)) in enumerate(zip(sources.indices.to_pylist(), stretches)):
+        for row, (source, doc_id, source_id, shift, start, source_start) in enumerate(zip(*map(np.asarray, columns))):
             begin = max(start, -shift)
             excerpt = own[own_bounds[row] : own_bounds[row + 1]][begin - start :]
-            facing = theirs[their_bounds[source] : their_bounds[source + 1]][begin + shift :][: len(excerpt)]
-            if len(facing) >= repeat.width:
-                spans = _verified(excerpt[: len(facing)], facing, repeat)
+            facing = theirs[their_bounds[source] : their_bounds[source + 1]][begin + shift - source_start :]
+            if (size := min(len(excerpt), len(facing))) >= repeat.width:
+                spans = _verified(excerpt[:size], facing[:size], repeat)
                 found += [(doc_id, begin + at, begin + end, source_id, begin + at + shift) for at, end in spans]
         yield list(np.array(found, np.int64).reshape(-1, 5).T)
 
 
+def _with_excerpts(texts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add to each request the ``excerpt`` of ``n_words`` from ``start`` in ``doc_id``. Each text is split only once."""
+    details = requests.drop("doc_id").columns
+    listed = requests.groupBy("doc_id").agg(F.collect_set(F.struct(*details)).alias("requests"))
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0).alias("words")
+    excerpt = F.array_join(F.slice("words", F.col("start") + 1, "n_words"), " ")
+    return (
+        Findings(listed, "requests", (len(details) + 2) * F.size("requests") + 2)
+        .onto(texts, ["doc_id"])
+        .select("doc_id", "requests", words)
+        .select("doc_id", "words", F.inline("requests"))
+        .select("doc_id", *details, excerpt.alias("excerpt"))
+    )
+
+
+def _side_by_side(texts: DataFrame, stretches: DataFrame, repeat: Repeat) -> DataFrame:
+    """Each stretch with its own words and those of its source.
+
+    A source's excerpts lie on grids of powers of two. So a book that a million documents quote is cut into a bounded
+    number of them, and none is over four times as long as needed.
+    """
+    n_words = F.col("end") - F.col("start") + repeat.min_words - 1
+    grid = F.pow(2, F.ceil(F.log2(n_words))).cast("int")
+    facing = F.greatest(F.col("start") + F.col("shift"), F.lit(0))
+    requests = stretches.withColumns(
+        {"n_words": n_words, "source_start": facing - facing % grid, "source_words": 2 * grid}
+    ).drop("end")
+    keys = ["source_id", "source_start", "source_words"]
+    sources = _with_excerpts(texts, requests.select(*keys).toDF("doc_id", "start", "n_words"))
+    return lookup(_with_excerpts(texts, requests), sources.toDF(*keys, "source_excerpt"), keys, "inner")
+
+
 def find_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """Words ``start`` to ``end`` of ``doc_id`` repeat those from ``source_start`` of the lower id ``source_id``.
 
@@ -235,20 +267,7 @@ def find_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFr
         lambda batches: (_vote(batch, repeat) for batch in whole_groups(batches, "doc_id")),
         "doc_id bigint, source_id bigint, shift int, start int, end int",
     )
-    listed = stretches.groupBy("doc_id").agg(F.collect_list(F.struct(*stretches.columns[1:])).alias("stretches"))
-    candidates = Findings(listed, "candidates", 6 * F.size("stretches") + 2)
-
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0).alias("words")
-    excerpt = F.slice("words", F.col("start") + 1, F.col("end") - F.col("start") + repeat.min_words - 1)
-    excerpts = (
-        candidates.onto(texts, ["doc_id"])
-        .select("doc_id", "stretches", words)
-        .select("doc_id", "words", F.inline("stretches"))
-        .select("doc_id", "source_id", "shift", "start", F.array_join(excerpt, " ").alias("excerpt"))
-    )
-    source_ids = candidates.rows.select(F.explode("stretches.source_id").alias("source_id")).distinct()
-    sources = Findings(source_ids, "sources").onto(texts.toDF("source_id", "text"), ["source_id"], "semi")
-    both = lookup(excerpts, sources, ["source_id"], "inner")
+    both = _side_by_side(texts, materialize(stretches, "stretches"), repeat)
     passages = map_batches(both, lambda batches: _verify(batches, repeat), _PASSAGE_SCHEMA)
     return materialize(passages.distinct(), "passages")
 

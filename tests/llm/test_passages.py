@@ -104,6 +104,12 @@ def test_odd_rows(spark):
     assert rows_of(cut, "doc_id", "text", "spans") == expected
 
 
+def test_a_long_source_is_not_sent_whole_to_each_of_its_many_repeats(spark):
+    docs = corpus_of(spark, [(key, f"{prose(1, 97)} " * 4000) for key in (1, 2)])
+    cut = remove_passages(docs, find_repeated_passages(docs))
+    assert [len(text.split()) for _, text in rows_of(cut)] == [97 * 4000, 0]
+
+
 def test_an_empty_corpus(spark):
     docs = corpus_of(spark, [])
     assert remove_passages(docs, find_repeated_passages(docs)).count() == 0
