@@ -130,8 +130,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.regexp_extract(record_id, rf"^{warc.PAGE_ID_PREFIX}(-?\d+)>$", 1).try_cast("bigint")
 
     def records(record_type: str, sized_by: str, n_bytes: Column) -> DataFrame:
-        rows = warc.read_warc(spark, folder, ["record_id", "record_type", "refers_to", "payload_digest", sized_by])
-        return rows.where(F.col("record_type") == record_type).select(
+        columns = ["record_id", "record_type", "refers_to", "payload_digest", sized_by]
+        return warc.read_warc(spark, folder, columns, F.col("record_type") == record_type).select(
             page_id("record_id").alias("page_id"),
             n_bytes.cast("bigint").alias("payload_bytes"),
             F.substring_index("payload_digest", ":", -1).alias("payload_digest"),

@@ -28,6 +28,7 @@ from lakewright.llm import warc_records
 from lakewright.llm.joins import Findings
 from lakewright.llm.tasks import SLICE_BYTES, Batches, prepare_tasks, slices, text_or_empty
 from lakewright.llm.warc_records import DamagedArchive, Record
+from lakewright.operators.projection import compute_once
 from lakewright.sources.files import Folder, open_store
 
 # The columns that come from a record's headers. The last is an extension: the size of the payload that a revisit omits.
@@ -113,14 +114,21 @@ def _spans(uri: str) -> Iterator[tuple[str, int, int]]:
 
 
 class WarcReader(api.DataSourceReader):
-    """Options: ``partitionBytes``, the bytes of archive per task."""
+    """Options: ``partitionBytes``, the bytes of archive per task, and ``pushFilters``.
+
+    Spark 4.1 keeps one reader for each ``load()``, so filters pushed by one query would also apply to the next on the
+    same frame. Hence they are only taken on request, which ``read_warc`` makes in a way that is safe.
+    """
 
     def __init__(self, schema: StructType, options: dict[str, str]):
         self._schema, self._uri = schema, options["path"]
         self._partition_bytes = int(options.get("partitionBytes", 128 * 1024 * 1024))
+        self._takes_filters = options.get("pushFilters", "").lower() == "true"
         self._conditions: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
+        if not self._takes_filters:
+            return filters
         self._conditions = [condition for condition in filters if _is_on_headers(condition)]
         return [condition for condition in filters if not _is_on_headers(condition)]
 
@@ -248,15 +256,18 @@ def register_warc(spark: SparkSession) -> None:
         spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Iterable[str] = tuple(COLUMN_TYPES)) -> DataFrame:
-    """The records of an archive, or of a folder of them. A damaged archive fails the read, with its name.
+def read_warc(
+    spark: SparkSession, path: str, columns: Iterable[str] = tuple(COLUMN_TYPES), where: Column | str = "true"
+) -> DataFrame:
+    """The records ``where`` a condition holds, of an archive or a folder of them. A damaged archive fails the read.
 
-    Spark prunes no columns of a Python source, so name the ``columns`` that you need. It also remembers the filters
-    last pushed into a source, so call this once for each query.
+    Spark prunes no columns of a Python source, so name the ``columns`` that you and the condition need. Only this
+    condition is pushed down. Later filters are held above the source, so the frame can serve any number of queries.
     """
     register_warc(spark)
-    reader = spark.read.format("warc").option("partitionBytes", spark._jconf.filesMaxPartitionBytes())
-    return reader.schema(_schema_of(columns)).load(Folder(spark, path).qualified())
+    reader = spark.read.format("warc").options(partitionBytes=spark._jconf.filesMaxPartitionBytes(), pushFilters=True)
+    records = reader.schema(_schema_of(columns)).load(Folder(spark, path).qualified()).where(where)
+    return compute_once(records, **{name: records[name] for name in records.columns})
 
 
 def archive_pages(pages: DataFrame, folder: str, fetched_at: str, min_revisit_bytes: int = 0, **options) -> None:

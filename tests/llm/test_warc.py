@@ -57,7 +57,7 @@ def expected_records(pages) -> list[tuple]:
 
 
 def read_here(path, schema: str, *conditions: api.Filter) -> list[tuple]:
-    reader = WarcReader(StructType.fromDDL(schema), {"path": f"file:{path}"})
+    reader = WarcReader(StructType.fromDDL(schema), {"path": f"file:{path}", "pushFilters": "true"})
     assert not reader.pushFilters(list(conditions))
     batches = (batch for part in reader.partitions() for batch in reader.read(part))
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
@@ -128,6 +128,14 @@ def test_a_skipped_member_is_not_even_inflated():
 def test_filters_on_headers_are_pushed_down(spark, tmp_path, condition, n_rows, is_pushed):
     for name, content in FOREIGN_FILES.items():
         (tmp_path / name).write_bytes(content)
-    chosen = read_warc(spark, str(tmp_path)).where(condition)
+    chosen = read_warc(spark, str(tmp_path), where=condition)
     assert ("Filter (" not in final_plan(chosen)) == is_pushed
     assert len(chosen.collect()) == n_rows
+
+
+def test_the_filters_of_one_query_never_reach_another(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(FOREIGN_FILES["plain.warc"])
+    pushing = read_warc(spark, str(tmp_path), ["record_type"], "record_type != 'request'")
+    for records in (pushing, spark.read.format("warc").load(str(tmp_path))):
+        info = records.where("record_type = 'warcinfo'")
+        assert [info.count(), records.count(), records.union(info).count()] == [1, 3, 4]
