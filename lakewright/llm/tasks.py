@@ -20,6 +20,7 @@ from lakewright.workspace import scratch_folder
 
 # A task's working arrays take a few dozen times the text that it handles at once.
 SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -28,7 +29,13 @@ _shipping = threading.Lock()
 
 
 def prepare_tasks(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+    """Make this package importable on the executors, once per application.
+
+    Unless the session says otherwise, Spark is also told to hand Python small batches. The default of 64 MB would be
+    held several times over outside the JVM's heap, only to be cut into slices.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     context, root = spark.sparkContext, Path(lakewright.__file__).parent
     with _shipping:
         if context.applicationId in _shipped_to:
