@@ -1,9 +1,8 @@
 """A record of the input files that an incremental job has taken, so that a file stored late is still loaded."""
 
 import json
-import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,8 +13,16 @@ from lakewright.functions.dates import in_period
 from lakewright.sources.catalog import literal
 from lakewright.sources.files import Folder
 
-# Spark writes the scheme of one file with one slash or with three.
-_SCHEME = "^[a-zA-Z0-9]+:/+"
+
+def _files(rows: DataFrame) -> list[str]:
+    """The files that a frame reads, less their scheme, which Spark writes now with one slash and now with three."""
+    return sorted(uri.partition(":")[2].lstrip("/") for uri in rows.inputFiles())
+
+
+def _is_among(files: Iterable[str]) -> Column:
+    """Whether a row is from one of these ``_files``. As text, a long list reaches Spark in a single call."""
+    path = "trim(LEADING '/' FROM substr(_metadata.file_path, instr(_metadata.file_path, ':') + 1))"
+    return F.expr(f"{path} IN ({', '.join(map(literal, files)) or 'NULL'})")
 
 
 class Batch(NamedTuple):
@@ -33,14 +40,9 @@ class Batch(NamedTuple):
             files_by_start[start].append(file)
         is_due = F.lit(False)
         for start, files in files_by_start.items():
-            is_due |= _is_among(files) & in_period(arrival, start, self.until)
-        return rows.where(_is_among(list(self.starts)) & is_due)
-
-
-def _is_among(files: list[str]) -> Column:
-    """As text, a long list reaches Spark in one call and not in one per file."""
-    listed = ", ".join(map(literal, files)) or "NULL"
-    return F.expr(f"regexp_replace(_metadata.file_path, '{_SCHEME}', '/') IN ({listed})")
+            is_in_period = in_period(arrival, start, self.until)
+            is_due |= is_in_period if len(files_by_start) == 1 else is_in_period & _is_among(files)
+        return rows.where(is_due if list(self.starts) == _files(rows) else is_due & _is_among(self.starts))
 
 
 class FileLedger:
@@ -68,8 +70,8 @@ class FileLedger:
         def has_more(file: str) -> bool:
             return file not in reached or reached[file] is not None and (until is None or reached[file] < until)
 
-        files = sorted(re.sub(_SCHEME, "/", file) for file in rows.inputFiles())
-        batch = Batch(len(earlier) + 1, {file: reached.get(file) for file in files if has_more(file)}, until, afresh)
+        starts = {file: reached.get(file) for file in _files(rows) if has_more(file)}
+        batch = Batch(len(earlier) + 1, starts, until, afresh)
         if not batch.starts and not afresh:
             return None
         self._folder.create_text(f"{batch.number:08d}.json", json.dumps(batch._asdict()))

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewright.operators.dedup import first_rows, keep_greatest
+from lakewright.sources.files import Folder
 from lakewright.sources.sinks import append_parquet, read_parquet
 from lakewright.workspace import materialized, measured
 
@@ -172,6 +173,7 @@ def fetch_once(requests: DataFrame, folder: str, transport: Transport, policy: R
     """
     spark, keys = requests.sparkSession, requests.columns
     schema = _result_schema(requests).add("fetched_at", "timestamp")
+    is_first_run = not Folder(spark, folder).exists()
 
     def landed() -> DataFrame:
         return read_parquet(spark, folder, schema)
@@ -196,5 +198,9 @@ def fetch_once(requests: DataFrame, folder: str, transport: Transport, policy: R
                 results = fetch(due, transport, policy, attempt)
                 append_parquet(results.withColumn("fetched_at", F.current_timestamp()), folder)
 
-    results = landed().where(F.col("outcome").isNotNull()).join(requests, keys, "left_semi").drop("next_attempt")
-    return keep_greatest(results, keys, ["fetched_at"]).drop("fetched_at")
+    results = landed().drop("next_attempt")
+    if not is_first_run:
+        results = results.join(requests, keys, "left_semi")
+    good = results.where(F.col("outcome") == "ok")
+    failed = results.where(F.col("outcome") != "ok").join(good.select(*keys), keys, "left_anti")
+    return good.unionByName(keep_greatest(failed, keys, ["fetched_at"])).drop("fetched_at")
