@@ -158,7 +158,8 @@ def find_contamination(
     - ``matches``: the word ``start`` and ``n_words`` of each verbatim match that is not part of a longer one.
 
     Null texts have no words, and items without words match nothing. A document is never cut, however long.
-    Repeated rows and rows without an id each get their result.
+    Repeated rows and rows without an id each get their result, and other columns are ignored. Without documents
+    there are no rows, and without items no hits.
     """
     items = _Items(benchmark)
 

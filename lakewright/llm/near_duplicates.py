@@ -166,7 +166,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit hashes. A text
     shorter than a shingle is one shingle. A null or blank text has none and is linked with nothing. Nor is a row
-    without an id: it is kept, with a null ``component_id``. Repeated rows each get the same result.
+    without an id: it is kept, with a null ``component_id``. Repeated rows each get the same result. Texts are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = corpus(docs)
     sketches = _sketches(texts, similarity, bands)

@@ -91,7 +91,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int = 2
     """Each document's ids and ``end_id``, cut only where they exceed ``capacity``.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it), ``length`` and ``ids``. A null or
-    empty text is one piece, the end id. Repeated rows and rows without an id are documents like any other.
+    empty text is one piece, the end id. Repeated rows and rows without an id are documents like any other. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 

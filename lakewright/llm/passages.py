@@ -258,7 +258,8 @@ def find_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFr
     exclusive. What a document repeats only from itself is not reported.
 
     Null texts, texts shorter than a run and rows without an id have no passages. Rows that share an id count as
-    one document, so repeated rows add nothing.
+    one document, so repeated rows add nothing. Texts are searched whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = corpus(docs).where(F.col("doc_id").isNotNull())
     collisions = _collisions(texts, repeat).repartition("doc_id").sortWithinPartitions("doc_id")

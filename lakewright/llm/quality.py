@@ -173,7 +173,8 @@ def judge_quality(docs: DataFrame, model: LineCrf = PRIOR, limits: Limits = Limi
     - ``content_share``: the share of the words that are on other lines.
     - ``kept``: not ``base_failed``, and enough content.
 
-    A null or blank text has counts and a share of 0, and is not kept.
+    A null or blank text has counts and a share of 0, and is not kept. Texts are judged whole, other columns are
+    ignored, and an empty table gives no rows.
     """
 
     def report(batch: pa.RecordBatch) -> list:

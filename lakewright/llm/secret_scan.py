@@ -84,6 +84,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     ``build_index`` of these documents to reuse it. Without one, only the trigrams that the rules ask for are indexed.
 
     A null or empty text has no spans. Repeated rows each get theirs, and a row without an id is tried on all rules.
+    Texts are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def verify(batch: pa.RecordBatch) -> list:

@@ -40,7 +40,8 @@ def count_tokens(
 
     Null is normalised to empty, with 0 tokens. Byte-level tokenizers see every other difference, so any further
     ``normalize`` step is the caller's choice, and the counts are then those of the normalised text. Repeated rows
-    and rows without an id each get their count.
+    and rows without an id each get their count. No text is truncated, other columns are ignored, and an empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     folder = f"{cache.rstrip('/')}/tokenizer={encoder.version}"

@@ -88,7 +88,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, layout: La
     """Write the corpus to a ``folder`` that holds none yet, one shard per range of ids.
 
     A null or empty text is the end id alone, and a long one runs on over as many sequences as it needs. Rows
-    without an id come first. Rows with the same id are all written, in the order of their texts.
+    without an id come first. Rows with the same id are all written, in the order of their texts. Other columns
+    are ignored, and an empty table gives a manifest without shards.
     """
     target = Folder(docs.sparkSession, folder)
     if target.exists("manifest"):

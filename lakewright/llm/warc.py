@@ -277,6 +277,7 @@ def archive_pages(pages: DataFrame, folder: str, fetched_at: str, min_revisit_by
     more, the least id is a response and the others are revisits of it. Only digests are grouped for that.
 
     A null URL is left out. A row without an id is a response with a random record id. Repeated rows are all written.
+    No payload is truncated, other columns are ignored, and an empty table gives an archive without records.
     """
     spark = pages.sparkSession
     register_warc(spark)

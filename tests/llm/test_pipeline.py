@@ -1,10 +1,11 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakewright.llm.queries import TRAINING_TOKENIZER
 from lakewright.llm.tables import SCHEMAS
-from lakewright.workspace import materialize
 from tests.llm.support import (
     ODD_ROWS,
     corpus_of,
@@ -44,19 +45,20 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 
 def test_each_stage_removes_its_own_cases(spark, corpus_dir, monkeypatch):
-    results = []
+    inputs = []
 
-    def recorded(rows, name):
-        results.append(materialize(rows, name))
-        return results[-1]
+    def recorded(stage, spark, docs, folder):
+        inputs.append(rows_of(docs))
+        return stage(spark, docs, folder)
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", recorded)
+    stages = [(name, partial(recorded, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, corpus_dir)
-    kept = [[row[0] for row in rows_of(docs)] for docs in results[:-1]]
+    kept = [[row[0] for row in rows] for rows in inputs[1:]]
     assert kept == [[1, 4, 5, 6, 7, 8], [1, 6, 7, 8], [1, 7, 8], [1, 7, 8]]
 
     texts = {1: PLANTED[1], 7: f"{prose(7, 200)} password: [REDACTED]", 8: PLANTED[8]}
-    assert rows_of(results[3]) == [(key, text, "en", "web", len(text)) for key, text in texts.items()]
+    assert inputs[4] == [(key, text, "en", "web", len(text)) for key, text in texts.items()]
     packed = rows_of(pieces, "doc_id", "piece", "ids")
     for key, text in texts.items():
         ids = b"".join(part for doc_id, _, part in packed if doc_id == key)
