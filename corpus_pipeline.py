@@ -20,7 +20,7 @@ from lakewright.llm.secret_scan import MARKER, redact_secrets
 from lakewright.llm.tables import read_table
 from lakewright.llm.tokens import Encoder
 from lakewright.session import build_session
-from lakewright.workspace import materialize
+from lakewright.workspace import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to ``documents``. Each result is Parquet in the shared folder until the next is written."""
+    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    for _, stage in STAGES:
+        earlier, scratch = scratch, Scratch(spark)
+        docs = scratch.store(stage(spark, docs, sf_dir))
+        earlier.release()
     return docs
 
 
