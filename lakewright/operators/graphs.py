@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.projection import union_all
-from lakewright.operators.skew import SaltedRows
-from lakewright.workspace import materialize, measured, scratch_folder
+from lakewright.operators.skew import SaltedRows, lookup
+from lakewright.workspace import materialize, materialize_counted, measured, scratch_folder
 
 _STEPS_BETWEEN_STORES = 4
 
@@ -56,6 +56,22 @@ def _without(candidates: DataFrame, visited: DataFrame) -> DataFrame:
     return marked.where(F.col("_visited").isNull()).drop("_visited")
 
 
+def along_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Every ``node`` that ``origins`` lead to, where each node has at most one ``neighbour``. Chains may loop.
+
+    The links are doubled in length at each step, so a chain of a million takes twenty.
+    """
+    reached = materialize(origins.select("node").distinct(), "reached")
+    while True:
+        ends = links.join(reached, "node", "left_semi").select(F.col("neighbour").alias("node")).distinct()
+        further, n_further = materialize_counted(_without(ends, reached), "reached")
+        if not n_further:
+            return reached
+        onward = lookup(links, links.toDF("neighbour", "beyond"), ["neighbour"], "inner")
+        links = materialize(onward.select("node", F.col("beyond").alias("neighbour")), "links")
+        reached = reached.union(further)
+
+
 def personalized_rank(edges: DataFrame, origins: DataFrame, iterations: int = 10, restart: float = 0.15) -> DataFrame:
     """PageRank that restarts at the nodes in ``origins``, over distinct edges that are there both ways.
 

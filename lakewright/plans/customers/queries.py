@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.dates import moment_literal
-from lakewright.plans.customers import crm, incremental, resolution
+from lakewright.plans.customers import crm, crm_pages, incremental, resolution
 from lakewright.plans.customers.contacts import CUSTOMER_TABLES, read_records
 from lakewright.plans.customers.link_paths import link_paths
 from lakewright.plans.customers.match_weights import weigh_pairs
@@ -26,6 +26,17 @@ def crm_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_parquet(history, scratch_folder(spark, "segment-history"))
 
 
+def crm_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored CRM events, each once, on the landed pages that the pulls' cursors lead to."""
+    events = crm_pages.page_events(crm_pages.followed_pages(read_table(spark, data_dir, "crm_api_responses")))
+    return replace_parquet(events, scratch_folder(spark, "crm-events"))
+
+
+def crm_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pull from the CRM reached its last page, and if not, the page to ask for again."""
+    return crm_pages.audit_pulls(crm_pages.followed_pages(read_table(spark, data_dir, "crm_api_responses")))
+
+
 def contacts_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live customer records of all three systems, with comparable name, address, email and phone."""
     return read_records(spark, data_dir)

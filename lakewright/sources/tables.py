@@ -20,6 +20,9 @@ SCHEMAS = {
         "is_deleted boolean, full_name string, email string, phone string, address string, city string, "
         "birth_date string, gender string, segment string, social_id string, notes string"
     ),
+    "crm_api_responses": (
+        "response_id bigint, url string, received_at timestamp_ntz, http_status int, retry_after int, body string"
+    ),
     "f2_customers": (
         "customer_id bigint, first_name string, last_name string, email string, phone string, "
         "address string, card_number string, is_deleted boolean"

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.plans.customers import crm_api, incremental, matching, resolution
+from lakewright.plans.customers import crm_api, incremental, matching, queries, resolution
 from lakewright.plans.customers.contacts import CUSTOMER_TABLES, read_records
 from lakewright.plans.customers.link_paths import link_paths
 from lakewright.plans.customers.match_weights import MISSING, estimate_weights
@@ -164,3 +164,41 @@ def test_a_second_extract_asks_only_for_the_pages_that_failed(spark, tmp_path):
     with pytest.raises(ConnectionError, match="1 pages"):
         extract(page((0, 3600), 1, 2, 2) + page((0, 3600), 2, 2, 3) + page((3600, 5400), 1, 1, 0))
     assert extract(page((0, 3600), 2, 2, 0)) == [(0,), (1,), (2,), (3601,)]
+
+
+def test_pulls_follow_their_cursors_to_an_end_a_gap_or_a_loop(spark, tmp_path):
+    def page(cursor: str | None, *items: object) -> str:
+        listed = [{"event_id": item, "crm_id": "A"} if isinstance(item, int) else item for item in items]
+        return json.dumps({"items": listed, "next_cursor": cursor})
+
+    typed = {"event_id": 1, "crm_id": "A", "updated_at": "2024-07-01T09:30:00Z", "phone": 5, "is_deleted": True}
+    answers = [
+        ("whole", 503, page(None, 99)),
+        ("whole", 200, '{"items": null}'),
+        ("whole", 200, page("1", typed, None, {"event_id": "7", "crm_id": "A"})),
+        ("whole", 200, page(None, 98)),
+        *((f"whole&cursor={n}", 200, page(str(n + 1) * (n < 5), n, n + 1)) for n in range(1, 6)),
+        ("whole&cursor=stray", 200, page("2", 97)),
+        ("cut", 200, page("1", 10)),
+        ("cut&cursor=1", 200, page(None, 96) + "}"),
+        ("loop", 200, page("1")),
+        ("loop&cursor=1", 200, page("1", 11)),
+    ]
+    rows = [dict(zip(("response_id", "url", "http_status", "body"), (n, *row))) for n, row in enumerate(answers)]
+    data_dir = write_tables(tmp_path, crm_api_responses=rows)
+    assert set(tuples(queries.crm_pull_audit(spark, data_dir))) == {
+        ("whole", "complete", 6, 13, 2, None),
+        ("cut", "broken", 1, 1, 0, "cut&cursor=1"),
+        ("loop", "looping", 2, 1, 0, None),
+    }
+    events = tuples(queries.crm_page_events(spark, data_dir).select("event_id", "updated_at", "is_deleted", "phone"))
+    bare = [(n, None, None, None) for n in (2, 3, 4, 5, 6, 10, 11)]
+    assert events == [*bare, (1, datetime(2024, 7, 1, 9, 30), True, None)]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
+def test_events_from_pages_have_the_columns_of_crm_events(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    events = queries.crm_page_events(spark, data_dir)
+    assert events.dtypes == read_tables(spark, data_dir, "crm_events")[0].dtypes
+    assert events.isEmpty() == (tables == "empty_dir")
