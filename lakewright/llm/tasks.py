@@ -61,12 +61,17 @@ def corpus(docs: DataFrame) -> DataFrame:
 
 
 def slices(batches: Batches, limit: int = SLICE_BYTES, columns: Sequence[str] = ("text",)) -> Batches:
-    """Cut batches into runs of whole rows with about ``limit`` bytes in ``columns``."""
+    """Cut batches into runs of whole rows with about ``limit`` bytes in ``columns``.
+
+    Between runs, what Arrow and the C library have freed is given back, or a worker would stay at its largest size.
+    """
     for batch in batches:
+        pa.system_memory_pool().release_unused()
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)
         firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Batches:
