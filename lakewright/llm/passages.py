@@ -144,8 +144,8 @@ def _collisions(texts: DataFrame, repeat: Repeat) -> DataFrame:
     n_windows = 2 * repeat.n_hashes * most_words // repeat.n_tokens
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(8 * n_partitions, n_windows // _WINDOWS_PER_BUCKET)
-    blocks = map_batches(texts, lambda batches: _blocks(batches, repeat, n_buckets), "bucket bigint, block binary")
-    by_bucket = blocks.repartition("bucket").sortWithinPartitions("bucket")
+    blocks = map_batches(texts, lambda batches: _blocks(batches, repeat, n_buckets), "bucket int, block binary")
+    by_bucket = blocks.repartitionById(n_partitions, F.col("bucket")).sortWithinPartitions("bucket")
     windows = materialize(map_batches(by_bucket, _collide, _COLLISION_SCHEMA), "collisions")
 
     sourced = windows.where(F.col("source_id").isNotNull())
