@@ -65,5 +65,7 @@ def count_tokens(
         )
         fresh.distinct().write.mode("append").parquet(folder)
 
-    stored = _read_cache(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    # Adaptive execution can split a skewed join with a stored table, but not one with an aggregate.
+    needed = _read_cache(spark, folder).join(distinct, "digest", "semi")
+    stored = materialize(needed.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "counts")
     return Counted(lookup(digests, stored, ["digest"]).select("doc_id", "n_bytes", "n_tokens"), misses.n_rows)
