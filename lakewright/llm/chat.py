@@ -88,6 +88,7 @@ def _in_order(turns: DataFrame) -> DataFrame:
         F.col("turn").cast("bigint").alias("turn"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     ).withColumn("block", F.struct("conv_id", F.expr(f"turn div {TURNS_PER_BLOCK}").alias("number")))
+    rows = rows.drop("conv_id")
 
     by_block = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     blocks = rows.groupBy("block").agg(F.count("*").alias("size"), F.max(F.struct("turn", "role")).alias("last"))
@@ -101,26 +102,18 @@ def _in_order(turns: DataFrame) -> DataFrame:
     by_turn = Window.partitionBy("block").orderBy("turn", "role", "text")
     rows = rows.withColumns({"number": F.row_number().over(by_turn), "state": F.lag("role").over(by_turn)})
     return rows.join(blocks, "block").select(
-        "conv_id",
+        "block.conv_id",
         "role",
         "text",
+        "block",
+        (F.col("is_last_block") & (F.col("n_before") == 0)).alias("is_only_block"),
         (F.col("n_before") + F.col("number") - 1).alias("position"),
         F.coalesce("state", "first_state").alias("state"),
         (F.col("is_last_block") & (F.col("number") == F.col("size"))).alias("is_last"),
     )
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row for each row of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
-
-    - ``conv_id``, ``position`` (from 0) and ``role``.
-    - ``violation``: ``unknown_role``, ``out_of_order``, ``unfinished`` on a last turn in no final state, or null.
-    - ``segments``: the opening, the escaped text and the closing, each a ``text`` and whether it has ``loss``.
-
-    A turn that breaks the order is still formatted, and the machine goes on from its role. A null role or text is
-    empty. Rows without a ``conv_id`` are one conversation, and turns without a number come last. Equal numbers are
-    ordered by role and text, and repeated rows are all turns.
-    """
+def _formatted(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     role, position = F.col("role"), F.col("position")
     allowed = F.lit(False)
     for state, speakers in template.transitions.items():
@@ -140,17 +133,34 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         (F.lit(template.closing), trained & F.lit(template.loss_on_closing)),
     ]
     listed = F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments))
-    judged = _in_order(turns).withColumns({"violation": violation, "segments": listed})
-    return judged.select("conv_id", "position", "role", "violation", "segments")
+    return _in_order(turns).withColumns({"violation": violation, "segments": listed})
+
+
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """One row for each row of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
+
+    - ``conv_id``, ``position`` (from 0) and ``role``.
+    - ``violation``: ``unknown_role``, ``out_of_order``, ``unfinished`` on a last turn in no final state, or null.
+    - ``segments``: the opening, the escaped text and the closing, each a ``text`` and whether it has ``loss``.
+
+    A turn that breaks the order is still formatted, and the machine goes on from its role. A null role or text is
+    empty. Rows without a ``conv_id`` are one conversation, and turns without a number come last. Equal numbers are
+    ordered by role and text, and repeated rows are all turns. No text is truncated, and an empty table gives no rows.
+    """
+    return _formatted(turns, template).select("conv_id", "position", "role", "violation", "segments")
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per conversation: its ``formatted`` text, the same as ``segments``, and its first ``violation``.
 
-    A row has to hold its conversation. For conversations beyond a task's memory, store ``format_turns`` instead.
+    Only conversations of several blocks are shuffled a second time. A row has to hold its conversation, so for
+    conversations beyond a task's memory, store ``format_turns`` instead.
     """
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"])
     first_violation = F.min_by("violation", F.when(F.col("violation").isNotNull(), F.col("position")))
-    gathered = format_turns(turns, template).groupBy("conv_id")
-    gathered = gathered.agg(in_order.alias("segments"), first_violation.alias("violation"))
+    measures = in_order.alias("segments"), first_violation.alias("violation")
+    formatted = _formatted(turns, template)
+    short = formatted.where("is_only_block").groupBy("block").agg(*measures)
+    long = formatted.where("NOT is_only_block").groupBy("conv_id").agg(*measures)
+    gathered = short.select("block.conv_id", "segments", "violation").union(long)
     return gathered.select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments", "violation")
