@@ -50,6 +50,12 @@ def source_key(source: Column, source_id: Column) -> Column:
     return F.concat(source, F.lit(":"), source_id.cast("string"))
 
 
+def row_digest(*columns: str) -> Column:
+    """128 bits of a SHA-256 over the exact values of ``columns``, in which null differs from any text."""
+    parts = (F.coalesce(F.hex(F.col(name).cast("string")), F.lit("null")) for name in columns)
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *parts), 256), 1, 32))
+
+
 def parent_folder(path: Column) -> Column:
     """The part of a path before its last slash, or the empty string."""
     return F.regexp_extract(path, r"(?s)\A(.*)/", 1)

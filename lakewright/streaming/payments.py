@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.cleaning import first_label
 from lakewright.functions.dates import parse_timestamp
+from lakewright.functions.text import row_digest
 from lakewright.operators.projection import union_all
 from lakewright.operators.skew import use_all_cores
 from lakewright.plans.payments.cleaning import PAYMENT_COLUMNS, PAYMENT_SCHEMA, clean_payments
@@ -39,12 +40,17 @@ def stream_summary(spark: SparkSession, source: str, folder: str, pace: Pace = C
 
 
 def stream_distinct(spark: SparkSession, source: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append each arriving payment record to a silver folder once. A changed record is no copy."""
+    """Append each arriving payment record to a silver folder once. A changed record is no copy.
+
+    Records are stored with their ``digest`` and sorted by it, and a batch reads only that column of its weeks.
+    """
 
     def append(batch: DataFrame, number: int) -> None:
-        append_unseen(batch, folder, PAYMENT_COLUMNS, parse_timestamp(F.col("created_at")))
+        append_unseen(batch, folder, ["digest"], parse_timestamp(F.col("created_at")))
 
     payments = read_arrivals(spark, source, SCHEMAS["payments_raw"], pace).select(*PAYMENT_COLUMNS)
+    # Adding zero turns -0.0, which prints differently, into the equal 0.0.
+    payments = payments.withColumn("amount", F.col("amount") + 0.0).withColumn("digest", row_digest(*PAYMENT_COLUMNS))
     return start(payments.writeStream.foreachBatch(append), folder, pace)
 
 

@@ -107,6 +107,18 @@ def test_copies_are_recognised_after_a_restart(spark, run_in_parts, odd_dir):
     assert_same_rows(read_parquet(spark, folder, PAYMENT_SCHEMA), run_sql(sql.PAYMENTS_DEDUP_STREAM, odd_dir))
 
 
+def test_digests_tell_apart_exactly_the_records_that_differ(spark, tmp_path):
+    texts = [{"id": "a,b", "name": "c"}, {"id": "a", "name": "b,c"}, {"id": "null"}, {"id": ""}, {"name": ""}, {}]
+    amounts = [{"amount": value} for value in (0.0, 0.1, 0.1 + 2**-56, float("nan"))]
+    rows = [row | {"landed_at": "2024-03-01"} for row in (*texts, *amounts, {"amount": -0.0})]
+    folder = str(tmp_path / "silver")
+    for part in (rows[:-1:2], rows):
+        deliver(tmp_path, "payments_raw", part)
+        payments.stream_distinct(spark, table_path(str(tmp_path), "payments_raw"), folder).awaitTermination()
+    stored = spark.read.parquet(folder)
+    assert stored.count() == stored.select("digest").distinct().count() == len(texts) + len(amounts)
+
+
 def test_the_ledger_agrees_with_the_loaded_rows(spark, run_in_parts, odd_dir):
     folder = run_in_parts(partial(payments.stream_files, spark), "landing_objects")
     assert_same_rows(spark.read.parquet(f"{folder}/ledger"), run_sql(sql.PAYMENTS_LOAD_LEDGER_STREAM, odd_dir))
