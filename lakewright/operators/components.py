@@ -19,7 +19,7 @@ from lakewright.errors import NotConverged
 from lakewright.operators.graphs import both_ways
 from lakewright.operators.projection import union_all
 from lakewright.operators.skew import lookup
-from lakewright.workspace import materialize, materialize_counted, measured
+from lakewright.workspace import materialize, materialize_counted, measured, scratch_scope
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,22 +66,24 @@ def connected_components(
     links: DataFrame, n_links: int, links_per_task: int = LINKS_PER_TASK, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Each ``node`` of ``n_links`` stored links to a ``neighbour``, with the least node of its ``component``."""
-    passes = []
-    while n_links > links_per_task:
-        if len(passes) == max_passes:
-            raise NotConverged(f"{n_links} links are still open after {max_passes} passes")
-        leaders, remaining = _contract(links, seed=len(passes))
-        passes.append(leaders)
-        links, n_links = materialize_counted(remaining, "links")
-
-    schema = links.select("node", F.col("node").alias("component")).schema
-    labels = materialize(links.repartition(1).mapInArrow(_label_links, schema), "components")
-    if not passes:
-        return labels
-    for leaders in reversed(passes):
-        labels = materialize(_renamed(leaders, "component", labels), "components")
-    least = labels.groupBy("component").agg(F.min("node").alias("least")).toDF("node", "component")
-    return materialize(_renamed(labels, "component", least), "components")
+    with scratch_scope(links.sparkSession) as keep:
+        passes = []
+        while n_links > links_per_task:
+            if len(passes) == max_passes:
+                raise NotConverged(f"{n_links} links are still open after {max_passes} passes")
+            leaders, remaining = _contract(links, seed=len(passes))
+            passes.append(leaders)
+            links, n_links = materialize_counted(remaining, "links")
+
+        schema = links.select("node", F.col("node").alias("component")).schema
+        labels = links.repartition(1).mapInArrow(_label_links, schema)
+        if not passes:
+            return keep(labels, "components")
+        labels = materialize(labels, "components")
+        for leaders in reversed(passes):
+            labels = materialize(_renamed(leaders, "component", labels), "components")
+        least = labels.groupBy("component").agg(F.min("node").alias("least")).toDF("node", "component")
+        return keep(_renamed(labels, "component", least), "components")
 
 
 def merge_overlapping(nodes: DataFrame, groups: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _STAGING_PREFIX = "_staging-"
 
@@ -16,6 +16,17 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def _as_texts(jvm, paths) -> list[str]:
+    """A Java array of paths, fetched in one piece. Iterating over it would take several calls for each."""
+    joined = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of the files that a frame reads."""
+    return _as_texts(rows.sparkSession._jvm, rows._jdf.inputFiles())
+
+
 class Folder:
     """A folder at a Hadoop URI. Names passed to its methods are relative to it."""
 
@@ -23,7 +34,6 @@ class Folder:
         self.uri = uri.rstrip("/")
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._glob_class = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._fs = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._made: list[str] = []
 
@@ -41,7 +51,8 @@ class Folder:
         """Sorted names of the entries of this folder or of a subfolder; none if it is absent."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(name)))
+        return sorted(path.rpartition("/")[2] for path in _as_texts(self._jvm, paths))
 
     def size(self, name: str = "") -> int:
         """The bytes of all files under this folder or a subfolder."""
@@ -80,8 +91,9 @@ class Folder:
 
     def staging(self) -> str:
         """The name for a new subfolder, which Spark's readers ignore."""
-        self._made.append(f"{_STAGING_PREFIX}{uuid.uuid4().hex}")
-        return self._made[-1]
+        name = f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
+        self._made.append(name)
+        return name
 
     def claim(self, name: str) -> None:
         """Note a subfolder that the caller is about to make, so that ``discard`` may remove it later."""
@@ -91,7 +103,8 @@ class Folder:
 
     def stagings(self) -> list[str]:
         """The staging subfolders that are there, whichever application made them."""
-        found = self._fs.listStatus(self._path(), self._glob_class(f"{_STAGING_PREFIX}*")) if self.exists() else []
+        pattern = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{_STAGING_PREFIX}*")
+        found = self._fs.listStatus(self._path(), pattern) if self.exists() else []
         return [entry.getPath().getName() for entry in found if entry.isDirectory()]
 
     def discard(self, only: str | None = None) -> None:

@@ -55,14 +55,21 @@ class VersionedTable:
         self.schema = schema
         self.root = Folder(spark, root)
         self._own_folders: set[str] = set()
+        self._known = Version()
 
     def version(self) -> Version:
-        """The latest version. A stream adds one per batch, so it is found by bisection and not by listing."""
+        """The latest version. A stream adds one per batch, so it is found by bisection from the last one seen."""
+        known = self._known.number
+
+        def is_missing(ahead: int) -> bool:
+            return not self.root.exists(_version_file(known + ahead))
+
         beyond = 1
-        while self.root.exists(_version_file(beyond)):
+        while not is_missing(beyond):
             beyond *= 2
-        number = bisect_left(range(1, beyond), True, key=lambda n: not self.root.exists(_version_file(n)))
-        return self._load(number) if number else Version()
+        if n_newer := bisect_left(range(1, beyond), True, key=is_missing):
+            self._known = self._load(known + n_newer)
+        return self._known
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read. They may be expired while no job is writing."""
@@ -96,6 +103,7 @@ class VersionedTable:
 
     def _publish(self, version: Version) -> Version:
         self.root.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._known = version
         return version
 
 

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
+_scope: ContextVar["Scratch | None"] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,8 +58,11 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and read them back.
 
     Like ``checkpoint()`` this cuts the lineage, but later steps also get column pruning and a
-    true size to plan their joins with.
+    true size to plan their joins with. The files last as long as the innermost ``scratch_scope``, or
+    else the application.
     """
+    if scratch := _scope.get():
+        return scratch.store(rows, label)
     return _stored_in(rows, scratch_folder(rows.sparkSession, label))
 
 
@@ -66,13 +72,28 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._folder = Folder(spark, _own_folder(spark))
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        return _stored_in(rows, f"{self._folder.uri}/{self._folder.staging()}/rows")
+    def store(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        return _stored_in(rows, f"{self._folder.uri}/{self._folder.staging()}/{label}")
 
     def release(self) -> None:
         self._folder.discard()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Release at the end of a block all that ``materialize`` stored in it, also in steps run ``together``.
+
+    Gives the ``materialize`` of the surrounding code, for a result that is read after the block.
+    """
+    outside, scratch = copy_context(), Scratch(spark)
+    entered = _scope.set(scratch)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _scope.reset(entered)
+        scratch.release()
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a stream that runs for months leaves nothing."""
@@ -113,5 +134,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -215,6 +215,44 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert not any(file.exists() for file in files)
 
 
+def test_a_scope_releases_only_its_own_results_even_from_threads(spark, rows):
+    def stored(keep=workspace.materialize) -> Folder:
+        return Folder(spark, keep(rows).inputFiles()[0])
+
+    before = stored()
+    with workspace.scratch_scope(spark) as keep_for_good:
+        with workspace.scratch_scope(spark) as keep_for_now:
+            inner, handed_on = workspace.together(spark, stored, stored), stored(keep_for_now)
+        assert handed_on.exists() and not any(file.exists() for file in inner)
+        kept = stored(keep_for_good)
+    assert [file.exists() for file in (before, kept, handed_on)] == [True, True, False]
+
+
+def test_a_scope_is_released_and_left_after_a_failure(spark, rows):
+    with pytest.raises(OSError, match="simulated"), workspace.scratch_scope(spark):
+        file = Folder(spark, workspace.materialize(rows).inputFiles()[0])
+        raise OSError("simulated crash")
+    assert not file.exists()
+    assert tuples(workspace.materialize(rows)) == tuples(rows)
+
+
+def test_a_table_object_sees_the_versions_that_another_adds(spark, rows, tmp_path):
+    writer, reader = (KeyedTable(spark, str(tmp_path), "id bigint, day int", ["id"], ["day"]) for _ in range(2))
+    for n_steps in (0, 1, 3):
+        for _ in range(n_steps):
+            writer.upsert(rows)
+        assert reader.version() == writer.version()
+    assert reader.version().number == 4
+
+
+def test_a_listing_keeps_odd_names_whole(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == []
+    names = ["100% a, b", "line\nbreak", "part=2024-03-01"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == names
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="spark://cluster.example:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
