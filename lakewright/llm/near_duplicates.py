@@ -7,7 +7,7 @@
    span several components are indexed by their rarest shingles, which any linked pair must share (the prefix and
    position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). A second
    star there, around the member most like the others, settles large families.
-4. What could then still join two components is confirmed pair by pair.
+4. What could then still join two components is confirmed pair by pair, a large bucket in blocks on many tasks.
 
 So no bucket is capped, and every link between nodes that share a bucket counts.
 """
@@ -29,6 +29,9 @@ from lakewright.operators.components import connected_components
 from lakewright.operators.skew import lookup
 from lakewright.workspace import materialize, materialize_counted
 
+# The last step cuts a bucket into blocks of about this many nodes.
+BLOCK_NODES = 500
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -129,6 +132,24 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _across_components(entries: DataFrame, other: Column) -> DataFrame:
+    """Each entry beside every ``other`` of its bucket that is outside the bucket's largest component.
+
+    So members of that component never meet each other. The outsiders are copied to each block of the bucket.
+    """
+    buckets = entries.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = buckets.agg(
+        _spans_components(),
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.ceil(F.sum("count") / BLOCK_NODES).alias("n_blocks"),
+    )
+    mixed = Findings(buckets.where("is_open").drop("is_open"), "largest").onto(entries, ["bucket"])
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    outsiders = mixed.where(F.col("component") != F.col("largest")).select("bucket", every_block, other.alias("other"))
+    pairs = mixed.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")).join(outsiders, ["bucket", "block"])
+    return pairs.where((F.col("component") == F.col("largest")) | (F.col("node") > F.col("other.node")))
+
+
 def _missed_pairs(stars: DataFrame, sets: DataFrame, graph: _Graph, similarity: Similarity) -> Iterator[DataFrame]:
     """Candidates for the links that the stars can have missed. Each lot must be confirmed before the next is drawn."""
     open_buckets = graph.labelled(stars).groupBy("bucket").agg(_spans_components()).where("is_open")
@@ -155,10 +176,7 @@ def _missed_pairs(stars: DataFrame, sets: DataFrame, graph: _Graph, similarity:
     yield may_link(entries.rows)
 
     left = graph.labelled(entries.rows.where(node != F.col("other.node")).drop("other"))
-    sizes = left.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    outsiders = Findings(largest, "largest").onto(left, ["bucket"]).where(F.col("component") != F.col("largest"))
-    yield may_link(left.join(outsiders.select("bucket", other.alias("other")), "bucket"))
+    yield may_link(_across_components(left, other))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bands: Bands = Bands()) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright.llm import near_duplicates, queries
 from lakewright.llm.minhash import Bands
@@ -57,7 +59,19 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
     assert rows_of(find_near_duplicates(with_clashing_columns(corpus_of(spark, rows)))) == all_pairs_groups(rows, 5)
 
 
-def test_links_that_stars_miss_are_found(spark, shuffled_joins):
+def test_blocks_pair_each_two_nodes_of_different_components_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 4)
+    components = [0] * 9 + [9] * 3 + [12, 13]
+    rows = [(1, node, component) for node, component in enumerate(components)] + [(2, 0, 0), (2, 1, 0)]
+    entries = spark.createDataFrame(rows, "bucket bigint, node bigint, component bigint")
+    pairs = near_duplicates._across_components(entries, F.struct("node", "component"))
+    found = sorted(tuple(sorted(pair)) for pair in pairs.select("node", "other.node").collect())
+    assert found == [pair for pair in combinations(range(len(components)), 2) if pair[1] >= 9]
+    assert pairs.select("block").distinct().count() > 1
+
+
+def test_links_that_stars_miss_are_found(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
     rows = tangled_families()
     assert rows_of(find_near_duplicates(corpus_of(spark, rows))) == all_pairs_groups(rows, 5)
 
