@@ -13,6 +13,7 @@ from lakewright.plans.customers.contacts import CUSTOMER_TABLES
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales.products import PRODUCT_TABLES
 from lakewright.plans.sales.transactions import TRANSACTION_TABLES
+from lakewright.sources.ledger import Batch
 from lakewright.sources.tables import SCHEMAS, table_path
 from lakewright.streaming.changes import LOGS, read_bronze, replay_bronze, stream_to_bronze
 from lakewright.workspace import together
@@ -49,6 +50,11 @@ def read_changes(spark: SparkSession, root: str) -> DataFrame:
     return read_bronze(spark, f"{root}/{CHANGES}")
 
 
+def changes_of(batch: Batch, landed: DataFrame) -> DataFrame:
+    """A batch's part of the ``landed`` changes, read from the folders of its days only."""
+    return batch.of(landed, landed["received_at"], landed["ingest_date"])
+
+
 def source_tables(changes: DataFrame, root: str, names: Sequence[str]) -> list[DataFrame]:
     """Source tables in their own columns: the logs from landed ``changes``, and the others from their copies."""
     return [

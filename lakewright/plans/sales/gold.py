@@ -9,6 +9,7 @@ from lakewright.plans.sales.bronze import bronze_name, read_changes, source_tabl
 from lakewright.plans.sales.marts import revenue_by_segment, revenue_cube
 from lakewright.plans.sales.silver import CUSTOMERS, PRODUCT_CROSSWALK, TRANSACTIONS, read_silver
 from lakewright.plans.sales.star import build_lake_star
+from lakewright.workspace import scratch_scope
 
 CRM_EVENTS = bronze_name("crm_events")
 
@@ -21,7 +22,7 @@ def build_marts(spark: SparkSession, root: str, schema: str, as_of: str) -> None
     sales, customers, products = read_silver(spark, root)
     (events,) = source_tables(read_changes(spark, root), root, ["crm_events"])
     build_lake_star(spark, root, schema, as_of)
-    with LakeRun(spark, root, "marts") as run:
+    with LakeRun(spark, root, "marts") as run, scratch_scope(spark):
         by_segment = revenue_by_segment(sales, customers, events)
         marts = {
             "revenue_cube": (revenue_cube(sales, products), [TRANSACTIONS, PRODUCT_CROSSWALK]),

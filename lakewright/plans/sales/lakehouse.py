@@ -7,7 +7,6 @@ rerun gives the same tables. Each layer is read back from storage, which also cu
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakewright.functions.money import count_total, money_total
 from lakewright.operators.checks import require_same_totals
@@ -17,7 +16,7 @@ from lakewright.plans.customers.contacts import CUSTOMER_TABLES
 from lakewright.plans.customers.incremental import RECORD_SCHEMA, build_crosswalk
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales import silver, star
-from lakewright.plans.sales.bronze import bronze_name, land_sources, read_changes, source_tables
+from lakewright.plans.sales.bronze import bronze_name, changes_of, land_sources, read_changes, source_tables
 from lakewright.plans.sales.marts import daily_sales
 from lakewright.plans.sales.products import PRODUCT_TABLES, unified_catalog, unify_products
 from lakewright.plans.sales.transactions import (
@@ -27,7 +26,7 @@ from lakewright.plans.sales.transactions import (
     control_totals,
     is_paid,
 )
-from lakewright.workspace import materialize, measured, together
+from lakewright.workspace import materialize, measured, scratch_scope, together
 
 DAILY_SALES = "gold/daily_sales"
 MART_INPUTS = (silver.TRANSACTIONS, silver.CUSTOMERS, silver.PRODUCT_CROSSWALK)
@@ -66,10 +65,10 @@ def build_from_bronze(spark: SparkSession, root: str, schema: str, until: str |
 
     A star that the lake already has is rebuilt too, since later refreshes only bring it their own changes.
     """
-    with LakeRun(spark, root, "full_build") as run:
+    with LakeRun(spark, root, "full_build") as run, scratch_scope(spark):
         ledger, landed = silver.bronze_ledger(spark, root), read_changes(spark, root)
         batch = ledger.open_batch(landed, until, afresh=True)
-        changes = batch.of(landed, F.col("received_at"))
+        changes = changes_of(batch, landed)
         together(
             spark,
             lambda: _load_customers(run, changes, batch.number),

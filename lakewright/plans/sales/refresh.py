@@ -22,12 +22,12 @@ from lakewright.plans.customers import incremental
 from lakewright.plans.customers.resolution import UNIFIED_ID
 from lakewright.plans.governance.lineage import LakeRun
 from lakewright.plans.sales import lakehouse, silver, star
-from lakewright.plans.sales.bronze import bronze_name, read_changes, source_tables
+from lakewright.plans.sales.bronze import bronze_name, changes_of, read_changes, source_tables
 from lakewright.plans.sales.transactions import txn_date
 from lakewright.sources.files import Folder
 from lakewright.sources.ledger import Batch
 from lakewright.sources.versioned import PartitionedTable
-from lakewright.workspace import cached, materialize, materialized, together
+from lakewright.workspace import cached, materialize, materialized, scratch_scope, together
 
 DAILY_STATUS = "gold/daily_status"
 
@@ -107,10 +107,10 @@ def _update_sales(run: LakeRun, changed: DataFrame, schema: str, as_of: str) ->
 
 
 def _load(spark: SparkSession, root: str, batch: Batch, landed: DataFrame, schema: str, as_of: str) -> None:
-    changes, is_built = batch.of(landed, F.col("received_at")), Folder(spark, root).exists(silver.CUSTOMERS)
+    changes, is_built = changes_of(batch, landed), Folder(spark, root).exists(silver.CUSTOMERS)
     if batch.afresh and is_built:
         raise TableMismatch(f"the full build of {root} did not finish; run it again before a refresh")
-    with LakeRun(spark, root, "daily_refresh") as run:
+    with LakeRun(spark, root, "daily_refresh") as run, scratch_scope(spark):
         together(
             spark,
             lambda: silver.load_transactions(run, changes, batch.number, batch.afresh),

@@ -27,7 +27,7 @@ from lakewright.sources.catalog import quoted
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import read_table
 from lakewright.sources.versioned import KeyedTable
-from lakewright.workspace import materialize, measured, scratch_folder, scratch_schema, together
+from lakewright.workspace import materialize, measured, scratch_folder, scratch_schema, scratch_scope, together
 
 UNKNOWN_KEY = -1
 
@@ -164,7 +164,7 @@ def build_star(silver: Silver, customers: DataFrame, root: str, schema: str, as_
     ``customers`` has one row of attributes per unified id, and ``as_of`` is the date of their ages.
     """
     spark = customers.sparkSession
-    with LakeRun(spark, root, "star_schema") as run:
+    with LakeRun(spark, root, "star_schema") as run, scratch_scope(spark):
         numbered = with_row_index(customers, [UNIFIED_ID], "customer_sk")
         star, keys = _checked(silver, silver.transactions, numbered, as_of), numbered.select("customer_sk", UNIFIED_ID)
         together(spark, lambda: publish_star(run, star, schema), lambda: _key_table(spark, root).replace(keys))

@@ -9,14 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.dates import in_period
+from lakewright.functions.dates import in_period, moment_literal
 from lakewright.sources.catalog import literal
-from lakewright.sources.files import Folder
+from lakewright.sources.files import Folder, input_files
 
 
 def _files(rows: DataFrame) -> list[str]:
     """The files that a frame reads, less their scheme, which Spark writes now with one slash and now with three."""
-    return sorted(uri.partition(":")[2].lstrip("/") for uri in rows.inputFiles())
+    return sorted(uri.partition(":")[2].lstrip("/") for uri in input_files(rows))
 
 
 def _is_among(files: Iterable[str]) -> Column:
@@ -25,6 +25,12 @@ def _is_among(files: Iterable[str]) -> Column:
     return F.expr(f"{path} IN ({', '.join(map(literal, files)) or 'NULL'})")
 
 
+def _on_days_of(day: Column, start: str | None, end: str | None) -> Column:
+    """Whether a date is from that of ``start`` to that of ``end``. A bound of ``None`` is open."""
+    first, last = (day if bound is None else moment_literal(bound).cast("date") for bound in (start, end))
+    return day.between(first, last)
+
+
 class Batch(NamedTuple):
     """The rows of some files before ``until``. ``starts`` tells for each up to when it was loaded, if at all."""
 
@@ -33,14 +39,19 @@ class Batch(NamedTuple):
     until: str | None
     afresh: bool
 
-    def of(self, rows: DataFrame, arrival: Column) -> DataFrame:
-        """This batch's part of ``rows``, which are read straight from files. Other files are not opened."""
+    def of(self, rows: DataFrame, arrival: Column, arrival_day: Column | None = None) -> DataFrame:
+        """This batch's part of ``rows``, which are read straight from files. Other files are not opened.
+
+        Nor are the folders of other days, if the files are partitioned by ``arrival_day``.
+        """
         files_by_start = defaultdict(list)
         for file, start in self.starts.items():
             files_by_start[start].append(file)
         is_due = F.lit(False)
         for start, files in files_by_start.items():
             is_in_period = in_period(arrival, start, self.until)
+            if arrival_day is not None:
+                is_in_period &= _on_days_of(arrival_day, start, self.until)
             is_due |= is_in_period if len(files_by_start) == 1 else is_in_period & _is_among(files)
         return rows.where(is_due if list(self.starts) == _files(rows) else is_due & _is_among(self.starts))
 
@@ -53,10 +64,13 @@ class FileLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Folder(spark, folder)
+        self._batches: list[Batch] = []
 
     def batches(self) -> list[Batch]:
-        names = (name for name in self._folder.names() if name.endswith(".json"))
-        return [Batch(**json.loads(self._folder.read_text(name))) for name in names]
+        """All batches in order. They never change, so each is read only once."""
+        unread = [name for name in self._folder.names() if name.endswith(".json")][len(self._batches) :]
+        self._batches += [Batch(**json.loads(self._folder.read_text(name))) for name in unread]
+        return list(self._batches)
 
     def open_batch(self, rows: DataFrame, until: str | None = None, afresh: bool = False) -> Batch | None:
         """Write down what the files of ``rows`` hold before ``until`` that no batch has had; none if there is nothing.

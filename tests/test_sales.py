@@ -9,9 +9,10 @@ from lakewright.plans.governance.lineage import read_log, trace_sources
 from lakewright.plans.patterns.sql import CUSTOMER_FEATURES
 from lakewright.plans.sales import bronze, gold, lakehouse, queries, refresh, silver, sql, star, transactions
 from lakewright.plans.sales.silver import read_silver
+from lakewright.sources.files import Folder
 from lakewright.sources.tables import read_table
 from lakewright.sources.versioned import KeyedTable, PartitionedTable
-from lakewright.workspace import scratch_schema
+from lakewright.workspace import scratch_folder, scratch_schema
 from tests import odd_rows
 from tests.odd_rows import change, event, message, sale
 from tests.support import (
@@ -164,6 +165,22 @@ def test_a_refresh_writes_only_changes_and_survives_a_stop_between_its_layers(sp
     assert read_log(spark, root).where(F.col("outcome") == "failed").select("run_id").distinct().count() == 1
 
 
+def test_a_batch_opens_only_the_bronze_folders_of_its_days(spark, tmp_path):
+    arrivals = ["2024-08-01", "2024-08-02 00:00:00", "2024-08-03 05:00:00", "2024-08-03 06:00:00", "2024-08-04"]
+    log = [change(n, "u", sale(n), received_at=moment) for n, moment in enumerate(arrivals)]
+    root = str(tmp_path / "lake")
+    bronze.land_sources(spark, write_tables(tmp_path / "sources", f2_changes=log), root, ["f2_changes"])
+    ledger, landed = silver.bronze_ledger(spark, root), bronze.read_changes(spark, root)
+    ledger.open_batch(landed, "2024-08-02")
+    batch = ledger.open_batch(landed, "2024-08-03 06:00:00")
+    # The other days' files are corrupted for the test, so that opening one would fail it.
+    others = list(tmp_path.glob("lake/**/ingest_date=2024-08-0[14]/*.parquet"))
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert len(others) == 2
+    assert tuples(bronze.changes_of(batch, landed).select("sequence_no")) == [(1,), (2,)]
+
+
 def test_a_refresh_with_empty_logs_loads_the_snapshot(spark, tmp_path):
     sources = write_tables(tmp_path, f2_transactions=odd_rows.F2_TRANSACTIONS)
     assert_same_rows(queries.lakehouse_daily_refresh(spark, sources), run_sql(sql.LAKEHOUSE_DAILY_REFRESH, sources))
@@ -198,9 +215,12 @@ def test_a_refresh_carries_files_stored_late_into_the_built_mart_and_star(spark,
     for name, rows in late.items():
         deliver(sources, name, rows)
     bronze.land_sources(spark, str(sources), root, list(late))
+    scratch = Folder(spark, scratch_folder(spark, "unused").rpartition("/")[0])
+    scratch_before = scratch.names()
     with crash_in(star, "gather_partitions"):
         refresh.refresh_lakehouse(spark, root, schema)
     assert refresh.refresh_lakehouse(spark, root, schema)
+    assert scratch.names() == scratch_before
 
     both = {name: early.get(name, []) + late.get(name, []) for name in early | late}
     everything = write_tables(tmp_path / "all", **both)
