@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewright.operators.dedup import first_rows, keep_greatest
+from lakewright.operators.skew import use_all_cores
 from lakewright.sources.files import Folder
 from lakewright.sources.sinks import append_parquet, read_parquet
 from lakewright.workspace import materialized, measured
@@ -106,7 +107,8 @@ def recorded_transport(recordings: DataFrame, keys: Sequence[str]) -> Transport:
     def prepare(requests: DataFrame, attempt: int) -> DataFrame:
         asked = recordings.join(requests, list(keys), "left_semi")
         usable = first_rows(asked, keys, ["response_id"], attempt + 1).where(F.col("place") == attempt + 1)
-        return requests.join(usable.select(*keys, F.struct(*Answer._fields).alias("recorded")), list(keys), "left")
+        recorded = usable.select(*keys, F.struct(*Answer._fields).alias("recorded"))
+        return use_all_cores(requests, *keys).join(recorded.hint("merge"), list(keys), "left")
 
     def send(requests: list[Request], attempt: int, timeout: float) -> list[Answer | None]:
         unrecorded = None if attempt else Answer()
