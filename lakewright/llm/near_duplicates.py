@@ -27,7 +27,7 @@ from lakewright.llm.tasks import corpus, map_slices
 from lakewright.llm.words import bounds_of, list_array
 from lakewright.operators.components import connected_components
 from lakewright.operators.skew import lookup
-from lakewright.workspace import materialize, materialize_counted
+from lakewright.workspace import materialize, materialize_counted, scratch_scope
 
 # The last step cuts a bucket into blocks of about this many nodes.
 BLOCK_NODES = 500
@@ -179,15 +179,7 @@ def _missed_pairs(stars: DataFrame, sets: DataFrame, graph: _Graph, similarity:
     yield may_link(_across_components(left, other))
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bands: Bands = Bands()) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept`` for every row.
-
-    Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit hashes. A text
-    shorter than a shingle is one shingle. A null or blank text has none and is linked with nothing. Nor is a row
-    without an id: it is kept, with a null ``component_id``. Repeated rows each get the same result. Texts are
-    compared whole, other columns are ignored, and an empty table gives no rows.
-    """
-    texts = corpus(docs)
+def _groups(texts: DataFrame, similarity: Similarity, bands: Bands) -> DataFrame:
     sketches = _sketches(texts, similarity, bands)
     nodes = materialize(
         sketches.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
@@ -223,6 +215,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     )
 
 
+def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bands: Bands = Bands()) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept`` for every row.
+
+    Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit hashes. A text
+    shorter than a shingle is one shingle. A null or blank text has none and is linked with nothing. Nor is a row
+    without an id: it is kept, with a null ``component_id``. Repeated rows each get the same result. Texts are
+    compared whole, other columns are ignored, and an empty table gives no rows.
+    """
+    with scratch_scope(docs.sparkSession) as keep:
+        return keep(_groups(corpus(docs), similarity, bands), "groups")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bands: Bands = Bands()) -> DataFrame:
     """The document with the least id of each group, unchanged.
 

@@ -24,7 +24,7 @@ from lakewright.llm.joins import Findings, boxed, unboxed
 from lakewright.llm.tasks import Batches, corpus, map_batches, prepare_tasks, slices, whole_groups
 from lakewright.llm.words import GOLDEN, Texts, Words, changes, coverage, mix, ranges, true_runs
 from lakewright.operators.skew import lookup
-from lakewright.workspace import materialize
+from lakewright.workspace import materialize, scratch_scope
 
 # A window: its min-hash, where that stands, and the starts of its passages from ``anchor - lead`` on.
 _WINDOW = np.dtype(
@@ -262,15 +262,16 @@ def find_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFr
     table gives no rows.
     """
     texts = corpus(docs).where(F.col("doc_id").isNotNull())
-    collisions = _collisions(texts, repeat).repartition("doc_id").sortWithinPartitions("doc_id")
-    stretches = map_batches(
-        collisions,
-        lambda batches: (_vote(batch, repeat) for batch in whole_groups(batches, "doc_id")),
-        "doc_id bigint, source_id bigint, shift int, start int, end int",
-    )
-    both = _side_by_side(texts, materialize(stretches, "stretches"), repeat)
-    passages = map_batches(both, lambda batches: _verify(batches, repeat), _PASSAGE_SCHEMA)
-    return materialize(passages.distinct(), "passages")
+    with scratch_scope(docs.sparkSession) as keep:
+        collisions = _collisions(texts, repeat).repartition("doc_id").sortWithinPartitions("doc_id")
+        stretches = map_batches(
+            collisions,
+            lambda batches: (_vote(batch, repeat) for batch in whole_groups(batches, "doc_id")),
+            "doc_id bigint, source_id bigint, shift int, start int, end int",
+        )
+        both = _side_by_side(texts, materialize(stretches, "stretches"), repeat)
+        passages = map_batches(both, lambda batches: _verify(batches, repeat), _PASSAGE_SCHEMA)
+        return keep(passages.distinct(), "passages")
 
 
 def _without(column: pa.Array, spans: pa.ListArray) -> pa.Array:
