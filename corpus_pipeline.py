@@ -20,7 +20,7 @@ from lakewright.llm.secret_scan import MARKER, redact_secrets
 from lakewright.llm.tables import read_table
 from lakewright.llm.tokens import Encoder
 from lakewright.session import build_session
-from lakewright.workspace import Scratch
+from lakewright.workspace import Scratch, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
         earlier, scratch = scratch, Scratch(spark)
-        docs = scratch.store(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = scratch.store(stage(spark, docs, sf_dir))
         earlier.release()
     return docs
 
