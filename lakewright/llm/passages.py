@@ -5,13 +5,15 @@
    that a million documents hold gives a million collisions, and not their square.
 3. For each pair of documents, an interval join finds where windows of enough hash functions collide at once.
 4. Those stretches are verified on the two texts.
+5. The first holder of a min-hash may hold only a part of a passage. So the runs that share all their min-hashes, and
+   were not verified word for word, are hashed whole and joined to their own first holder. No verbatim repeat is missed.
 
 Windows outnumber documents by hundreds, so they cross the first shuffle in packed blocks. A task sends only one window
 of a min-hash to that hash's bucket. The rest are dealt out evenly and learn their source from a salted join.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from lakewright.llm.compact_windows import CartesianTops, deep_overlaps, similar_runs
 from lakewright.llm.joins import Findings, boxed, unboxed
 from lakewright.llm.tasks import Batches, corpus, map_batches, prepare_tasks, slices, whole_groups
-from lakewright.llm.words import GOLDEN, Texts, Words, changes, coverage, mix, ranges, true_runs
+from lakewright.llm.words import GOLDEN, Texts, Words, changes, coverage, mix, owners, ranges, true_runs
 from lakewright.operators.skew import lookup
 from lakewright.workspace import materialize, scratch_scope
 
@@ -90,6 +92,24 @@ def _windows(batch: pa.RecordBatch, repeat: Repeat) -> Iterator[np.ndarray]:
         yield windows
 
 
+def _whole_runs(batch: pa.RecordBatch, repeat: Repeat) -> Iterator[np.ndarray]:
+    """A window for each run that starts in a ``shared`` stretch but in no ``settled`` one, keyed by all its words."""
+    words = Words(Texts(batch["text"]), lower=True)
+    hashes, bounds = words.shingles(repeat.min_words)
+    n_runs = np.maximum(words.counts - repeat.min_words + 1, 0)
+
+    def within(spans: pa.ListArray) -> np.ndarray:
+        row = np.repeat(np.arange(len(spans)), spans.value_lengths())
+        starts, ends = (bounds[row] + np.minimum(edge.to_numpy(), n_runs[row]) for edge in spans.flatten().flatten())
+        return coverage(starts, ends, len(hashes)) > 0
+
+    places = np.flatnonzero(within(batch["shared"]) & ~within(batch["settled"]))
+    text, windows = owners(bounds)[places], np.zeros(len(places), _WINDOW)
+    windows["key"], windows["doc_id"] = hashes[places].view(np.int64), batch["doc_id"].to_numpy()[text]
+    windows["anchor"], windows["n_starts"] = places - bounds[text], 1
+    yield windows
+
+
 def _shared(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the windows whose key is there more than once, and for each the place of the first such."""
     codes = pa.array(windows["key"]).dictionary_encode().indices.to_numpy()
@@ -110,10 +130,10 @@ def _dealt(windows: np.ndarray, n_buckets: int) -> list:
     return [order[cuts] >> 32, [block.T.tobytes() for block in np.split(rows, cuts)[1:]]]
 
 
-def _blocks(batches: Batches, repeat: Repeat, n_buckets: int) -> Iterator[list]:
+def _blocks(batches: Batches, windows_of: Callable, n_buckets: int) -> Iterator[list]:
     pending = []
     for batch in slices(batches):
-        pending += _windows(batch, repeat)
+        pending += windows_of(batch)
         if sum(map(len, pending)) >= _WINDOWS_PER_BLOCK:
             windows, pending = np.concatenate(pending), []
             yield _dealt(windows, n_buckets)
@@ -122,14 +142,15 @@ def _blocks(batches: Batches, repeat: Repeat, n_buckets: int) -> Iterator[list]:
 
 
 def _collide(batches: Batches) -> Iterator[list]:
-    """Windows with the first of their key as source. Only those that lead or follow keep the key, to be joined on."""
+    """Windows that share a key, with its first as source. Only those that lead or follow keep the key, to join on."""
     for batch in whole_groups(slices(batches, columns=["block"]), "bucket"):
         planes = [np.frombuffer(block, np.uint8).reshape(_WINDOW.itemsize, -1) for block in batch["block"].to_pylist()]
         windows = np.ascontiguousarray(np.hstack(planes).T).view(_WINDOW).ravel()
         at_home, source = np.flatnonzero(windows["role"] != _FOLLOWS), np.arange(len(windows))
         places, firsts = _shared(windows[at_home])
         source[at_home[places]] = at_home[firsts]
-        matters = (windows["role"] != _ALONE) | (windows["doc_id"] != windows["doc_id"][source])
+        matters = windows["role"] != _ALONE
+        matters[at_home[places]] = True
         kept, sources = windows[matters], windows[source[matters]]
         yield [
             pa.array(kept["key"], mask=kept["role"] == _ALONE),
@@ -138,13 +159,11 @@ def _collide(batches: Batches) -> Iterator[list]:
         ]
 
 
-def _collisions(texts: DataFrame, repeat: Repeat) -> DataFrame:
-    """The ``start`` and ``end`` of each window's starts, and the ``shift`` to its place in an earlier document."""
-    most_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4
-    n_windows = 2 * repeat.n_hashes * most_words // repeat.n_tokens
+def _collisions(texts: DataFrame, windows_of: Callable, n_windows: int) -> DataFrame:
+    """By document, the ``start`` and ``end`` of each shared window's starts, and the ``shift`` to its key's first."""
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(8 * n_partitions, n_windows // _WINDOWS_PER_BUCKET)
-    blocks = map_batches(texts, lambda batches: _blocks(batches, repeat, n_buckets), "bucket int, block binary")
+    blocks = map_batches(texts, lambda batches: _blocks(batches, windows_of, n_buckets), "bucket int, block binary")
     by_bucket = blocks.repartitionById(n_partitions, F.col("bucket")).sortWithinPartitions("bucket")
     windows = materialize(map_batches(by_bucket, _collide, _COLLISION_SCHEMA), "collisions")
 
@@ -154,7 +173,6 @@ def _collisions(texts: DataFrame, repeat: Repeat) -> DataFrame:
     start = F.col("anchor") - F.col("lead")
     return (
         sourced.unionByName(Findings(leaders, "leaders").onto(followers, ["key"]))
-        .where(F.col("doc_id") != F.col("source_id"))
         .select(
             "doc_id",
             "source_id",
@@ -162,16 +180,25 @@ def _collisions(texts: DataFrame, repeat: Repeat) -> DataFrame:
             start.alias("start"),
             (start + F.col("n_starts")).alias("end"),
         )
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id")
     )
 
 
+def _repeating(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The columns of the collisions whose source is an earlier document."""
+    doc_id, source_id, *_ = columns = [column.to_numpy().astype(np.int64) for column in batch.columns]
+    repeats = doc_id != source_id
+    return [column[repeats] for column in columns]
+
+
 def _vote(batch: pa.RecordBatch, repeat: Repeat) -> list:
     """Stretches of starts where enough windows collide at about one shift, once for each shift that they propose.
 
     The windows of one hash function never overlap, so the depth of an overlap is the number of agreeing min-hashes.
     Stretches are widened by a run each way, to take in words whose own windows point to another source.
     """
-    columns = [column.to_numpy().astype(np.int64) for column in batch.columns]
+    columns = _repeating(batch)
     order = np.lexsort(columns[2::-1])
     doc_id, source_id, shift, start, end = (column[order] for column in columns)
     most_inserted = repeat.width * (100 - repeat.percent) // 100
@@ -189,6 +216,16 @@ def _vote(batch: pa.RecordBatch, repeat: Repeat) -> list:
     return [doc_id[rows], source_id[rows], shift[rows], start, end]
 
 
+def _stretches(batches: Batches, repeat: Repeat) -> Iterator[list]:
+    """The stretches that win a vote and, without a source, those of which every min-hash is shared."""
+    for batch in whole_groups(batches, "doc_id"):
+        yield _vote(batch, repeat)
+        doc_id, start, end = (batch[name].to_numpy().astype(np.int64) for name in ("doc_id", "start", "end"))
+        opens = changes(doc_id)
+        doc, start, end = deep_overlaps(np.cumsum(opens) - 1, start, end, repeat.n_hashes)
+        yield [doc_id[opens][doc], pa.nulls(len(doc), pa.int64()), pa.nulls(len(doc), pa.int32()), start, end]
+
+
 def _verified(own: np.ndarray, theirs: np.ndarray, repeat: Repeat) -> Iterator[tuple[int, int]]:
     """The word spans of similar runs of aligned shingles, cut back to the first and last shingle that both hold."""
     if np.array_equal(own, theirs):
@@ -202,6 +239,7 @@ def _verified(own: np.ndarray, theirs: np.ndarray, repeat: Repeat) -> Iterator[t
 
 
 def _verify(batches: Batches, repeat: Repeat) -> Iterator[list]:
+    """The passages and, marked ``is_settled``, the stretches of starts in them whose runs equal their source's."""
     for batch in slices(batches, columns=["excerpt", "source_excerpt"]):
         sources = batch["source_excerpt"].dictionary_encode()
         own, own_bounds = Words(Texts(batch["excerpt"]), lower=True).shingles(repeat.shingle_words)
@@ -214,8 +252,12 @@ def _verify(batches: Batches, repeat: Repeat) -> Iterator[list]:
             facing = theirs[their_bounds[source] : their_bounds[source + 1]][begin + shift - source_start :]
             if (size := min(len(excerpt), len(facing))) >= repeat.width:
                 spans = _verified(excerpt[:size], facing[:size], repeat)
-                found += [(doc_id, begin + at, begin + end, source_id, begin + at + shift) for at, end in spans]
-        yield list(np.array(found, np.int64).reshape(-1, 5).T)
+                found += [(doc_id, begin + at, begin + end, source_id, begin + at + shift, 0) for at, end in spans]
+                for at, end in zip(*true_runs(excerpt[:size] == facing[:size])):
+                    if end - at >= repeat.width:
+                        found += [(doc_id, begin + at, begin + end - repeat.width + 1, source_id, 0, 1)]
+        *columns, is_settled = np.array(found, np.int64).reshape(-1, 6).T
+        yield [*columns, is_settled.astype(bool)]
 
 
 def _with_excerpts(texts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -250,6 +292,46 @@ def _side_by_side(texts: DataFrame, stretches: DataFrame, repeat: Repeat) -> Dat
     return lookup(_with_excerpts(texts, requests), sources.toDF(*keys, "source_excerpt"), keys, "inner")
 
 
+def _chained(batch: pa.RecordBatch, repeat: Repeat) -> list:
+    """Passages of consecutive whole runs at one shift, without those that their neighbours of one source cover."""
+    doc_id, source_id, _, start, _ = columns = _repeating(batch)
+    order = np.lexsort([start, source_id, doc_id])
+    doc_id, source_id, shift, start, _ = (column[order] for column in columns)
+    opens = changes(doc_id, source_id, shift) | (np.diff(start, prepend=0) > 1)
+    end = start[np.roll(opens, -1)] + repeat.min_words
+    doc_id, source_id, shift, start = (column[opens] for column in (doc_id, source_id, shift, start))
+
+    is_first = changes(doc_id, source_id)
+    needed, reach = is_first | np.roll(is_first, -1), 0
+    for at in range(len(start)):
+        if needed[at] or start[at + 1] > reach:
+            needed[at], reach = True, end[at]
+    return [column[needed] for column in (doc_id, start, end, source_id, start + shift)]
+
+
+def _verbatim_passages(texts: DataFrame, shared: DataFrame, settled: DataFrame, repeat: Repeat) -> DataFrame:
+    """The word-for-word repeats among the runs that start in ``shared`` stretches, each from its first holder.
+
+    Equal runs have equal min-hashes, so every holder of a repeated run is among those. A ``settled`` run is already
+    reported, and is no first holder.
+    """
+    n_runs = shared.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    span = F.struct("start", "end")
+    listed = (
+        shared.select("doc_id", span.alias("shared"))
+        .unionByName(settled.select("doc_id", span.alias("settled")), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(*(F.collect_set(name).alias(name) for name in ("shared", "settled")))
+        .where(F.size("shared") > 0)
+    )
+    marked = Findings(listed, "runs", 4 * (F.size("shared") + F.size("settled")) + 4).onto(texts, ["doc_id"])
+    return map_batches(
+        _collisions(marked, lambda batch: _whole_runs(batch, repeat), n_runs),
+        lambda batches: (_chained(batch, repeat) for batch in whole_groups(batches, "doc_id")),
+        _PASSAGE_SCHEMA,
+    )
+
+
 def find_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """Words ``start`` to ``end`` of ``doc_id`` repeat those from ``source_start`` of the lower id ``source_id``.
 
@@ -257,21 +339,28 @@ def find_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFr
     different sources. Words are split at ASCII white space and counted from 0, with A-Z lower-cased; ends are
     exclusive. What a document repeats only from itself is not reported.
 
+    Every run that is repeated word for word lies in a passage. An edited one is compared only with the first holders
+    of its min-hashes, and can be missed.
+
     Null texts, texts shorter than a run and rows without an id have no passages. Rows that share an id count as
     one document, so repeated rows add nothing. Texts are searched whole, other columns are ignored, and an empty
     table gives no rows.
     """
     texts = corpus(docs).where(F.col("doc_id").isNotNull())
     with scratch_scope(docs.sparkSession) as keep:
-        collisions = _collisions(texts, repeat).repartition("doc_id").sortWithinPartitions("doc_id")
+        most_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4
+        n_windows = 2 * repeat.n_hashes * most_words // repeat.n_tokens
         stretches = map_batches(
-            collisions,
-            lambda batches: (_vote(batch, repeat) for batch in whole_groups(batches, "doc_id")),
+            _collisions(texts, lambda batch: _windows(batch, repeat), n_windows),
+            lambda batches: _stretches(batches, repeat),
             "doc_id bigint, source_id bigint, shift int, start int, end int",
         )
-        both = _side_by_side(texts, materialize(stretches, "stretches"), repeat)
-        passages = map_batches(both, lambda batches: _verify(batches, repeat), _PASSAGE_SCHEMA)
-        return keep(passages.distinct(), "passages")
+        stretches, has_source = materialize(stretches, "stretches"), F.col("source_id").isNotNull()
+        both = _side_by_side(texts, stretches.where(has_source), repeat)
+        verified = map_batches(both, lambda batches: _verify(batches, repeat), f"{_PASSAGE_SCHEMA}, is_settled boolean")
+        verified = materialize(verified, "verified")
+        verbatim = _verbatim_passages(texts, stretches.where(~has_source), verified.where("is_settled"), repeat)
+        return keep(verified.where("NOT is_settled").drop("is_settled").union(verbatim).distinct(), "passages")
 
 
 def _without(column: pa.Array, spans: pa.ListArray) -> pa.Array:

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -88,17 +89,45 @@ def test_exact_and_edited_passages_are_found_and_cut(spark, shuffled_joins):
 def test_a_passage_in_every_document_points_to_the_first(spark):
     rows = [(key, f"{prose(key, 1 + key % 7)} {prose(-5000, 55)} {prose(key + 1000, 9)}") for key in range(600)]
     expected = [(key, 1 + key % 7, 56 + key % 7, 0, 1) for key in range(1, 600)]
+    # Two documents happen to go on with the same word, which makes one more repeated run.
+    assert rows[540][1].split()[8:58] == rows[521][1].split()[10:60]
+    expected = in_order([*expected, (540, 8, 58, 521, 10)])
     for n_partitions in (1, 7):
         assert rows_of(find_repeated_passages(corpus_of(spark, rows, n_partitions))) == expected
 
 
+def test_a_passage_is_found_although_its_parts_stand_in_earlier_documents(spark, shuffled_joins):
+    a, b, c = (prose(seed, 20) for seed in (901, 902, 903))
+    bodies = [f"{a} {b}", f"{b} {c}"] * 3 + [f"{a} {b} {c}"] * 4
+    rows = [(key, f"{prose(key, 20 + key)} {body} {prose(key + 100, 30)}") for key, body in enumerate(bodies)]
+    expected = [(key, 20 + key, 80 + key, 6, 26) for key in (7, 8, 9)]
+    assert rows_of(find_repeated_passages(corpus_of(spark, rows, 3))) == expected
+
+
+def test_every_verbatim_run_among_stock_lines_is_covered(spark):
+    draw, lines = random.Random(0), [prose(900 + size, size) for size in (1, 7, 12, 20, 21, 33, 40)]
+    rows = [(key, " ".join(draw.choices(lines, k=draw.randint(1, 12)))) for key in range(300)]
+    first_holder, repeated, sources = {}, set(), set()
+    for key, text in rows:
+        words = text.split()
+        for at in range(len(words) - 49):
+            source_id = first_holder.setdefault(tuple(words[at : at + 50]), key)
+            if source_id != key:
+                repeated.update((key, place) for place in range(at, at + 50))
+                sources.add(source_id)
+    found = rows_of(find_repeated_passages(corpus_of(spark, rows, 3)))
+    assert repeated and not repeated - {(key, at) for key, start, end, *_ in found for at in range(start, end)}
+    assert sources <= {source_id for *_, source_id, _ in found}
+
+
 def test_odd_rows(spark):
     long_words = ODD_ROWS[-1][1].split()
     rows = [*ODD_ROWS, (20, " ".join(long_words[-60:])), (21, "AGAIN " * 70), (None, prose(6, 120))]
     docs = with_clashing_columns(corpus_of(spark, rows))
     found = find_repeated_passages(docs)
-    assert rows_of(found) == [(7, 0, 120, 6, 0), (20, 0, 60, 10, len(long_words) - 60), (2**63 - 1, 0, 70, 21, 0)]
-    remains, cut = {7: "", 20: "", 2**63 - 1: "again " * 2930}, remove_passages(docs, found)
+    stutter = [(2**63 - 1, 0, 70, 21, 0), *((2**63 - 1, at, at + 50, 21, 0) for at in (*range(21, 2950, 50), 2950))]
+    assert rows_of(found) == in_order([(7, 0, 120, 6, 0), (20, 0, 60, 10, len(long_words) - 60), *stutter])
+    remains, cut = {7: "", 20: "", 2**63 - 1: ""}, remove_passages(docs, found)
     assert cut.dtypes == docs.dtypes
     expected = in_order((key, remains.get(key, text), "spans") for key, text in rows)
     assert rows_of(cut, "doc_id", "text", "spans") == expected
