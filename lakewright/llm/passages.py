@@ -1,4 +1,4 @@
-"""Passages that documents repeat from one another, word for word or nearly, and the corpus without the repeats.
+"""Passages that documents repeat from one another or themselves, word for word or nearly, and the corpus without them.
 
 1. Under each of several hash functions, a text's tokens give its compact windows.
 2. Each window is joined to the first one in the corpus with the same min-hash, by ``doc_id`` and place. So a passage
@@ -149,7 +149,8 @@ def _collide(batches: Batches) -> Iterator[list]:
         at_home, source = np.flatnonzero(windows["role"] != _FOLLOWS), np.arange(len(windows))
         places, firsts = _shared(windows[at_home])
         source[at_home[places]] = at_home[firsts]
-        matters = windows["role"] != _ALONE
+        # A window whose starts go on past its anchor holds its key more than once itself.
+        matters = (windows["role"] != _ALONE) | (windows["n_starts"] > windows["lead"] + 1)
         matters[at_home[places]] = True
         kept, sources = windows[matters], windows[source[matters]]
         yield [
@@ -185,10 +186,10 @@ def _collisions(texts: DataFrame, windows_of: Callable, n_windows: int) -> DataF
     )
 
 
-def _repeating(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The columns of the collisions whose source is an earlier document."""
-    doc_id, source_id, *_ = columns = [column.to_numpy().astype(np.int64) for column in batch.columns]
-    repeats = doc_id != source_id
+def _repeating(batch: pa.RecordBatch, repeat: Repeat) -> list[np.ndarray]:
+    """The columns of the collisions whose source is an earlier document, or at least a run earlier in their own."""
+    doc_id, source_id, shift, *_ = columns = [column.to_numpy().astype(np.int64) for column in batch.columns]
+    repeats = (doc_id != source_id) | (shift <= -repeat.min_words)
     return [column[repeats] for column in columns]
 
 
@@ -198,7 +199,7 @@ def _vote(batch: pa.RecordBatch, repeat: Repeat) -> list:
     The windows of one hash function never overlap, so the depth of an overlap is the number of agreeing min-hashes.
     Stretches are widened by a run each way, to take in words whose own windows point to another source.
     """
-    columns = _repeating(batch)
+    columns = _repeating(batch, repeat)
     order = np.lexsort(columns[2::-1])
     doc_id, source_id, shift, start, end = (column[order] for column in columns)
     most_inserted = repeat.width * (100 - repeat.percent) // 100
@@ -294,7 +295,7 @@ def _side_by_side(texts: DataFrame, stretches: DataFrame, repeat: Repeat) -> Dat
 
 def _chained(batch: pa.RecordBatch, repeat: Repeat) -> list:
     """Passages of consecutive whole runs at one shift, without those that their neighbours of one source cover."""
-    doc_id, source_id, _, start, _ = columns = _repeating(batch)
+    doc_id, source_id, _, start, _ = columns = _repeating(batch, repeat)
     order = np.lexsort([start, source_id, doc_id])
     doc_id, source_id, shift, start, _ = (column[order] for column in columns)
     opens = changes(doc_id, source_id, shift) | (np.diff(start, prepend=0) > 1)
@@ -333,11 +334,11 @@ def _verbatim_passages(texts: DataFrame, shared: DataFrame, settled: DataFrame,
 
 
 def find_repeated_passages(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
-    """Words ``start`` to ``end`` of ``doc_id`` repeat those from ``source_start`` of the lower id ``source_id``.
+    """Words ``start`` to ``end`` of ``doc_id`` repeat those from ``source_start`` of ``source_id``.
 
     A passage is a chain of overlapping near-duplicate runs. Those of one document may overlap where they have
     different sources. Words are split at ASCII white space and counted from 0, with A-Z lower-cased; ends are
-    exclusive. What a document repeats only from itself is not reported.
+    exclusive. The source is a lower id, or the document itself at least ``min_words`` words earlier.
 
     Every run that is repeated word for word lies in a passage. An edited one is compared only with the first holders
     of its min-hashes, and can be missed.
@@ -382,7 +383,7 @@ def _without(column: pa.Array, spans: pa.ListArray) -> pa.Array:
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """All rows and columns, without the words of ``passages`` and the white space after them.
 
-    The document with the least id keeps its copy. A text that was all repeats becomes empty; null stays null.
+    The document with the least id keeps its first copy. A text that was all repeats becomes empty; null stays null.
     """
     prepare_tasks(docs.sparkSession)
     spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -53,9 +53,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the passages that it repeats from lower ids, their sources, and the words that dropping them saves.
+    """Per document, the passages that it repeats, their sources, and the words that dropping them saves.
 
-    ``shares_passage`` is also true for the sources, which keep their copy.
+    A source is a lower id or the document itself. ``shares_passage`` is also true for the sources, which keep their
+    first copy.
     """
     docs = read_table(spark, data_dir, "documents")
     passages = find_repeated_passages(docs)

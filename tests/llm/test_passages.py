@@ -81,8 +81,9 @@ def test_exact_and_edited_passages_are_found_and_cut(spark, shuffled_joins):
     ]
     docs = corpus_of(spark, rows, 3)
     found = find_repeated_passages(docs)
-    assert rows_of(found.where("doc_id != 13")) == [(11, 11, 62, 10, 10), (12, 12, 212, 10, 10)]
+    assert rows_of(found.where("doc_id != 13")) == [(11, 11, 62, 10, 10), (12, 12, 212, 10, 10), (16, 80, 160, 16, 0)]
     remains = {key: f"{prose(key, key)}\n{prose(-key - 500, 30)}" for key in (11, 12, 13)}
+    remains[16] = f"{prose(116, 80)} "
     assert dict(rows_of(remove_passages(docs, found))) == dict(rows) | remains
 
 
@@ -120,6 +121,21 @@ def test_every_verbatim_run_among_stock_lines_is_covered(spark):
     assert sources <= {source_id for *_, source_id, _ in found}
 
 
+def test_a_document_keeps_only_the_first_copy_of_its_own_passage(spark):
+    rows = [
+        (1, f"{prose(1, 50)} " * 3),
+        (2, f"{prose(2, 90)} {prose(20, 30)} {edited(prose(2, 90), 45)}"),
+        (3, f"{prose(3, 20)} " * 10),
+        (4, "again " * 500),
+        (5, f"{prose(5, 40)} {prose(50, 30)} {prose(5, 40)}"),
+        (6, "short " * 99),
+    ]
+    docs = corpus_of(spark, rows)
+    cut = dict(rows_of(remove_passages(docs, find_repeated_passages(docs))))
+    for (key, text), n_kept in zip(rows, [50, 120, 60, 50, 110, 99]):
+        assert cut[key].split() == text.split()[:n_kept]
+
+
 def test_odd_rows(spark):
     long_words = ODD_ROWS[-1][1].split()
     rows = [*ODD_ROWS, (20, " ".join(long_words[-60:])), (21, "AGAIN " * 70), (None, prose(6, 120))]
@@ -136,7 +152,7 @@ def test_odd_rows(spark):
 def test_a_long_source_is_not_sent_whole_to_each_of_its_many_repeats(spark):
     docs = corpus_of(spark, [(key, f"{prose(1, 97)} " * 4000) for key in (1, 2)])
     cut = remove_passages(docs, find_repeated_passages(docs))
-    assert [len(text.split()) for _, text in rows_of(cut)] == [97 * 4000, 0]
+    assert [len(text.split()) for _, text in rows_of(cut)] == [97, 0]
 
 
 def test_an_empty_corpus(spark):
@@ -150,7 +166,7 @@ def test_every_verbatim_repeat_in_the_sample_is_covered_and_nothing_unshared(spa
     first_holder, repeated = {}, defaultdict(set)
     for doc_id, hashes in shingles.items():
         for at in range(len(hashes) - 45):
-            if first_holder.setdefault(hash(tuple(hashes[at : at + 46])), doc_id) != doc_id:
+            if first_holder.setdefault(hash(tuple(hashes[at : at + 46])), (doc_id, at)) <= (doc_id, at - 50):
                 repeated[doc_id].update((at, at + 49))
     assert len(repeated) > 50 and report.keys() == shingles.keys()
 
@@ -159,6 +175,7 @@ def test_every_verbatim_repeat_in_the_sample_is_covered_and_nothing_unshared(spa
         covered = {at for passage in passages for at in range(passage["start"], passage["end"])}
         assert covered >= repeated[doc_id] and len(covered) == n_removed_words
         assert shares_passage == (bool(covered) or doc_id in sources)
-        for start, end, source_id, _ in (passage.values() for passage in passages):
+        for start, end, source_id, source_start in (passage.values() for passage in passages):
             own = set(shingles[doc_id][start : end - 4])
-            assert source_id < doc_id and len(own & set(shingles[source_id])) >= 0.75 * len(own)
+            assert (source_id, source_start) <= (doc_id, start - 50)
+            assert len(own & set(shingles[source_id])) >= 0.75 * len(own)
