@@ -150,17 +150,33 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return _formatted(turns, template).select("conv_id", "position", "role", "violation", "segments")
 
 
+def in_turn_order(value: Column) -> Column:
+    """An aggregate over formatted turns: the array of their ``value`` by ``position``."""
+    return F.sort_array(F.collect_list(F.struct("position", value.alias("value"))))["value"]
+
+
+def aggregate_conversations(
+    turns: DataFrame, template: ChatTemplate, per_turn: Mapping[str, Column], *measures: Column
+) -> DataFrame:
+    """One row per conversation: ``conv_id``, the ``measures`` and its first ``violation``.
+
+    The measures aggregate the columns of ``format_turns`` and those that ``per_turn`` derives from them. Only
+    conversations of several blocks are shuffled a second time, and of those only what the measures keep.
+    """
+    first_violation = F.min_by("violation", F.when(F.col("violation").isNotNull(), F.col("position")))
+    measures = *measures, first_violation.alias("violation")
+    formatted = _formatted(turns, template).withColumns(dict(per_turn))
+    short = formatted.where("is_only_block").groupBy("block").agg(*measures)
+    long = formatted.where("NOT is_only_block").groupBy("conv_id").agg(*measures)
+    return short.select("block.conv_id", *long.columns[1:]).union(long)
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per conversation: its ``formatted`` text, the same as ``segments``, and its first ``violation``.
 
     Only conversations of several blocks are shuffled a second time. A row has to hold its conversation, so for
     conversations beyond a task's memory, store ``format_turns`` instead.
     """
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"])
-    first_violation = F.min_by("violation", F.when(F.col("violation").isNotNull(), F.col("position")))
-    measures = in_order.alias("segments"), first_violation.alias("violation")
-    formatted = _formatted(turns, template)
-    short = formatted.where("is_only_block").groupBy("block").agg(*measures)
-    long = formatted.where("NOT is_only_block").groupBy("conv_id").agg(*measures)
-    gathered = short.select("block.conv_id", "segments", "violation").union(long)
+    segments = F.flatten(in_turn_order(F.col("segments"))).alias("segments")
+    gathered = aggregate_conversations(turns, template, {}, segments)
     return gathered.select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments", "violation")

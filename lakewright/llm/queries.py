@@ -145,23 +145,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_chat(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read the turns and the trained text of each back from the output."""
+    """Format conversations, then read the turns and the trained text of each back from the output.
+
+    Turns are read back and counted one by one. Only the two texts that are digested are gathered per conversation.
+    """
     template = chat.ChatTemplate()
+    formatted = F.array_join("segments.text", "")
     trained = F.filter("segments", lambda segment: segment.loss)
-    read_back = chat.format_conversations(turns, template).select(
-        "conv_id",
-        template.parsed(F.col("formatted")).alias("turns"),
-        chat.unescaped(F.array_join(trained["text"], "")).alias("trained"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-        "violation",
-    )
+    read_back = {"turns": template.parsed(formatted), "trained": chat.unescaped(F.array_join(trained["text"], ""))}
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "violation",
+
+    def digest(text: Column) -> Column:
+        return F.sha2(F.array_join(chat.in_turn_order(text), ""), 256)
+
+    return chat.aggregate_conversations(
+        turns,
+        template,
+        read_back,
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        digest(F.col("trained")).alias("loss_sha256"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
     )
