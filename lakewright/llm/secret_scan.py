@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,16 +19,20 @@ class Rule:
     """The secret is ``group`` of each leftmost, non-overlapping match, unless it is shorter than ``min_length``.
 
     ``pattern`` is a Python regex in ASCII mode: ``(?i)``, ``\\w`` and ``\\b`` know only the letters A-Z.
+    A rule ``with_context`` reports its whole match, such as a name with its value. Only the secret is ever blanked.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    with_context: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.with_context else (start, end)
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal keys.
@@ -38,6 +42,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        with_context=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -110,6 +115,7 @@ def redact_secrets(
     """All rows and columns, with one ``marker`` for each secret or overlap of secrets. A null text stays null."""
     prepare_tasks(docs.sparkSession)
     rows = boxed(docs).withColumn("text", F.make_valid_utf8("text"))
+    rules = [replace(rule, with_context=False) for rule in rules]
 
     def redact(batches: Batches) -> Batches:
         for batch in slices(batches):
