@@ -17,15 +17,24 @@ MAX_HOT_KEYS = 256
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # An input of this size does no harm even if all of it lands in one task.
 _ONE_TASK_BYTES = 64 * 1024 * 1024
+# Stored keys of up to this size are broadcast to pick rows out of a table, which spares the whole table a shuffle.
+FEW_KEYS_BYTES = 16 * 1024 * 1024
+# A task can keep this much of a stored table in a hash table, which unlike a sort cannot spill.
+_HASHED_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def _planned_bytes(table: DataFrame) -> int:
+    """The size that the optimizer plans with. It costs no job, and is the file size for stored rows."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame, worth_bytes: int = 0) -> bool:
     """Whether ``table`` is within the session's limit, so that Spark broadcasts it unasked.
 
-    This is the size that the optimizer plans with. It costs no job, and is the file size for stored rows.
+    A caller that asks for the broadcast may raise the limit to ``worth_bytes``, unless broadcasts are turned off.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit >= 0 and _planned_bytes(table) <= max(limit, worth_bytes)
 
 
 def is_small_input(rows: DataFrame, n_bytes: int) -> bool:
@@ -38,6 +47,10 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether Spark, which sizes tasks by bytes, would give ``rows`` to fewer tasks than there are cores."""
     return not rows.isStreaming and is_small_input(rows, _cores(rows) * _SMALLEST_SPLIT_BYTES)
@@ -81,7 +94,7 @@ class SaltedRows:
         """An inner, left, semi or anti join. Only the table's rows for hot keys are copied."""
         if not self.hot_codes:
             return self.rows.join(table, self.on, how)
-        n_slices = 2 * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_slices = 2 * _shuffle_partitions(self.rows)
         is_hot = F.xxhash64(*self.on).isin(self.hot_codes)
         sliced = self.rows.withColumn("_slice", F.when(is_hot, F.pmod(_salt(self.rows), n_slices)).otherwise(0))
         copies = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_slices - 1).otherwise(0))))
@@ -89,13 +102,28 @@ class SaltedRows:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", store_rows: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    store_rows: bool = False,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
 
     A table within the broadcast limit is joined as it is. Beyond the limit the hot keys are counted
     and salted, which reads ``rows`` twice: set ``store_rows`` if they are costly to compute.
+    Set ``hashed`` for a stored table: neither side is then sorted, as long as a task's share of the table is small.
     """
     if fits_broadcast(table):
         return rows.join(table, list(on), how)
+    if hashed and _planned_bytes(table) <= _shuffle_partitions(rows) * _HASHED_BYTES_PER_TASK:
+        table = table.hint("shuffle_hash")
     return SaltedRows(materialize(rows, "lookup") if store_rows else rows, on).join(table, how)
+
+
+def among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that have one of some stored ``keys``, or with ``left_anti`` the others. Few keys shuffle no row."""
+    if fits_broadcast(keys, FEW_KEYS_BYTES):
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    return lookup(rows, keys, keys.columns, how)

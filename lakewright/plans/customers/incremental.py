@@ -12,7 +12,7 @@ from lakewright.functions.cleaning import first_label, is_true
 from lakewright.functions.text import source_key
 from lakewright.operators.dedup import drop_deleted, small_groups
 from lakewright.operators.projection import union_all
-from lakewright.operators.skew import lookup
+from lakewright.operators.skew import among
 from lakewright.plans.customers.contacts import CONTACT_KEYS, crm_records, f2_records, f3_records
 from lakewright.plans.customers.crm import VERSION_ORDER
 from lakewright.plans.customers.resolution import (
@@ -77,7 +77,7 @@ def _holders(records: DataFrame, of: DataFrame) -> DataFrame:
     The wanted values are stored first. Their size is then known, and if it is small no record is shuffled.
     """
     wanted = materialize(match_values(drop_deleted(of)).select(*_VALUE).distinct(), "values")
-    return lookup(match_values(drop_deleted(records), UNIFIED_ID), wanted, _VALUE, "left_semi")
+    return among(match_values(drop_deleted(records), UNIFIED_ID), wanted)
 
 
 def _changed_records(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -87,12 +87,12 @@ def _changed_records(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     stays a placeholder through its unchanged holders alone. The customers of the other holders, and
     of the changed records, are resolved again; they may merge or split. All others keep their ids.
     """
-    replaced, unchanged = (stored.join(arrivals, "record_key", how) for how in ("left_semi", "left_anti"))
+    replaced, unchanged = (among(stored, arrivals.select("record_key"), how) for how in ("left_semi", "left_anti"))
     replaced = materialize(replaced, "replaced")
     sharing = small_groups(_holders(unchanged, of=union_all([replaced, arrivals])), _VALUE, UNIFIED_ID, MAX_HOLDERS)
     affected = sharing.select(F.explode("members").alias(UNIFIED_ID)).union(replaced.select(UNIFIED_ID))
     affected = materialize(affected.distinct(), "affected")
-    reopened = materialize(union_all([lookup(unchanged, affected, [UNIFIED_ID], "left_semi"), arrivals]), "reopened")
+    reopened = materialize(union_all([among(unchanged, affected), arrivals]), "reopened")
 
     groups = match_groups(_holders(union_all([unchanged, arrivals]), of=reopened))
     crosswalk = unify(drop_deleted(reopened), groups)

@@ -27,24 +27,14 @@ def _sums() -> list[Column]:
 def sales_measures(paid: DataFrame, *keys: str) -> DataFrame:
     """Transactions, distinct customers and products, quantity and net amount per group.
 
-    Two distinct counts would send every sale through the shuffle three times. Instead sales are summed per
-    customer first, and carry their set of products, which the catalog bounds.
+    Sales are reduced per customer and per product in one shuffle, and those rows are then counted. Unlike sets of
+    ids, plain sums need no sort, and no row grows with its group.
     """
-    products = F.collect_set(PRODUCT_ID).alias("products")
-    buyers = paid.groupBy(*keys, UNIFIED_ID).agg(_n_transactions(), *_sums(), products)
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    once = {name: F.when(is_first, F.col(name)) for name in (UNIFIED_ID, "n_transactions", "quantity", "net_amount")}
-    return (
-        buyers.select("*", F.posexplode_outer("products").alias("place", PRODUCT_ID))
-        .withColumns(once)
-        .groupBy(*keys)
-        .agg(
-            count_total("n_transactions"),
-            F.count(UNIFIED_ID).alias("n_customers"),
-            F.size(F.collect_set(PRODUCT_ID)).cast("bigint").alias("n_products"),
-            *_sums(),
-        )
-    )
+    per_member = paid.groupingSets([[*keys, UNIFIED_ID], [*keys, PRODUCT_ID]], *keys, UNIFIED_ID, PRODUCT_ID)
+    members = per_member.agg(_n_transactions(), *_sums(), (F.grouping(PRODUCT_ID) == 0).alias("is_product"))
+    once = {name: F.when(F.col("is_product"), F.col(name)) for name in ("n_transactions", "quantity", "net_amount")}
+    counts = F.count(UNIFIED_ID).alias("n_customers"), F.count(PRODUCT_ID).alias("n_products")
+    return members.withColumns(once).groupBy(*keys).agg(count_total("n_transactions"), *counts, *_sums())
 
 
 def daily_sales(keyed: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from lakewright.functions.dates import on_days
 from lakewright.functions.money import count_total, money_total
 from lakewright.functions.text import source_key
 from lakewright.operators.dedup import drop_deleted
-from lakewright.operators.skew import lookup
+from lakewright.operators.skew import among
 from lakewright.plans.customers import incremental
 from lakewright.plans.customers.resolution import UNIFIED_ID
 from lakewright.plans.governance.lineage import LakeRun
@@ -65,8 +65,8 @@ def _update_status(run: LakeRun, batch: Batch, changed: DataFrame | None = None)
     if changed and reached == batch.number - 1 and not batch.afresh:
         written = mart.merge(_corrections(changed), _add_up, progress)
     else:
-        every_version = silver.transaction_table(run.spark, run.root).read().withColumn("weight", F.lit(1))
-        written = mart.commit(_corrections(every_version), progress=progress)
+        every_version = silver.transaction_table(run.spark, run.root).read()
+        written = mart.commit(_corrections(every_version.withColumn("weight", F.lit(1))), progress=progress)
     run.record(DAILY_STATUS, [silver.TRANSACTIONS], mart.schema, written.n_written)
 
 
@@ -84,7 +84,7 @@ def _touched_days(run: LakeRun, sales: DataFrame, changed: DataFrame) -> DataFra
     moved = records.groupBy("record_key", UNIFIED_ID).agg(F.sum("weight").alias("weight")).where("weight != 0")
     buyers = sales.select(source_key(F.col("source"), F.col("source_customer_id")).alias("record_key"), txn_date())
     with materialized(moved.select("record_key")) as moved:
-        followed = lookup(buyers, moved, ["record_key"], "left_semi").select("txn_date")
+        followed = among(buyers, moved).select("txn_date")
         return materialize(followed.union(drop_deleted(changed).select(txn_date())).distinct(), "days")
 
 

@@ -65,8 +65,8 @@ def _with_unknown(members: DataFrame) -> DataFrame:
     return union_all([members, single_row(members.sparkSession, **{members.columns[0]: F.lit(UNKNOWN_KEY)})])
 
 
-def _date_members(transactions: DataFrame) -> DataFrame:
-    day, days = F.col("txn_date"), transactions.select(txn_date()).na.drop().distinct()
+def _date_members(occasions: DataFrame) -> DataFrame:
+    day, days = F.col("txn_date"), occasions.select("txn_date").na.drop().distinct()
     calendar = {"year": F.year(day), "month": F.month(day), "weekday": F.weekday(day) + 1}
     return days.select(_date_key(day), day).withColumns(calendar)
 
@@ -75,12 +75,13 @@ def _product_members(crosswalk: DataFrame) -> DataFrame:
     return unified_catalog(crosswalk).select(_hash_key(PRODUCT_ID, "product_sk"), "*")
 
 
-def _channel_members(transactions: DataFrame) -> DataFrame:
-    return transactions.select(_hash_key("channel", "channel_sk"), "channel").na.drop().distinct()
+def _channel_members(occasions: DataFrame) -> DataFrame:
+    return occasions.select(_hash_key("channel", "channel_sk"), "channel").na.drop().distinct()
 
 
 def _fact(silver: Silver, numbered_customers: DataFrame) -> DataFrame:
-    record_keys = lookup(silver.customers, numbered_customers.select(UNIFIED_ID, "customer_sk"), [UNIFIED_ID], "inner")
+    numbers = numbered_customers.select(UNIFIED_ID, "customer_sk")
+    record_keys = lookup(silver.customers, numbers, [UNIFIED_ID], "inner", hashed=True)
     listed = with_product(silver.transactions, silver.products, PRODUCT_ID)
     return with_customer(listed, materialize(record_keys.drop(UNIFIED_ID), "customer-keys"), "customer_sk").select(
         "source",
@@ -114,12 +115,17 @@ def _with_age(customers: DataFrame, as_of: str) -> DataFrame:
 
 def _checked(silver: Silver, sales: DataFrame, numbered_customers: DataFrame, as_of: str) -> Star:
     """Stage all dimensions and the facts of ``sales``. Fails unless the keys resolve and the totals are theirs."""
-    fact, seen = measured(_fact(silver._replace(transactions=sales), numbered_customers), **control_measures())
+    fact, occasions = together(
+        sales.sparkSession,
+        partial(_fact, silver._replace(transactions=sales), numbered_customers),
+        partial(materialize, silver.transactions.select(txn_date(), "channel").distinct(), "occasions"),
+    )
+    fact, seen = measured(fact, **control_measures())
     members = (
         _with_age(numbered_customers, as_of),
         _product_members(silver.products),
-        _date_members(silver.transactions),
-        _channel_members(silver.transactions),
+        _date_members(occasions),
+        _channel_members(occasions),
     )
     expected, fact, *dimensions = together(
         fact.sparkSession,
@@ -140,11 +146,13 @@ def checked_update(silver: Silver, sales: DataFrame, customers: DataFrame, root:
     keys = _key_table(customers.sparkSession, root)
     known = keys.read()
     next_key = known.agg(F.coalesce(F.max("customer_sk") + 1, F.lit(0))).scalar()
-    newcomers = with_row_index(customers.select(UNIFIED_ID).join(known, UNIFIED_ID, "left_anti"), [UNIFIED_ID])
-    keys.upsert(newcomers.select((F.col("row_index") + next_key).alias("customer_sk"), UNIFIED_ID))
+    keyed = materialize(customers.join(known, UNIFIED_ID, "left").select("customer_sk", *customers.columns))
+    is_new = F.col("customer_sk").isNull()
+    newcomers = with_row_index(keyed.where(is_new), [UNIFIED_ID])
+    newcomers = materialize(newcomers.withColumn("customer_sk", F.col("row_index") + next_key).drop("row_index"))
+    keys.upsert(newcomers.select("customer_sk", UNIFIED_ID))
     keys.compact()
-    numbered = keys.read().join(customers, UNIFIED_ID).select("customer_sk", *customers.columns)
-    return _checked(silver, sales, materialize(numbered, "customers"), as_of)
+    return _checked(silver, sales, keyed.where(~is_new).unionByName(newcomers), as_of)
 
 
 def publish_star(run: LakeRun, star: Star, schema: str, days: DataFrame | None = None) -> None:
@@ -204,7 +212,7 @@ def read_star(spark: SparkSession, schema: str) -> DataFrame:
     }
     joined = table("fact_transactions", "*")
     for name, columns in reversed(attributes.items()):
-        joined = lookup(joined, table(f"dim_{name}", f"{name}_sk, {columns}"), [f"{name}_sk"], "inner")
+        joined = lookup(joined, table(f"dim_{name}", f"{name}_sk, {columns}"), [f"{name}_sk"], "inner", hashed=True)
     keys, described = ", ".join(f"{name}_sk" for name in attributes), ", ".join(attributes.values())
     columns = f"source, source_txn_id, {keys}, {described}, status, quantity, net_amount"
     return spark.sql(f"SELECT {columns} FROM {{star}}", star=joined)

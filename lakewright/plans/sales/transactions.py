@@ -86,7 +86,7 @@ def with_customer(rows: DataFrame, crosswalk: DataFrame, *columns: str, store_ro
     """Add ``columns`` of the buyer's row in a customer crosswalk; null for an unknown buyer."""
     keyed = rows.withColumn("record_key", source_key(F.col("source"), F.col("source_customer_id")))
     buyers = crosswalk.select("record_key", *columns)
-    return lookup(keyed, buyers, ["record_key"], store_rows=store_rows).drop("record_key")
+    return lookup(keyed, buyers, ["record_key"], store_rows=store_rows, hashed=True).drop("record_key")
 
 
 def with_product(rows: DataFrame, crosswalk: DataFrame, *columns: str, store_rows: bool = False) -> DataFrame:

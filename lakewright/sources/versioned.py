@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.errors import TableMismatch
 from lakewright.operators.dedup import keep_greatest
-from lakewright.operators.skew import fits_broadcast, gather_partitions, is_small_input
+from lakewright.operators.skew import FEW_KEYS_BYTES, among, fits_broadcast, gather_partitions, is_small_input
 from lakewright.sources.catalog import create_view, literal, select_from, select_nothing
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import empty_table
@@ -206,17 +206,23 @@ class KeyedTable(VersionedTable):
         return self._scan(sorted(hit)), self._scan(sorted(set(files) - hit))
 
     def read(self) -> DataFrame:
-        """The current rows. Only files with changed keys are merged, and without a shuffle if those fit a broadcast."""
+        """The current rows. Only files with changed keys are merged.
+
+        While those keys are few, the files are not shuffled, and only their keys and order are read to settle them.
+        """
         batches = list(self.version().folders.values())
         if len(batches) <= 1:
             return self._scan(batches)
         later = self._scan(batches[1:])
         changed_keys = later.select(*self.keys)
         touched, untouched = self._split_base(batches[0], changed_keys)
-        if fits_broadcast(changed_keys):
-            untouched = untouched.unionByName(touched.join(changed_keys, self.keys, "left_anti"))
-            touched = touched.join(changed_keys, self.keys, "left_semi")
-        return self._latest(later.unionByName(touched)).unionByName(untouched)
+        if not fits_broadcast(changed_keys, FEW_KEYS_BYTES):
+            return self._latest(later.unionByName(touched)).unionByName(untouched)
+        rivals = among(touched.select(*dict.fromkeys(self.keys + self.order)), changed_keys)
+        versions = later.withColumn("_is_later", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+        newer = keep_greatest(versions, self.keys, [*self.order, "_is_later"]).where("_is_later").drop("_is_later")
+        standing = touched.join(F.broadcast(newer.select(*self.keys)), self.keys, "left_anti")
+        return newer.unionByName(standing).unionByName(untouched)
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Begin with a snapshot, whose keys must be unique, unless the table exists."""
@@ -251,7 +257,7 @@ class KeyedTable(VersionedTable):
         stored = self._scan(earlier[1:])
         if earlier:
             stored = stored.unionByName(self._split_base(earlier[0], added)[0])
-        known = stored.join(added, self.keys, "left_semi").withColumn("was_stored", F.lit(True))
+        known = among(stored, added.select(*self.keys)).withColumn("was_stored", F.lit(True))
         row, order = F.struct(*added.columns), F.struct(*self.order)
         versions = added.unionByName(known, allowMissingColumns=True).groupBy(*self.keys)
         steps = versions.agg(

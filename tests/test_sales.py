@@ -7,12 +7,12 @@ from lakewright.errors import CheckFailed
 from lakewright.plans.customers.incremental import record_table
 from lakewright.plans.governance.lineage import read_log, trace_sources
 from lakewright.plans.patterns.sql import CUSTOMER_FEATURES
-from lakewright.plans.sales import bronze, gold, lakehouse, queries, refresh, silver, sql, star, transactions
+from lakewright.plans.sales import bronze, gold, lakehouse, marts, queries, refresh, silver, sql, star, transactions
 from lakewright.plans.sales.silver import read_silver
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import read_table
 from lakewright.sources.versioned import KeyedTable, PartitionedTable
-from lakewright.workspace import scratch_folder, scratch_schema
+from lakewright.workspace import materialize, scratch_folder, scratch_schema
 from tests import odd_rows
 from tests.odd_rows import change, event, message, sale
 from tests.support import (
@@ -107,6 +107,19 @@ def test_a_crosswalk_that_doubles_sales_fails_the_keying(spark, lake, tmp_path):
     assert not all_files(tmp_path)
 
 
+def test_sales_are_keyed_and_measured_without_sorts_or_sets(spark, as_if_large):
+    columns = "source string, source_customer_id string, product_unified_id string, day int, quantity bigint"
+    bought = [("1", "p", 1, 2), ("2", "p", 1, 3), ("1", "q", 1, None), ("3", None, 1, 4), (None, None, None, None)]
+    sales = spark.createDataFrame([("f2", *row) for row in bought], columns)
+    sales = sales.withColumn("net_amount", F.col("quantity").cast("decimal(18,2)"))
+    links = [("f2:1", "a"), ("f2:2", "a"), ("f2:3", "b")]
+    crosswalk = materialize(spark.createDataFrame(links, "record_key string, customer_unified_id string"))
+    measures = marts.sales_measures(transactions.with_customer(sales, crosswalk, "customer_unified_id"), "day")
+    assert sorted(tuples(measures), key=str) == [(1, 4, 2, 2, 9, 9), (None, 1, 0, 0, 0, 0)]
+    plan = final_plan(measures)
+    assert "Sort" not in plan and "collect_set" not in plan
+
+
 def test_a_replay_needs_only_the_lake(spark, lake, odd_dir, tmp_path):
     (tmp_path / "bronze").symlink_to(f"{lake[0]}/bronze")
     lakehouse.replay_transactions(spark, str(tmp_path), "replayed")

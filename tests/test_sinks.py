@@ -174,6 +174,19 @@ def test_an_upsert_writes_only_its_rows_and_older_ones_have_no_effect(spark, set
     assert ("LeftAnti" in final_plan(table.read())) == (broadcast_limit != "-1")
 
 
+def test_few_changes_shuffle_no_stored_row_even_beyond_the_broadcast_limit(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    table = keyed_table(spark, tmp_path)
+    expected = {key: (key, seq, value) for key, seq, value in tuples(table.read())}
+    for batch in ([(0, 4, 0), (1, 7, 1), expected[2]], [(1, 6, 0), (3, None, 0), (-1, None, 2)]):
+        table.upsert(spark.createDataFrame(batch, table.schema))
+    expected |= {1: (1, 7, 1), -1: (-1, None, 2)}
+    assert sorted(tuples(table.read())) == sorted(expected.values())
+    plan = final_plan(table.read())
+    assert "LeftAnti" in plan
+    assert "SortMergeJoin" not in plan + final_plan(table.last_changes())
+
+
 def test_changes_open_only_the_files_of_their_key_ranges(spark, as_if_large, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "RANGED_FROM_BYTES", 0)
     table = keyed_table(spark, tmp_path)
