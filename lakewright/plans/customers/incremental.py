@@ -38,14 +38,14 @@ def record_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, RECORD_SCHEMA, ["record_key"], ["revision"])
 
 
-def read_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+def read_crosswalk(spark: SparkSession, folder: str, repeatedly: bool = False) -> DataFrame:
     """The crosswalk as it is now. The frame keeps showing this version after later updates."""
-    return drop_deleted(record_table(spark, folder).read()).select("record_key", UNIFIED_ID)
+    return drop_deleted(record_table(spark, folder).read(repeatedly)).select("record_key", UNIFIED_ID)
 
 
-def read_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def read_attributes(spark: SparkSession, folder: str, repeatedly: bool = False) -> DataFrame:
     """Each customer's segment, city, birth date and gender as they are now."""
-    return first_attributes(drop_deleted(record_table(spark, folder).read()))
+    return first_attributes(drop_deleted(record_table(spark, folder).read(repeatedly)))
 
 
 def _revised(records: DataFrame, table: KeyedTable) -> DataFrame:
@@ -106,7 +106,7 @@ def apply_events(events: DataFrame, folder: str, progress: Progress | None = Non
     If no event is news, nothing is written but the ``progress``, if there is any.
     """
     table = record_table(events.sparkSession, folder)
-    stored = table.read()
+    stored = table.read(repeatedly=True)
     arrivals, n_arrivals = materialize_counted(_newer_versions(events, stored), "arrivals")
     if not n_arrivals and not progress:
         return 0

@@ -65,7 +65,7 @@ def _update_status(run: LakeRun, batch: Batch, changed: DataFrame | None = None)
     if changed and reached == batch.number - 1 and not batch.afresh:
         written = mart.merge(_corrections(changed), _add_up, progress)
     else:
-        every_version = silver.transaction_table(run.spark, run.root).read()
+        every_version = silver.transaction_table(run.spark, run.root).read(repeatedly=True)
         written = mart.commit(_corrections(every_version.withColumn("weight", F.lit(1))), progress=progress)
     run.record(DAILY_STATUS, [silver.TRANSACTIONS], mart.schema, written.n_written)
 
@@ -90,10 +90,10 @@ def _touched_days(run: LakeRun, sales: DataFrame, changed: DataFrame) -> DataFra
 
 def _update_sales(run: LakeRun, changed: DataFrame, schema: str, as_of: str) -> None:
     """Stage the touched dates of the sales mart and the star, check both, and only then publish either."""
-    spark, tables = run.spark, silver.read_silver(run.spark, run.root)
+    spark, tables = run.spark, silver.read_silver(run.spark, run.root, repeatedly=True)
     days, has_star = _touched_days(run, tables.transactions, changed), star.has_star(spark, run.root)
     with materialized(tables.transactions.where(on_days(F.col("occurred_at"), days))) as sales:
-        customers = incremental.read_attributes(spark, f"{run.root}/{silver.CUSTOMERS}")
+        customers = incremental.read_attributes(spark, f"{run.root}/{silver.CUSTOMERS}", repeatedly=has_star)
         mart, staged_star = together(
             spark,
             lambda: lakehouse.checked_daily_sales(tables._replace(transactions=sales)),
@@ -139,6 +139,6 @@ def refresh_lakehouse(
         has_loaded = True
     last = ledger.batches()[-1]
     if status_table(spark, root).version().progress != {"batch": last.number}:
-        with LakeRun(spark, root, "daily_refresh") as run:
+        with LakeRun(spark, root, "daily_refresh") as run, scratch_scope(spark):
             _update_status(run, last)
     return has_loaded

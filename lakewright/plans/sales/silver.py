@@ -55,8 +55,8 @@ def dead_letter_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/{DEAD_LETTERS}", DEAD_LETTER_SCHEMA, f3.MESSAGE_KEYS, ["received_at"])
 
 
-def current_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return drop_deleted(transaction_table(spark, root).read()).drop(*f3.SEQUENCE)
+def current_transactions(spark: SparkSession, root: str, repeatedly: bool = False) -> DataFrame:
+    return drop_deleted(transaction_table(spark, root).read(repeatedly)).drop(*f3.SEQUENCE)
 
 
 def load_transactions(run: LakeRun, changes: DataFrame, batch: int, afresh: bool) -> None:
@@ -89,11 +89,11 @@ def load_transactions(run: LakeRun, changes: DataFrame, batch: int, afresh: bool
         )
 
 
-def read_silver(spark: SparkSession, root: str) -> Silver:
-    """The silver layer of the lake under ``root``."""
-    customers = read_crosswalk(spark, f"{root}/{CUSTOMERS}")
+def read_silver(spark: SparkSession, root: str, repeatedly: bool = False) -> Silver:
+    """The silver layer of the lake under ``root``. ``repeatedly`` is as in ``KeyedTable.read``."""
+    customers = read_crosswalk(spark, f"{root}/{CUSTOMERS}", repeatedly)
     products = spark.read.parquet(f"{root}/{PRODUCT_CROSSWALK}")
-    return Silver(current_transactions(spark, root), customers, products)
+    return Silver(current_transactions(spark, root, repeatedly), customers, products)
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> Silver:

@@ -24,7 +24,7 @@ from lakewright.operators.skew import FEW_KEYS_BYTES, among, fits_broadcast, gat
 from lakewright.sources.catalog import create_view, literal, select_from, select_nothing
 from lakewright.sources.files import Folder
 from lakewright.sources.tables import empty_table
-from lakewright.workspace import cached, measured
+from lakewright.workspace import cached, materialize, measured
 
 # A job's own record of the input that it has loaded. It is committed together with the rows.
 Progress = Mapping[str, Any]
@@ -205,10 +205,11 @@ class KeyedTable(VersionedTable):
         hit = {files[at] for at in searched.agg(F.collect_set(F.aggregate(steps, F.lit(0), advance))).first()[0]}
         return self._scan(sorted(hit)), self._scan(sorted(set(files) - hit))
 
-    def read(self) -> DataFrame:
+    def read(self, repeatedly: bool = False) -> DataFrame:
         """The current rows. Only files with changed keys are merged.
 
         While those keys are few, the files are not shuffled, and only their keys and order are read to settle them.
+        For a frame that is used ``repeatedly`` that is done once, and the changes that won are kept by ``materialize``.
         """
         batches = list(self.version().folders.values())
         if len(batches) <= 1:
@@ -221,6 +222,8 @@ class KeyedTable(VersionedTable):
         rivals = among(touched.select(*dict.fromkeys(self.keys + self.order)), changed_keys)
         versions = later.withColumn("_is_later", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
         newer = keep_greatest(versions, self.keys, [*self.order, "_is_later"]).where("_is_later").drop("_is_later")
+        if repeatedly:
+            newer = materialize(newer, "changes")
         standing = touched.join(F.broadcast(newer.select(*self.keys)), self.keys, "left_anti")
         return newer.unionByName(standing).unionByName(untouched)
 

@@ -185,6 +185,9 @@ def test_few_changes_shuffle_no_stored_row_even_beyond_the_broadcast_limit(spark
     plan = final_plan(table.read())
     assert "LeftAnti" in plan
     assert "SortMergeJoin" not in plan + final_plan(table.last_changes())
+    settled = table.read(repeatedly=True)
+    assert sorted(tuples(settled)) == sorted(expected.values())
+    assert final_plan(settled).count("FileScan") == 3 and "Aggregate" not in final_plan(settled)
 
 
 def test_changes_open_only_the_files_of_their_key_ranges(spark, as_if_large, tmp_path, monkeypatch):
